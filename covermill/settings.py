@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tomllib
 from dataclasses import dataclass, field
 from datetime import UTC, date, datetime
 
@@ -84,6 +85,20 @@ class MigrationSettings:
         _require_instant(self.as_of)
 
 
+_SECTIONS = {ReportSettings: "report", MigrationSettings: "migration"}
+
+
+def read_settings(path: str, kind: type) -> ReportSettings | MigrationSettings:
+    """Read settings of one kind from the ``[report]`` or ``[migration]`` table of a TOML file."""
+    section = _SECTIONS[kind]
+    try:
+        with open(path, "rb") as file:
+            values = tomllib.load(file).get(section, {})
+        return kind(**{k: tuple(v) if isinstance(v, list) else v for k, v in values.items()})
+    except (tomllib.TOMLDecodeError, TypeError) as error:
+        raise SettingsError(f"[{section}] in {path}: {error}") from error
+
+
 def _require(condition: bool, message: str) -> None:
     if not condition:
         raise SettingsError(message)

@@ -13,6 +13,11 @@ from string import Template
 _FILES = {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
 
 
+def has_spec(name: str) -> bool:
+    """False for the jobs whose result SQL cannot state: models, sketches and samples."""
+    return name in _FILES
+
+
 def spec_sql(name: str) -> str:
     """The complete statement for a job, over views named after the input tables."""
     template = Template(_FILES[name].read_text(encoding="utf-8"))
