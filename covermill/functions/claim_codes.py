@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 
 # A feed is what one source delivers for one population.
 FEED_KEY = ["population_id", "source_description"]
-PERSON_KEY = [*FEED_KEY, "empi_id"]
-CLAIM_KEY = [*PERSON_KEY, "claim_id"]
-PERSON_MONTH_KEY = [*PERSON_KEY, "month_date_id"]
 FEED_MONTH_KEY = [*FEED_KEY, "month_date_id"]
 
+# The most selective column comes first, because Spark sorts fastest when it settles the order.
+PERSON_KEY = ["empi_id", *FEED_KEY]
+PERSON_MONTH_KEY = ["empi_id", "month_date_id", *FEED_KEY]
+CLAIM_KEY = ["claim_id", *PERSON_KEY]
+
 # Form types of a claim.
 INSTITUTIONAL = "I"
 PROFESSIONAL = "P"

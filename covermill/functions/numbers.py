@@ -1,6 +1,6 @@
 """Arithmetic that does not depend on row order.
 
-Money is summed as decimals throughout and becomes a double only on output.
+Money is summed exactly, as decimals or as whole cents, and becomes a double only on output.
 """
 
 from __future__ import annotations
@@ -21,6 +21,20 @@ def sum_if(condition: Column, column: ColumnOrName) -> Column:
     return F.sum(F.when(condition, as_column(column)))
 
 
+def to_cents(money: ColumnOrName) -> Column:
+    """A decimal amount as a bigint of cents, for sums that pass through several large shuffles.
+
+    A sum of decimals outgrows 64 bits and is then much slower to add and to move. Sums of cents
+    reach 9 * 10**16 currency units; beyond that, Spark's ANSI mode fails the query.
+    """
+    return (as_column(money) * 100).cast("long")
+
+
+def from_cents(cents: ColumnOrName) -> Column:
+    """Cents as the nearest double of currency units."""
+    return as_column(cents) / 100
+
+
 def as_doubles(*names: str) -> dict[str, Column]:
     """An argument for ``withColumns`` that turns the named columns into doubles."""
     return {name: F.col(name).cast("double") for name in names}
@@ -32,7 +46,7 @@ def ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
 
 
 def rounded_ratio(amount: ColumnOrName, count: ColumnOrName, places: int) -> Column:
-    """An amount in cents or whole units over a count, with halves rounded away from zero.
+    """An amount with up to two decimals over a count, with halves rounded away from zero.
 
     The result is a double, and null where the count is 0. Dividing first and rounding afterwards
     would round twice, so the rounding is part of one whole-number division.

@@ -38,7 +38,8 @@ def lookup_join(
 
     The result is that of ``facts.join(lookup, on, how)`` for each lookup in turn. Lookups under
     the session's broadcast limit are left for Spark to broadcast. Beyond it, the facts of each hot
-    key are dealt into slices and the lookup rows of that key alone are copied to every slice.
+    key are dealt into slices and the lookup rows of that key alone are copied to every slice. If
+    it is the facts that are small, as in a micro-batch, their keys filter the lookups first.
 
     Args:
         facts: Only the columns that are needed later, since the salt reads all of them.
@@ -51,19 +52,23 @@ def lookup_join(
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"a lookup join cannot be a {how} join")
     keys = list(on)
-    probe = facts if keys_like is None else keys_like
-    if not _is_small(probe) and not all(_is_small(lookup) for lookup in lookups):
-        if store_facts:
-            probe = facts = materialize(facts)
-        if hot_keys := find_hot_keys(probe, keys):
-            slices = _slice_count(facts, keys, hot_keys)
-            facts = facts.withColumn(_SALT, _slice_of_row(facts, slices))
-            every_slice = F.explode(F.sequence(F.lit(0), slices - 1))
-            lookups = tuple(lookup.withColumn(_SALT, every_slice) for lookup in lookups)
-            keys.append(_SALT)
-    for lookup in lookups:
-        facts = facts.join(lookup, keys, how)
-    return facts.drop(_SALT)
+    if all(fits_broadcast(lookup) for lookup in lookups):
+        return _join_all(facts, lookups, keys, how)
+    if fits_broadcast(facts):
+        wanted = facts.select(keys).distinct()
+        narrowed = [lookup.join(wanted, keys, "left_semi") for lookup in lookups]
+        return _join_all(facts, narrowed, keys, how)
+
+    if store_facts:
+        facts = materialize(facts)
+    hot_keys = find_hot_keys(facts if keys_like is None else keys_like, keys)
+    if not hot_keys:
+        return _join_all(facts, lookups, keys, how)
+    slices = _slice_count(facts, keys, hot_keys)
+    dealt = facts.withColumn(_SALT, _slice_of_row(facts, slices))
+    every_slice = F.explode(F.sequence(F.lit(0), slices - 1))
+    copied = [lookup.withColumn(_SALT, every_slice) for lookup in lookups]
+    return _join_all(dealt, copied, [*keys, _SALT], how).drop(_SALT)
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
@@ -94,12 +99,20 @@ def repeat_rows(rows: DataFrame, copies: Column) -> DataFrame:
     return chunks.withColumn("_copy", chunk).select(rows.columns)
 
 
-def _is_small(rows: DataFrame) -> bool:
+def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
+def _join_all(
+    facts: DataFrame, lookups: Sequence[DataFrame], keys: list[str], how: str
+) -> DataFrame:
+    for lookup in lookups:
+        facts = facts.join(lookup, keys, how)
+    return facts
+
+
 def _slice_count(facts: DataFrame, keys: Sequence[str], hot_keys: Mapping[int, int]) -> Column:
     # Hashes depend on the type, so both sides hash the key in the type that the facts have.
     key_hash = F.xxhash64(*[F.col(key).try_cast(facts.schema[key].dataType) for key in keys])

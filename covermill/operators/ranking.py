@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -43,14 +44,14 @@ def number_rows(
         )
     )
     # One row per shuffle partition, whatever the size of the data.
-    ranges = placed.groupBy("_range").agg(
-        F.count("*").alias("size"), F.min("_position").alias("start")
-    )
-    rows_before = F.sum("size").over(Window.orderBy("_range")) - F.col("size")
-    shifts = ranges.select("_range", (rows_before - F.col("start")).alias("_shift"))
-    return placed.join(F.broadcast(shifts), "_range").select(
-        *rows.columns, (F.col("_position") + F.col("_shift") + first).alias(number)
-    )
+    ranges = placed.groupBy("_range").agg(F.count("*"), F.min("_position")).collect()
+    shifts = [0] * (max((index for index, _, _ in ranges), default=0) + 1)
+    next_number = first
+    for index, size, first_position in sorted(ranges):
+        shifts[index] = next_number - first_position
+        next_number += size
+    shift = F.from_json(F.lit(json.dumps(shifts)), "array<bigint>")[F.col("_range")]
+    return placed.select(*rows.columns, (F.col("_position") + shift).alias(number))
 
 
 def assign_surrogate_keys(

@@ -6,49 +6,50 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from covermill.functions.claim_codes import CLAIM_KEY, in_feeds, not_denied
-from covermill.functions.numbers import as_doubles, bit_at, sum_or_zero
+from covermill.functions.numbers import bit_at, from_cents, sum_or_zero, to_cents
 from covermill.settings import DEMO_REPORT, ReportSettings
 from covermill.sources.tables import read_table
 
-# Each amount of the rollup, with the line column that it sums.
+# The three amounts of a line, with the column that holds each.
 LINE_AMOUNTS = {
-    "service_paid_amount": "paid_amount",
-    "service_billed_amount": "billed_amount",
-    "service_allowed_amount": "service_allowed_amount",
+    "paid": "paid_amount",
+    "billed": "billed_amount",
+    "allowed": "service_allowed_amount",
 }
 
 
 def line_totals(claim_lines: DataFrame) -> DataFrame:
-    """Per claim, the distinct line numbers and exact amounts of the lines that are not denied.
+    """Per claim, ``service_line_count`` and ``line_AMOUNT_cents`` of the lines that are not denied.
 
     A repeated line counts once, but every copy is summed. Line numbers are collected as bits in
     blocks of 64, so an ordinary claim is shuffled as one row, and not as one row per line.
     """
     number = F.col("line_number")
+    amounts = {f"line_{amount}_cents": to_cents(column) for amount, column in LINE_AMOUNTS.items()}
     blocks = (
         claim_lines.where(not_denied("service_status"))
         .groupBy(*CLAIM_KEY, F.shiftright(F.zeroifnull(number), 6).alias("block"))
         .agg(
             F.bit_count(F.bit_or(bit_at(number))).alias("lines"),
-            *[F.sum(column).alias(name) for name, column in LINE_AMOUNTS.items()],
+            *[F.sum(cents).alias(name) for name, cents in amounts.items()],
         )
     )
     return blocks.groupBy(*CLAIM_KEY).agg(
         sum_or_zero("lines").alias("service_line_count"),
-        *[F.sum(name).alias(name) for name in LINE_AMOUNTS],
+        *[F.sum(name).alias(name) for name in amounts],
     )
 
 
 def claim_line_rollup(claim_lines: DataFrame, settings: ReportSettings) -> DataFrame:
     """Line totals of the population's claims in the listed sources; no header is needed."""
     totals = line_totals(claim_lines.where(in_feeds(settings.population_id, settings.sources)))
-    return totals.withColumns(as_doubles(*LINE_AMOUNTS)).select(
+    return totals.select(
         "population_id",
         "claim_id",
         "empi_id",
         "source_description",
         "service_line_count",
-        *LINE_AMOUNTS,
+        *[from_cents(f"line_{a}_cents").alias(f"service_{a}_amount") for a in LINE_AMOUNTS],
     )
 
 

@@ -5,17 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from covermill.functions.claim_codes import (
-    CLAIM_KEY,
-    FEED_MONTH_KEY,
-    MED,
-    RX,
-    in_feeds,
-)
-from covermill.functions.numbers import sum_if
+from covermill.functions.claim_codes import CLAIM_KEY, FEED_MONTH_KEY, MED, RX, in_feeds
+from covermill.functions.numbers import from_cents, sum_if, to_cents
 from covermill.operators.changes import stack
 from covermill.operators.joins import lookup_join
-from covermill.plans.claims.lines import LINE_AMOUNTS, line_totals
+from covermill.plans.claims.lines import line_totals
 from covermill.plans.claims.matching import (
     counted_claims,
     enrolled_flag,
@@ -76,22 +70,25 @@ def claim_metrics(
 
     # Seven sums run over the claims. They fan out into the table's measures only afterwards,
     # when at most three rows per output row are left.
-    summed = [*HEADER_AMOUNTS.values(), "service_line_count", *LINE_AMOUNTS]
+    values = {"line_count": F.col("service_line_count")}
+    for amount, column in HEADER_AMOUNTS.items():
+        values[f"hdr_ttl_{amount}"] = to_cents(column)
+        values[f"svc_ttl_{amount}"] = F.col(f"line_{amount}_cents")
+    weight = F.lit(1) if single_match else times_counted()
     by_group = (
         stack(matched, others)
         .groupBy(*FEED_MONTH_KEY, enrolled_flag(), "benefit_group")
         .agg(
             F.count_distinct("claim_id").alias("claim_count"),
-            *[F.sum(name if single_match else per_match(name)).alias(name) for name in summed],
+            *[F.sum(value * weight).alias(name) for name, value in values.items()],
         )
     )
     return by_group.groupBy(*METRICS_KEY).agg(*_measures()).select(*snapshot_stamp(settings), "*")
 
 
-def per_match(name: str) -> Column:
-    """A claim's value, taken once for each enrollment row that covers it and at least once."""
-    matches = F.col("matching_rows").cast("int")
-    return F.when(matches > 1, F.col(name) * matches).otherwise(F.col(name))
+def times_counted() -> Column:
+    """A matched claim counts once for each enrollment row that covers it, and at least once."""
+    return F.greatest("matching_rows", F.lit(1))
 
 
 def snapshot_stamp(settings: ReportSettings) -> list[Column]:
@@ -105,34 +102,32 @@ def snapshot_stamp(settings: ReportSettings) -> list[Column]:
 def _measures() -> list[Column]:
     """The table's measures, in column order, as aggregates over the sums per benefit group."""
     in_group = {group: F.col("benefit_group") == group for group in (MED, RX)}
-    service_amounts = dict(zip(HEADER_AMOUNTS, LINE_AMOUNTS))
 
-    def counts(group: str) -> list[Column]:
-        # Other forms add 0, so a line count is null only if all claims are of the group and
-        # none has lines.
-        return [
-            F.sum(F.when(in_group[group], F.col(column)).otherwise(0)).alias(name)
-            for name, column in (
-                (f"total_{group}_claim_count", "claim_count"),
-                (f"total_{group}_claim_line_count", "service_line_count"),
-            )
-        ]
+    # Other forms add 0, so a line count is null only if all claims are of the group and none of
+    # them has lines.
+    counts = [
+        F.sum(F.when(chosen, F.col(column)).otherwise(0)).alias(f"total_{group}_{name}")
+        for group, chosen in in_group.items()
+        for name, column in (("claim_count", "claim_count"), ("claim_line_count", "line_count"))
+    ]
+
+    def overall(prefix: str, name: str) -> list[Column]:
+        return [from_cents(F.sum(f"{prefix}_{a}")).alias(name.format(a)) for a in HEADER_AMOUNTS]
 
-    def by_group(prefix: str, amounts: dict[str, str]) -> list[Column]:
+    def by_group(prefix: str) -> list[Column]:
         return [
-            sum_if(in_group[group], column).cast("double").alias(f"{prefix}_{amount}_{group}")
-            for amount, column in amounts.items()
-            for group in in_group
+            from_cents(sum_if(chosen, f"{prefix}_{amount}")).alias(f"{prefix}_{amount}_{group}")
+            for amount in HEADER_AMOUNTS
+            for group, chosen in in_group.items()
         ]
 
     return [
-        *counts(MED),
-        *counts(RX),
-        *[F.sum(c).cast("double").alias(f"hdr_ttl_{name}") for name, c in HEADER_AMOUNTS.items()],
-        *by_group("hdr_ttl", HEADER_AMOUNTS),
-        F.sum("service_line_count").alias("service_line_count"),
-        *[F.sum(name).cast("double").alias(name) for name in LINE_AMOUNTS],
-        *by_group("svc_ttl", service_amounts),
+        *counts,
+        *overall("hdr_ttl", "hdr_ttl_{}"),
+        *by_group("hdr_ttl"),
+        F.sum("line_count").alias("service_line_count"),
+        *overall("svc_ttl", "service_{}_amount"),
+        *by_group("svc_ttl"),
     ]
 
 

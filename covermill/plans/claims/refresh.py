@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from covermill.functions.claim_codes import CLAIM_KEY, FEED_KEY
 from covermill.operators.changes import matching_keys
-from covermill.operators.joins import lookup_join
+from covermill.operators.joins import fits_broadcast, lookup_join
 from covermill.plans.claims.metrics import CLAIM_METRICS_INPUTS, CLAIM_METRICS_TABLE, claim_metrics
+from covermill.plans.claims.scope import SCOPE_COLUMNS
 from covermill.settings import DEMO_REPORT, ReportSettings
 from covermill.sources.published import PublishedTable, output_table
 from covermill.sources.scratch import materialize
@@ -39,6 +40,13 @@ def touched_cells(claims: DataFrame, claim_lines: DataFrame, since: datetime) ->
     return by_headers.select(*FEED_KEY, _MONTH).union(by_lines.select(*FEED_KEY, _MONTH)).distinct()
 
 
+def _in_cells(rows: DataFrame, cells: DataFrame) -> DataFrame:
+    # Null keys form cells too, and structs compare nulls as equal.
+    cell = F.struct(*cells.columns).alias("cell")
+    kept = lookup_join(rows.select("*", cell), cells.select(cell), on=["cell"], how="left_semi")
+    return kept.drop("cell")
+
+
 def refresh_claim_metrics(
     table: PublishedTable,
     claims: DataFrame,
@@ -55,12 +63,12 @@ def refresh_claim_metrics(
     cells = materialize(touched_cells(claims, claim_lines, since))
     metric_cells = cells.withColumnRenamed(_MONTH, "month_date_id")
     roster_cells = metric_cells.withColumnRenamed("source_description", "claim_source_description")
-    rebuilt = claim_metrics(
-        matching_keys(claims, cells),
-        matching_keys(claim_lines, cells.select(FEED_KEY)),
-        matching_keys(member_months, roster_cells),
-        settings,
-    )
+    claims = materialize(_in_cells(claims.select(SCOPE_COLUMNS), cells))
+    claim_keys = claims.select(CLAIM_KEY)
+    if fits_broadcast(claim_keys):
+        # With more claims, picking out their lines would cost more than totaling all lines.
+        claim_lines = claim_lines.join(claim_keys, CLAIM_KEY, "left_semi")
+    rebuilt = claim_metrics(claims, claim_lines, _in_cells(member_months, roster_cells), settings)
     table.publish(matching_keys(table.read(), metric_cells, "left_anti").unionByName(rebuilt))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from covermill.functions.claim_codes import CLAIM_KEY, MED, RX, benefit_group, not_denied
 from covermill.functions.nulls import all_present
-from covermill.functions.numbers import bit_at, ratio, sum_or_zero
+from covermill.functions.numbers import bit_at, from_cents, ratio, sum_or_zero, to_cents
 from covermill.operators.changes import stack
 from covermill.operators.ranking import top_per_group
 from covermill.plans.claims.lines import line_totals
@@ -51,7 +51,7 @@ def member_year_summary(
     claims: DataFrame, claim_lines: DataFrame, member_months: DataFrame
 ) -> DataFrame:
     """Enrolled months, claims, lines and cost per population, person and calendar year."""
-    paid = F.col("total_paid_charge")
+    paid = to_cents("total_paid_charge")
     claim_years = (
         _with_member_year(claims.where(not_denied()), "incurred_from_date")
         .groupBy(*CLAIM_KEY, "service_year")
@@ -71,8 +71,8 @@ def member_year_summary(
             F.zeroifnull(F.bit_count(F.bit_or("month_bit"))).cast("long").alias("enrolled_months"),
             sum_or_zero("claim_rows").alias("claim_rows"),
             sum_or_zero("service_line_count").alias("service_lines"),
-            sum_or_zero(MED).cast("double").alias("medical_paid"),
-            sum_or_zero(RX).cast("double").alias("pharmacy_paid"),
+            from_cents(sum_or_zero(MED)).alias("medical_paid"),
+            from_cents(sum_or_zero(RX)).alias("pharmacy_paid"),
         )
     )
 

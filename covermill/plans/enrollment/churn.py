@@ -24,7 +24,7 @@ def enrollment_churn(member_months: DataFrame) -> DataFrame:
     listed = roster(member_months).where(all_present(*_PAYER_KEY, "empi_id", "month"))
     # Members with the same first and last month move together and are counted as one cohort.
     cohorts = (
-        month_runs(listed, [*_PAYER_KEY, "empi_id"])
+        month_runs(listed, ["empi_id", *_PAYER_KEY])
         .groupBy(*_PAYER_KEY, "first", "last")
         .agg(F.count("*").alias("people"))
     )

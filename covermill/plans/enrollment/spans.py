@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from covermill.functions.claim_codes import PERSON_KEY
+from covermill.functions.claim_codes import FEED_KEY, PERSON_KEY
 from covermill.functions.dates import month_from_number, month_number
 from covermill.functions.nulls import all_present
 from covermill.plans.enrollment.eligibility import roster
@@ -37,7 +37,8 @@ def enrollment_spans(member_months: DataFrame) -> DataFrame:
     """One row per person, feed and unbroken run of covered months, with the gap before it."""
     first, last = F.col("first"), F.col("last")
     return month_runs(roster(member_months), PERSON_KEY).select(
-        *PERSON_KEY,
+        *FEED_KEY,
+        "empi_id",
         month_from_number(first).alias("start_month"),
         month_from_number(last).alias("end_month"),
         (last - first + 1).alias("months"),

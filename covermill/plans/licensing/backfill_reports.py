@@ -7,14 +7,8 @@ from pyspark.sql import functions as F
 
 from covermill.functions.license_codes import ADJUSTER_CLASS
 from covermill.functions.numbers import bit_at, sum_if
-from covermill.operators.joins import lookup_join
 from covermill.plans.licensing.backfill import adjuster_numbers, class_licenses, class_records
-from covermill.plans.licensing.numbers import (
-    Registry,
-    gather_per_license,
-    least_per_agent,
-    undated_licenses,
-)
+from covermill.plans.licensing.numbers import ENTITY, NumberLinks, Registry, undated_licenses
 from covermill.settings import DEMO_MIGRATION, MigrationSettings
 from covermill.sources.tables import read_table
 
@@ -45,9 +39,9 @@ def received_date_conflicts(
         )
     )
     measures = {"days": F.bit_or, "earliest": F.min, "latest": F.max, "numbers": F.sum}
-    licenses = class_licenses(registry, state_code)
     return (
-        gather_per_license(licenses, registry, per_number, ["block"], measures)
+        NumberLinks(class_licenses(registry, state_code), registry)
+        .gather(per_number, measures, by=["block"])
         .groupBy("license_id", "license_class_desc")
         .agg(
             sum_if(F.isnotnull("block"), F.bit_count("days")).alias("date_count"),
@@ -69,18 +63,18 @@ def received_date_gap_reasons(
     """
     has_text = F.isnotnull("received_date") | F.isnotnull("malformed")
     rank = F.when(F.col("is_agent"), 2).when(~has_text, 1).otherwise(0)
-    per_number = adjuster_numbers(legacy_records).select("number", rank.alias("best"))
+    links = NumberLinks(undated_licenses(registry, state_code), registry)
+    best = links.gather(adjuster_numbers(legacy_records).withColumn("best", rank), {"best": F.min})
     outcome = (
         F.when(~F.col("is_open").eqNullSafe(True), "other_status")
         .when(~F.col("license_class_desc").eqNullSafe(ADJUSTER_CLASS), "other_class")
-        .when(F.isnull("has_number"), "no_agent")
-        .when(~F.col("has_number"), "no_number")
+        .when(F.isnull("has_agent"), "no_agent")
+        .when(F.isnull(ENTITY) & F.isnull("number"), "no_number")
         .when(F.isnull("best"), "no_adjuster_record")
         .otherwise(F.lit(_NUMBER_OUTCOMES)[F.col("best")])
     )
-    licenses = undated_licenses(registry, state_code)
     return (
-        lookup_join(licenses, least_per_agent(registry, per_number), on=["agent_id"])
+        links.holders.join(best.select("license_id", "best"), "license_id", "left")
         .groupBy("license_class_desc", outcome.alias("outcome"))
         .agg(F.count("*").alias("license_count"))
     )

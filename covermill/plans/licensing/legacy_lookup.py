@@ -19,13 +19,7 @@ from covermill.functions.license_codes import (
     states_a_date,
 )
 from covermill.operators.joins import lookup_join, repeat_rows
-from covermill.plans.licensing.numbers import (
-    ENTITY,
-    Registry,
-    numbered_records,
-    open_licenses,
-    with_agent,
-)
+from covermill.plans.licensing.numbers import ENTITY, Registry, numbered_records, open_licenses
 from covermill.settings import DEMO_MIGRATION, MigrationSettings
 from covermill.sources.tables import read_table
 
@@ -35,7 +29,8 @@ DATE_COLUMNS = {table: f"{table[:2]}recddt" for table in LEGACY_TABLES}
 
 def _per_alias(licenses: DataFrame, registry: Registry) -> DataFrame:
     """Each license once for every alias row of its agent, with that row's ``number``."""
-    held = with_agent(licenses, registry, "npn", "oin")
+    agents = registry.agents.where(F.isnotnull(ENTITY)).select("agent_id", ENTITY, "npn", "oin")
+    held = lookup_join(licenses, agents, on=["agent_id"], how="inner")
     aliases = registry.identity_aliases.select(ENTITY, "scn")
     return lookup_join(held, aliases, on=[ENTITY], how="inner", store_facts=True).select(
         "license_id", "npn", "scn", F.coalesce("scn", "oin").alias("number"), "license_class_desc"

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from covermill.functions.claim_codes import CLAIM_KEY, not_denied
+from covermill.functions.numbers import from_cents, ratio, to_cents
 from covermill.operators.changes import keep_greatest
 from covermill.operators.joins import lookup_join
 from covermill.operators.quantiles import exact_percentiles
@@ -16,35 +17,35 @@ from covermill.sources.scratch import materialize
 from covermill.sources.tables import read_tables
 
 _CLAIM_IDENTITY = [*CLAIM_KEY, "claim_uid"]
-SIGNALS = ["billed_amount", "paid_amount", "overpaid_amount", "line_count", "line_gap", "lag_days"]
+SIGNALS = ["billed_amount", "paid_amount", "paid_share", "line_count", "line_gap", "lag_days"]
 
 # The quartiles of a normal distribution lie this many standard deviations apart.
 _QUARTILE_SPAN = 1.349
 
-# Signals such as overpayment are zero for most claims and have no spread of their own.
-_MIN_SPREAD = 0.5
+# Signals such as the line gap are the same for most claims and have no spread of their own.
+_MIN_SPREAD = 0.15
 
 
 def claim_signals(claims: DataFrame, claim_lines: DataFrame) -> DataFrame:
     """The signals of each claim's current version, unless that is denied.
 
-    ``overpaid_amount`` is what was paid beyond the bill, ``line_gap`` is the header's paid amount
-    minus that of its lines, and ``lag_days`` runs from service to payment.
+    ``paid_share`` is the paid amount over the billed one. ``line_gap`` is the header's paid amount
+    minus that of its lines, relative to the larger. ``lag_days`` runs from service to payment.
     """
     versions = claims.select(
         *_CLAIM_IDENTITY, *VERSION_RANK, "form_type", "total_billed_charge", "paid_date"
     )
     current = keep_greatest(versions, _CLAIM_IDENTITY, VERSION_RANK).where(not_denied())
-    paid, billed = F.col("total_paid_charge"), F.col("total_billed_charge")
-    excess = F.abs(paid) - F.abs(billed)
+    paid, billed = to_cents("total_paid_charge"), to_cents("total_billed_charge")
+    line_paid = F.col("line_paid_cents")
     return lookup_join(current, line_totals(claim_lines), on=CLAIM_KEY, keys_like=versions).select(
         *_CLAIM_IDENTITY,
         "form_type",
-        billed.cast("double").alias("billed_amount"),
-        paid.cast("double").alias("paid_amount"),
-        F.when(excess < 0, 0).otherwise(excess).cast("double").alias("overpaid_amount"),
+        from_cents(billed).alias("billed_amount"),
+        from_cents(paid).alias("paid_amount"),
+        ratio(paid, billed).alias("paid_share"),
         F.zeroifnull("service_line_count").alias("line_count"),
-        (paid - F.col("service_paid_amount")).cast("double").alias("line_gap"),
+        ratio(paid - line_paid, F.greatest(F.abs(paid), F.abs(line_paid))).alias("line_gap"),
         F.datediff("paid_date", "incurred_from_date").alias("lag_days"),
     )
 

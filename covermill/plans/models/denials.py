@@ -11,8 +11,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from covermill.functions.claim_codes import ACCEPTED, DENIED, FEED_KEY, PERSON_KEY, PERSON_MONTH_KEY
-from covermill.functions.dates import month_id
+from covermill.functions.claim_codes import ACCEPTED, DENIED, FEED_KEY, PERSON_KEY
+from covermill.functions.numbers import bit_at
 from covermill.operators.joins import lookup_join
 from covermill.plans.enrollment.eligibility import roster
 from covermill.sources.scratch import materialize
@@ -34,7 +34,7 @@ def denial_examples(claims: DataFrame, member_months: DataFrame) -> DataFrame:
         F.col("claim_status").isin(ACCEPTED, DENIED) & F.isnotnull("incurred_from_date")
     ).select(
         *PERSON_KEY,
-        month_id("incurred_from_date").alias("month_date_id"),
+        F.year("incurred_from_date").alias("year"),
         "claim_uid",
         "incurred_from_date",
         "form_type",
@@ -42,9 +42,14 @@ def denial_examples(claims: DataFrame, member_months: DataFrame) -> DataFrame:
         billed.isNull().alias("billed_unknown"),
         (F.col("claim_status") == DENIED).cast("int").alias("denied"),
     )
-    listed = roster(member_months).select(*PERSON_MONTH_KEY, F.lit(True).alias("listed")).distinct()
-    examples = lookup_join(decided, listed, on=PERSON_MONTH_KEY)
-    return examples.withColumn("off_roster", F.isnull("listed"))
+    listed = (
+        roster(member_months)
+        .groupBy(*PERSON_KEY, F.year("month").alias("year"))
+        .agg(F.bit_or(bit_at(F.month("month"))).alias("listed_months"))
+    )
+    this_month = F.zeroifnull("listed_months").bitwiseAND(bit_at(F.month("incurred_from_date")))
+    examples = lookup_join(decided, listed, on=[*PERSON_KEY, "year"])
+    return examples.withColumn("off_roster", this_month == 0)
 
 
 def denial_pipeline() -> Pipeline:

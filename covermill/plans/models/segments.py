@@ -25,7 +25,7 @@ CLAIM_COUNTS = {
 }
 
 # K-means finds a local optimum, so the best of several starts is kept.
-_STARTS = 3
+_STARTS = 2
 
 
 def member_utilization_segments(claims: DataFrame, segments: int) -> DataFrame:
@@ -45,8 +45,9 @@ def member_utilization_segments(claims: DataFrame, segments: int) -> DataFrame:
         return people.withColumn("segment", F.lit(0))
 
     training = points.withColumn("features", features)
+    # The default solver fails where there are fewer distinct points than segments.
     models = [
-        KMeans(k=segments, weightCol="count", seed=seed, tol=0.01).fit(training)
+        KMeans(k=segments, weightCol="count", seed=seed, tol=0.01, solver="row").fit(training)
         for seed in range(_STARTS)
     ]
     best = min(models, key=lambda model: model.summary.trainingCost)

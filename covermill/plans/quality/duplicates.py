@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from covermill.functions.claim_codes import PERSON_KEY, not_denied
+from covermill.functions.claim_codes import FEED_KEY, not_denied
 from covermill.functions.nulls import all_present
 from covermill.sources.tables import read_table
 
-SERVICE_KEY = [*PERSON_KEY, "form_type", "incurred_from_date", "total_billed_charge"]
+SERVICE_KEY = [*FEED_KEY, "empi_id", "form_type", "incurred_from_date", "total_billed_charge"]
 
 
 def duplicate_billing(claims: DataFrame) -> DataFrame:

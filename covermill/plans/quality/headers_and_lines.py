@@ -7,35 +7,27 @@ from pyspark.sql import functions as F
 
 from covermill.functions.claim_codes import CLAIM_KEY, DENIED, FEED_KEY, FEED_MONTH_KEY, not_denied
 from covermill.functions.nulls import all_present
-from covermill.functions.numbers import as_doubles, ratio, sum_if, sum_or_zero
+from covermill.functions.numbers import from_cents, ratio, sum_if, sum_or_zero, to_cents
 from covermill.operators.changes import stack
 from covermill.sources.tables import read_tables
 
 
-def _headers_and_lines(claims: DataFrame, claim_lines: DataFrame) -> DataFrame:
-    """Both tables as one, so that an aggregate compares them and no join is needed."""
-    return stack(
-        claims.select(
-            *CLAIM_KEY, F.lit(True).alias("is_header"), F.col("total_paid_charge").alias("header")
-        ),
-        claim_lines.select(
-            *CLAIM_KEY, F.lit(False).alias("is_header"), F.col("paid_amount").alias("line")
-        ),
-    )
-
-
 def _claim_sides(claims: DataFrame, claim_lines: DataFrame) -> DataFrame:
-    """Per claim key, the rows and the exact paid amount of its headers and of its lines."""
-    return (
-        _headers_and_lines(claims, claim_lines)
-        .groupBy(*CLAIM_KEY)
-        .agg(
-            F.count_if("is_header").alias("header_rows"),
-            F.count_if(~F.col("is_header")).alias("line_rows"),
-            sum_or_zero("header").alias("header_paid"),
-            sum_or_zero("line").alias("line_paid"),
-        )
+    """Per claim key, the rows and the paid cents of its headers and of its lines.
+
+    Both tables are aggregated as one, so comparing them takes no join.
+    """
+    headers = claims.select(
+        *CLAIM_KEY,
+        F.lit(1).alias("header_rows"),
+        to_cents("total_paid_charge").alias("header_paid"),
+    )
+    lines = claim_lines.select(
+        *CLAIM_KEY, F.lit(1).alias("line_rows"), to_cents("paid_amount").alias("line_paid")
     )
+    measures = ["header_rows", "line_rows", "header_paid", "line_paid"]
+    by_claim = stack(headers, lines).groupBy(*CLAIM_KEY)
+    return by_claim.agg(*[sum_or_zero(name).alias(name) for name in measures])
 
 
 def header_line_reconciliation(claims: DataFrame, claim_lines: DataFrame) -> DataFrame:
@@ -52,18 +44,16 @@ def header_line_reconciliation(claims: DataFrame, claim_lines: DataFrame) -> Dat
         .when(F.col("header_rows") == 0, "no_header")
         .when(difference != 0, "mismatch")
     )
-    return (
-        sides.where(all_present(*CLAIM_KEY) & finding.isNotNull())
-        .select(
-            *CLAIM_KEY,
-            finding.alias("finding"),
-            "header_rows",
-            "line_rows",
-            "header_paid",
-            "line_paid",
-            difference.alias("difference"),
-        )
-        .withColumns(as_doubles("header_paid", "line_paid", "difference"))
+    return sides.where(all_present(*CLAIM_KEY) & finding.isNotNull()).select(
+        *FEED_KEY,
+        "empi_id",
+        "claim_id",
+        finding.alias("finding"),
+        "header_rows",
+        "line_rows",
+        from_cents("header_paid").alias("header_paid"),
+        from_cents("line_paid").alias("line_paid"),
+        from_cents(difference).alias("difference"),
     )
 
 
@@ -103,7 +93,7 @@ def orphan_claim_lines(claims: DataFrame, claim_lines: DataFrame) -> DataFrame:
         .agg(
             F.sum("lines.rows").alias("line_rows"),
             F.count("claim_id").alias("claim_count"),
-            F.sum("lines.paid").cast("double").alias("paid_amount"),
+            from_cents(F.sum("lines.paid")).alias("paid_amount"),
         )
     )
 

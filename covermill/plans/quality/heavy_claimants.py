@@ -32,6 +32,7 @@ def approx_heavy_claimants(claim_lines: DataFrame, one_in: int) -> DataFrame:
         )
     )
     merged = F.call_function("approx_top_k_combine", "sketch", tracked)
+    # A constant key gives no row for no lines, where a global aggregate would merge nothing.
     overall = groups.groupBy(F.lit(True)).agg(
         F.call_function("approx_top_k_estimate", merged, listed).alias("top"),
         F.sum("lines").alias("total_lines"),

@@ -12,6 +12,8 @@ _OPTIONS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Split a skewed join even where the next step has to shuffle again because of it.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # One micro-batch or graph pass compiles more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

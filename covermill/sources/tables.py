@@ -25,12 +25,9 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     ``data_dir`` is a folder that holds ``TABLE.parquet`` (a file or a folder of files), or
     ``catalog:DATABASE`` for catalog tables. ``catalog:`` alone means the current database.
     """
-    if data_dir.startswith(CATALOG_PREFIX):
-        database = data_dir.removeprefix(CATALOG_PREFIX)
-        rows = spark.table(f"{database}.{table}" if database else table)
-    else:
-        rows = spark.read.parquet(f"{data_dir}/{table}.parquet")
-    return conform(rows, table)
+    if name := _catalog_name(data_dir, table):
+        return conform(spark.table(name), table)
+    return conform(spark.read.parquet(f"{data_dir}/{table}.parquet"), table)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
@@ -39,15 +36,25 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFr
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read the Parquet files of a table as they arrive, with the declared schema."""
+    """Read the files of an input table as they arrive, with its declared schema."""
+    reader = spark.readStream.options(**FILE_STREAM_OPTIONS)
+    if name := _catalog_name(data_dir, table):
+        return conform(reader.table(name), table)
     location = f"{data_dir}/{table}.parquet"
     if SharedPath(spark, location).is_file():
         # A file source takes a folder or a pattern, but not the name of a single file.
         location = f"{data_dir}/{{{table}.parquet}}"
-    return spark.readStream.schema(SCHEMAS[table]).options(**FILE_STREAM_OPTIONS).parquet(location)
+    return reader.schema(SCHEMAS[table]).parquet(location)
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table without rows, which the optimizer removes from the joins and unions it is in."""
     nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
     return spark.range(0).select(nulls).limit(0)
+
+
+def _catalog_name(data_dir: str, table: str) -> str | None:
+    if not data_dir.startswith(CATALOG_PREFIX):
+        return None
+    database = data_dir.removeprefix(CATALOG_PREFIX)
+    return f"{database}.{table}" if database else table

@@ -13,7 +13,7 @@ from covermill.plans.claims.matching import (
     monthly_coverage,
     with_matching_rows,
 )
-from covermill.plans.claims.metrics import HEADER_AMOUNTS, METRICS_KEY, per_match
+from covermill.plans.claims.metrics import HEADER_AMOUNTS, METRICS_KEY, times_counted
 from covermill.plans.enrollment.eligibility import eligible_roster
 from covermill.settings import DEMO_REPORT, ReportSettings
 from covermill.sources.published import output_table
@@ -25,13 +25,14 @@ from covermill.streaming.sinks import add_to_totals
 
 def header_totals(counted: DataFrame, coverage: DataFrame) -> DataFrame:
     """Those of the claim metrics that add up over batches, with exact amounts."""
-    paid = per_match(HEADER_AMOUNTS["paid"])
+    amounts = {name: F.col(column) * times_counted() for name, column in HEADER_AMOUNTS.items()}
+    paid = amounts["paid"]
     return (
         with_matching_rows(counted, coverage)
         .groupBy(*FEED_MONTH_KEY, enrolled_flag())
         .agg(
             F.count("*").alias("claim_rows"),
-            *[F.sum(per_match(c)).alias(f"hdr_ttl_{name}") for name, c in HEADER_AMOUNTS.items()],
+            *[F.sum(amount).alias(f"hdr_ttl_{name}") for name, amount in amounts.items()],
             *[
                 sum_if(F.col("benefit_group") == group, paid).alias(f"hdr_ttl_paid_{group}")
                 for group in (MED, RX)

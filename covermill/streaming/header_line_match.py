@@ -32,8 +32,9 @@ def deliveries(claims: DataFrame, claim_lines: DataFrame) -> DataFrame:
 
 
 def count_copies(delivered: DataFrame) -> DataFrame:
-    """Equal deliveries as one row with their ``copies``, so that repeats multiply as numbers."""
-    counted = delivered.groupBy(delivered.columns).agg(F.count("*").alias("copies"))
+    """The deliveries with equal headers as one row, so that their ``copies`` repeat no line."""
+    headers = delivered.where("is_header").groupBy(delivered.columns)
+    counted = stack(headers.agg(F.count("*").alias("copies")), delivered.where(~F.col("is_header")))
     return counted.withColumn(LOAD_DAY, F.unix_date(utc_date("loaded_at")))
 
 
@@ -64,16 +65,17 @@ def new_pairs(new: DataFrame, earlier: DataFrame) -> DataFrame:
             F.col("loaded_at").alias("line_loaded_at"),
             "line_number",
             "paid_amount",
-            (F.col("copies") * F.col("header_copies")).alias("copies"),
+            "header_copies",
         )
     )
 
 
 def daily_pair_totals(pairs: DataFrame) -> DataFrame:
     """Pairs and their lines' paid amount, per feed and UTC day on which the header was loaded."""
+    copies = F.col("header_copies")
     return pairs.groupBy(*FEED_KEY, utc_date("header_loaded_at").alias("load_date")).agg(
-        F.sum("copies").alias("pair_count"),
-        sum_or_zero(F.col("paid_amount") * F.col("copies")).cast("double").alias("line_paid"),
+        F.sum(copies).alias("pair_count"),
+        sum_or_zero(F.col("paid_amount") * copies).cast("double").alias("line_paid"),
     )
 
 

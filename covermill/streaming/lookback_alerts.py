@@ -86,11 +86,7 @@ def run_stream_rx_lookback_alerts(
         with cached(rows):
             new_anchors = anchor_visits(rows)
             anchors.upsert(new_anchors)
-            new_claims = pharmacy_claims(rows)
-            relevant = anchors.read().join(
-                new_claims.select(PERSON_KEY).distinct(), PERSON_KEY, "left_semi"
-            )
-            opened = check_support(new_claims, relevant).where("is_open")
+            opened = check_support(pharmacy_claims(rows), anchors.read()).where("is_open")
             waiting = alerts.read().where("is_open")
             cleared = check_support(waiting, new_anchors).where(~F.col("is_open"))
             alerts.upsert(stack(opened, cleared))

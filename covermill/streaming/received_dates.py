@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from covermill.plans.licensing.backfill import class_licenses, earliest_class_dates
-from covermill.plans.licensing.numbers import Registry
+from covermill.plans.licensing.numbers import NumberLinks, Registry
 from covermill.settings import DEMO_MIGRATION, MigrationSettings
 from covermill.sources.published import output_table
 from covermill.sources.schemas import DATE, LONG, TEXT, schema_of
-from covermill.sources.scratch import cached
 from covermill.sources.tables import empty_table, stream_table
 from covermill.streaming.runner import process_stream
 from covermill.streaming.sinks import UpsertTable
@@ -31,7 +30,7 @@ def run_stream_received_date_backfill(
     Malformed dates are passed over.
     """
     registry = Registry.read(spark, data_dir)
-    licenses = class_licenses(registry, settings.state_code)
+    links = NumberLinks(class_licenses(registry, settings.state_code), registry)
     no_dates = empty_table(spark, RECEIVED_DATES_SCHEMA)
     dates = UpsertTable(
         output_table(spark, output_dir, "received_dates", initial=no_dates),
@@ -40,9 +39,8 @@ def run_stream_received_date_backfill(
     )
 
     def store(records: DataFrame, _batch: str) -> None:
-        dates.upsert(earliest_class_dates(licenses, registry, records))
+        dates.upsert(earliest_class_dates(links, records))
 
-    with cached(licenses):
-        records = stream_table(spark, data_dir, "legacy_records")
-        process_stream(records, store, dates.table, poll_seconds)
+    stream = stream_table(spark, data_dir, "legacy_records")
+    process_stream(stream, store, dates.table, poll_seconds)
     return dates.read()

@@ -142,8 +142,10 @@ def deliver(folder: Path | str, table: str, rows: list[dict]) -> Path:
     ]
     path = Path(folder, f"{table}.parquet", f"{uuid.uuid4().hex}.parquet")
     path.parent.mkdir(exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(exact, schema), path)
-    return path
+    # Written under a hidden name first, so that a running stream never sees half a file.
+    draft = path.with_name(f".{path.stem}")
+    pq.write_table(pa.Table.from_pylist(exact, schema), draft)
+    return draft.rename(path)
 
 
 def write_tables(folder: Path, **tables: list[dict]) -> str:

@@ -29,6 +29,11 @@ def query(data_dir: str, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def fetch(data_dir: str, sql: str) -> list[tuple]:
+    with connect(data_dir) as connection:
+        return connection.sql(sql).fetchall()
+
+
 def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     assert_same_rows(result.toArrow(), query(data_dir, sql))
 
