@@ -28,6 +28,7 @@ KNOWN_FORMS = [INSTITUTIONAL, PROFESSIONAL, PHARMACY]
 # Statuses of a claim or a service line.
 ACCEPTED = "A"
 DENIED = "D"
+REVERSED = "R"
 
 # Benefit groups: the kinds of coverage that a claim can need.
 MED = "med"

@@ -9,9 +9,9 @@ from covermill.functions.nulls import all_present
 from covermill.operators.changes import stack
 from covermill.operators.graphs import connected_components
 from covermill.operators.joins import lookup_join
-from covermill.plans.licensing.numbers import ENTITY
+from covermill.plans.licensing.numbers import BACKFILL_STATUSES, ENTITY
 from covermill.sources.scratch import materialize
-from covermill.sources.tables import read_tables
+from covermill.sources.tables import read_table, read_tables
 
 
 def identity_links(agents: DataFrame, identity_aliases: DataFrame) -> DataFrame:
@@ -60,6 +60,39 @@ def licensee_identity_clusters(agents: DataFrame, identity_aliases: DataFrame) -
     )
 
 
+def duplicate_licenses(licenses: DataFrame, clusters: DataFrame) -> DataFrame:
+    """Classes that one licensee holds in one jurisdiction under several agent records.
+
+    Only licenses in a status that the backfill works on count.
+    """
+    held = licenses.where(
+        F.col("license_status_code").isin(*BACKFILL_STATUSES)
+        & all_present("jurisdiction_id", "license_class_id")
+    )
+    per_agent = held.groupBy("agent_id", "jurisdiction_id", "license_class_id").agg(
+        F.count("*").alias("licenses"),
+        F.min("license_id").alias("first"),
+        F.max("license_id").alias("last"),
+    )
+    return (
+        per_agent.join(clusters.where(F.col("cluster_size") > 1), "agent_id")
+        .groupBy("cluster_id", "jurisdiction_id", "license_class_id")
+        .agg(
+            F.sum("licenses").alias("license_count"),
+            F.count("*").alias("agent_count"),
+            F.min("first").alias("first_license_id"),
+            F.max("last").alias("last_license_id"),
+        )
+        .where(F.col("agent_count") > 1)
+    )
+
+
 def run_licensee_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the agent records that are one licensee, following shared numbers to any depth."""
     return licensee_identity_clusters(*read_tables(spark, data_dir, "agents", "identity_aliases"))
+
+
+def run_duplicate_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the licenses that would collide if a licensee's agent records were merged."""
+    licenses = read_table(spark, data_dir, "licenses")
+    return duplicate_licenses(licenses, run_licensee_identity_clusters(spark, data_dir))

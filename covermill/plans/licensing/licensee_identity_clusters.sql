@@ -1,6 +1,6 @@
 WITH RECURSIVE identifiers AS (
     SELECT agent_id,
-           unnest(['national ' || npn, 'entity ' || global_entity_id, 'alias ' || scn]) AS identifier
+           unnest(['npn ' || npn, 'entity ' || global_entity_id, 'scn ' || scn]) AS identifier
     FROM agents
     LEFT JOIN identity_aliases USING (global_entity_id)
 ), links AS (

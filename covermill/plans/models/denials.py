@@ -52,7 +52,7 @@ def denial_examples(claims: DataFrame, member_months: DataFrame) -> DataFrame:
     return examples.withColumn("off_roster", this_month == 0)
 
 
-def denial_pipeline() -> Pipeline:
+def denial_classifier() -> Pipeline:
     """A logistic regression. Hashing the categories takes care of null and unseen ones."""
     return Pipeline(
         stages=[
@@ -75,7 +75,7 @@ def claim_denial_model(claims: DataFrame, member_months: DataFrame, split: date)
     cells = materialize(past.groupBy(*_CATEGORIES, *_NUMBERS, "denied").count())
     seen = dict(cells.groupBy("denied").sum("count").collect())
     if len(seen) == 2:
-        later = denial_pipeline().fit(cells).transform(later)
+        later = denial_classifier().fit(cells).transform(later)
         probability = vector_to_array(F.col("probability"))[1]
     else:
         # With one outcome or none there is nothing to tell apart: use the smoothed rate.

@@ -1,5 +1,5 @@
 WITH headers AS (SELECT *, incurred_from_month_id AS month_date_id FROM claims),
-judged AS (
+decided AS (
     SELECT population_id, source_description, month_date_id, true AS is_claim,
            claim_status = 'D' AS denied
     FROM headers
@@ -18,5 +18,5 @@ SELECT population_id, source_description, month_date_id,
        count(*) FILTER (NOT is_claim) AS line_rows,
        count(*) FILTER (NOT is_claim AND denied) AS denied_line_rows,
        denied_line_rows / nullif(line_rows, 0) AS line_denial_rate
-FROM judged
+FROM decided
 GROUP BY population_id, source_description, month_date_id

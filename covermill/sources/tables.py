@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from covermill.sources.files import SharedPath
@@ -48,9 +47,8 @@ def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
-    """A table without rows, which the optimizer removes from the joins and unions it is in."""
-    nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
-    return spark.range(0).select(nulls).limit(0)
+    """A table without rows. The limit lets the optimizer drop it from joins and unions."""
+    return spark.createDataFrame([], schema).limit(0)
 
 
 def _catalog_name(data_dir: str, table: str) -> str | None:

@@ -228,8 +228,9 @@ def _licensing_tables(dice: _Dice) -> dict[str, list[dict]]:
     kinds = [("PRO", "Prod"), ("SLB", "S Lines"), ("ADJ", "Adjust"), ("ADJ", "Adjust")] * 2
     kinds += [("ADX", "adjust"), ("SLX", "S Liness"), ("tmp", "Lower"), (None, None)]
     kinds += [("TMP", "Temporary"), ("TMP", "Temp Prod"), ("TMP", None)] * 3
-    classes = [make.license_class(i, *kind, jurisdiction_id=state()) for i, kind in enumerate(kinds)]
-    other_states = [{"state_id": i, "state_code": c} for i, c in enumerate(["st", "XX", "XX", None])]
+    classes = [make.license_class(i, *k, jurisdiction_id=state()) for i, k in enumerate(kinds)]
+    other_codes = ["st", "XX", "XX", None]
+    other_states = [{"state_id": i, "state_code": code} for i, code in enumerate(other_codes)]
     aliases = [
         make.alias(dice.randrange(140), dice.mostly(number(dice.randrange(160)), None))
         for _ in range(220)

@@ -48,11 +48,11 @@ def test_descriptions_lose_their_first_word_and_the_word_individual(spark, wareh
         " Ind Adjust - Designate ": "Adjust",
         "Res\tTabbed": "\tTabbed",
     }
-    codes = [legacy_code("BA", text, beg_dte=date(1990, 1, n + 1)) for n, text in enumerate(cleaned)]
-    found = run_license_class_candidates(spark, warehouse(jurisdictions=[STATE], legacy_codes=codes))
-    assert [row[1] for row in rows_of(found, "eff_date", "license_class_desc")] == [
-        *cleaned.values()
-    ]
+    codes = [legacy_code("BA", text, beg_dte=date(y, 1, 1)) for y, text in enumerate(cleaned, 1990)]
+    data_dir = warehouse(jurisdictions=[STATE], legacy_codes=codes)
+    found = run_license_class_candidates(spark, data_dir)
+    descriptions = [text for _, text in rows_of(found, "eff_date", "license_class_desc")]
+    assert descriptions == list(cleaned.values())
 
 
 def test_open_and_ended_periods_of_one_class_give_two_rows(spark, warehouse):
@@ -61,7 +61,8 @@ def test_open_and_ended_periods_of_one_class_give_two_rows(spark, warehouse):
         legacy_code("BA", beg_dte=date(1980, 1, 1), end_dte=date(1981, 1, 1)),
         legacy_code("BA", beg_dte=date(1985, 1, 1), end_dte=date(1986, 1, 1)),
     ]
-    found = run_license_class_candidates(spark, warehouse(jurisdictions=[STATE], legacy_codes=codes))
+    data_dir = warehouse(jurisdictions=[STATE], legacy_codes=codes)
+    found = run_license_class_candidates(spark, data_dir)
     assert rows_of(found, "license_class", "isactive", "eff_date", "term_date") == [
         ("BB", "N", date(1980, 1, 1), date(1986, 1, 1)),
         ("BB", "Y", date(1990, 1, 1), None),

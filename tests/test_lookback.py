@@ -56,5 +56,6 @@ def test_the_trailing_periods_follow_the_run_date_even_on_a_leap_day(spark, ware
     days += [date(2000, 2, 29), date(2000, 3, 1)]
     data_dir = warehouse(claims=[claim(1, day, form_type=f) for day in days for f in ("P", "Rx")])
     leap_day = replace(DEMO_REPORT, as_of=datetime(2000, 2, 29, 23, tzinfo=UTC))
-    kept = rows_of(run_trailing_claims(spark, data_dir, leap_day), "form_type", "incurred_from_date")
+    recent = run_trailing_claims(spark, data_dir, leap_day)
+    kept = rows_of(recent, "form_type", "incurred_from_date")
     assert kept == [("P", day) for day in days[1:5]] + [("Rx", day) for day in days[3:5]]

@@ -150,7 +150,8 @@ def test_planted_anomalies_rank_first_with_their_signal(spark, warehouse):
     hospital = {n: 9000 + n for n in range(200, 260)}
     claims = [claim(n, paid=paid) for n, paid in ordinary.items()]
     claims += [
-        claim(n, paid=paid, total_billed_charge=20_000, form_type="I") for n, paid in hospital.items()
+        claim(n, paid=paid, total_billed_charge=20_000, form_type="I")
+        for n, paid in hospital.items()
     ]
     claims += [
         claim(-1, total_billed_charge=20_000),
