@@ -12,6 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from covermill.functions import ColumnOrName, as_column
+from covermill.functions.numbers import bit_at
 
 MICROS_PER_DAY = 86_400_000_000
 
@@ -49,6 +50,14 @@ def month_from_number(number: ColumnOrName) -> Column:
     return F.add_months(F.lit(date(2000, 1, 1)), as_column(number) - 2000 * 12)
 
 
+def months_of_year(day: ColumnOrName) -> Column:
+    """Aggregate over the dates of one year: a word in which bit m is set if month m occurs.
+
+    Its ``bit_count`` is the number of distinct months.
+    """
+    return F.zeroifnull(F.bit_or(bit_at(F.month(day))))
+
+
 def utc_date(instant: ColumnOrName) -> Column:
     """The day in UTC on which a timestamp falls."""
     micros = F.unix_micros(instant)

@@ -8,8 +8,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from covermill.functions import ColumnOrName
-
 
 def stack(*frames: DataFrame) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null."""
@@ -90,37 +88,3 @@ def changed_rows(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
         .where(~F.col("new").eqNullSafe(F.col("old")))
         .select(change_type.alias("change_type"), "old", "new")
     )
-
-
-def keep_greatest(rows: DataFrame, keys: Sequence[str], rank: Sequence[ColumnOrName]) -> DataFrame:
-    """One whole row per key: the greatest by ``rank``, where nulls rank lowest.
-
-    The remaining columns settle ties, so the winner does not depend on row order. This is an
-    aggregate, not a window: each task forwards one row per key, however many versions it read.
-    """
-    others = [name for name in rows.columns if name not in keys]
-    ranked = F.struct(F.struct(*rank).alias("rank"), F.struct(*others).alias("row"))
-    winners = rows.groupBy(*keys).agg(F.max(ranked)["row"].alias("_winner"))
-    return winners.select(*keys, "_winner.*").select(rows.columns)
-
-
-def upsert(
-    target: DataFrame, rows: DataFrame, keys: Sequence[str], rank: Sequence[ColumnOrName]
-) -> DataFrame:
-    """Merge ``rows`` into a table with one row per key, keeping each key's greatest by ``rank``.
-
-    Null keys equal each other. Merging is idempotent, and the order of merges does not matter.
-    Only target rows with an incoming key are ranked, so a small batch does not shuffle the table.
-    """
-    incoming = rows.select(*keys).distinct()
-    merged = keep_greatest(matching_keys(target, incoming).unionByName(rows), keys, rank)
-    return matching_keys(target, incoming, "left_anti").unionByName(merged)
-
-
-def matching_keys(rows: DataFrame, wanted: DataFrame, how: str = "left_semi") -> DataFrame:
-    """The rows whose values occur in ``wanted``, or with ``left_anti`` those whose do not.
-
-    All columns of ``wanted`` are compared, and nulls equal each other.
-    """
-    same = [F.col(f"rows.{name}").eqNullSafe(F.col(f"wanted.{name}")) for name in wanted.columns]
-    return rows.alias("rows").join(wanted.alias("wanted"), same, how)

@@ -89,6 +89,15 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     return {key: math.ceil(n / per_slice) for key, n in sampled.items() if n > per_slice}
 
 
+def matching_keys(rows: DataFrame, wanted: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The rows whose values occur in ``wanted``, or with ``left_anti`` those whose do not.
+
+    All columns of ``wanted`` are compared, and nulls equal each other.
+    """
+    same = [F.col(f"rows.{name}").eqNullSafe(F.col(f"wanted.{name}")) for name in wanted.columns]
+    return rows.alias("rows").join(wanted.alias("wanted"), same, how)
+
+
 def repeat_rows(rows: DataFrame, copies: Column) -> DataFrame:
     """Each row ``copies`` times: the way back after joining counted rows in place of copies."""
     # Two levels keep the arrays short, however large a count is.
@@ -99,10 +108,14 @@ def repeat_rows(rows: DataFrame, copies: Column) -> DataFrame:
     return chunks.withColumn("_copy", chunk).select(rows.columns)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size by which Spark plans: that of the files, or an overestimate after joins."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    """Whether the rows are within ``spark.sql.autoBroadcastJoinThreshold``."""
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def _join_all(

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from covermill.functions.claim_codes import FEED_KEY, FEED_MONTH_KEY, not_denied
 from covermill.functions.numbers import sum_or_zero
-from covermill.operators.changes import keep_greatest, stack
+from covermill.operators.changes import stack
 from covermill.operators.joins import lookup_join
+from covermill.operators.upserts import keep_greatest
 from covermill.plans.intake.latest_versions import VERSION_RANK
 from covermill.sources.tables import read_table
 

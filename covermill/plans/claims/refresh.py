@@ -9,8 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from covermill.functions.claim_codes import CLAIM_KEY, FEED_KEY
-from covermill.operators.changes import matching_keys
-from covermill.operators.joins import fits_broadcast, lookup_join
+from covermill.operators.joins import fits_broadcast, lookup_join, matching_keys
 from covermill.plans.claims.metrics import CLAIM_METRICS_INPUTS, CLAIM_METRICS_TABLE, claim_metrics
 from covermill.plans.claims.scope import SCOPE_COLUMNS
 from covermill.settings import DEMO_REPORT, ReportSettings

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from covermill.functions.claim_codes import FEED_KEY, KNOWN_FORMS, PERSON_KEY, has_form, not_denied
+from covermill.functions.dates import months_of_year
 from covermill.functions.nulls import all_present
-from covermill.functions.numbers import bit_at, ratio, sum_or_zero
+from covermill.functions.numbers import ratio, sum_or_zero
 from covermill.plans.enrollment.eligibility import roster
 from covermill.sources.tables import read_tables
 
@@ -25,7 +26,7 @@ def pmpm_change_breakdown(claims: DataFrame, member_months: DataFrame) -> DataFr
         roster(member_months)
         .where(all_present(*PERSON_KEY, "month"))
         .groupBy(*PERSON_KEY, F.year("month").alias("service_year"))
-        .agg(F.bit_count(F.bit_or(bit_at(F.month("month")))).alias("months"))
+        .agg(F.bit_count(months_of_year("month")).alias("months"))
         .groupBy(*_FEED_YEAR_KEY)
         .agg(F.sum("months").alias("member_months"))
     )

@@ -9,6 +9,7 @@ from covermill.functions.numbers import ratio
 from covermill.operators.joins import lookup_join
 from covermill.operators.ranking import number_rows
 from covermill.plans.costs.member_costs import YEAR_KEY, member_year_costs
+from covermill.sources.scratch import materialize
 from covermill.sources.tables import read_table
 
 TOP_PERCENTS = [1, 5, 10, 20, 50]
@@ -32,7 +33,7 @@ def cost_concentration(claims: DataFrame) -> DataFrame:
     )
     costlier = F.col("number") - F.col("first_number")
     return (
-        lookup_join(people, groups, on=YEAR_KEY, how="inner")
+        lookup_join(people, materialize(groups), on=YEAR_KEY, how="inner")
         .withColumn("top_percent", F.explode(F.lit(TOP_PERCENTS)))
         .where(costlier * 100 < F.col("top_percent") * F.col("claimants"))
         .groupBy(*YEAR_KEY, "top_percent")

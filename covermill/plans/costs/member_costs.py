@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from covermill.functions.claim_codes import CLAIM_KEY, MED, RX, benefit_group, not_denied
+from covermill.functions.dates import months_of_year
 from covermill.functions.nulls import all_present
-from covermill.functions.numbers import bit_at, from_cents, ratio, sum_or_zero, to_cents
+from covermill.functions.numbers import from_cents, ratio, sum_or_zero, to_cents
 from covermill.operators.changes import stack
 from covermill.operators.ranking import top_per_group
 from covermill.plans.claims.lines import line_totals
@@ -61,14 +62,12 @@ def member_year_summary(
         )
         .join(line_totals(claim_lines), CLAIM_KEY, "left")
     )
-    months = _with_member_year(member_months, "month").select(
-        *MEMBER_YEAR_KEY, bit_at(F.month("month")).alias("month_bit")
-    )
+    months = _with_member_year(member_months, "month").select(*MEMBER_YEAR_KEY, "month")
     return (
         stack(claim_years, months)
         .groupBy(*MEMBER_YEAR_KEY)
         .agg(
-            F.zeroifnull(F.bit_count(F.bit_or("month_bit"))).cast("long").alias("enrolled_months"),
+            F.bit_count(months_of_year("month")).cast("long").alias("enrolled_months"),
             sum_or_zero("claim_rows").alias("claim_rows"),
             sum_or_zero("service_line_count").alias("service_lines"),
             from_cents(sum_or_zero(MED)).alias("medical_paid"),

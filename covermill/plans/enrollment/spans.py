@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from covermill.functions.claim_codes import FEED_KEY, PERSON_KEY
-from covermill.functions.dates import month_from_number, month_number
+from covermill.functions.dates import month_from_number, month_number, months_of_year
 from covermill.functions.nulls import all_present
 from covermill.plans.enrollment.eligibility import roster
 from covermill.sources.tables import read_table
@@ -15,13 +15,20 @@ from covermill.sources.tables import read_table
 def month_runs(rows: DataFrame, keys: list[str]) -> DataFrame:
     """The longest runs of consecutive months per key, ignoring rows with a null key or month.
 
-    ``first``, ``last`` and ``previous_last`` are month numbers. The windows see distinct months
-    only, so the calendar bounds their groups however many rows a key has.
+    ``first``, ``last`` and ``previous_last`` are month numbers. A key is shuffled as one row per
+    year, so the calendar bounds its window however many rows it has.
     """
     number = F.col("number")
     by_month = Window.partitionBy(*keys).orderBy(number)
-    known = rows.where(all_present(*keys, "month"))
-    months = known.select(*keys, month_number("month").alias("number")).distinct()
+    months = (
+        rows.where(all_present(*keys, "month"))
+        .groupBy(*keys, F.trunc("month", "year").alias("new_year"))
+        .agg(months_of_year("month").alias("listed"))
+        .repartition(*keys)
+        .withColumn("month", F.explode(F.sequence(F.lit(1), F.lit(12))))
+        .where(F.getbit("listed", "month") == 1)
+        .select(*keys, (month_number("new_year") + F.col("month") - 1).alias("number"))
+    )
     # Within a run, the month and its position rise together.
     marked = months.withColumns(
         {"run": number - F.row_number().over(by_month), "before": F.lag(number).over(by_month)}

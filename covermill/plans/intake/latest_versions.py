@@ -7,10 +7,10 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from covermill.operators.changes import upsert
+from covermill.operators.upserts import UpsertTable
 from covermill.sources.published import output_table
 from covermill.sources.scratch import output_folder
-from covermill.sources.tables import empty_table, read_table
+from covermill.sources.tables import read_table
 
 CURRENT_CLAIMS_TABLE = "current_claims"
 UNIDENTIFIED_CLAIMS_TABLE = "unidentified_claims"
@@ -21,6 +21,12 @@ VERSION_RANK = ["loaded_at", "total_paid_charge", "claim_status", "incurred_from
 DEMO_BATCH_CUTOFF = datetime(2000, 1, 1, tzinfo=UTC)
 
 
+def current_claims(spark: SparkSession, output_dir: str) -> UpsertTable:
+    """The stored table with the whole row of each claim's newest version."""
+    table = output_table(spark, output_dir, CURRENT_CLAIMS_TABLE)
+    return UpsertTable(table, ["claim_uid"], VERSION_RANK)
+
+
 def merge_claim_batch(batch: DataFrame, name: str, output_dir: str) -> None:
     """Merge a named batch of claim rows into the current claims.
 
@@ -31,8 +37,7 @@ def merge_claim_batch(batch: DataFrame, name: str, output_dir: str) -> None:
     identified = F.isnotnull("claim_uid")
     quarantine = output_table(spark, output_dir, UNIDENTIFIED_CLAIMS_TABLE)
     quarantine.publish_part(batch.where(~identified), name)
-    table = output_table(spark, output_dir, CURRENT_CLAIMS_TABLE, empty_table(spark, batch.schema))
-    table.publish(upsert(table.read(), batch.where(identified), ["claim_uid"], VERSION_RANK))
+    current_claims(spark, output_dir).upsert(batch.where(identified))
 
 
 def run_claims_latest_upsert(
@@ -47,5 +52,4 @@ def run_claims_latest_upsert(
     is_history = F.col("loaded_at") < cutoff
     merge_claim_batch(claims.where(is_history), "history", output_dir)
     merge_claim_batch(claims.where(~is_history | F.isnull("loaded_at")), "recent", output_dir)
-    current = output_table(spark, output_dir, CURRENT_CLAIMS_TABLE).read()
-    return current.select("claim_uid", *VERSION_RANK)
+    return current_claims(spark, output_dir).read().select("claim_uid", *VERSION_RANK)

@@ -28,12 +28,13 @@ DATE_COLUMNS = {table: f"{table[:2]}recddt" for table in LEGACY_TABLES}
 
 
 def _per_alias(licenses: DataFrame, registry: Registry) -> DataFrame:
-    """Each license once for every alias row of its agent, with that row's ``number``."""
+    """Each license with every distinct alias of its agent, its ``number`` and ``alias_rows``."""
     agents = registry.agents.where(F.isnotnull(ENTITY)).select("agent_id", ENTITY, "npn", "oin")
     held = lookup_join(licenses, agents, on=["agent_id"], how="inner")
-    aliases = registry.identity_aliases.select(ENTITY, "scn")
+    aliases = registry.identity_aliases.groupBy(ENTITY, "scn").agg(F.count("*").alias("alias_rows"))
+    number = F.coalesce("scn", "oin").alias("number")
     return lookup_join(held, aliases, on=[ENTITY], how="inner", store_facts=True).select(
-        "license_id", "npn", "scn", F.coalesce("scn", "oin").alias("number"), "license_class_desc"
+        "license_id", "npn", "scn", number, "license_class_desc", "alias_rows"
     )
 
 
@@ -42,7 +43,7 @@ def license_legacy_lookup(
 ) -> DataFrame:
     """Each open license and alias with every combination of its records in the legacy tables.
 
-    Equal records go through the joins as one counted row and are repeated only at the end.
+    Equal aliases and records go through the joins as one counted row and are repeated at the end.
     """
     records = numbered_records(legacy_records)
     tables = [
@@ -54,7 +55,7 @@ def license_legacy_lookup(
     links = _per_alias(open_licenses(registry, state_code), registry)
     combined = lookup_join(links, *tables, on=["number"], store_facts=True)
     copies = math.prod(F.coalesce(table, F.lit(1)) for table in LEGACY_TABLES)
-    return repeat_rows(combined, copies).select(
+    return repeat_rows(combined, F.col("alias_rows") * copies).select(
         "license_id",
         "npn",
         "scn",
@@ -100,7 +101,8 @@ def received_date_candidates(
         store_facts=True,
     )
     malformed = F.format_string("license %d has the malformed date '%s'", "license_id", "recddt")
-    return repeat_rows(matched, F.col("count") * F.col("combinations")).select(
+    copies = F.col("alias_rows") * F.col("count") * F.col("combinations")
+    return repeat_rows(matched, copies).select(
         "license_id",
         "npn",
         "scn",

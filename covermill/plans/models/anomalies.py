@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from covermill.functions.claim_codes import CLAIM_KEY, not_denied
 from covermill.functions.numbers import from_cents, ratio, to_cents
-from covermill.operators.changes import keep_greatest
 from covermill.operators.joins import lookup_join
 from covermill.operators.quantiles import exact_percentiles
 from covermill.operators.ranking import number_rows
+from covermill.operators.upserts import keep_greatest
 from covermill.plans.claims.lines import line_totals
 from covermill.plans.intake.latest_versions import VERSION_RANK
 from covermill.sources.scratch import materialize
@@ -83,11 +83,12 @@ def claim_anomaly_scores(claims: DataFrame, claim_lines: DataFrame) -> DataFrame
     Euclidean length of these distances, and rank 1 is the most unusual claim.
     """
     signals = materialize(claim_signals(claims, claim_lines))
+    norms = materialize(_norms(signals))
     distances = [
         F.zeroifnull(F.abs(_level(name) - F.col(f"{name}_median")) / F.col(f"{name}_spread"))
         for name in SIGNALS
     ]
-    measured = lookup_join(signals.select("*", _peers()), _norms(signals), on=["peers"])
+    measured = lookup_join(signals.select("*", _peers()), norms, on=["peers"])
     z = F.col("distances")
     scored = measured.withColumn("distances", F.array(distances)).select(
         *signals.columns,

@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from covermill.functions.claim_codes import KNOWN_FORMS, has_form, not_denied
-from covermill.functions.numbers import bit_at, ratio, sum_or_zero
+from covermill.functions.dates import months_of_year
+from covermill.functions.numbers import ratio, sum_or_zero
 from covermill.operators.changes import stack
 from covermill.sources.scratch import materialize
 from covermill.sources.tables import read_tables
@@ -24,25 +25,19 @@ def member_years(claims: DataFrame, member_months: DataFrame, first: int, last:
 
     Only years that are followed by another enrolled year are returned.
     """
-    events = stack(
-        claims.where(not_denied()).select(
-            "empi_id",
-            F.col("incurred_from_date").alias("day"),
-            "form_type",
-            "total_paid_charge",
-            bit_at(F.month("incurred_from_date")).alias("claim_month"),
-        ),
-        member_months.select(
-            "empi_id", F.col("month").alias("day"), bit_at(F.month("month")).alias("roster_month")
-        ),
-    )
-    in_years = F.col("day").between(date(first, 1, 1), date(last, 12, 31))
+
+    def in_years(rows: DataFrame, day: str, *columns: str) -> DataFrame:
+        wanted = F.isnotnull("empi_id") & F.col(day).between(date(first, 1, 1), date(last, 12, 31))
+        return rows.where(wanted).select("empi_id", F.year(day).alias("year"), day, *columns)
+
+    counted = claims.where(not_denied())
+    care = in_years(counted, "incurred_from_date", "form_type", "total_paid_charge")
     years = (
-        events.where(F.isnotnull("empi_id") & in_years)
-        .groupBy("empi_id", F.year("day").alias("year"))
+        stack(care, in_years(member_months, "month"))
+        .groupBy("empi_id", "year")
         .agg(
-            F.bit_count(F.bit_or("roster_month")).alias("months"),
-            F.zeroifnull(F.bit_count(F.bit_or("claim_month"))).alias("months_in_care"),
+            F.bit_count(months_of_year("month")).alias("months"),
+            F.bit_count(months_of_year("incurred_from_date")).alias("months_in_care"),
             sum_or_zero("total_paid_charge").alias("paid"),
             *[F.count_if(has_form(form)).alias(name) for form, name in _FORM_COUNTS.items()],
         )

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from covermill.functions.claim_codes import ACCEPTED, DENIED, FEED_KEY, PERSON_KEY
-from covermill.functions.numbers import bit_at
+from covermill.functions.dates import months_of_year
 from covermill.operators.joins import lookup_join
 from covermill.plans.enrollment.eligibility import roster
 from covermill.sources.scratch import materialize
@@ -45,9 +45,9 @@ def denial_examples(claims: DataFrame, member_months: DataFrame) -> DataFrame:
     listed = (
         roster(member_months)
         .groupBy(*PERSON_KEY, F.year("month").alias("year"))
-        .agg(F.bit_or(bit_at(F.month("month"))).alias("listed_months"))
+        .agg(months_of_year("month").alias("listed_months"))
     )
-    this_month = F.zeroifnull("listed_months").bitwiseAND(bit_at(F.month("incurred_from_date")))
+    this_month = F.getbit(F.zeroifnull("listed_months"), F.month("incurred_from_date"))
     examples = lookup_join(decided, listed, on=[*PERSON_KEY, "year"])
     return examples.withColumn("off_roster", this_month == 0)
 

@@ -16,6 +16,12 @@ from covermill.sources.published import output_table
 from covermill.sources.scratch import output_folder
 from covermill.sources.tables import read_tables
 
+# Each table's columns for the month and for the medical paid amount.
+_CONTROL_COLUMNS = {
+    CLAIM_METRICS_TABLE: ("month_date_id", "hdr_ttl_paid_med"),
+    PAYER_METRICS_TABLE: ("month", "medical_total_paid_amount"),
+}
+
 
 def payer_metrics(
     member_months: DataFrame,
@@ -67,25 +73,15 @@ def publish_monthly_metrics(
         payer_table.publish(finished, run)
 
 
-def control_totals(spark: SparkSession, output_dir: str) -> DataFrame:
-    """Rows, months, snapshots and medical paid amount of both stored tables, per feed."""
-
-    def totals(table: str, month: str, medical_paid: str) -> DataFrame:
-        exact_paid = F.col(medical_paid).cast("decimal(28,2)")
-        return (
-            output_table(spark, output_dir, table)
-            .read()
-            .groupBy(F.lit(table).alias("table_name"), *FEED_KEY)
-            .agg(
-                F.count("*").alias("row_count"),
-                F.count_distinct(month).alias("month_count"),
-                F.count_distinct("snapshot_dt_tm").alias("snapshot_count"),
-                F.sum(exact_paid).cast("double").alias("medical_paid"),
-            )
-        )
-
-    return totals(CLAIM_METRICS_TABLE, "month_date_id", "hdr_ttl_paid_med").union(
-        totals(PAYER_METRICS_TABLE, "month", "medical_total_paid_amount")
+def control_totals(spark: SparkSession, output_dir: str, table: str) -> DataFrame:
+    """Rows, months, snapshots and medical paid amount of a stored metrics table, per feed."""
+    month, medical_paid = _CONTROL_COLUMNS[table]
+    stored = output_table(spark, output_dir, table).read()
+    return stored.groupBy(F.lit(table).alias("table_name"), *FEED_KEY).agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct(month).alias("month_count"),
+        F.count_distinct("snapshot_dt_tm").alias("snapshot_count"),
+        F.sum(F.col(medical_paid).cast("decimal(28,2)")).cast("double").alias("medical_paid"),
     )
 
 
@@ -106,13 +102,18 @@ def run_monthly_metrics(
     data_dir: str,
     settings: ReportSettings = DEMO_REPORT,
     output_dir: str | None = None,
+    *,
+    stop_after_claims: bool = False,
 ) -> DataFrame:
-    """Do the monthly run in two sittings and return control totals of what it stored.
+    """Do the monthly run table by table, and return control totals of what it stored.
 
-    The run stops after the claim metrics and then resumes from storage alone, just as it does
-    when a scheduler runs the two tables as separate tasks.
+    The run stops once the claim metrics are published. Unless ``stop_after_claims`` leaves it
+    there, it is then started again, and resumes from storage alone.
     """
     output_dir = output_folder(spark, output_dir)
     publish_monthly_metrics(spark, data_dir, output_dir, settings, stop_after_claims=True)
+    totals = control_totals(spark, output_dir, CLAIM_METRICS_TABLE)
+    if stop_after_claims:
+        return totals
     publish_monthly_metrics(spark, data_dir, output_dir, settings)
-    return control_totals(spark, output_dir)
+    return totals.union(control_totals(spark, output_dir, PAYER_METRICS_TABLE))

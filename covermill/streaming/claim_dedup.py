@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from covermill.functions.dates import utc_date
-from covermill.operators.changes import matching_keys
+from covermill.operators.joins import matching_keys
 from covermill.sources.published import output_table
 from covermill.sources.tables import empty_table, stream_table
 from covermill.streaming.runner import process_stream

@@ -6,14 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from covermill.functions.claim_codes import PERSON_KEY
-from covermill.operators.changes import keep_greatest, stack
+from covermill.operators.changes import stack
 from covermill.operators.joins import lookup_join
+from covermill.operators.upserts import UpsertTable, keep_greatest
 from covermill.plans.pharmacy.timeline import DAY, LOOKBACK_DAYS, pharmacy_claims, visit_rows
 from covermill.sources.published import output_table
 from covermill.sources.scratch import cached, output_folder
 from covermill.sources.tables import empty_table, stream_table
 from covermill.streaming.runner import process_stream
-from covermill.streaming.sinks import UpsertTable
 
 ALERTS_TABLE = "lookback_alerts"
 ALERT_KEY = ["population_id", "source_description", "claim_uid", "empi_id", DAY]

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from covermill.operators.upserts import UpsertTable
 from covermill.plans.licensing.backfill import class_licenses, earliest_class_dates
 from covermill.plans.licensing.numbers import NumberLinks, Registry
 from covermill.settings import DEMO_MIGRATION, MigrationSettings
@@ -12,7 +13,6 @@ from covermill.sources.published import output_table
 from covermill.sources.schemas import DATE, LONG, TEXT, schema_of
 from covermill.sources.tables import empty_table, stream_table
 from covermill.streaming.runner import process_stream
-from covermill.streaming.sinks import UpsertTable
 
 RECEIVED_DATES_SCHEMA = schema_of(license_id=LONG, legacy_table=TEXT, received_date=DATE)
 

@@ -7,8 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from covermill.functions import ColumnOrName
-from covermill.operators.changes import keep_greatest, upsert
 from covermill.sources.published import PublishedTable
 
 LOAD_DAY = "load_day"
@@ -47,32 +45,3 @@ def earlier_rows_near(
     margin = range(-margin_days, margin_days + 1)
     near = day.isin(*{number + shift for number in days - {None} for shift in margin})
     return table.read(earlier).where(near | day.isNull() if None in days else near)
-
-
-class UpsertTable:
-    """A large table with one row per key, the greatest by ``rank``, that takes small upserts.
-
-    Rewriting the table for every micro-batch would cost far more than the batch. So batches wait
-    beside the table, :meth:`read` merges them in, and only every so often is the result stored.
-    """
-
-    MAX_WAITING_BATCHES = 16
-
-    def __init__(
-        self, table: PublishedTable, keys: Sequence[str], rank: Sequence[ColumnOrName]
-    ) -> None:
-        self.table = table
-        self._keys = keys
-        self._rank = rank
-
-    def read(self) -> DataFrame:
-        if len(self.table.parts) <= 1:
-            return self.table.read()
-        merged, *waiting = self.table.parts
-        return upsert(self.table.read([merged]), self.table.read(waiting), self._keys, self._rank)
-
-    def upsert(self, rows: DataFrame) -> None:
-        """Merge ``rows`` in. Doing so twice changes nothing, so a replayed batch is harmless."""
-        self.table.append(keep_greatest(rows, self._keys, self._rank))
-        if len(self.table.parts) > self.MAX_WAITING_BATCHES:
-            self.table.publish(self.read())

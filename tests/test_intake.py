@@ -1,5 +1,6 @@
 """Loading extract files and merging claim versions."""
 
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from covermill.operators.changes import stack
 from covermill.plans.intake.file_load import run_claims_file_load
-from covermill.plans.intake.latest_versions import merge_claim_batch
+from covermill.plans.intake.latest_versions import current_claims, merge_claim_batch
 from covermill.sources.delimited import write_extract
 from covermill.sources.published import output_table
 from covermill.sources.schemas import SCHEMAS
@@ -75,8 +76,8 @@ def test_the_current_claims_do_not_depend_on_batching_order_or_repeats(spark, me
         rows = claims.where(F.pmod(F.hash(*claims.columns), 3) == batch)
         merge_claim_batch(rows, f"third-{batch}", f"{tmp_path}/in_thirds")
 
-    for table in ("current_claims", "unidentified_claims"):
-        at_once = output_table(spark, f"{tmp_path}/at_once", table).read()
-        in_thirds = output_table(spark, f"{tmp_path}/in_thirds", table).read()
+    for open_table in (current_claims, partial(output_table, name="unidentified_claims")):
+        at_once = open_table(spark, f"{tmp_path}/at_once").read()
+        in_thirds = open_table(spark, f"{tmp_path}/in_thirds").read()
         assert_same_rows(in_thirds.toArrow(), at_once.toArrow())
         assert not in_thirds.isEmpty() and in_thirds.exceptAll(claims).isEmpty()

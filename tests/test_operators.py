@@ -12,6 +12,8 @@ from covermill.operators.graphs import connected_components, follow_parents
 from covermill.operators.joins import find_hot_keys, lookup_join, repeat_rows
 from covermill.operators.quantiles import exact_percentiles
 from covermill.operators.ranking import assign_surrogate_keys, number_rows, top_per_group
+from covermill.operators.upserts import UpsertTable
+from covermill.sources.published import PublishedTable
 from tests.builders import rows_of
 from tests.compare import assert_same_rows
 
@@ -137,6 +139,27 @@ def test_append_with_defaults_fills_the_other_columns_and_rejects_unknown_ones(t
         changes.append_with_defaults(target, rows, {"d": 1})
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_upserts_wait_beside_a_large_table_until_they_are_many_or_large(
+    spark, table, output_dir, configure, monkeypatch, broadcast_limit
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    monkeypatch.setattr(UpsertTable, "MAX_WAITING_BATCHES", 3)
+    stored = UpsertTable(PublishedTable(spark, output_dir), ["key"], rank=["n"])
+    many = spark.range(50_000).select(F.col("id").cast("int").alias("key"), F.lit(5).alias("n"))
+    steps = [
+        (many, 1, [(0, 5)]),
+        (table("key, n", "(0, 4), (NULL, 1)"), 2, [(None, 1), (0, 5)]),
+        (table("key, n", "(0, 6), (0, 7), (NULL, 3)"), 3, [(None, 3), (0, 7)]),
+        (table("key, n", "(-1, 0), (NULL, 2)"), 1, [(None, 3), (-1, 0), (0, 7)]),
+        (many.withColumn("n", F.lit(9)), 1, [(None, 3), (-1, 0), (0, 9)]),
+    ]
+    for rows, parts, expected in steps:
+        stored.upsert(rows)
+        assert len(stored.table.parts) == parts
+        assert rows_of(stored.read().where("key <= 0 OR key IS NULL")) == expected
+
+
 def test_components_of_a_long_path_a_large_star_and_random_edges(spark):
     dice = random.Random(1)
     edges = [(n, n + 1) for n in range(400)] + [(-1, -n) for n in range(2, 3000)]

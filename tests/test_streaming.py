@@ -14,7 +14,7 @@ from covermill.specs import spec_sql
 from covermill.streaming.claim_dedup import run_stream_claim_dedup
 from covermill.streaming.lookback_alerts import run_stream_rx_lookback_alerts
 from covermill.streaming.runner import process_stream
-from covermill.streaming.sinks import UpsertTable, earlier_rows_near
+from covermill.streaming.sinks import earlier_rows_near
 from tests.builders import SERVICE_DAY, claim, deliver, rows_of
 from tests.compare import assert_matches_sql
 from tests.messy import messy_tables
@@ -92,19 +92,6 @@ def test_a_polling_stream_takes_files_until_it_is_stopped(spark, warehouse, outp
     assert rows_of(running.result(), "claim_id") == [(1,), (2,)]
 
 
-def test_waiting_upserts_are_merged_on_reading_and_later_stored(spark, output_dir, monkeypatch):
-    monkeypatch.setattr(UpsertTable, "MAX_WAITING_BATCHES", 2)
-    table = UpsertTable(PublishedTable(spark, output_dir), ["key"], rank=["value"])
-    steps = [
-        ("(1, 5), (1, 6), (NULL, 1)", 1, [(None, 1), (1, 6)]),
-        ("(1, 2), (NULL, 3), (2, 0)", 2, [(None, 3), (1, 6), (2, 0)]),
-        ("(2, 9)", 1, [(None, 3), (1, 6), (2, 9)]),
-    ]
-    for values, parts, expected in steps:
-        table.upsert(spark.sql(f"VALUES {values}").toDF("key", "value"))
-        assert (len(table.table.parts), rows_of(table.read())) == (parts, expected)
-
-
 def test_only_nearby_load_days_are_read_back(spark, output_dir):
     table = PublishedTable(spark, output_dir)
     table.publish_part(spark.range(100).toDF("load_day"), "batch-0")
