@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 from datetime import UTC, date, datetime
 from functools import partial
@@ -72,6 +73,8 @@ def _add_arguments(command: argparse.ArgumentParser, job: Job) -> None:
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     job, result_folder = options.pop("job"), options.pop("result")
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("covermill").setLevel(logging.INFO)
     result = job(build_session(f"covermill {job.__name__}"), **options)
     if result_folder:
         result.write.parquet(result_folder)

@@ -7,6 +7,7 @@ one side comes straight out of an aggregation on the join key, as lookups usuall
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Mapping, Sequence
 
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 
 from covermill.sources.scratch import materialize
 
+logger = logging.getLogger(__name__)
+
 _SALT = "_salt"
 
 # Hot keys are found in a sample. It only decides where rows are joined, never whether they are.
@@ -64,6 +67,7 @@ def lookup_join(
     hot_keys = find_hot_keys(facts if keys_like is None else keys_like, keys)
     if not hot_keys:
         return _join_all(facts, lookups, keys, how)
+    logger.info("salting %d hot keys of the join on %s", len(hot_keys), ", ".join(keys))
     slices = _slice_count(facts, keys, hot_keys)
     dealt = facts.withColumn(_SALT, _slice_of_row(facts, slices))
     every_slice = F.explode(F.sequence(F.lit(0), slices - 1))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,8 @@ from covermill.sources.published import output_table
 from covermill.sources.scratch import output_folder
 from covermill.sources.tables import read_tables
 
+logger = logging.getLogger(__name__)
+
 # Each table's columns for the month and for the medical paid amount.
 _CONTROL_COLUMNS = {
     CLAIM_METRICS_TABLE: ("month_date_id", "hdr_ttl_paid_med"),
@@ -60,6 +63,7 @@ def publish_monthly_metrics(
         spark, data_dir, *CLAIM_METRICS_INPUTS, "utilization"
     )
     run = "run-" + hashlib.sha256(repr((data_dir, settings)).encode()).hexdigest()[:16]
+    logger.info("starting or resuming %s as of %s", run, settings.as_of.isoformat())
 
     claim_table = output_table(spark, output_dir, CLAIM_METRICS_TABLE)
     if run not in claim_table.parts:

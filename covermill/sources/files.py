@@ -6,6 +6,7 @@ They go through the session's Hadoop file systems, so they reach whatever storag
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -28,11 +29,10 @@ class SharedPath:
     def is_file(self) -> bool:
         return self._fs.isFile(self._path)
 
-    def names(self) -> list[str]:
-        """The sorted names in this folder; none if it does not exist."""
-        if not self._fs.exists(self._path):
-            return []
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
+    def names(self, pattern: str) -> Iterator[str]:
+        """The names in this folder that match a glob pattern, from the greatest to the least."""
+        for status in reversed(self._fs.globStatus((self / pattern)._path)):
+            yield status.getPath().getName()
 
     def read_text(self) -> str:
         stream = self._fs.open(self._path)

@@ -13,6 +13,7 @@ A failed write leaves the previous version in force. Nothing is ever deleted her
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Iterable, Mapping
 from urllib.parse import unquote
@@ -25,6 +26,8 @@ from covermill.sources.files import SharedPath
 from covermill.sources.scratch import output_folder
 from covermill.sources.tables import empty_table
 
+logger = logging.getLogger(__name__)
+
 _SPLIT_COLUMN = "part"
 
 
@@ -49,9 +52,8 @@ class PublishedTable:
         self._folders: dict[str, str] = {}
         self._schema = StructType()
         self._versions = SharedPath(spark, f"{path}/versions")
-        files = [name for name in self._versions.names() if name.endswith(".json")]
-        if files:
-            self._adopt(json.loads((self._versions / files[-1]).read_text()))
+        if newest := next(self._versions.names("*.json"), None):
+            self._adopt(json.loads((self._versions / newest).read_text()))
 
     @property
     def parts(self) -> list[str]:
@@ -81,8 +83,7 @@ class PublishedTable:
         prefix = f"{_SPLIT_COLUMN}="
         folders = {
             unquote(name.removeprefix(prefix)): f"{folder}/{name}"
-            for name in SharedPath(self.spark, f"{self.path}/{folder}").names()
-            if name.startswith(prefix)
+            for name in SharedPath(self.spark, f"{self.path}/{folder}").names(f"{prefix}*")
         }
         return self._commit(folders, rows.schema)
 
@@ -109,6 +110,7 @@ class PublishedTable:
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self.path} already has a version {version}") from error
         self._adopt(record)
+        logger.info("published version %d of %s", version, self.path)
         return self
 
     def _adopt(self, record: Mapping) -> None:

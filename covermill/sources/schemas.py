@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -157,40 +157,41 @@ SCHEMAS = {
 # Delivery details that not every warehouse keeps. The monthly reports run without them.
 OPTIONAL_COLUMNS = frozenset({"replaces_claim_id", "loaded_at", "remark"})
 
-_INTEGER_TYPES = [T.ByteType(), T.ShortType(), INT, LONG]
-
-
-def _widens_to(found: T.DataType, declared: T.DataType) -> bool:
-    """Whether every value of the found type is also a value of the declared one."""
-    if found in _INTEGER_TYPES and declared in _INTEGER_TYPES:
-        return _INTEGER_TYPES.index(found) <= _INTEGER_TYPES.index(declared)
-    if isinstance(found, T.DecimalType) and isinstance(declared, T.DecimalType):
-        whole_digits_fit = found.precision - found.scale <= declared.precision - declared.scale
-        return whole_digits_fit and found.scale <= declared.scale
-    return found == declared
-
 
 def conform(rows: DataFrame, table: str) -> DataFrame:
-    """Check ``rows`` against the schema of ``table`` and widen narrower numbers to it.
+    """Check ``rows`` against the schema of ``table``, and convert related types to it.
 
-    Further columns are left alone.
+    Warehouses differ in the width of their integers and decimals, and in whether timestamps have
+    a zone; those without one are taken as UTC. Further columns are left alone.
 
     Raises:
         SchemaError: Naming every missing or mistyped column at once.
     """
     found = {column.name.lower(): column.dataType for column in rows.schema}
-    problems, widened = [], {}
+    problems, converted = [], {}
     for column in SCHEMAS[table]:
         name, declared = column.name, column.dataType
         if name not in found:
             if name not in OPTIONAL_COLUMNS:
                 problems.append(f"{name} is missing")
-        elif not _widens_to(found[name], declared):
-            problems.append(
-                f"{name} is {found[name].simpleString()}, not {declared.simpleString()}"
-            )
         elif found[name] != declared:
-            widened[name] = F.col(name).cast(declared)
+            converted[name] = _converted(F.col(name), found[name], declared)
+            if converted[name] is None:
+                problems.append(
+                    f"{name} is {found[name].simpleString()}, not {declared.simpleString()}"
+                )
     if problems:
         raise SchemaError(f"table {table}: {'; '.join(problems)}")
-    return rows.withColumns(widened) if widened else rows
+    return rows.withColumns(converted) if converted else rows
+
+
+def _converted(column: Column, found: T.DataType, declared: T.DataType) -> Column | None:
+    """The column in the declared type, or None if that would mean parsing or rounding."""
+    match found, declared:
+        case T.IntegralType(), T.IntegralType():
+            return column.cast(declared)
+        case T.DecimalType(), T.DecimalType() if found.scale <= declared.scale:
+            return column.cast(declared)
+        case T.TimestampNTZType(), T.TimestampType():
+            return F.concat(column.cast(TEXT), F.lit("Z")).cast(declared)
+    return None

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+import threading
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from covermill.sources.published import PublishedTable
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_starting = threading.Lock()
 
 
 def process_stream(
@@ -37,22 +39,20 @@ def process_stream(
         writer = writer.trigger(processingTime=f"{poll_seconds} seconds")
     else:
         writer = writer.trigger(availableNow=True)
-    with _state_on_disk(stream.sparkSession):
-        query = writer.start()
+    query = _start_with_state_on_disk(stream.sparkSession, writer)
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+def _start_with_state_on_disk(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
     """State without a watermark outgrows the heap, so use RocksDB unless the session chose."""
-    if spark.conf.get(_STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ON_DISK)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE)
+    with _starting:
+        if spark.conf.get(_STATE_STORE, None):
+            return writer.start()
+        spark.conf.set(_STATE_STORE, _ON_DISK)
+        try:
+            return writer.start()
+        finally:
+            spark.conf.unset(_STATE_STORE)

@@ -1,26 +1,53 @@
 """Every job that has a SQL statement returns exactly what the statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from covermill.jobs import all_jobs
 from covermill.operators import joins
 from covermill.specs import has_spec, spec_sql
-from tests.compare import assert_matches_sql
+from tests.compare import assert_same_rows, query
 
 JOBS = all_jobs()
-SPECIFIED = [name for name in JOBS if has_spec(name)]
 
+pytestmark = pytest.mark.parametrize("name", [name for name in JOBS if has_spec(name)])
+
+
+def running_jobs(request, spark, data_dir):
+    """Start the jobs of a test class a few at a time; one small job leaves most cores idle."""
+    tests = [item for item in request.session.items if item.cls is request.cls]
+    names = [test.callspec.params["name"] for test in tests]
+
+    def run(name):
+        return JOBS[name](spark, data_dir).toArrow()
+
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(run, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
+class TestOnTheSampleTables:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def results(request, spark, sample_dir):
+        yield from running_jobs(request, spark, sample_dir)
+
+    def test_result(self, results, sample_dir, name):
+        assert_same_rows(results[name].result(), query(sample_dir, spec_sql(name)))
 
-@pytest.mark.parametrize("name", SPECIFIED)
-def test_on_the_sample_tables(spark, sample_dir, name):
-    assert_matches_sql(JOBS[name](spark, sample_dir), sample_dir, spec_sql(name))
 
+class TestOnMessyTablesWithSaltedJoinsInAnotherTimeZone:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def results(request, spark, messy_dir):
+        session = spark.newSession()
+        session.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        with pytest.MonkeyPatch.context() as patch:
+            # A small sample of so few rows would show no hot key.
+            patch.setattr(joins, "_SAMPLE_FRACTION", 1.0)
+            yield from running_jobs(request, session, messy_dir)
 
-@pytest.mark.parametrize("name", SPECIFIED)
-def test_on_messy_tables_with_salted_joins_in_another_time_zone(
-    spark, messy_dir, no_broadcasts, configure, monkeypatch, name
-):
-    configure("spark.sql.session.timeZone", "America/Los_Angeles")
-    # A small sample of so few rows would show no hot key.
-    monkeypatch.setattr(joins, "_SAMPLE_FRACTION", 1.0)
-    assert_matches_sql(JOBS[name](spark, messy_dir), messy_dir, spec_sql(name))
+    def test_result(self, results, messy_dir, name):
+        assert_same_rows(results[name].result(), query(messy_dir, spec_sql(name)))

@@ -10,7 +10,8 @@ from covermill.sources.published import ConcurrentWriteError, PublishedTable
 from covermill.sources.schemas import SCHEMAS, SchemaError, conform
 from covermill.sources.scratch import materialize, shared_root
 from covermill.sources.tables import empty_table, read_table
-from tests.builders import rows_of
+from covermill.streaming.claim_dedup import run_stream_claim_dedup
+from tests.builders import claim, line, rows_of
 
 
 def test_all_missing_and_mistyped_columns_are_named_at_once(spark):
@@ -20,10 +21,20 @@ def test_all_missing_and_mistyped_columns_are_named_at_once(spark):
         conform(wrong, "claim_lines")
 
 
-def test_narrower_numbers_are_widened_and_delivery_columns_are_optional(spark):
+def test_numbers_of_other_widths_are_converted_and_delivery_columns_are_optional(spark):
     lines = empty_table(spark, SCHEMAS["claim_lines"]).drop("loaded_at")
-    narrow = lines.withColumns({"empi_id": F.lit(1), "paid_amount": F.lit(1).cast("decimal(9,1)")})
-    assert conform(narrow, "claim_lines").dtypes == lines.dtypes
+    types = {"empi_id": "int", "line_number": "bigint", "paid_amount": "decimal(9,1)"}
+    other = lines.withColumns({name: F.lit(1).cast(kind) for name, kind in types.items()})
+    assert conform(other, "claim_lines").dtypes == lines.dtypes
+    with pytest.raises(SchemaError, match="paid_amount"):
+        conform(lines.withColumn("paid_amount", F.lit(1).cast("decimal(9,3)")), "claim_lines")
+
+
+def test_timestamps_without_a_zone_are_taken_as_utc(spark, configure, warehouse):
+    configure("spark.sql.session.timeZone", "Asia/Tokyo")
+    lines = read_table(spark, warehouse(claim_lines=[line()]), "claim_lines")
+    local = lines.withColumn("loaded_at", F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00.000007'"))
+    assert rows_of(conform(local, "claim_lines").select(F.unix_micros("loaded_at"))) == [(7,)]
 
 
 def test_tables_can_come_from_the_catalog(spark):
@@ -34,6 +45,13 @@ def test_tables_can_come_from_the_catalog(spark):
     assert rows_of(read_table(spark, "catalog:", "jurisdictions")) == []
 
 
+def test_a_catalog_table_can_feed_a_stream(spark, warehouse):
+    data_dir = warehouse(claims=[claim(), claim()])
+    spark.sql(f"CREATE DATABASE landing LOCATION '{data_dir}'")
+    spark.catalog.createTable("landing.claims", f"{data_dir}/claims.parquet")
+    assert rows_of(run_stream_claim_dedup(spark, "catalog:landing"), "claim_id") == [(1,)]
+
+
 def test_a_table_can_be_replaced_by_a_function_of_itself_while_it_is_read(spark, output_dir):
     table = PublishedTable(spark, output_dir).publish(spark.range(3))
     earlier_reader = table.read()
