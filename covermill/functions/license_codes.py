@@ -40,6 +40,9 @@ ADJUSTER_TABLE = "pa002"
 VIATICAL_TABLE = "vc002"
 LEGACY_TABLES = (AGENT_TABLE, AGENCY_TABLE, SURPLUS_LINES_TABLE, ADJUSTER_TABLE, VIATICAL_TABLE)
 
+# Each legacy table, with its own name for the received date.
+LEGACY_DATE_COLUMNS = {table: f"{table[:2]}recddt" for table in LEGACY_TABLES}
+
 # Class descriptions, with the legacy table that holds the received dates of their licenses.
 ADJUSTER_CLASS = "Adjust"
 TABLE_OF_CLASS = {

@@ -16,6 +16,7 @@ from covermill.sources.schemas import SCHEMAS
 from covermill.sources.scratch import cached, output_folder
 from covermill.sources.tables import empty_table
 from covermill.streaming.runner import process_stream
+from covermill.streaming.sinks import append_batch
 
 ACCEPTED_TABLE = "loaded_claims"
 QUARANTINE_TABLE = "quarantined_claims"
@@ -66,8 +67,8 @@ def run_claims_file_load(
     def store(rows: DataFrame, batch: str) -> None:
         is_accepted = F.col("verdict") == ACCEPTED
         with cached(rows):
-            accepted.publish_part(rows.where(is_accepted).select(schema.names), batch)
-            quarantine.publish_part(rows.where(~is_accepted), batch)
+            append_batch(accepted, rows.where(is_accepted).select(schema.names), batch)
+            append_batch(quarantine, rows.where(~is_accepted), batch)
 
     process_stream(checked, store, accepted)
     return load_summary(accepted.read(), quarantine.read())

@@ -15,6 +15,7 @@ from covermill.functions.license_codes import (
     ADJUSTER_CLASS,
     ADJUSTER_TABLE,
     AGENT_TABLE,
+    LEGACY_DATE_COLUMNS,
     LEGACY_TABLES,
     states_a_date,
 )
@@ -23,9 +24,6 @@ from covermill.plans.licensing.numbers import ENTITY, Registry, numbered_records
 from covermill.settings import DEMO_MIGRATION, MigrationSettings
 from covermill.sources.tables import read_table
 
-# Each legacy table, with the name under which its date text is listed.
-DATE_COLUMNS = {table: f"{table[:2]}recddt" for table in LEGACY_TABLES}
-
 
 def _per_alias(licenses: DataFrame, registry: Registry) -> DataFrame:
     """Each license with every distinct alias of its agent, its ``number`` and ``alias_rows``."""
@@ -50,7 +48,7 @@ def license_legacy_lookup(
         records.where(F.col("legacy_table") == table)
         .groupBy("number", F.col("recddt").alias(column))
         .agg(F.count("*").alias(table))
-        for table, column in DATE_COLUMNS.items()
+        for table, column in LEGACY_DATE_COLUMNS.items()
     ]
     links = _per_alias(open_licenses(registry, state_code), registry)
     combined = lookup_join(links, *tables, on=["number"], store_facts=True)
@@ -61,7 +59,7 @@ def license_legacy_lookup(
         "scn",
         F.col("number").alias("lookup_number"),
         "license_class_desc",
-        *DATE_COLUMNS.values(),
+        *LEGACY_DATE_COLUMNS.values(),
         F.isnotnull(AGENT_TABLE).alias("has_agent_record"),
     )
 

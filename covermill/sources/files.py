@@ -26,6 +26,9 @@ class SharedPath:
     def __truediv__(self, name: str) -> SharedPath:
         return SharedPath(self._spark, f"{self._location}/{name}")
 
+    def exists(self) -> bool:
+        return self._fs.exists(self._path)
+
     def is_file(self) -> bool:
         return self._fs.isFile(self._path)
 
@@ -53,5 +56,5 @@ class SharedPath:
             stream.write(text.encode("utf-8"))
         finally:
             stream.close()
-        if self._fs.exists(self._path) or not self._fs.rename(draft, self._path):
+        if self.exists() or not self._fs.rename(draft, self._path):
             raise FileExistsError(self._location)

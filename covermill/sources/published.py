@@ -15,7 +15,7 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,7 +60,7 @@ class PublishedTable:
         """Names of the table's parts, oldest first."""
         return list(self._folders)
 
-    def read(self, parts: Iterable[str] | None = None) -> DataFrame:
+    def read(self, parts: Sequence[str] | None = None) -> DataFrame:
         """The rows of the whole table, or of the named parts only."""
         if self.version == 0:
             if self._initial is None:
@@ -97,6 +97,12 @@ class PublishedTable:
         """Add ``rows`` as a part that is named after the version which adds it."""
         return self.publish_part(rows, f"version-{self.version + 1}")
 
+    def merge_parts(self, parts: Sequence[str]) -> PublishedTable:
+        """Rewrite some parts as one. The table's rows stay the same."""
+        folders = {name: folder for name, folder in self._folders.items() if name not in parts}
+        folders[f"version-{self.version + 1}"] = self._write(self.read(parts))
+        return self._commit(folders, self._schema)
+
     def _write(self, rows: DataFrame, *partition_by: str) -> str:
         folder = f"data/{uuid.uuid4().hex}"
         rows.write.partitionBy(*partition_by).parquet(f"{self.path}/{folder}")

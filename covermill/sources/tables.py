@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from covermill.sources.files import SharedPath
-from covermill.sources.schemas import SCHEMAS, conform
+from covermill.sources.normalized import ASSEMBLERS
+from covermill.sources.schemas import SCHEMAS, SchemaError, conform
 
 CATALOG_PREFIX = "catalog:"
 
@@ -23,10 +27,14 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
     ``data_dir`` is a folder that holds ``TABLE.parquet`` (a file or a folder of files), or
     ``catalog:DATABASE`` for catalog tables. ``catalog:`` alone means the current database.
+    A table that is not there is assembled from its parts, if it is one that can be.
     """
-    if name := _catalog_name(data_dir, table):
-        return conform(spark.table(name), table)
-    return conform(spark.read.parquet(f"{data_dir}/{table}.parquet"), table)
+    if table in ASSEMBLERS and not _exists(spark, data_dir, table):
+        try:
+            return conform(ASSEMBLERS[table](partial(_scan, spark, data_dir)), table)
+        except AnalysisException as error:
+            raise SchemaError(f"{data_dir} has neither the table {table} nor its parts") from error
+    return conform(_scan(spark, data_dir, table), table)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
@@ -51,6 +59,18 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
+def _scan(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    if name := _catalog_name(data_dir, table):
+        return spark.table(name)
+    return spark.read.parquet(f"{data_dir}/{table}.parquet")
+
+
+def _exists(spark: SparkSession, data_dir: str, table: str) -> bool:
+    if name := _catalog_name(data_dir, table):
+        return spark.catalog.tableExists(name)
+    return SharedPath(spark, f"{data_dir}/{table}.parquet").exists()
+
+
 def _catalog_name(data_dir: str, table: str) -> str | None:
     if not data_dir.startswith(CATALOG_PREFIX):
         return None

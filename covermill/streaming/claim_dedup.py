@@ -10,7 +10,7 @@ from covermill.operators.joins import matching_keys
 from covermill.sources.published import output_table
 from covermill.sources.tables import empty_table, stream_table
 from covermill.streaming.runner import process_stream
-from covermill.streaming.sinks import LOAD_DAY, earlier_rows_near
+from covermill.streaming.sinks import LOAD_DAY, append_batch, earlier_rows_near
 
 CLAIM_VERSIONS_TABLE = "claim_versions"
 
@@ -47,7 +47,7 @@ def run_stream_claim_dedup(
     def store(rows: DataFrame, batch: str) -> None:
         seen = earlier_rows_near(versions, rows, batch)
         fresh = matching_keys(rows.distinct(), seen, "left_anti")
-        versions.publish_part(fresh.sortWithinPartitions(LOAD_DAY), batch)
+        append_batch(versions, fresh.sortWithinPartitions(LOAD_DAY), batch)
 
     process_stream(claims, store, versions, poll_seconds)
     return versions.read().select(_SHOWN)

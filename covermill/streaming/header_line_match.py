@@ -15,7 +15,7 @@ from covermill.sources.published import output_table
 from covermill.sources.scratch import output_folder
 from covermill.sources.tables import empty_table, stream_table
 from covermill.streaming.runner import process_stream
-from covermill.streaming.sinks import LOAD_DAY, earlier_rows_near
+from covermill.streaming.sinks import LOAD_DAY, append_batch, earlier_rows_near
 
 PAIRS_TABLE = "header_line_pairs"
 
@@ -97,10 +97,10 @@ def run_stream_header_line_match(
     pairs = output_table(spark, output_dir, PAIRS_TABLE, initial=new_pairs(nothing, nothing))
 
     def store(rows: DataFrame, batch: str) -> None:
-        counted = count_copies(rows).sortWithinPartitions(LOAD_DAY)
-        new = delivered.publish_part(counted, batch).read([batch])
+        append_batch(delivered, count_copies(rows).sortWithinPartitions(LOAD_DAY), batch)
+        new = delivered.read([batch])
         earlier = earlier_rows_near(delivered, new, batch, margin_days=1)
-        pairs.publish_part(new_pairs(new, earlier), batch)
+        append_batch(pairs, new_pairs(new, earlier), batch)
 
     process_stream(stream, store, pairs, poll_seconds)
     return daily_pair_totals(pairs.read())

@@ -7,10 +7,26 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from covermill.operators.joins import estimated_bytes
 from covermill.sources.published import PublishedTable
 
 LOAD_DAY = "load_day"
 
+MAX_PARTS = 64
+
+
+def append_batch(table: PublishedTable, rows: DataFrame, batch: str) -> None:
+    """Store a batch as a part of its own, which a replay replaces.
+
+    So that the table's folders stay few however long the stream runs, the smallest quarter of the
+    earlier parts is merged whenever there are too many.
+    """
+    table.publish_part(rows, batch)
+    if len(table.parts) > MAX_PARTS:
+        earlier = [part for part in table.parts if part != batch]
+        earlier.sort(key=lambda part: estimated_bytes(table.read([part])))
+        table.merge_parts(earlier[: MAX_PARTS // 4])
+
 
 def add_to_totals(
     table: PublishedTable, increments: DataFrame, keys: Sequence[str], batch: str

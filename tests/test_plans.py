@@ -65,6 +65,13 @@ def test_the_claim_metrics_push_their_filters_into_the_scans(plans_of, sample_di
         assert condition in pushed
 
 
+def test_partitioned_inputs_are_pruned(spark, plans_of, sample_dir, tmp_path):
+    claims = spark.read.parquet(f"{sample_dir}/claims.parquet")
+    claims.write.partitionBy("population_id").format("parquet").save(f"{tmp_path}/claims.parquet")
+    plan = plans_of("rx_lookback_quality", str(tmp_path))
+    assert re.search(r"PartitionFilters: \[[^]]*population_id#\d+ = POP1", plan)
+
+
 def test_the_look_back_report_reads_claims_once_and_joins_nothing(plans_of, sample_dir):
     plan = plans_of("rx_lookback_quality", sample_dir)
     assert plan.count("FileScan") == 1 and "Join" not in plan and "SortAggregate" not in plan

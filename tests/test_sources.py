@@ -2,16 +2,21 @@
 
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from covermill.functions.license_codes import LEGACY_DATE_COLUMNS
+from covermill.jobs import all_jobs
 from covermill.sources.published import ConcurrentWriteError, PublishedTable
 from covermill.sources.schemas import SCHEMAS, SchemaError, conform
 from covermill.sources.scratch import materialize, shared_root
 from covermill.sources.tables import empty_table, read_table
+from covermill.specs import spec_sql
 from covermill.streaming.claim_dedup import run_stream_claim_dedup
 from tests.builders import claim, line, rows_of
+from tests.compare import assert_same_rows, query
 
 
 def test_all_missing_and_mistyped_columns_are_named_at_once(spark):
@@ -45,6 +50,35 @@ def test_tables_can_come_from_the_catalog(spark):
     assert rows_of(read_table(spark, "catalog:", "jurisdictions")) == []
 
 
+def test_the_backfill_and_rollups_run_on_a_normalized_warehouse(spark, sample_dir, tmp_path):
+    parts = {
+        "admissions": "SELECT * EXCLUDE (kind) FROM utilization WHERE kind = 'admission'",
+        "encounters": "SELECT * EXCLUDE (kind, acute_count) FROM utilization WHERE kind LIKE 'e%'",
+        "agent": "SELECT agent_id, npn, agent_id AS individual_id, -agent_id AS organization_id"
+        " FROM agents",
+        "individual": "SELECT agent_id AS individual_id, global_entity_id FROM agents",
+        "organization": "SELECT -agent_id AS organization_id, oin FROM agents WHERE oin != ''",
+        "license": "SELECT * EXCLUDE (license_status_code),"
+        " ascii(license_status_code) AS license_status_id FROM licenses",
+        "license_status": "SELECT DISTINCT ascii(license_status_code) AS license_status_id,"
+        " license_status_code FROM licenses",
+    }
+    for table, date in LEGACY_DATE_COLUMNS.items():
+        parts[table] = f"SELECT pridno, recddt AS {date} FROM legacy_records"
+        parts[table] += f" WHERE legacy_table = '{table}'"
+    for table in ("jurisdictions", "license_classes", "identity_aliases"):
+        parts[table] = f"FROM {table}"
+
+    with pytest.raises(SchemaError, match="neither the table agents nor its parts"):
+        read_table(spark, str(tmp_path), "agents")
+    for table, sql in parts.items():
+        pq.write_table(query(sample_dir, sql), tmp_path / f"{table}.parquet")
+    for name in ("received_date_backfill_all_classes", "admission_rollup", "encounter_rollup"):
+        expected = query(sample_dir, spec_sql(name))
+        result = all_jobs()[name](spark, str(tmp_path))
+        assert_same_rows(result.select(expected.column_names).toArrow(), expected)
+
+
 def test_a_catalog_table_can_feed_a_stream(spark, warehouse):
     data_dir = warehouse(claims=[claim(), claim()])
     spark.sql(f"CREATE DATABASE landing LOCATION '{data_dir}'")

@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from covermill.jobs import all_jobs
 from covermill.sources.published import PublishedTable, output_table
 from covermill.specs import spec_sql
+from covermill.streaming import sinks
 from covermill.streaming.claim_dedup import run_stream_claim_dedup
 from covermill.streaming.lookback_alerts import run_stream_rx_lookback_alerts
 from covermill.streaming.runner import process_stream
@@ -92,6 +93,15 @@ def test_a_polling_stream_takes_files_until_it_is_stopped(spark, warehouse, outp
     assert rows_of(running.result(), "claim_id") == [(1,), (2,)]
 
 
+def test_an_append_only_table_keeps_few_parts_and_every_row_once(spark, output_dir, monkeypatch):
+    monkeypatch.setattr(sinks, "MAX_PARTS", 8)
+    table = PublishedTable(spark, output_dir)
+    for number in [*range(9), 8, 9, 9]:
+        sinks.append_batch(table, spark.range(number, number + 1, 1, 1), f"batch-{number}")
+    assert len(table.parts) == 8
+    assert rows_of(PublishedTable(spark, output_dir).read()) == [(number,) for number in range(10)]
+
+
 def test_only_nearby_load_days_are_read_back(spark, output_dir):
     table = PublishedTable(spark, output_dir)
     table.publish_part(spark.range(100).toDF("load_day"), "batch-0")
