@@ -8,7 +8,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 from functools import partial
 from typing import get_type_hints
@@ -30,16 +30,21 @@ def _settings_file(kind: type, path: str) -> ReportSettings | MigrationSettings:
         raise argparse.ArgumentTypeError(str(error)) from error
 
 
-# How an option is read and shown, by the type of its parameter.
+def _required(read: Callable[[str], object], metavar: str) -> dict[str, object]:
+    return {"type": read, "metavar": metavar, "required": True}
+
+
+# How an option is read and shown, by the type of its parameter. The functions' default settings
+# and dates are those of the demonstration client, which a real run must not get by omission.
 _OPTION_TYPES = {
     bool: {"action": "store_true"},
-    int: {"type": int, "metavar": "N"},
+    int: {"type": int, "metavar": "N", "help": "default: %(default)s"},
     int | None: {"type": int, "metavar": "N"},
     str | None: {},
-    date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
-    datetime: {"type": _instant, "metavar": "TIME"},
-    ReportSettings: {"type": partial(_settings_file, ReportSettings), "metavar": "FILE"},
-    MigrationSettings: {"type": partial(_settings_file, MigrationSettings), "metavar": "FILE"},
+    date: _required(date.fromisoformat, "YYYY-MM-DD"),
+    datetime: _required(_instant, "TIME"),
+    ReportSettings: _required(partial(_settings_file, ReportSettings), "FILE"),
+    MigrationSettings: _required(partial(_settings_file, MigrationSettings), "FILE"),
 }
 
 
@@ -64,10 +69,11 @@ def _add_arguments(command: argparse.ArgumentParser, job: Job) -> None:
     command.add_argument(
         "--result", metavar="FOLDER", help="write the result to this new folder, not the screen"
     )
+    parameters = inspect.signature(job).parameters
     for name, kind in get_type_hints(job).items():
         if kind in _OPTION_TYPES:
             flag = f"--{name.replace('_', '-')}"
-            command.add_argument(flag, default=argparse.SUPPRESS, **_OPTION_TYPES[kind])
+            command.add_argument(flag, default=parameters[name].default, **_OPTION_TYPES[kind])
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

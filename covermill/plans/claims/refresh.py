@@ -60,6 +60,8 @@ def refresh_claim_metrics(
     They are stamped with the settings' run time; all other rows stay as they were.
     """
     cells = materialize(touched_cells(claims, claim_lines, since))
+    if cells.isEmpty():
+        return
     metric_cells = cells.withColumnRenamed(_MONTH, "month_date_id")
     roster_cells = metric_cells.withColumnRenamed("source_description", "claim_source_description")
     claims = materialize(_in_cells(claims.select(SCOPE_COLUMNS), cells))
@@ -71,6 +73,11 @@ def refresh_claim_metrics(
     table.publish(matching_keys(table.read(), metric_cells, "left_anti").unionByName(rebuilt))
 
 
+def _newest_stamp(metrics: DataFrame) -> datetime | None:
+    micros = metrics.agg(F.unix_micros(F.max("snapshot_dt_tm"))).first()[0]
+    return None if micros is None else datetime.fromtimestamp(micros / 1e6, UTC)
+
+
 def run_claim_metrics_incremental_refresh(
     spark: SparkSession,
     data_dir: str,
@@ -78,9 +85,10 @@ def run_claim_metrics_incremental_refresh(
     output_dir: str | None = None,
     refreshed_at: datetime = DEMO_REFRESH_TIME,
 ) -> DataFrame:
-    """Merge the claims and lines loaded since the settings' run time into that run's metrics.
+    """Merge the claims and lines loaded since the last run into the stored claim metrics.
 
-    If no metrics are stored yet, they are first built from what had been loaded by that time.
+    If no metrics are stored yet, they are first built as of the settings' run time, from what had
+    been loaded by then.
     """
     claims, claim_lines, member_months = read_tables(spark, data_dir, *CLAIM_METRICS_INPUTS)
     table = output_table(spark, output_dir, CLAIM_METRICS_TABLE)
@@ -89,6 +97,7 @@ def run_claim_metrics_incremental_refresh(
         table.publish(
             claim_metrics(claims.where(known), claim_lines.where(known), member_months, settings)
         )
+    since = _newest_stamp(table.read()) or settings.as_of
     later = replace(settings, as_of=refreshed_at)
-    refresh_claim_metrics(table, claims, claim_lines, member_months, later, since=settings.as_of)
+    refresh_claim_metrics(table, claims, claim_lines, member_months, later, since)
     return table.read()

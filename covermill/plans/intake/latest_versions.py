@@ -50,6 +50,7 @@ def run_claims_latest_upsert(
     output_dir = output_folder(spark, output_dir)
     claims = read_table(spark, data_dir, "claims")
     is_history = F.col("loaded_at") < cutoff
-    merge_claim_batch(claims.where(is_history), "history", output_dir)
-    merge_claim_batch(claims.where(~is_history | F.isnull("loaded_at")), "recent", output_dir)
+    batches = {"history": is_history, "recent": ~is_history | F.isnull("loaded_at")}
+    for name, in_batch in batches.items():
+        merge_claim_batch(claims.where(in_batch), f"{name} of {data_dir}", output_dir)
     return current_claims(spark, output_dir).read().select("claim_uid", *VERSION_RANK)

@@ -152,6 +152,14 @@ def test_a_refresh_restamps_only_the_touched_months_and_can_be_repeated(
             (20000301, 2002, 1, 200, None),
             (20000401, 2002, 1, 100, None),
         ]
+        assert output_table(spark, output_dir, "claim_metrics").version == 2
+
+    deliver(tables, "claim_lines", [line(1, loaded_at=LATE.replace(year=2002))])
+    metrics = run_claim_metrics_incremental_refresh(
+        spark, tables, output_dir=output_dir, refreshed_at=LATE.replace(year=2003)
+    )
+    stamps = rows_of(metrics.select("month_date_id", F.year("snapshot_dt_tm")))
+    assert [year for _, year in stamps] == [2003, 2002, 2002, 2002]
 
 
 def test_stored_snapshots_are_compared_as_they_were_reported(spark, warehouse, output_dir):

@@ -74,6 +74,12 @@ def test_a_misspelled_setting_is_a_usage_error(main, tmp_path, capsys):
     assert "excluded_plan" in capsys.readouterr().err
 
 
+def test_a_migration_does_not_run_without_settings(main, tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        main("license_class_migration", tmp_path)
+    assert "required: --settings" in capsys.readouterr().err
+
+
 def test_every_job_is_listed_in_the_help_and_in_the_readme():
     help_text, readme = cli.build_parser().format_help(), (ROOT / "README.md").read_text()
     assert [name for name in all_jobs() if name not in help_text or f"`{name}`" not in readme] == []

@@ -25,7 +25,7 @@ def assert_maps(spark):
 def test_date_from_text_takes_only_eight_ascii_digits_of_a_real_date(assert_maps):
     real = {"00010101": date.min, "99991231": date.max, "20000229": date(2000, 2, 29)}
     real["15821010"] = date(1582, 10, 10)
-    # Corrupted on purpose.
+    # These corrupted dates are made up for the test.
     others = ["19000229", "00000101", "00000000", "1996041", "199604011", "+1996041", "", None]
     others += [" 19930412", "19930412\n", "1995-6-1", "١٩٩٣٠٤١٢", "19980700", "19941305"]
     assert_maps(dates.date_from_text, real | dict.fromkeys(others))
