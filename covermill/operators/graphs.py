@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from covermill.operators.changes import stack
-from covermill.operators.joins import lookup_join
+from covermill.operators.joins import HotKeys, lookup_join
 from covermill.sources.scratch import materialize
 
 
@@ -28,10 +28,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while not edges.isEmpty():
         merge = _merge_into_neighbors(edges, seed=len(merges))
         merges.append(merge)
-        contracted = edges
+        contracted, hot = edges, HotKeys(edges, ["a"], ["b"])
         for end in ("a", "b"):
             renamed = merge.toDF(end, f"merged_{end}")
-            contracted = lookup_join(contracted, renamed, on=[end], keys_like=edges)
+            contracted = lookup_join(contracted, renamed, on=[end], hot=hot)
         edges = _stored_without_loops(contracted.select("merged_a", "merged_b").toDF("a", "b"))
 
     # The last pass is the smallest, so labels are handed back from there.

@@ -1,8 +1,8 @@
-"""A lookup join that stays balanced when a few keys hold much of the data.
+"""Joins that stay balanced when a few keys hold much of the data.
 
-Most jobs avoid skew by aggregating both sides to the join key first. This join is for those that
-need every fact row. Adaptive execution does not help them, because it leaves a join unsplit when
-one side comes straight out of an aggregation on the join key, as lookups usually do.
+Most jobs avoid skew by aggregating both sides to the join key first. The lookup join is for those
+that need every fact row. Adaptive execution does not help them, because it leaves a join unsplit
+when one side comes straight out of an aggregation on the join key, as lookups usually do.
 """
 
 from __future__ import annotations
@@ -10,8 +10,9 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Mapping, Sequence
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from covermill.sources.scratch import materialize
@@ -20,7 +21,6 @@ logger = logging.getLogger(__name__)
 
 _SALT = "_salt"
 
-# Hot keys are found in a sample. It only decides where rows are joined, never whether they are.
 _SAMPLE_FRACTION = 0.01
 _MIN_SAMPLED_ROWS_PER_SLICE = 10
 _SLICES_PER_PARTITION = 8
@@ -29,12 +29,45 @@ _MAX_HOT_KEYS = 1000
 _REPEAT_CHUNK = 65_536
 
 
+class HotKeys:
+    """The keys that would crowd a shuffle partition, for one or several joins of the same rows.
+
+    They are found in one pass over a sample, and only once a join asks for them. The sample decides
+    where rows are joined, never whether they are.
+    """
+
+    def __init__(self, rows: DataFrame, *joins: Sequence[str]) -> None:
+        self._rows = rows
+        self._joins = [list(keys) for keys in joins]
+
+    def slices(self, keys: Sequence[str]) -> dict[int, int]:
+        """The hash of each hot key of the join on ``keys``, with the slices that it needs."""
+        join = self._joins.index(list(keys))
+        sampled = {row.key_hash: row["count"] for row in self._counts if row.join == join}
+        total = sampled.pop(None, 0)
+        partitions = int(self._rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        per_slice = max(total / (partitions * _SLICES_PER_PARTITION), _MIN_SAMPLED_ROWS_PER_SLICE)
+        return {key: math.ceil(n / per_slice) for key, n in sampled.items() if n > per_slice}
+
+    @cached_property
+    def _counts(self) -> list[Row]:
+        hashes = F.array(*[F.xxhash64(*keys) for keys in self._joins])
+        return (
+            self._rows.sample(_SAMPLE_FRACTION, seed=0)
+            .select(F.posexplode(hashes).alias("join", "key_hash"))
+            .groupingSets([["join", "key_hash"], ["join"]], "join", "key_hash")
+            .count()
+            .orderBy(F.desc("count"))
+            .take((_MAX_HOT_KEYS + 1) * len(self._joins))
+        )
+
+
 def lookup_join(
     facts: DataFrame,
     *lookups: DataFrame,
     on: Sequence[str],
     how: str = "left",
-    keys_like: DataFrame | None = None,
+    hot: HotKeys | None = None,
     store_facts: bool = False,
 ) -> DataFrame:
     """Equi-join ``facts`` to lookups that have one row, or a bounded few, per key.
@@ -47,10 +80,10 @@ def lookup_join(
     Args:
         facts: Only the columns that are needed later, since the salt reads all of them.
         how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
-        keys_like: A cheaper frame with about the same key frequencies as ``facts``, to look for
-            hot keys in. Worth giving when ``facts`` is itself the result of a shuffle.
-        store_facts: Where there is no such frame, store the facts before looking for hot keys,
-            so that they are computed only once.
+        hot: Where to look for hot keys if not in ``facts``: in rows with about the same key
+            frequencies that are cheaper to read, such as the facts before an earlier join.
+        store_facts: Where there are no such rows, store the facts before looking for hot keys, so
+            that they are computed only once.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"a lookup join cannot be a {how} join")
@@ -64,7 +97,7 @@ def lookup_join(
 
     if store_facts:
         facts = materialize(facts)
-    hot_keys = find_hot_keys(facts if keys_like is None else keys_like, keys)
+    hot_keys = (hot or HotKeys(facts, keys)).slices(keys)
     if not hot_keys:
         return _join_all(facts, lookups, keys, how)
     logger.info("salting %d hot keys of the join on %s", len(hot_keys), ", ".join(keys))
@@ -75,24 +108,6 @@ def lookup_join(
     return _join_all(dealt, copied, [*keys, _SALT], how).drop(_SALT)
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """Hashes of the keys that would crowd a shuffle partition, with the slices that each needs."""
-    counted = (
-        rows.select(*keys)
-        .sample(_SAMPLE_FRACTION, seed=0)
-        .select(F.xxhash64(*keys).alias("key_hash"))
-        .rollup("key_hash")
-        .count()
-        .orderBy(F.desc("count"))
-        .take(_MAX_HOT_KEYS + 1)
-    )
-    sampled = dict(counted)
-    total = sampled.pop(None, 0)
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    per_slice = max(total / (partitions * _SLICES_PER_PARTITION), _MIN_SAMPLED_ROWS_PER_SLICE)
-    return {key: math.ceil(n / per_slice) for key, n in sampled.items() if n > per_slice}
-
-
 def matching_keys(rows: DataFrame, wanted: DataFrame, how: str = "left_semi") -> DataFrame:
     """The rows whose values occur in ``wanted``, or with ``left_anti`` those whose do not.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from covermill.functions.claim_codes import FEED_KEY, FEED_MONTH_KEY, not_denied
 from covermill.functions.numbers import sum_or_zero
 from covermill.operators.changes import stack
-from covermill.operators.joins import lookup_join
+from covermill.operators.joins import HotKeys, lookup_join
 from covermill.operators.upserts import keep_greatest
 from covermill.plans.intake.latest_versions import VERSION_RANK
 from covermill.sources.tables import read_table
@@ -35,7 +35,7 @@ def claim_final_action_totals(claims: DataFrame) -> DataFrame:
         .distinct()
         .withColumn("is_replaced", F.lit(True))
     )
-    marked = lookup_join(current, replaced, on=_NUMBER_KEY, keys_like=delivered)
+    marked = lookup_join(current, replaced, on=_NUMBER_KEY, hot=HotKeys(delivered, _NUMBER_KEY))
     rows = stack(delivered.where(not_denied()), marked.withColumn("is_current", F.lit(True)))
 
     stages = {

@@ -18,7 +18,7 @@ from covermill.functions.claim_codes import (
 from covermill.functions.dates import month_ids
 from covermill.functions.nulls import all_present
 from covermill.functions.numbers import sum_or_zero
-from covermill.operators.joins import lookup_join
+from covermill.operators.joins import HotKeys, lookup_join
 from covermill.plans.enrollment.eligibility import (
     allowed_member,
     allowed_plan,
@@ -49,14 +49,16 @@ def monthly_coverage(eligible: DataFrame) -> DataFrame:
     )
 
 
-def with_matching_rows(counted: DataFrame, coverage: DataFrame) -> DataFrame:
+def with_matching_rows(
+    counted: DataFrame, coverage: DataFrame, hot: HotKeys | None = None
+) -> DataFrame:
     """Add ``matching_rows``, the number of enrollment rows that cover each claim.
 
     The enrollment is counted before the join, so a claim stays one row however many feeds list
     its person.
     """
     matches = F.zeroifnull(for_group(F.col("benefit_group"), "benefits"))
-    joined = lookup_join(counted, coverage, on=PERSON_MONTH_KEY)
+    joined = lookup_join(counted, coverage, on=PERSON_MONTH_KEY, hot=hot)
     return joined.select(*counted.columns, matches.alias("matching_rows"))
 
 

@@ -5,10 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from covermill.functions.claim_codes import CLAIM_KEY, FEED_MONTH_KEY, MED, RX, in_feeds
+from covermill.functions.claim_codes import (
+    CLAIM_KEY,
+    FEED_MONTH_KEY,
+    MED,
+    PERSON_MONTH_KEY,
+    RX,
+    in_feeds,
+)
 from covermill.functions.numbers import from_cents, sum_if, to_cents
 from covermill.operators.changes import stack
-from covermill.operators.joins import lookup_join
+from covermill.operators.joins import HotKeys, lookup_join
 from covermill.plans.claims.lines import line_totals
 from covermill.plans.claims.matching import (
     counted_claims,
@@ -61,12 +68,9 @@ def claim_metrics(
         *CLAIM_KEY, "month_date_id", "benefit_group", *HEADER_AMOUNTS.values()
     )
     matchable, others = split_matchable(headers, reported)
-    matched = lookup_join(
-        with_matching_rows(matchable, coverage),
-        line_totals(claim_lines.where(reported)),
-        on=CLAIM_KEY,
-        keys_like=matchable,
-    )
+    hot = HotKeys(matchable, PERSON_MONTH_KEY, CLAIM_KEY)
+    flagged = with_matching_rows(matchable, coverage, hot)
+    matched = lookup_join(flagged, line_totals(claim_lines.where(reported)), on=CLAIM_KEY, hot=hot)
 
     # Seven sums run over the claims. They fan out into the table's measures only afterwards,
     # when at most three rows per output row are left.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from covermill.functions.claim_codes import CLAIM_KEY, not_denied
 from covermill.functions.numbers import from_cents, ratio, to_cents
-from covermill.operators.joins import lookup_join
+from covermill.operators.joins import HotKeys, lookup_join
 from covermill.operators.quantiles import exact_percentiles
 from covermill.operators.ranking import number_rows
 from covermill.operators.upserts import keep_greatest
@@ -38,7 +38,8 @@ def claim_signals(claims: DataFrame, claim_lines: DataFrame) -> DataFrame:
     current = keep_greatest(versions, _CLAIM_IDENTITY, VERSION_RANK).where(not_denied())
     paid, billed = to_cents("total_paid_charge"), to_cents("total_billed_charge")
     line_paid = F.col("line_paid_cents")
-    return lookup_join(current, line_totals(claim_lines), on=CLAIM_KEY, keys_like=versions).select(
+    hot = HotKeys(versions, CLAIM_KEY)
+    return lookup_join(current, line_totals(claim_lines), on=CLAIM_KEY, hot=hot).select(
         *_CLAIM_IDENTITY,
         "form_type",
         from_cents(billed).alias("billed_amount"),

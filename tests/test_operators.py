@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from covermill.operators import changes
 from covermill.operators.graphs import connected_components, follow_parents
-from covermill.operators.joins import find_hot_keys, lookup_join, repeat_rows
+from covermill.operators.joins import HotKeys, lookup_join, repeat_rows
 from covermill.operators.quantiles import exact_percentiles
 from covermill.operators.ranking import assign_surrogate_keys, number_rows, top_per_group
 from covermill.operators.upserts import UpsertTable
@@ -59,13 +59,14 @@ def test_salting_evens_out_the_tasks(spark, no_broadcasts, configure, skewed):
         sizes = [n for _, n in joined.groupBy(F.spark_partition_id()).count().collect()]
         return max(sizes) / sum(sizes)
 
-    assert len(find_hot_keys(skewed, ["key"])) == 2
     assert largest_share(skewed.join(lookup, "key", "left")) > 1 / 3
     assert largest_share(lookup_join(skewed, lookup, on=["key"])) < 1 / 5
 
 
-def test_evenly_spread_keys_are_not_salted(spark):
-    assert find_hot_keys(spark.range(200_000).select(F.col("id") % 500).toDF("key"), ["key"]) == {}
+def test_each_join_has_its_own_hot_keys_and_an_even_one_has_none(skewed):
+    rows = skewed.withColumn("even", F.monotonically_increasing_id() % 500)
+    hot = HotKeys(rows, ["key"], ["key", "value"], ["even"])
+    assert [len(hot.slices(keys)) for keys in (["key"], ["key", "value"], ["even"])] == [2, 1, 0]
 
 
 def test_a_lookup_join_refuses_to_keep_unmatched_lookup_rows(spark):
