@@ -73,14 +73,10 @@ def received_date_candidates(
     text that is no date fails the query.
     """
     records = numbered_records(legacy_records)
-    rows_in = {table: F.count_if(F.col("legacy_table") == table) for table in LEGACY_TABLES}
-    combinations = math.prod(
-        F.greatest(rows, F.lit(1)) for table, rows in rows_in.items() if table != ADJUSTER_TABLE
-    )
     without_agent_record = (
         records.groupBy("number")
-        .agg(F.when(rows_in[AGENT_TABLE] == 0, combinations).alias("combinations"))
-        .where(F.isnotnull("combinations"))
+        .agg(*[F.count_if(F.col("legacy_table") == table).alias(table) for table in LEGACY_TABLES])
+        .where((F.col(AGENT_TABLE) == 0) & (F.col(ADJUSTER_TABLE) > 0))
     )
     adjuster_dates = (
         records.where((F.col("legacy_table") == ADJUSTER_TABLE) & states_a_date("recddt"))
@@ -99,7 +95,8 @@ def received_date_candidates(
         store_facts=True,
     )
     malformed = F.format_string("license %d has the malformed date '%s'", "license_id", "recddt")
-    copies = F.col("alias_rows") * F.col("count") * F.col("combinations")
+    others = [F.greatest(table, F.lit(1)) for table in LEGACY_TABLES if table != ADJUSTER_TABLE]
+    copies = F.col("alias_rows") * F.col("count") * math.prod(others)
     return repeat_rows(matched, copies).select(
         "license_id",
         "npn",

@@ -1,6 +1,8 @@
 """The general operators, against plain joins and brute force."""
 
 import random
+from collections import Counter
+from itertools import islice
 
 import pytest
 from pyspark import TaskContext
@@ -63,6 +65,20 @@ def test_salting_evens_out_the_tasks(spark, no_broadcasts, configure, skewed):
     assert largest_share(lookup_join(skewed, lookup, on=["key"])) < 1 / 5
 
 
+def test_a_salted_join_is_whole_when_its_shuffle_is_lost_midway(
+    spark, no_broadcasts, configure, skewed
+):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    lookup = spark.range(5000).toDF("key")
+    partitions = lookup_join(skewed.repartition(16), lookup, on=["key"]).toLocalIterator()
+    rows = Counter(islice(partitions, 50_000))
+
+    # The remaining partitions are computed from map tasks that have run a second time.
+    executor = spark.sparkContext._jsc.sc().env()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    assert rows + Counter(partitions) == Counter(skewed.collect())
+
+
 def test_each_join_has_its_own_hot_keys_and_an_even_one_has_none(skewed):
     rows = skewed.withColumn("even", F.monotonically_increasing_id() % 500)
     hot = HotKeys(rows, ["key"], ["key", "value"], ["even"])
