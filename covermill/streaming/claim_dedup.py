@@ -39,8 +39,11 @@ def run_stream_claim_dedup(
     forever. The table itself is the memory instead: a repeat has the load time of its original,
     and only the stored rows of the batch's load days need comparing.
     """
+    # Rows without a load time come in every batch. Filed under one day, they would make each batch
+    # read all earlier files; any date that a repeat shares with its original will do.
+    day = F.coalesce(utc_date("loaded_at"), "paid_date", "incurred_from_date")
     claims = stream_table(spark, data_dir, "claims")
-    claims = claims.withColumn(LOAD_DAY, F.unix_date(utc_date("loaded_at")))
+    claims = claims.withColumn(LOAD_DAY, F.zeroifnull(F.unix_date(day)))
     no_claims = empty_table(spark, claims.schema)
     versions = output_table(spark, output_dir, CLAIM_VERSIONS_TABLE, initial=no_claims)
 

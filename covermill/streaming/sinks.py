@@ -56,8 +56,6 @@ def earlier_rows_near(
     earlier = [part for part in table.parts if part != batch]
     if not earlier:
         return rows.limit(0)
-    day = F.col(LOAD_DAY)
-    days = {row[0] for row in rows.select(day).distinct().collect()}
-    margin = range(-margin_days, margin_days + 1)
-    near = day.isin(*{number + shift for number in days - {None} for shift in margin})
-    return table.read(earlier).where(near | day.isNull() if None in days else near)
+    days = [row[0] for row in rows.select(LOAD_DAY).distinct().collect()]
+    near = {day + shift for day in days for shift in range(-margin_days, margin_days + 1)}
+    return table.read(earlier).where(F.col(LOAD_DAY).isin(*near))

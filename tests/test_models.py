@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from covermill.operators.changes import update_where
-from covermill.plans.models.anomalies import run_claim_anomaly_scores
+from covermill.plans.models.anomalies import SIGNALS, run_claim_anomaly_scores
 from covermill.plans.models.cost_forecast import member_cost_forecast, run_member_cost_forecast
 from covermill.plans.models.denials import (
     DEMO_TRAINING_END,
@@ -16,6 +16,7 @@ from covermill.plans.models.denials import (
 )
 from covermill.plans.models.segments import CLAIM_COUNTS, run_member_utilization_segments
 from covermill.sources.tables import read_tables
+from covermill.specs import spec_sql
 from tests.builders import SERVICE_DAY, claim, enrollment, line, rows_of
 from tests.compare import assert_matches_sql, fetch
 
@@ -171,8 +172,45 @@ def test_planted_anomalies_rank_first_with_their_signal(spark, warehouse):
     }
 
 
-def test_anomaly_ranks_are_complete_and_follow_the_scores(spark, messy_dir):
-    ranked = rows_of(run_claim_anomaly_scores(spark, messy_dir), "review_rank", "anomaly_score")
-    ranks, scores = map(list, zip(*ranked))
-    assert ranks == [*range(1, len(ranks) + 1)]
-    assert np.isfinite(scores).all() and scores == sorted(scores, reverse=True)
+def test_anomaly_signals_are_those_of_each_claims_current_version(spark, messy_dir):
+    scores = run_claim_anomaly_scores(spark, messy_dir)
+    assert_matches_sql(
+        scores.drop("anomaly_score", "main_signal", "review_rank"),
+        messy_dir,
+        f"""
+        SELECT claim_id, empi_id, population_id, source_description, claim_uid, form_type,
+               total_billed_charge::DOUBLE AS billed_amount,
+               total_paid_charge::DOUBLE AS paid_amount,
+               paid_amount / nullif(billed_amount, 0) AS paid_share,
+               coalesce(lines, 0) AS line_count,
+               (total_paid_charge - line_paid)
+                   / nullif(greatest(abs(paid_amount), abs(line_paid)), 0) AS line_gap,
+               (paid_date - incurred_from_date)::INT AS lag_days
+        FROM (
+            SELECT DISTINCT ON (claim_id, empi_id, population_id, source_description, claim_uid) *
+            FROM claims
+            ORDER BY loaded_at DESC, total_paid_charge DESC, claim_status DESC,
+                     incurred_from_date DESC, form_type DESC, total_billed_charge DESC,
+                     paid_date DESC
+        )
+        LEFT JOIN ({spec_sql("line_totals")})
+            USING (claim_id, empi_id, population_id, source_description)
+        WHERE claim_status IS DISTINCT FROM 'D'
+        """,
+    )
+
+
+def test_anomaly_scores_and_ranks_against_brute_force(spark, messy_dir):
+    ranked = run_claim_anomaly_scores(spark, messy_dir).orderBy("review_rank").toPandas()
+    assert list(ranked.review_rank) == [*range(1, len(ranked) + 1)]
+    assert ranked.anomaly_score.is_monotonic_decreasing
+
+    for _, peers in ranked.groupby(["source_description", "form_type"], dropna=False):
+        squares = np.zeros(len(peers))
+        for name in SIGNALS:
+            values = peers[name].abs() if name.endswith("_amount") else peers[name]
+            levels = np.sign(values) * np.floor(np.log1p(values.abs()) * 100) / 100
+            if levels.notna().any():
+                low, median, high = np.nanpercentile(levels, [25, 50, 75], method="inverted_cdf")
+                squares += ((levels - median) / max((high - low) / 1.349, 0.15)).fillna(0) ** 2
+        assert np.allclose(peers.anomaly_score, np.sqrt(squares))
