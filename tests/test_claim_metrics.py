@@ -17,6 +17,7 @@ from covermill.plans.claims.metrics import (
 from covermill.plans.claims.refresh import run_claim_metrics_incremental_refresh
 from covermill.plans.claims.restatement import run_claim_metrics_restatement
 from covermill.plans.claims.scope import EXCLUSION_INFO_TYPE, run_claims_in_scope
+from covermill.plans.enrollment.eligibility import run_eligible_member_months
 from covermill.settings import DEMO_REPORT
 from covermill.sources.published import output_table
 from tests.builders import claim, deliver, enrollment, line, rows_of
@@ -89,6 +90,29 @@ def test_which_benefits_cover_which_claims(spark, warehouse):
     }
 
 
+@pytest.mark.parametrize(
+    ("changes", "eligible"),
+    [
+        ({}, [1]),
+        ({"excluded_plans": ()}, [1, 2]),
+        ({"excluded_plans": ("Basic",)}, [2]),
+        ({"sources": ("SRC7",)}, [4]),
+        ({"begin": date(2000, 12, 1), "end": date(2000, 12, 1)}, [5]),
+    ],
+)
+def test_the_settings_decide_which_enrollment_is_eligible(spark, warehouse, changes, eligible):
+    roster = [
+        enrollment(1),
+        enrollment(2, plan_name="PLAN_X"),
+        enrollment(3, plan_name=None),
+        enrollment(4, claim_source_description="SRC7"),
+        enrollment(5, date(2000, 12, 1)),
+    ]
+    settings = replace(DEMO_REPORT, **changes)
+    found = run_eligible_member_months(spark, warehouse(member_months=roster), settings)
+    assert [person for (person,) in rows_of(found, "empi_id")] == eligible
+
+
 def test_a_repeated_line_counts_once_and_is_summed_exactly_each_time(spark, warehouse):
     numbers = [1, 1, 65, -63, 0, None, 2**31 - 1]
     lines = [line(line_number=number, paid="0.10") for number in numbers]

@@ -89,6 +89,7 @@ def test_a_polling_stream_takes_files_until_it_is_stopped(spark, warehouse, outp
             wait_for_version(2)
         finally:
             for query in spark.streams.active:
+                query.processAllAvailable()
                 query.stop()
     assert rows_of(running.result(), "claim_id") == [(1,), (2,)]
 
