@@ -1,12 +1,11 @@
 """Every job that has a SQL statement returns exactly what the statement does."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from covermill.jobs import all_jobs
 from covermill.operators import joins
 from covermill.specs import has_spec, spec_sql
+from tests.background import run_for_each_name
 from tests.compare import assert_same_rows, query
 
 JOBS = all_jobs()
@@ -15,16 +14,7 @@ pytestmark = pytest.mark.parametrize("name", [name for name in JOBS if has_spec(
 
 
 def running_jobs(request, spark, data_dir):
-    """Start the jobs of a test class a few at a time; one small job leaves most cores idle."""
-    tests = [item for item in request.session.items if item.cls is request.cls]
-    names = [test.callspec.params["name"] for test in tests]
-
-    def run(name):
-        return JOBS[name](spark, data_dir).toArrow()
-
-    pool = ThreadPoolExecutor(4)
-    yield {name: pool.submit(run, name) for name in names}
-    pool.shutdown(cancel_futures=True)
+    return run_for_each_name(request, lambda name: JOBS[name](spark, data_dir).toArrow())
 
 
 class TestOnTheSampleTables:

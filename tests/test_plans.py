@@ -1,11 +1,14 @@
 """The physical plans stay ones that hold on a cluster."""
 
 import re
+import uuid
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from covermill.jobs import all_jobs
+from tests.background import run_for_each_name
 from tests.builders import STATE, write_tables
 
 JOBS = all_jobs()
@@ -18,39 +21,45 @@ def plan_of(frame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.fixture
-def plans_of(spark, configure, monkeypatch):
-    """Runs a job, and gives the plans of everything that it writes and of its result."""
-    configure("spark.sql.maxMetadataStringLength", "10000")
-    configure("spark.sql.debug.maxToStringFields", "1000")
-    plans = []
+@pytest.fixture(scope="module")
+def plans_of(spark):
+    """Runs a job in a session of its own, and gives the plans of its writes and of its result."""
+    written = defaultdict(list)
     write = DataFrameWriter.parquet
 
     def record_and_write(writer, path):
-        plans.append(plan_of(writer._df))
+        written[writer._df.sparkSession.conf.get("tests.run")].append(plan_of(writer._df))
         write(writer, path)
 
-    def run(name, data_dir):
-        result = JOBS[name](spark, data_dir)
-        plans.append(plan_of(result))
+    def run(name, data_dir, broadcast_limit="10m"):
+        session, run_id = spark.newSession(), uuid.uuid4().hex
+        session.conf.set("tests.run", run_id)
+        session.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+        session.conf.set("spark.sql.maxMetadataStringLength", "10000")
+        result = JOBS[name](session, data_dir)
+        plans = [*written[run_id], plan_of(result)]
         result.collect()
         return "\n".join(plans)
 
-    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
-    return run
-
-
-@pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"), jurisdictions=[STATE])
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", record_and_write)
+        yield run
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_every_job_runs_on_empty_tables_with_a_sound_plan(plans_of, empty_dir, tmp_path, name):
-    plans = plans_of(name, str(tmp_path) if name == "claims_file_load" else empty_dir)
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|collect_", plans)
-    assert not re.search(r"Sort .*\n.*Exchange SinglePartition", plans)
-    assert name in WHOLE_ROW_JOBS or not re.search("ReadSchema: .*remark", plans)
+class TestEveryJobOnEmptyTables:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def runs(request, plans_of, tmp_path_factory):
+        tables = write_tables(tmp_path_factory.mktemp("empty"), jurisdictions=[STATE])
+        inputs = {"claims_file_load": str(tmp_path_factory.mktemp("no_extracts"))}
+        yield from run_for_each_name(request, lambda name: plans_of(name, inputs.get(name, tables)))
+
+    def test_it_runs_with_a_sound_plan(self, runs, name):
+        plans = runs[name].result()
+        assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|collect_", plans)
+        assert not re.search(r"Sort .*\n.*Exchange SinglePartition", plans)
+        assert name in WHOLE_ROW_JOBS or not re.search("ReadSchema: .*remark", plans)
 
 
 def test_the_claim_metrics_push_their_filters_into_the_scans(plans_of, sample_dir):
@@ -83,5 +92,5 @@ def test_top_lists_are_cut_before_the_shuffle(plans_of, sample_dir, name):
 
 
 @pytest.mark.parametrize("name", ["payer_metrics", "received_date_backfill", "legacy_number_keys"])
-def test_nothing_is_broadcast_beyond_the_sessions_limit(plans_of, no_broadcasts, sample_dir, name):
-    assert "Broadcast" not in plans_of(name, sample_dir)
+def test_nothing_is_broadcast_beyond_the_sessions_limit(plans_of, sample_dir, name):
+    assert "Broadcast" not in plans_of(name, sample_dir, broadcast_limit="-1")
