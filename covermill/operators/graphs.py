@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from covermill.operators.changes import stack
@@ -20,13 +20,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     The graph is contracted at random (Bögeholz, Brand and Todor, "In-database connected component
     analysis", 2020). Every node merges into whichever of itself and its neighbors hashes lowest,
-    which shrinks any graph by a constant factor, and finished components leave the work. Nodes
-    that are linked only to themselves are not returned.
+    which shrinks any graph by a constant factor, and finished components leave the work. The first
+    pass takes the least node instead, which at once finishes the many components that are stars
+    around it. Nodes that are linked only to themselves are not returned.
     """
     merges = []
     edges = _stored_without_loops(edges)
     while not edges.isEmpty():
-        merge = _merge_into_neighbors(edges, seed=len(merges))
+        merge = materialize(_merge_into_neighbors(edges, seed=len(merges)))
         merges.append(merge)
         contracted, hot = edges, HotKeys(edges, ["a"], ["b"])
         for end in ("a", "b"):
@@ -48,12 +49,12 @@ def _stored_without_loops(edges: DataFrame) -> DataFrame:
 
 
 def _merge_into_neighbors(edges: DataFrame, seed: int) -> DataFrame:
-    lower_end = F.when(
-        F.xxhash64(F.lit(seed), "a") <= F.xxhash64(F.lit(seed), "b"), F.col("a")
-    ).otherwise(F.col("b"))
+    def order(node: str) -> Column:
+        return F.xxhash64(F.lit(seed), node) if seed else F.col(node)
+
+    lower_end = F.when(order("a") <= order("b"), F.col("a")).otherwise(F.col("b"))
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), lower_end.alias("offer"))
-    lowest = F.min_by("offer", F.xxhash64(F.lit(seed), "offer"))
-    return offers.groupBy("node").agg(lowest.alias("component"))
+    return offers.groupBy("node").agg(F.min_by("offer", order("offer")).alias("component"))
 
 
 def follow_parents(nodes: DataFrame, scope: Sequence[str]) -> DataFrame:

@@ -15,6 +15,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from covermill.functions.arrays import constant_array
 from covermill.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
@@ -24,7 +25,6 @@ _SALT = "_salt"
 _SAMPLE_FRACTION = 0.01
 _MIN_SAMPLED_ROWS_PER_SLICE = 10
 _SLICES_PER_PARTITION = 8
-_MAX_HOT_KEYS = 1000
 
 _REPEAT_CHUNK = 65_536
 
@@ -39,26 +39,29 @@ class HotKeys:
     def __init__(self, rows: DataFrame, *joins: Sequence[str]) -> None:
         self._rows = rows
         self._joins = [list(keys) for keys in joins]
+        self._slices_in_all = shuffle_partitions(rows) * _SLICES_PER_PARTITION
 
     def slices(self, keys: Sequence[str]) -> dict[int, int]:
         """The hash of each hot key of the join on ``keys``, with the slices that it needs."""
         join = self._joins.index(list(keys))
         sampled = {row.key_hash: row["count"] for row in self._counts if row.join == join}
         total = sampled.pop(None, 0)
-        partitions = int(self._rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        per_slice = max(total / (partitions * _SLICES_PER_PARTITION), _MIN_SAMPLED_ROWS_PER_SLICE)
+        per_slice = max(total / self._slices_in_all, _MIN_SAMPLED_ROWS_PER_SLICE)
         return {key: math.ceil(n / per_slice) for key, n in sampled.items() if n > per_slice}
 
     @cached_property
     def _counts(self) -> list[Row]:
         hashes = F.array(*[F.xxhash64(*keys) for keys in self._joins])
+        # A hot key fills more than one slice, so a join has fewer hot keys than slices.
+        most_rows = (self._slices_in_all + 1) * len(self._joins)
         return (
             self._rows.sample(_SAMPLE_FRACTION, seed=0)
             .select(F.posexplode(hashes).alias("join", "key_hash"))
             .groupingSets([["join", "key_hash"], ["join"]], "join", "key_hash")
             .count()
+            .where(F.col("count") > _MIN_SAMPLED_ROWS_PER_SLICE)
             .orderBy(F.desc("count"))
-            .take((_MAX_HOT_KEYS + 1) * len(self._joins))
+            .take(most_rows)
         )
 
 
@@ -101,13 +104,25 @@ def lookup_join(
     if not hot_keys:
         return _join_all(facts, lookups, keys, how)
     logger.info("salting %d hot keys of the join on %s", len(hot_keys), ", ".join(keys))
-    slices = _slice_count(facts, keys, hot_keys)
+    slices = slice_count(facts, keys, hot_keys)
     dealt = facts.withColumn(_SALT, _slice_of_row(facts, slices))
     every_slice = F.explode(F.sequence(F.lit(0), slices - 1))
     copied = [lookup.withColumn(_SALT, every_slice) for lookup in lookups]
     return _join_all(dealt, copied, [*keys, _SALT], how).drop(_SALT)
 
 
+def slice_count(facts: DataFrame, keys: Sequence[str], hot_keys: Mapping[int, int]) -> Column:
+    """The number of slices of a row's key, given what :meth:`HotKeys.slices` found."""
+    if not hot_keys:
+        return F.lit(1)
+    # Hashes depend on the type, so both sides hash the key in the type that the facts have.
+    key_hash = F.xxhash64(*[F.col(key).try_cast(facts.schema[key].dataType) for key in keys])
+    counts = F.map_from_arrays(
+        constant_array(hot_keys, "bigint"), constant_array(hot_keys.values(), "int")
+    )
+    return F.when(key_hash.isin(*hot_keys), counts[key_hash]).otherwise(1)
+
+
 def matching_keys(rows: DataFrame, wanted: DataFrame, how: str = "left_semi") -> DataFrame:
     """The rows whose values occur in ``wanted``, or with ``left_anti`` those whose do not.
 
@@ -127,6 +142,11 @@ def repeat_rows(rows: DataFrame, copies: Column) -> DataFrame:
     return chunks.withColumn("_copy", chunk).select(rows.columns)
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions that the session of ``rows`` shuffles into."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The size by which Spark plans: that of the files, or an overestimate after joins."""
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
@@ -145,13 +165,6 @@ def _join_all(
     return facts
 
 
-def _slice_count(facts: DataFrame, keys: Sequence[str], hot_keys: Mapping[int, int]) -> Column:
-    # Hashes depend on the type, so both sides hash the key in the type that the facts have.
-    key_hash = F.xxhash64(*[F.col(key).try_cast(facts.schema[key].dataType) for key in keys])
-    counts = F.map_from_arrays(F.lit(list(hot_keys)), F.lit(list(hot_keys.values())))
-    return F.when(key_hash.isin(*hot_keys), counts[key_hash]).otherwise(1)
-
-
 def _slice_of_row(facts: DataFrame, slices: Column) -> Column:
     # The partition number separates exact copies. Unlike a random number, it is the same when a
     # lost task runs again, so no row changes its slice between attempts.

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from covermill.functions import ColumnOrName
+from covermill.functions.arrays import constant_array
+from covermill.operators.joins import shuffle_partitions
 from covermill.sources.scratch import materialize
 
 
@@ -23,7 +24,7 @@ def top_per_group(
     largest = int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
     if size > largest:
         # Spark gives up the early limit here, so cut each group down in slices first.
-        slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        slices = shuffle_partitions(rows)
         sliced = Window.partitionBy(*keys, F.pmod(F.hash(*rows.columns), slices)).orderBy(*order)
         rows = rows.withColumn(rank, F.row_number().over(sliced)).where(F.col(rank) <= size)
     in_group = Window.partitionBy(*keys).orderBy(*order)
@@ -50,7 +51,7 @@ def number_rows(
     for index, size, first_position in sorted(ranges):
         shifts[index] = next_number - first_position
         next_number += size
-    shift = F.from_json(F.lit(json.dumps(shifts)), "array<bigint>")[F.col("_range")]
+    shift = constant_array(shifts, "bigint")[F.col("_range")]
     return placed.select(*rows.columns, (F.col("_position") + shift).alias(number))
 
 

@@ -26,12 +26,21 @@ class SharedPath:
     def __truediv__(self, name: str) -> SharedPath:
         return SharedPath(self._spark, f"{self._location}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The location with its scheme, as code that knows no Hadoop defaults needs it."""
+        return self._fs.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
     def is_file(self) -> bool:
         return self._fs.isFile(self._path)
 
+    def remove_on_exit(self) -> None:
+        """Have working files that this application made removed when it ends."""
+        self._fs.deleteOnExit(self._path)
+
     def names(self, pattern: str) -> Iterator[str]:
         """The names in this folder that match a glob pattern, from the greatest to the least."""
         for status in reversed(self._fs.globStatus((self / pattern)._path)):
@@ -45,6 +54,9 @@ class SharedPath:
             stream.close()
 
     def create_text(self, text: str) -> None:
+        self.create(text.encode("utf-8"))
+
+    def create(self, content: bytes) -> None:
         """Create this file so that it appears with its whole content or not at all.
 
         Raises:
@@ -53,7 +65,7 @@ class SharedPath:
         draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
         stream = self._fs.create(draft, False)
         try:
-            stream.write(text.encode("utf-8"))
+            stream.write(content)
         finally:
             stream.close()
         if self.exists() or not self._fs.rename(draft, self._path):

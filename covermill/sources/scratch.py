@@ -9,6 +9,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from covermill.sources.files import SharedPath
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
@@ -16,7 +18,7 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="covermill-"))
     return context.getCheckpointDir()
@@ -41,8 +43,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = new_folder(spark, "step")
     rows.write.mode("errorifexists").parquet(folder)
-    written = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    written.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(written)
+    SharedPath(spark, folder).remove_on_exit()
     return spark.read.schema(rows.schema).parquet(folder)
 
 

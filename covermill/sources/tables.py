@@ -31,10 +31,10 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """
     if table in ASSEMBLERS and not _exists(spark, data_dir, table):
         try:
-            return conform(ASSEMBLERS[table](partial(_scan, spark, data_dir)), table)
+            return conform(ASSEMBLERS[table](partial(scan_table, spark, data_dir)), table)
         except AnalysisException as error:
             raise SchemaError(f"{data_dir} has neither the table {table} nor its parts") from error
-    return conform(_scan(spark, data_dir, table), table)
+    return conform(scan_table(spark, data_dir, table), table)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
@@ -59,7 +59,8 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
-def _scan(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+def scan_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Any table of an input location, as it is stored."""
     if name := _catalog_name(data_dir, table):
         return spark.table(name)
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
