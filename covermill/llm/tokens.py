@@ -74,8 +74,8 @@ def _byte_class(pattern: bytes) -> np.ndarray:
     return np.array([bool(re.fullmatch(pattern, bytes([byte]))) for byte in range(256)])
 
 
-# No white space character of Unicode begins with one of these bytes.
-_BEGINS_VISIBLE = _byte_class(rb"[!-~\xc3-\xe0\xe4-\xf4]")
+# Neither a white space character of Unicode nor a special token begins with one of these bytes.
+_BEGINS_VISIBLE = _byte_class(rb"[!-;=-~\xc3-\xe0\xe4-\xf4]")
 _IS_LETTER = _byte_class(rb"[A-Za-z]")
 _IS_PUNCTUATION = _byte_class(rb"[.,;:!?)]")
 
