@@ -40,6 +40,7 @@ _OPTION_TYPES = {
     bool: {"action": "store_true"},
     int: {"type": int, "metavar": "N", "help": "default: %(default)s"},
     int | None: {"type": int, "metavar": "N"},
+    str: {"metavar": "NAME", "help": "default: %(default)s"},
     str | None: {},
     date: _required(date.fromisoformat, "YYYY-MM-DD"),
     datetime: _required(_instant, "TIME"),
@@ -71,7 +72,7 @@ def _add_arguments(command: argparse.ArgumentParser, job: Job) -> None:
     )
     parameters = inspect.signature(job).parameters
     for name, kind in get_type_hints(job).items():
-        if kind in _OPTION_TYPES:
+        if kind in _OPTION_TYPES and name != "data_dir":
             flag = f"--{name.replace('_', '-')}"
             command.add_argument(flag, default=parameters[name].default, **_OPTION_TYPES[kind])
 

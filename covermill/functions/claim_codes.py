@@ -69,6 +69,12 @@ def for_group(group: Column, suffix: str) -> Column:
     return F.when(group == MED, F.col(f"{MED}_{suffix}")).when(group == RX, F.col(f"{RX}_{suffix}"))
 
 
-def in_feeds(population_id: str, sources: Sequence[str]) -> Column:
+def in_population(population_id: str | None) -> Column:
+    """Whether a row belongs to the population, or with None to any."""
+    population = F.col("population_id")
+    return population.isNotNull() if population_id is None else population == population_id
+
+
+def in_feeds(population_id: str | None, sources: Sequence[str]) -> Column:
     """Whether a row belongs to the population and comes from one of the sources."""
-    return (F.col("population_id") == population_id) & F.col("source_description").isin(*sources)
+    return in_population(population_id) & F.col("source_description").isin(*sources)

@@ -1,10 +1,12 @@
 """Arithmetic that does not depend on row order.
 
-Money is summed exactly, as decimals or as whole cents, and becomes a double only on output.
+Money is summed exactly, as decimals or as whole numbers, and becomes a double only on output.
 """
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,18 +23,27 @@ def sum_if(condition: Column, column: ColumnOrName) -> Column:
     return F.sum(F.when(condition, as_column(column)))
 
 
-def to_cents(money: ColumnOrName) -> Column:
-    """A decimal amount as a bigint of cents, for sums that pass through several large shuffles.
+def money_halves(name: str) -> list[str]:
+    """The two columns that :func:`split_money` makes of an amount."""
+    return [f"{name}_high", f"{name}_low"]
+
+
+def split_money(money: ColumnOrName, name: str) -> dict[str, Column]:
+    """A decimal amount as two bigints, its billions of cents and the rest, by their column names.
 
-    A sum of decimals outgrows 64 bits and is then much slower to add and to move. Sums of cents
-    reach 9 * 10**16 currency units; beyond that, Spark's ANSI mode fails the query.
+    They are for sums that pass through large shuffles. A sum of decimals outgrows 64 bits and is
+    then much slower to add and to move, while a sum of either half has room for nine billion of the
+    very largest amounts.
     """
-    return (as_column(money) * 100).cast("long")
+    cents = (as_column(money) * 100).cast("long")
+    halves = F.call_function("div", cents, F.lit(10**9)), cents % 10**9
+    return dict(zip(money_halves(name), halves))
 
 
-def from_cents(cents: ColumnOrName) -> Column:
-    """Cents as the nearest double of currency units."""
-    return as_column(cents) / 100
+def joined_money(name: str) -> Column:
+    """The exact decimal amount that two halves, or their sums, stand for."""
+    high, low = (F.col(half).cast("decimal(19,0)") for half in money_halves(name))
+    return (high * 10**9 + low) * F.lit(Decimal("0.01"))
 
 
 def as_doubles(*names: str) -> dict[str, Column]:

@@ -5,7 +5,7 @@ Every pass is written to the shared folder, so losing an executor repeats at mos
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +15,9 @@ from covermill.operators.joins import HotKeys, lookup_join
 from covermill.sources.scratch import materialize
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(
+    edges: DataFrame, shortcut: Callable[[DataFrame], DataFrame | None] | None = None
+) -> DataFrame:
     """Label the nodes of undirected edges ``(a, b)`` with a ``component``: one of its nodes.
 
     The graph is contracted at random (Bögeholz, Brand and Todor, "In-database connected component
@@ -23,10 +25,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     which shrinks any graph by a constant factor, and finished components leave the work. The first
     pass takes the least node instead, which at once finishes the many components that are stars
     around it. Nodes that are linked only to themselves are not returned.
+
+    Args:
+        shortcut: Is shown the stored edges that each pass leaves, and may return their labels.
     """
     merges = []
     edges = _stored_without_loops(edges)
     while not edges.isEmpty():
+        if merges and shortcut and (labels := shortcut(edges)) is not None:
+            merges.append(materialize(labels))
+            break
         merge = materialize(_merge_into_neighbors(edges, seed=len(merges)))
         merges.append(merge)
         contracted, hot = edges, HotKeys(edges, ["a"], ["b"])

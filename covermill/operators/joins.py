@@ -1,8 +1,9 @@
 """Joins that stay balanced when a few keys hold much of the data.
 
 Most jobs avoid skew by aggregating both sides to the join key first. The lookup join is for those
-that need every fact row. Adaptive execution does not help them, because it leaves a join unsplit
-when one side comes straight out of an aggregation on the join key, as lookups usually do.
+that need every fact row, and :mod:`covermill.operators.expansion` for those that need every pair.
+Adaptive execution does not help them, because it leaves a join unsplit when one side comes straight
+out of an aggregation on the join key, as lookups usually do.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from covermill.functions.arrays import constant_array
+from covermill.functions.numbers import bit_at
 from covermill.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
@@ -26,7 +28,10 @@ _SAMPLE_FRACTION = 0.01
 _MIN_SAMPLED_ROWS_PER_SLICE = 10
 _SLICES_PER_PARTITION = 8
 
-_REPEAT_CHUNK = 65_536
+# A key filter has at most this many words of 64 bits, which makes a broadcast of some 30 MB.
+_KEY_FILTER_WORDS = 1 << 20
+
+_MAX_PUSHED_VALUES = 1000
 
 
 class HotKeys:
@@ -132,14 +137,32 @@ def matching_keys(rows: DataFrame, wanted: DataFrame, how: str = "left_semi") ->
     return rows.alias("rows").join(wanted.alias("wanted"), same, how)
 
 
-def repeat_rows(rows: DataFrame, copies: Column) -> DataFrame:
-    """Each row ``copies`` times: the way back after joining counted rows in place of copies."""
-    # Two levels keep the arrays short, however large a count is.
-    counted = rows.withColumn("_copies", copies.cast("long")).where(F.col("_copies") > 0)
-    remaining = F.explode(F.sequence("_copies", F.lit(1), F.lit(-_REPEAT_CHUNK)))
-    chunk = F.explode(F.sequence(F.lit(1), F.least("_remaining", F.lit(_REPEAT_CHUNK))))
-    chunks = counted.withColumn("_remaining", remaining)
-    return chunks.withColumn("_copy", chunk).select(rows.columns)
+def probably_matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of :func:`matching_keys` and a few more, found without shuffling ``rows``.
+
+    The wanted keys set bits in a bitmap of fixed size. The more keys there are, the more other rows
+    pass: about one in a hundred for 700,000 keys.
+    """
+    keys = [F.col(name).try_cast(rows.schema[name].dataType) for name in wanted.columns]
+    word = F.pmod(F.shiftright(F.xxhash64(*keys), 6), F.lit(_KEY_FILTER_WORDS)).alias("_word")
+    bit = bit_at(F.xxhash64(*keys))
+    bitmap = wanted.groupBy(word).agg(F.bit_or(bit).alias("_bits"))
+    probed = rows.select("*", word).join(F.broadcast(bitmap), "_word")
+    return probed.where(F.col("_bits").bitwiseAND(bit) != 0).select(rows.columns)
+
+
+def file_filter(wanted: DataFrame) -> Column:
+    """A condition that holds for the rows of :func:`matching_keys`, and that scans can skip by.
+
+    It lists the values of each column of ``wanted`` that has few enough, and ignores the others.
+    """
+    condition = F.lit(True)
+    for name in wanted.columns:
+        values = [row[0] for row in wanted.select(name).distinct().take(_MAX_PUSHED_VALUES + 1)]
+        if len(values) <= _MAX_PUSHED_VALUES:
+            listed = F.col(name).isin([value for value in values if value is not None])
+            condition &= (listed | F.isnull(name)) if None in values else listed
+    return condition
 
 
 def shuffle_partitions(rows: DataFrame) -> int:

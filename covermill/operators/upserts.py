@@ -7,11 +7,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from covermill.functions import ColumnOrName
-from covermill.operators.joins import estimated_bytes, fits_broadcast, matching_keys
+from covermill.operators.joins import (
+    estimated_bytes,
+    fits_broadcast,
+    matching_keys,
+    probably_matching,
+)
 from covermill.sources.published import PublishedTable
 
 
@@ -42,15 +47,26 @@ def upsert(
     return matching_keys(target, incoming, "left_anti").unionByName(merged)
 
 
+def append_missing(table: PublishedTable, rows: DataFrame) -> None:
+    """Append rows that have no key, as far as the table does not yet have as many equal ones.
+
+    So every delivery stays, and one that comes again, alone or among new rows, adds nothing.
+    """
+    stored = probably_matching(table.read(), rows) if table.version else rows.limit(0)
+    table.append_if_any(rows.exceptAll(stored))
+
+
 class UpsertTable:
     """A stored table with one row per key, where an upsert costs about as much as its batch.
 
-    Rewriting a large table for every small batch would cost far more. So small batches wait beside
-    the table and :meth:`read` merges them in, until they are many or large enough for a rewrite.
+    Each batch is a part, and :meth:`read` merges the parts. A part is rewritten only together with
+    later ones that are at least as large in all. So a row is rewritten a logarithmic number of
+    times, and the bulk of the table only after as much again has arrived.
+
+    Parts are sorted by the keys, so a read that filters on the leading ones skips most of them.
     """
 
-    MAX_WAITING_BATCHES = 16
-    MAX_WAITING_SHARE = 0.25
+    MAX_PARTS = 16
 
     def __init__(
         self, table: PublishedTable, keys: Sequence[str], rank: Sequence[ColumnOrName]
@@ -59,22 +75,26 @@ class UpsertTable:
         self._keys = keys
         self._rank = rank
 
-    def read(self) -> DataFrame:
+    def read(self, where: Column | str = "true") -> DataFrame:
+        """The current rows. ``where`` may refer to the keys only, and is applied before merging."""
         if len(self.table.parts) <= 1:
-            return self.table.read()
-        return upsert(*self._merged_and_waiting(), self._keys, self._rank)
+            return self.table.read().where(where)
+        oldest, *later = self.table.parts
+        sides = (self.table.read(parts).where(where) for parts in ([oldest], later))
+        return upsert(*sides, self._keys, self._rank)
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert the new keys and update those for which ``rows`` has a greater row."""
-        self.table.append(keep_greatest(rows, self._keys, self._rank))
-        if len(self.table.parts) > 1 and self._is_worth_rewriting():
-            self.table.publish(self.read())
-
-    def _merged_and_waiting(self) -> tuple[DataFrame, DataFrame]:
-        merged, *waiting = self.table.parts
-        return self.table.read([merged]), self.table.read(waiting)
-
-    def _is_worth_rewriting(self) -> bool:
-        merged_bytes, waiting_bytes = map(estimated_bytes, self._merged_and_waiting())
-        too_many = len(self.table.parts) > self.MAX_WAITING_BATCHES
-        return too_many or waiting_bytes > merged_bytes * self.MAX_WAITING_SHARE
+        batch = keep_greatest(rows, self._keys, self._rank).sortWithinPartitions(*self._keys)
+        if self.table.append_if_any(batch) and len(parts := self._parts_to_merge()) > 1:
+            merged = keep_greatest(self.table.read(parts), self._keys, self._rank)
+            self.table.merge_parts(parts, merged.orderBy(*self._keys))
+
+    def _parts_to_merge(self) -> list[str]:
+        """From the oldest part that the later ones outweigh; among few parts, all or none."""
+        parts = self.table.parts
+        sizes = [estimated_bytes(self.table.read([part])) for part in parts]
+        for first in range(len(parts) if len(parts) > self.MAX_PARTS else 1):
+            if sum(sizes[first + 1 :]) >= sizes[first]:
+                return parts[first:]
+        return []

@@ -2,52 +2,88 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from covermill.functions.claim_codes import FEED_KEY, FEED_MONTH_KEY, not_denied
+from covermill.functions.nulls import all_present
 from covermill.functions.numbers import sum_or_zero
 from covermill.operators.changes import stack
-from covermill.operators.joins import HotKeys, lookup_join
+from covermill.operators.graphs import connected_components
+from covermill.operators.joins import lookup_join
 from covermill.operators.upserts import keep_greatest
 from covermill.plans.intake.latest_versions import VERSION_RANK
+from covermill.sources.scratch import materialize
 from covermill.sources.tables import read_table
 
 _NUMBER_KEY = ["claim_id", *FEED_KEY]
 
 
+def _node(claim_id: str) -> Column:
+    return F.struct(F.col(claim_id).alias("claim_id"), *FEED_KEY)
+
+
+def superseded_claims(current: DataFrame) -> DataFrame:
+    """The claim numbers that are not the final word on their service.
+
+    Claims that replacements connect, through denied or missing ones too, bill one service, even if
+    the links fork or loop. Of those that are not denied, the final one is, by preference: not
+    replaced by such a claim, not replaced at all, a correction, loaded last, and numbered highest.
+    """
+    numbered = current.where(all_present(*_NUMBER_KEY))
+    corrects = (F.col("replaces_claim_id") != F.col("claim_id")).eqNullSafe(True)
+    links = numbered.where(corrects).select(
+        _node("claim_id").alias("a"),
+        _node("replaces_claim_id").alias("b"),
+        not_denied().alias("stands"),
+    )
+    chains = materialize(connected_components(links))
+    by_original = links.groupBy(F.col("b").alias("node"))
+    replaced = by_original.agg(F.bool_or("stands").alias("is_overruled"))
+    standing = (
+        numbered.where(not_denied())
+        .groupBy(_node("claim_id").alias("node"))
+        .agg(F.bool_or(corrects).alias("corrects"), F.max("loaded_at").alias("loaded_at"))
+    )
+    overruled = F.col("is_overruled")
+    preference = F.struct(
+        ~overruled.eqNullSafe(True), overruled.isNull(), "corrects", "loaded_at", "node.claim_id"
+    )
+    ranked = materialize(
+        chains.join(standing, "node")
+        .join(replaced, "node", "left")
+        .select("node.*", "component", preference.alias("preference"))
+    )
+    final = ranked.groupBy("component").agg(F.max("preference")["claim_id"].alias("final_id"))
+    compared = lookup_join(ranked.drop("preference"), final, on=["component"])
+    return compared.where(F.col("claim_id") != F.col("final_id")).select(_NUMBER_KEY)
+
+
 def claim_final_action_totals(claims: DataFrame) -> DataFrame:
     """Per feed and month, the rows and paid amount that are not denied, at three stages.
 
     - ``delivered``: every row, which is what the claim metrics sum;
     - ``current``: only the latest version of each claim; rows without a ``claim_uid`` all stay;
-    - ``final``: without the claims that another current claim replaces. A denied correction
-      replaces nothing.
+    - ``final``: only one claim of each chain of corrections; see :func:`superseded_claims`.
     """
     month = F.col("incurred_from_month_id").alias("month_date_id")
     delivered = claims.select("claim_uid", *VERSION_RANK, *_NUMBER_KEY, month, "replaces_claim_id")
     identified = F.isnotnull("claim_uid")
     latest = keep_greatest(delivered.where(identified), ["claim_uid"], VERSION_RANK)
-    current = latest.unionByName(delivered.where(~identified)).where(not_denied())
-    replaced = (
-        current.where(~F.col("replaces_claim_id").eqNullSafe(F.col("claim_id")))
-        .select(F.col("replaces_claim_id").alias("claim_id"), *FEED_KEY)
-        .distinct()
-        .withColumn("is_replaced", F.lit(True))
-    )
-    marked = lookup_join(current, replaced, on=_NUMBER_KEY, hot=HotKeys(delivered, _NUMBER_KEY))
-    rows = stack(delivered.where(not_denied()), marked.withColumn("is_current", F.lit(True)))
+    current = materialize(latest.unionByName(delivered.where(~identified)).drop("claim_uid"))
+    superseded = materialize(superseded_claims(current)).withColumn("is_superseded", F.lit(True))
+    marked = lookup_join(current, superseded, on=_NUMBER_KEY).withColumn("is_current", F.lit(True))
 
     stages = {
         "delivered": F.isnull("is_current"),
         "current": F.col("is_current"),
-        "final": F.col("is_current") & F.isnull("is_replaced"),
+        "final": F.col("is_current") & F.isnull("is_superseded"),
     }
     measures = []
     for stage, chosen in stages.items():
         paid = sum_or_zero(F.when(chosen, F.col("total_paid_charge"))).cast("double")
         measures += [F.count_if(chosen).alias(f"{stage}_rows"), paid.alias(f"{stage}_paid")]
-    return rows.groupBy(*FEED_MONTH_KEY).agg(*measures)
+    return stack(delivered, marked).where(not_denied()).groupBy(*FEED_MONTH_KEY).agg(*measures)
 
 
 def run_claim_final_action_totals(spark: SparkSession, data_dir: str) -> DataFrame:

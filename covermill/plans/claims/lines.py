@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from covermill.functions.claim_codes import CLAIM_KEY, in_feeds, not_denied
-from covermill.functions.numbers import bit_at, from_cents, sum_or_zero, to_cents
+from covermill.functions.numbers import bit_at, joined_money, split_money, sum_or_zero
 from covermill.settings import DEMO_REPORT, ReportSettings
 from covermill.sources.tables import read_table
 
@@ -19,19 +19,21 @@ LINE_AMOUNTS = {
 
 
 def line_totals(claim_lines: DataFrame) -> DataFrame:
-    """Per claim, ``service_line_count`` and ``line_AMOUNT_cents`` of the lines that are not denied.
+    """Per claim, ``service_line_count`` and the halves of each ``line_AMOUNT``, without denials.
 
     A repeated line counts once, but every copy is summed. Line numbers are collected as bits in
     blocks of 64, so an ordinary claim is shuffled as one row, and not as one row per line.
     """
     number = F.col("line_number")
-    amounts = {f"line_{amount}_cents": to_cents(column) for amount, column in LINE_AMOUNTS.items()}
+    amounts = {}
+    for amount, column in LINE_AMOUNTS.items():
+        amounts |= split_money(column, f"line_{amount}")
     blocks = (
         claim_lines.where(not_denied("service_status"))
         .groupBy(*CLAIM_KEY, F.shiftright(F.zeroifnull(number), 6).alias("block"))
         .agg(
             F.bit_count(F.bit_or(bit_at(number))).alias("lines"),
-            *[F.sum(cents).alias(name) for name, cents in amounts.items()],
+            *[F.sum(half).alias(name) for name, half in amounts.items()],
         )
     )
     return blocks.groupBy(*CLAIM_KEY).agg(
@@ -49,7 +51,10 @@ def claim_line_rollup(claim_lines: DataFrame, settings: ReportSettings) -> DataF
         "empi_id",
         "source_description",
         "service_line_count",
-        *[from_cents(f"line_{a}_cents").alias(f"service_{a}_amount") for a in LINE_AMOUNTS],
+        *[
+            joined_money(f"line_{amount}").cast("double").alias(f"service_{amount}_amount")
+            for amount in LINE_AMOUNTS
+        ],
     )
 
 

@@ -13,7 +13,7 @@ from covermill.functions.claim_codes import (
     RX,
     in_feeds,
 )
-from covermill.functions.numbers import from_cents, sum_if, to_cents
+from covermill.functions.numbers import joined_money, money_halves, split_money, sum_if
 from covermill.operators.changes import stack
 from covermill.operators.joins import HotKeys, lookup_join
 from covermill.plans.claims.lines import line_totals
@@ -26,6 +26,7 @@ from covermill.plans.claims.matching import (
 )
 from covermill.plans.claims.scope import claims_in_scope
 from covermill.plans.enrollment.eligibility import eligible_roster
+from covermill.plans.populations import publish_population
 from covermill.settings import DEMO_REPORT, ReportSettings
 from covermill.sources.published import output_table
 from covermill.sources.tables import read_table, read_tables
@@ -72,12 +73,12 @@ def claim_metrics(
     flagged = with_matching_rows(matchable, coverage, hot)
     matched = lookup_join(flagged, line_totals(claim_lines.where(reported)), on=CLAIM_KEY, hot=hot)
 
-    # Seven sums run over the claims. They fan out into the table's measures only afterwards,
+    # Only plain sums run over the claims. They fan out into the table's measures afterwards,
     # when at most three rows per output row are left.
     values = {"line_count": F.col("service_line_count")}
     for amount, column in HEADER_AMOUNTS.items():
-        values[f"hdr_ttl_{amount}"] = to_cents(column)
-        values[f"svc_ttl_{amount}"] = F.col(f"line_{amount}_cents")
+        values |= split_money(column, f"header_{amount}")
+        values |= {half: F.col(half) for half in money_halves(f"line_{amount}")}
     weight = F.lit(1) if single_match else times_counted()
     by_group = (
         stack(matched, others)
@@ -115,35 +116,46 @@ def _measures() -> list[Column]:
         for name, column in (("claim_count", "claim_count"), ("claim_line_count", "line_count"))
     ]
 
-    def overall(prefix: str, name: str) -> list[Column]:
-        return [from_cents(F.sum(f"{prefix}_{a}")).alias(name.format(a)) for a in HEADER_AMOUNTS]
+    def total(side: str, amount: str, chosen: Column) -> Column:
+        return sum_if(chosen, joined_money(f"{side}_{amount}")).cast("double")
 
-    def by_group(prefix: str) -> list[Column]:
+    def overall(side: str, name: str) -> list[Column]:
+        return [total(side, a, F.lit(True)).alias(name.format(a)) for a in HEADER_AMOUNTS]
+
+    def by_group(side: str, prefix: str) -> list[Column]:
         return [
-            from_cents(sum_if(chosen, f"{prefix}_{amount}")).alias(f"{prefix}_{amount}_{group}")
+            total(side, amount, chosen).alias(f"{prefix}_{amount}_{group}")
             for amount in HEADER_AMOUNTS
             for group, chosen in in_group.items()
         ]
 
     return [
         *counts,
-        *overall("hdr_ttl", "hdr_ttl_{}"),
-        *by_group("hdr_ttl"),
+        *overall("header", "hdr_ttl_{}"),
+        *by_group("header", "hdr_ttl"),
         F.sum("line_count").alias("service_line_count"),
-        *overall("svc_ttl", "service_{}_amount"),
-        *by_group("svc_ttl"),
+        *overall("line", "service_{}_amount"),
+        *by_group("line", "svc_ttl"),
     ]
 
 
+def _published(metrics: DataFrame, settings: ReportSettings, output_dir: str | None) -> DataFrame:
+    table = output_table(metrics.sparkSession, output_dir, CLAIM_METRICS_TABLE)
+    return publish_population(table, metrics, settings.population_id).read()
+
+
 def run_claim_metrics(
     spark: SparkSession,
     data_dir: str,
     settings: ReportSettings = DEMO_REPORT,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Build and publish the monthly claim metrics table."""
+    """Build and publish the monthly claim metrics table.
+
+    Populations that have had their own run in the output folder keep the rows of that run.
+    """
     metrics = claim_metrics(*read_tables(spark, data_dir, *CLAIM_METRICS_INPUTS), settings)
-    return output_table(spark, output_dir, CLAIM_METRICS_TABLE).publish(metrics).read()
+    return _published(metrics, settings, output_dir)
 
 
 def run_claim_metrics_scoped(
@@ -156,7 +168,7 @@ def run_claim_metrics_scoped(
     claims, claim_lines, member_months = read_tables(spark, data_dir, *CLAIM_METRICS_INPUTS)
     scoped = claims_in_scope(claims, read_table(spark, data_dir, "member_info"), settings)
     metrics = claim_metrics(scoped, claim_lines, member_months, settings)
-    return output_table(spark, output_dir, CLAIM_METRICS_TABLE).publish(metrics).read()
+    return _published(metrics, settings, output_dir)
 
 
 def run_claim_metrics_single_match(
@@ -168,7 +180,7 @@ def run_claim_metrics_single_match(
     """Publish claim metrics in which a claim counts once, however many feeds cover it."""
     inputs = read_tables(spark, data_dir, *CLAIM_METRICS_INPUTS)
     metrics = claim_metrics(*inputs, settings, single_match=True)
-    return output_table(spark, output_dir, CLAIM_METRICS_TABLE).publish(metrics).read()
+    return _published(metrics, settings, output_dir)
 
 
 def run_claim_metrics_all_populations(

@@ -1,81 +1,144 @@
-"""Bringing stored claim metrics up to date with late claims and lines."""
+"""Bringing stored claim metrics up to date with late claims, lines and enrollment changes.
+
+A *cell* is one month of one feed. Touched cells are rebuilt from all their claims, because distinct
+counts cannot be added to; all other rows stay as they were, stamps included.
+
+Each version of the metrics notes what it has taken in: a listing of the claim and line files, and a
+number of deliveries of changes. The note is published together with the rows, so a refresh that
+fails is simply done again, and no load time decides whether a row counts.
+"""
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import replace
 from datetime import UTC, datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from covermill.functions.claim_codes import CLAIM_KEY, FEED_KEY
-from covermill.operators.joins import fits_broadcast, lookup_join, matching_keys
+from covermill.functions.claim_codes import CLAIM_KEY, FEED_KEY, FEED_MONTH_KEY
+from covermill.operators.joins import file_filter, lookup_join, matching_keys, probably_matching
 from covermill.plans.claims.metrics import CLAIM_METRICS_INPUTS, CLAIM_METRICS_TABLE, claim_metrics
 from covermill.plans.claims.scope import SCOPE_COLUMNS
-from covermill.settings import DEMO_REPORT, ReportSettings
-from covermill.sources.published import PublishedTable, output_table
-from covermill.sources.scratch import materialize
+from covermill.plans.enrollment.changes import accept_changes, change_log, changed_roster
+from covermill.plans.populations import population_note, publish_population
+from covermill.settings import DEMO_REPORT, ReportSettings, SettingsError
+from covermill.sources.deliveries import files_of, has_files, rows_in_files
+from covermill.sources.published import output_table
+from covermill.sources.scratch import materialize, output_folder
 from covermill.sources.tables import read_tables
 
+DEMO_INTERIM_TIME = datetime(2001, 4, 1, tzinfo=UTC)
 DEMO_REFRESH_TIME = datetime(2002, 1, 1, tzinfo=UTC)
 
-_MONTH = "incurred_from_month_id"
+# The columns that name a cell in the claims and in the roster.
+_CLAIM_CELL = [*FEED_KEY, "incurred_from_month_id"]
+_ROSTER_CELL = ["population_id", "claim_source_description", "month_date_id"]
 
 
-def _loaded_since(cutoff: datetime) -> Column:
-    return F.col("loaded_at") >= cutoff
+class MetricsInputs(NamedTuple):
+    claims: DataFrame
+    claim_lines: DataFrame
+    member_months: DataFrame
 
+    def where(self, condition: Column) -> MetricsInputs:
+        """With only those claims and lines that meet the condition."""
+        return self._replace(
+            claims=self.claims.where(condition), claim_lines=self.claim_lines.where(condition)
+        )
 
-def touched_cells(claims: DataFrame, claim_lines: DataFrame, since: datetime) -> DataFrame:
-    """The (population, source, month) cells that got a claim or a line at or after ``since``.
 
-    A line has no month of its own, so it touches the months of the headers that it belongs to.
-    """
-    new_lines = claim_lines.where(_loaded_since(since)).select(CLAIM_KEY).distinct()
+class StoredClaimMetrics:
+    """A population's claim metrics in an output folder, over the roster as changed there."""
+
+    def __init__(self, spark: SparkSession, output_dir: str, settings: ReportSettings) -> None:
+        self.table = output_table(spark, output_dir, CLAIM_METRICS_TABLE)
+        self._spark, self._output_dir, self._settings = spark, output_dir, settings
+
+    @property
+    def taken_in(self) -> dict:
+        return population_note(self.table, self._settings.population_id)
+
+    def rebuild(self, inputs: MetricsInputs, at: datetime, **taken_in: object) -> None:
+        """Compute all cells."""
+        log = change_log(self._spark, self._output_dir)
+        if log.version:
+            inputs = inputs._replace(member_months=changed_roster(inputs.member_months, log.read()))
+        metrics = claim_metrics(*inputs, replace(self._settings, as_of=at))
+        self._publish(metrics, {"deliveries": len(log.parts), **taken_in})
+
+    def refresh(
+        self, inputs: MetricsInputs, cells: DataFrame, at: datetime, **taken_in: object
+    ) -> None:
+        """Compute the given cells, reading little but their months and their claims' lines."""
+        cells = materialize(cells.toDF(*FEED_MONTH_KEY).distinct())
+        claims = materialize(_in_cells(inputs.claims.select(SCOPE_COLUMNS), cells, _CLAIM_CELL))
+        lines = probably_matching(inputs.claim_lines, claims.select(CLAIM_KEY))
+        roster = _in_cells(inputs.member_months, cells, _ROSTER_CELL)
+        if (log := change_log(self._spark, self._output_dir)).version:
+            roster = changed_roster(roster, _in_cells(log.read(), cells, _ROSTER_CELL))
+        rebuilt = claim_metrics(claims, lines, roster, replace(self._settings, as_of=at))
+        untouched = matching_keys(self.table.read(), cells, "left_anti")
+        self._publish(untouched.unionByName(rebuilt), self.taken_in | taken_in)
+
+    def take_in_changes(self, inputs: MetricsInputs, at: datetime) -> None:
+        """Refresh the cells of the logged enrollment changes that the metrics do not yet show."""
+        log, done = change_log(self._spark, self._output_dir), self.taken_in.get("deliveries")
+        if done is None:
+            self.rebuild(inputs, at)
+        elif waiting := log.parts[done:]:
+            cells = log.read(waiting).select(_ROSTER_CELL)
+            self.refresh(inputs, cells, at, deliveries=len(log.parts))
+
+    def take_in_files(self, inputs: MetricsInputs, at: datetime) -> None:
+        """Refresh the cells that new claim or line files touch.
+
+        All cells are rebuilt if a file has changed or gone, since what it held is no longer known,
+        and also if the inputs are not files or the metrics do not say which ones they have read.
+        """
+        listing, earlier = self.store_listing(inputs), self.taken_in.get("files")
+        if not listing or not earlier:
+            return self.rebuild(inputs, at, files=listing)
+        now = self._spark.read.parquet(f"{self.table.path}/{listing}")
+        before = self._spark.read.parquet(f"{self.table.path}/{earlier}")
+        if not before.subtract(now).isEmpty():
+            return self.rebuild(inputs, at, files=listing)
+        if not (new := now.subtract(before)).isEmpty():
+            arrived = (rows_in_files(rows, new) for rows in (inputs.claims, inputs.claim_lines))
+            self.refresh(inputs, touched_cells(inputs.claims, *arrived), at, files=listing)
+
+    def store_listing(self, inputs: MetricsInputs) -> str | None:
+        """List the claim and line files beside the table, and return the name of the listing."""
+        if not (has_files(inputs.claims) and has_files(inputs.claim_lines)):
+            return None
+        name = f"inputs/{uuid.uuid4().hex}"
+        files = files_of(inputs.claims).union(files_of(inputs.claim_lines))
+        files.write.parquet(f"{self.table.path}/{name}")
+        return name
+
+    def _publish(self, metrics: DataFrame, taken_in: dict) -> None:
+        publish_population(self.table, metrics, self._settings.population_id, **taken_in)
+
+
+def touched_cells(claims: DataFrame, new_claims: DataFrame, new_lines: DataFrame) -> DataFrame:
+    """The cells of new claims and lines. A line touches the months of its headers."""
     by_lines = lookup_join(
-        claims.select(*CLAIM_KEY, _MONTH), new_lines, on=CLAIM_KEY, how="left_semi"
+        probably_matching(claims.select(*CLAIM_KEY, _CLAIM_CELL[-1]), new_lines.select(CLAIM_KEY)),
+        new_lines.select(CLAIM_KEY).distinct(),
+        on=CLAIM_KEY,
+        how="inner",
     )
-    by_headers = claims.where(_loaded_since(since))
-    return by_headers.select(*FEED_KEY, _MONTH).union(by_lines.select(*FEED_KEY, _MONTH)).distinct()
+    return new_claims.select(_CLAIM_CELL).union(by_lines.select(_CLAIM_CELL))
 
 
-def _in_cells(rows: DataFrame, cells: DataFrame) -> DataFrame:
+def _in_cells(rows: DataFrame, cells: DataFrame, names: list[str]) -> DataFrame:
+    cells = cells.toDF(*names)
     # Null keys form cells too, and structs compare nulls as equal.
-    cell = F.struct(*cells.columns).alias("cell")
-    kept = lookup_join(rows.select("*", cell), cells.select(cell), on=["cell"], how="left_semi")
-    return kept.drop("cell")
-
-
-def refresh_claim_metrics(
-    table: PublishedTable,
-    claims: DataFrame,
-    claim_lines: DataFrame,
-    member_months: DataFrame,
-    settings: ReportSettings,
-    since: datetime,
-) -> None:
-    """Recompute the cells touched since a load time, and publish them in place of the old ones.
-
-    Touched cells are rebuilt from all their claims, because distinct counts cannot be added to.
-    They are stamped with the settings' run time; all other rows stay as they were.
-    """
-    cells = materialize(touched_cells(claims, claim_lines, since))
-    if cells.isEmpty():
-        return
-    metric_cells = cells.withColumnRenamed(_MONTH, "month_date_id")
-    roster_cells = metric_cells.withColumnRenamed("source_description", "claim_source_description")
-    claims = materialize(_in_cells(claims.select(SCOPE_COLUMNS), cells))
-    claim_keys = claims.select(CLAIM_KEY)
-    if fits_broadcast(claim_keys):
-        # With more claims, picking out their lines would cost more than totaling all lines.
-        claim_lines = claim_lines.join(claim_keys, CLAIM_KEY, "left_semi")
-    rebuilt = claim_metrics(claims, claim_lines, _in_cells(member_months, roster_cells), settings)
-    table.publish(matching_keys(table.read(), metric_cells, "left_anti").unionByName(rebuilt))
-
-
-def _newest_stamp(metrics: DataFrame) -> datetime | None:
-    micros = metrics.agg(F.unix_micros(F.max("snapshot_dt_tm"))).first()[0]
-    return None if micros is None else datetime.fromtimestamp(micros / 1e6, UTC)
+    cell = F.struct(*names).alias("cell")
+    narrowed = rows.where(file_filter(cells)).select("*", cell)
+    return lookup_join(narrowed, cells.select(cell), on=["cell"], how="left_semi").drop("cell")
 
 
 def run_claim_metrics_incremental_refresh(
@@ -85,19 +148,50 @@ def run_claim_metrics_incremental_refresh(
     output_dir: str | None = None,
     refreshed_at: datetime = DEMO_REFRESH_TIME,
 ) -> DataFrame:
-    """Merge the claims and lines loaded since the last run into the stored claim metrics.
+    """Merge the claims and lines delivered since the last run into the stored claim metrics.
 
     If no metrics are stored yet, they are first built as of the settings' run time, from what had
-    been loaded by then.
+    been loaded by then, and the rows loaded later are the first delivery.
     """
-    claims, claim_lines, member_months = read_tables(spark, data_dir, *CLAIM_METRICS_INPUTS)
-    table = output_table(spark, output_dir, CLAIM_METRICS_TABLE)
-    if table.version == 0:
-        known = F.col("loaded_at").isNull() | ~_loaded_since(settings.as_of)
-        table.publish(
-            claim_metrics(claims.where(known), claim_lines.where(known), member_months, settings)
-        )
-    since = _newest_stamp(table.read()) or settings.as_of
-    later = replace(settings, as_of=refreshed_at)
-    refresh_claim_metrics(table, claims, claim_lines, member_months, later, since)
-    return table.read()
+    inputs = MetricsInputs(*read_tables(spark, data_dir, *CLAIM_METRICS_INPUTS))
+    metrics = StoredClaimMetrics(spark, output_folder(spark, output_dir), settings)
+    if metrics.table.version:
+        metrics.take_in_files(inputs, refreshed_at)
+        return metrics.table.read()
+    is_new = F.col("loaded_at") >= settings.as_of
+    metrics.rebuild(inputs.where(~is_new | F.isnull("loaded_at")), settings.as_of)
+    new = inputs.where(is_new)
+    cells = touched_cells(inputs.claims, new.claims, new.claim_lines)
+    metrics.refresh(inputs, cells, refreshed_at, files=metrics.store_listing(inputs))
+    return metrics.table.read()
+
+
+def run_claim_metrics_enrollment_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    settings: ReportSettings = DEMO_REPORT,
+    output_dir: str | None = None,
+    interim_at: datetime = DEMO_INTERIM_TIME,
+    refreshed_at: datetime = DEMO_REFRESH_TIME,
+) -> DataFrame:
+    """Apply retroactive enrollment changes, and refresh the months of claim metrics they touch.
+
+    The changes come in three deliveries, each stamped with its time: those loaded before the
+    settings' run time, those loaded before ``interim_at``, and all others at ``refreshed_at``.
+    Changes that were delivered before are passed over, and invalid ones go to a quarantine.
+    """
+    if not settings.as_of <= interim_at <= refreshed_at:
+        raise SettingsError("interim_at must lie between the run time and refreshed_at")
+    *tables, changes = read_tables(spark, data_dir, *CLAIM_METRICS_INPUTS, "enrollment_changes")
+    output_dir = output_folder(spark, output_dir)
+    metrics = StoredClaimMetrics(spark, output_dir, settings)
+    loaded = F.col("loaded_at")
+    deliveries = [
+        (loaded < settings.as_of, settings.as_of),
+        ((loaded >= settings.as_of) & (loaded < interim_at), interim_at),
+        ((loaded >= interim_at) | loaded.isNull(), refreshed_at),
+    ]
+    for in_delivery, at in deliveries:
+        accept_changes(changes.where(in_delivery), output_dir)
+        metrics.take_in_changes(MetricsInputs(*tables), at)
+    return metrics.table.read()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from covermill.functions.claim_codes import KNOWN_FORMS, has_form
+from covermill.functions.claim_codes import KNOWN_FORMS, has_form, in_population
 from covermill.operators.joins import lookup_join
 from covermill.settings import DEMO_REPORT, ReportSettings
 from covermill.sources.tables import read_tables
@@ -37,7 +37,7 @@ def claims_in_scope(
     """
     status = F.col("claim_status")
     of_period = claims.where(
-        (F.col("population_id") == settings.population_id)
+        in_population(settings.population_id)
         & has_form(*KNOWN_FORMS)
         & (status.isNull() | status.isin(*settings.claim_statuses))
         & F.col("incurred_from_month").between(settings.begin, settings.end)

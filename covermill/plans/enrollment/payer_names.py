@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from covermill.functions.text import ascii_upper
 from covermill.sources.tables import read_table
 
 
@@ -15,7 +14,7 @@ def payer_name_variants(member_months: DataFrame) -> DataFrame:
     The payer table compares names exactly, so every such spelling takes members away from its
     payer and raises that payer's PMPM. The usual spelling is the one on most roster rows.
     """
-    cleaned = ascii_upper(F.trim(F.regexp_replace("payer", r"\s+", " ")))
+    cleaned = F.upper(F.trim(F.regexp_replace("payer", r"\s+", " ")))
     spellings = (
         member_months.where(F.isnotnull("payer_name"))
         .groupBy(F.col("payer_name").alias("payer"))

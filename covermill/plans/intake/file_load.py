@@ -12,9 +12,8 @@ from covermill.functions.numbers import sum_or_zero
 from covermill.operators.changes import stack
 from covermill.sources.delimited import UNREADABLE_COLUMN, stream_extracts
 from covermill.sources.published import output_table
-from covermill.sources.schemas import SCHEMAS
+from covermill.sources.schemas import SCHEMAS, empty_table
 from covermill.sources.scratch import cached, output_folder
-from covermill.sources.tables import empty_table
 from covermill.streaming.runner import process_stream
 from covermill.streaming.sinks import append_batch
 

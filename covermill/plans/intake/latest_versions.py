@@ -7,7 +7,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from covermill.operators.upserts import UpsertTable
+from covermill.operators.upserts import UpsertTable, append_missing
 from covermill.sources.published import output_table
 from covermill.sources.scratch import output_folder
 from covermill.sources.tables import read_table
@@ -27,8 +27,8 @@ def current_claims(spark: SparkSession, output_dir: str) -> UpsertTable:
     return UpsertTable(table, ["claim_uid"], VERSION_RANK)
 
 
-def merge_claim_batch(batch: DataFrame, name: str, output_dir: str) -> None:
-    """Merge a named batch of claim rows into the current claims.
+def merge_claim_batch(batch: DataFrame, output_dir: str) -> None:
+    """Merge a batch of claim rows into the current claims.
 
     A stored claim gives way only to a newer version, so batches may come in any order and more
     than once. Rows without a ``claim_uid`` cannot be told apart and go to a quarantine.
@@ -36,7 +36,7 @@ def merge_claim_batch(batch: DataFrame, name: str, output_dir: str) -> None:
     spark = batch.sparkSession
     identified = F.isnotnull("claim_uid")
     quarantine = output_table(spark, output_dir, UNIDENTIFIED_CLAIMS_TABLE)
-    quarantine.publish_part(batch.where(~identified), name)
+    append_missing(quarantine, batch.where(~identified))
     current_claims(spark, output_dir).upsert(batch.where(identified))
 
 
@@ -50,7 +50,6 @@ def run_claims_latest_upsert(
     output_dir = output_folder(spark, output_dir)
     claims = read_table(spark, data_dir, "claims")
     is_history = F.col("loaded_at") < cutoff
-    batches = {"history": is_history, "recent": ~is_history | F.isnull("loaded_at")}
-    for name, in_batch in batches.items():
-        merge_claim_batch(claims.where(in_batch), f"{name} of {data_dir}", output_dir)
+    for in_batch in (is_history, ~is_history | F.isnull("loaded_at")):
+        merge_claim_batch(claims.where(in_batch), output_dir)
     return current_claims(spark, output_dir).read().select("claim_uid", *VERSION_RANK)

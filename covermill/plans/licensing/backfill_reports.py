@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 
 from covermill.functions.license_codes import ADJUSTER_CLASS
 from covermill.functions.numbers import bit_at, sum_if
-from covermill.plans.licensing.backfill import adjuster_numbers, class_licenses, class_records
+from covermill.plans.licensing.backfill import (
+    adjuster_numbers,
+    class_licenses,
+    class_records,
+    current_registry,
+)
 from covermill.plans.licensing.numbers import ENTITY, NumberLinks, Registry, undated_licenses
 from covermill.settings import DEMO_MIGRATION, MigrationSettings
 from covermill.sources.tables import read_table
@@ -61,7 +66,7 @@ def received_date_gap_reasons(
 
     Those that it fills have the outcome ``has_candidate``. Of several numbers, the best decides.
     """
-    has_text = F.isnotnull("received_date") | F.isnotnull("malformed")
+    has_text = F.isnotnull("received_date") | F.col("has_malformed")
     rank = F.when(F.col("is_agent"), 2).when(~has_text, 1).otherwise(0)
     links = NumberLinks(undated_licenses(registry, state_code), registry)
     best = links.gather(adjuster_numbers(legacy_records).withColumn("best", rank), {"best": F.min})
@@ -81,16 +86,30 @@ def received_date_gap_reasons(
 
 
 def run_received_date_conflicts(
-    spark: SparkSession, data_dir: str, settings: MigrationSettings = DEMO_MIGRATION
+    spark: SparkSession,
+    data_dir: str,
+    settings: MigrationSettings = DEMO_MIGRATION,
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """Find the licenses whose legacy records disagree on the received date."""
+    """Find the licenses whose legacy records disagree on the received date.
+
+    With the output folder of a backfill, the licenses are those that it published.
+    """
+    registry, _ = current_registry(spark, data_dir, output_dir)
     records = read_table(spark, data_dir, "legacy_records")
-    return received_date_conflicts(Registry.read(spark, data_dir), records, settings.state_code)
+    return received_date_conflicts(registry, records, settings.state_code)
 
 
 def run_received_date_gap_reasons(
-    spark: SparkSession, data_dir: str, settings: MigrationSettings = DEMO_MIGRATION
+    spark: SparkSession,
+    data_dir: str,
+    settings: MigrationSettings = DEMO_MIGRATION,
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """Count the state's undated licenses by why the backfill does or does not fill them."""
+    """Count the state's undated licenses by why the backfill does or does not fill them.
+
+    With the output folder of a backfill, the licenses are those that it published.
+    """
+    registry, _ = current_registry(spark, data_dir, output_dir)
     records = read_table(spark, data_dir, "legacy_records")
-    return received_date_gap_reasons(Registry.read(spark, data_dir), records, settings.state_code)
+    return received_date_gap_reasons(registry, records, settings.state_code)

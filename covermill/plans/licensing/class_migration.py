@@ -17,12 +17,13 @@ from covermill.plans.licensing.migration_log import (
     END,
     MIGRATION_LOG_TABLE,
     START,
+    last_event_id,
     log_event,
     log_line,
 )
 from covermill.plans.licensing.states import require_state
 from covermill.settings import DEMO_MIGRATION, MigrationSettings
-from covermill.sources.published import output_table
+from covermill.sources.published import PublishedTable, output_table
 from covermill.sources.scratch import new_folder, output_folder
 from covermill.sources.tables import read_table, read_tables
 
@@ -108,6 +109,48 @@ def _preview(before: DataFrame, after: DataFrame, settings: MigrationSettings) -
     return stack(changes, log)
 
 
+def _new_classes(
+    legacy_codes: DataFrame, classes: DataFrame, state_id: int, drop_unmapped: bool
+) -> DataFrame:
+    candidates = license_class_candidates(legacy_codes, classes, state_id)
+    if drop_unmapped:
+        candidates = candidates.where(F.col("license_class").isNotNull())
+    return as_class_rows(candidates.withColumn("jurisdiction_id", F.lit(state_id)))
+
+
+def migrate_classes(
+    legacy_codes: DataFrame,
+    classes: PublishedTable,
+    log: PublishedTable,
+    state_id: int,
+    settings: MigrationSettings,
+    *,
+    drop_unmapped: bool = False,
+    references: DataFrame | None = None,
+    approve: Callable[[DataFrame], bool] | None = None,
+) -> None:
+    """Log the start, publish all of the state's changes as one version, and log the end.
+
+    The class table notes each state's START event. If that is still the state's last event, its run
+    stopped between publishing and logging its end, and only that is left to do.
+
+    Args:
+        references: Rows with a ``license_class_id`` that no new class may take either.
+    """
+    part = f"state-{state_id}"
+    published_by = classes.note(part).get("start_event")
+    if published_by is None or published_by != last_event_id(log, state_id):
+        log_event(log, START, classes, state_id, settings)
+        before = classes.read()
+        taken = before if references is None else stack(before, references.select(CLASS_ID))
+        added = with_new_ids(_new_classes(legacy_codes, before, state_id, drop_unmapped), taken)
+        after = migrated_classes(before, added, F.col("jurisdiction_id") == state_id, settings)
+        if approve and not approve(after):
+            raise MigrationRejected(f"the migration of {settings.state_code} was not approved")
+        classes.publish(after, part, start_event=log.version)
+    log_event(log, END, classes, state_id, settings)
+
+
 def run_license_class_migration(
     spark: SparkSession,
     data_dir: str,
@@ -132,31 +175,16 @@ def run_license_class_migration(
     """
     legacy_codes, input_classes, jurisdictions = read_tables(spark, data_dir, *CLASS_INPUTS)
     state_id = require_state(jurisdictions, settings.state_code)
-    in_state = F.col("jurisdiction_id") == state_id
     output_dir = output_folder(spark, output_dir)
     classes = output_table(spark, output_dir, CLASS_TABLE, initial=input_classes)
-    log = output_table(spark, output_dir, MIGRATION_LOG_TABLE)
-
-    before = classes.read()
-    candidates = license_class_candidates(legacy_codes, before, state_id)
-    if drop_unmapped:
-        candidates = candidates.where(F.col("license_class").isNotNull())
-    new_classes = as_class_rows(candidates.withColumn("jurisdiction_id", F.lit(state_id)))
     if dry_run:
-        return _preview(before, migrated_classes(before, new_classes, in_state, settings), settings)
-
-    # A published table is named after the START event of its run. If that is still the last
-    # event, the run stopped between publishing and logging its end, and only that is left to do.
-    def attempt() -> str:
-        return f"state-{state_id}-event-{log.version}"
-
-    if attempt() not in classes.parts:
-        log_event(log, START, classes, state_id, settings)
-        after = migrated_classes(before, with_new_ids(new_classes, before), in_state, settings)
-        if approve and not approve(after):
-            raise MigrationRejected(f"the migration of {settings.state_code} was not approved")
-        classes.publish(after, attempt())
-    log_event(log, END, classes, state_id, settings)
+        before, in_state = classes.read(), F.col("jurisdiction_id") == state_id
+        added = _new_classes(legacy_codes, before, state_id, drop_unmapped)
+        return _preview(before, migrated_classes(before, added, in_state, settings), settings)
+    log = output_table(spark, output_dir, MIGRATION_LOG_TABLE)
+    migrate_classes(
+        legacy_codes, classes, log, state_id, settings, drop_unmapped=drop_unmapped, approve=approve
+    )
     return classes.read()
 
 

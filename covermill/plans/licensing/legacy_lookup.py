@@ -19,20 +19,24 @@ from covermill.functions.license_codes import (
     LEGACY_TABLES,
     states_a_date,
 )
-from covermill.operators.joins import lookup_join, repeat_rows
+from covermill.operators.expansion import expanding_join, repeat_rows
+from covermill.operators.joins import lookup_join
+from covermill.plans.licensing.backfill import MalformedDateError
 from covermill.plans.licensing.numbers import ENTITY, Registry, numbered_records, open_licenses
 from covermill.settings import DEMO_MIGRATION, MigrationSettings
+from covermill.sources.scratch import materialize
 from covermill.sources.tables import read_table
 
 
 def _per_alias(licenses: DataFrame, registry: Registry) -> DataFrame:
     """Each license with every distinct alias of its agent, its ``number`` and ``alias_rows``."""
     agents = registry.agents.where(F.isnotnull(ENTITY)).select("agent_id", ENTITY, "npn", "oin")
-    held = lookup_join(licenses, agents, on=["agent_id"], how="inner")
+    held = materialize(lookup_join(licenses, agents, on=["agent_id"], how="inner"))
     aliases = registry.identity_aliases.groupBy(ENTITY, "scn").agg(F.count("*").alias("alias_rows"))
     number = F.coalesce("scn", "oin").alias("number")
-    return lookup_join(held, aliases, on=[ENTITY], how="inner", store_facts=True).select(
-        "license_id", "npn", "scn", number, "license_class_desc", "alias_rows"
+    linked = expanding_join(held, aliases, on=[ENTITY], how="inner")
+    return materialize(
+        linked.select("license_id", "npn", "scn", number, "license_class_desc", "alias_rows")
     )
 
 
@@ -51,7 +55,7 @@ def license_legacy_lookup(
         for table, column in LEGACY_DATE_COLUMNS.items()
     ]
     links = _per_alias(open_licenses(registry, state_code), registry)
-    combined = lookup_join(links, *tables, on=["number"], store_facts=True)
+    combined = expanding_join(links, *tables, on=["number"])
     copies = math.prod(F.coalesce(table, F.lit(1)) for table in LEGACY_TABLES)
     return repeat_rows(combined, F.col("alias_rows") * copies).select(
         "license_id",
@@ -69,8 +73,10 @@ def received_date_candidates(
 ) -> DataFrame:
     """The rows of :func:`license_legacy_lookup` from which the adjuster backfill takes a date.
 
-    The other legacy tables only multiply these rows, so they are counted and not joined. A listed
-    text that is no date fails the query.
+    The other legacy tables only multiply these rows, so they are counted and not joined.
+
+    Raises:
+        MalformedDateError: If a text that would be listed is no date.
     """
     records = numbered_records(legacy_records)
     without_agent_record = (
@@ -86,15 +92,12 @@ def received_date_candidates(
     adjusters = open_licenses(registry, state_code).where(
         F.col("license_class_desc") == ADJUSTER_CLASS
     )
-    matched = lookup_join(
-        _per_alias(adjusters, registry),
-        without_agent_record,
-        adjuster_dates,
-        on=["number"],
-        how="inner",
-        store_facts=True,
+    links = _per_alias(adjusters, registry)
+    matched = materialize(
+        expanding_join(links, without_agent_record, adjuster_dates, on=["number"], how="inner")
     )
-    malformed = F.format_string("license %d has the malformed date '%s'", "license_id", "recddt")
+    if bad := matched.where(F.isnull("date")).first():
+        raise MalformedDateError(bad.license_id, bad.recddt)
     others = [F.greatest(table, F.lit(1)) for table in LEGACY_TABLES if table != ADJUSTER_TABLE]
     copies = F.col("alias_rows") * F.col("count") * math.prod(others)
     return repeat_rows(matched, copies).select(
@@ -103,7 +106,7 @@ def received_date_candidates(
         "scn",
         F.col("license_class_desc").alias("license_class"),
         F.col("recddt").alias("st_raw_date"),
-        F.coalesce("date", F.raise_error(malformed)).alias("st_received_date"),
+        F.col("date").alias("st_received_date"),
         F.lit(None).cast("date").alias("stbs_received_date"),
     )
 

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from covermill.operators.changes import append_with_defaults
 from covermill.settings import MigrationSettings
 from covermill.sources.published import PublishedTable
-from covermill.sources.schemas import LONG, TEXT, TIMESTAMP, schema_of
-from covermill.sources.tables import empty_table
+from covermill.sources.schemas import LONG, TEXT, TIMESTAMP, empty_table, schema_of
 
 MIGRATION_LOG_TABLE = "migration_log"
 START = "START"
@@ -52,6 +51,14 @@ def log_event(
     log.append(append_with_defaults(empty_table(log.spark, LOG_SCHEMA), size, values))
 
 
+def last_event_id(log: PublishedTable, state_id: int) -> int | None:
+    """The id of the state's newest event, whatever other states have logged since."""
+    if log.version == 0:
+        return None
+    of_state = log.read().where(F.col("jurisdiction_id") == state_id)
+    return of_state.agg(F.max("migration_log_id")).first()[0]
+
+
 def log_line(activity: str, settings: MigrationSettings) -> str:
     """An event as a dry run shows it, such as ``START >> 02/13/01 17:04:09.250`` (UTC)."""
     time = settings.as_of.astimezone(UTC)

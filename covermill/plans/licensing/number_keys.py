@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from covermill.functions.license_codes import AGENT_TABLE
 from covermill.operators.ranking import assign_surrogate_keys
 from covermill.sources.published import PublishedTable, output_table
-from covermill.sources.schemas import INT, LONG, TEXT, schema_of
-from covermill.sources.tables import empty_table, read_table
+from covermill.sources.schemas import INT, LONG, TEXT, empty_table, schema_of
+from covermill.sources.tables import read_table
 
 NUMBER_KEYS_SCHEMA = schema_of(pridno=TEXT, number_id=LONG, load_number=INT)
 
@@ -38,6 +38,6 @@ def run_legacy_number_keys(
     """Give keys to the agents' legacy numbers and then, in a second load, to all others."""
     records = read_table(spark, data_dir, "legacy_records")
     keys = number_key_table(spark, output_dir)
-    load_numbers(keys, records.where(F.col("legacy_table") == AGENT_TABLE), load_number=1)
-    load_numbers(keys, records, load_number=2)
+    for loaded in (records.where(F.col("legacy_table") == AGENT_TABLE), records):
+        load_numbers(keys, loaded, load_number=keys.version + 1)
     return keys.read()

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from covermill.functions.claim_codes import CLAIM_KEY, not_denied
-from covermill.functions.numbers import from_cents, ratio, to_cents
+from covermill.functions.numbers import joined_money, ratio
 from covermill.operators.joins import HotKeys, lookup_join
 from covermill.operators.quantiles import exact_percentiles
 from covermill.operators.ranking import number_rows
@@ -29,21 +29,24 @@ _MIN_SPREAD = 0.15
 def claim_signals(claims: DataFrame, claim_lines: DataFrame) -> DataFrame:
     """The signals of each claim's current version, unless that is denied.
 
+    Rows with neither a claim number nor a ``claim_uid`` are no versions of anything, and all stay.
     ``paid_share`` is the paid amount over the billed one. ``line_gap`` is the header's paid amount
     minus that of its lines, relative to the larger. ``lag_days`` runs from service to payment.
     """
     versions = claims.select(
         *_CLAIM_IDENTITY, *VERSION_RANK, "form_type", "total_billed_charge", "paid_date"
     )
-    current = keep_greatest(versions, _CLAIM_IDENTITY, VERSION_RANK).where(not_denied())
-    paid, billed = to_cents("total_paid_charge"), to_cents("total_billed_charge")
-    line_paid = F.col("line_paid_cents")
+    identified = F.isnotnull("claim_id") | F.isnotnull("claim_uid")
+    latest = keep_greatest(versions.where(identified), _CLAIM_IDENTITY, VERSION_RANK)
+    current = latest.unionByName(versions.where(~identified)).where(not_denied())
+    paid, billed = F.col("total_paid_charge"), F.col("total_billed_charge")
+    line_paid = joined_money("line_paid")
     hot = HotKeys(versions, CLAIM_KEY)
     return lookup_join(current, line_totals(claim_lines), on=CLAIM_KEY, hot=hot).select(
         *_CLAIM_IDENTITY,
         "form_type",
-        from_cents(billed).alias("billed_amount"),
-        from_cents(paid).alias("paid_amount"),
+        billed.cast("double").alias("billed_amount"),
+        paid.cast("double").alias("paid_amount"),
         ratio(paid, billed).alias("paid_share"),
         F.zeroifnull("service_line_count").alias("line_count"),
         ratio(paid - line_paid, F.greatest(F.abs(paid), F.abs(line_paid))).alias("line_gap"),

@@ -24,7 +24,7 @@ _CATEGORIES = [*FEED_KEY, "form_type"]
 _NUMBERS = ["log_billed", "billed_unknown", "off_roster"]
 
 
-def denial_examples(claims: DataFrame, member_months: DataFrame) -> DataFrame:
+def labelled_claims(claims: DataFrame, member_months: DataFrame) -> DataFrame:
     """The dated claims that were accepted or denied, with their features and the label ``denied``.
 
     Payments and allowed amounts follow from the decision, so they are no features.
@@ -48,8 +48,8 @@ def denial_examples(claims: DataFrame, member_months: DataFrame) -> DataFrame:
         .agg(months_of_year("month").alias("listed_months"))
     )
     this_month = F.getbit(F.zeroifnull("listed_months"), F.month("incurred_from_date"))
-    examples = lookup_join(decided, listed, on=[*PERSON_KEY, "year"])
-    return examples.withColumn("off_roster", this_month == 0)
+    rows = lookup_join(decided, listed, on=[*PERSON_KEY, "year"])
+    return rows.withColumn("off_roster", this_month == 0)
 
 
 def denial_classifier() -> Pipeline:
@@ -66,12 +66,12 @@ def denial_classifier() -> Pipeline:
 def claim_denial_model(claims: DataFrame, member_months: DataFrame, split: date) -> DataFrame:
     """Learn from the claims dated before ``split`` and give each later one a denial probability.
 
-    Examples with equal features and label are trained on as one weighted row. The billed amount
+    Claims with equal features and label are trained on as one weighted row. The billed amount
     goes in steps of about 10%, so the iterations read a table that hardly grows with the claims.
     """
     is_past = F.col("incurred_from_date") < split
-    past = denial_examples(claims.where(is_past), member_months)
-    later = denial_examples(claims.where(~is_past), member_months)
+    past = labelled_claims(claims.where(is_past), member_months)
+    later = labelled_claims(claims.where(~is_past), member_months)
     cells = materialize(past.groupBy(*_CATEGORIES, *_NUMBERS, "denied").count())
     seen = dict(cells.groupBy("denied").sum("count").collect())
     if len(seen) == 2:

@@ -12,6 +12,7 @@ from covermill.functions.claim_codes import FEED_KEY
 from covermill.plans.claims.metrics import CLAIM_METRICS_INPUTS, CLAIM_METRICS_TABLE, claim_metrics
 from covermill.plans.payer.pmpm import PAYER_METRICS_TABLE, payer_pmpm
 from covermill.plans.payer.updates import with_admissions, with_uncovered_claims, with_visits
+from covermill.plans.populations import population_note, population_rows, publish_population
 from covermill.settings import DEMO_REPORT, ReportSettings
 from covermill.sources.published import output_table
 from covermill.sources.scratch import output_folder
@@ -49,7 +50,7 @@ def publish_monthly_metrics(
     *,
     stop_after_claims: bool = False,
 ) -> None:
-    """Publish both metrics tables, skipping any that this same run has already published.
+    """Publish the population's rows of both tables, skipping what this run has already done.
 
     A run is known by its input location and its settings, run time included. Starting it again
     after a stop or a failure therefore does only what is left, while another run time starts a
@@ -65,16 +66,19 @@ def publish_monthly_metrics(
     run = "run-" + hashlib.sha256(repr((data_dir, settings)).encode()).hexdigest()[:16]
     logger.info("starting or resuming %s as of %s", run, settings.as_of.isoformat())
 
+    population_id = settings.population_id
     claim_table = output_table(spark, output_dir, CLAIM_METRICS_TABLE)
-    if run not in claim_table.parts:
-        claim_table.publish(claim_metrics(claims, claim_lines, member_months, settings), run)
+    if population_note(claim_table, population_id).get("run") != run:
+        metrics = claim_metrics(claims, claim_lines, member_months, settings)
+        publish_population(claim_table, metrics, population_id, run=run)
     if stop_after_claims:
         return
 
     payer_table = output_table(spark, output_dir, PAYER_METRICS_TABLE)
-    if run not in payer_table.parts:
-        finished = payer_metrics(member_months, claim_table.read(), utilization, settings)
-        payer_table.publish(finished, run)
+    if population_note(payer_table, population_id).get("run") != run:
+        stored = population_rows(claim_table, population_id)
+        finished = payer_metrics(member_months, stored, utilization, settings)
+        publish_population(payer_table, finished, population_id, run=run)
 
 
 def control_totals(spark: SparkSession, output_dir: str, table: str) -> DataFrame:
@@ -95,10 +99,11 @@ def run_payer_metrics(
     settings: ReportSettings = DEMO_REPORT,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Do the monthly run and return the finished payer table."""
+    """Do the monthly run and return the population's finished payer table."""
     output_dir = output_folder(spark, output_dir)
     publish_monthly_metrics(spark, data_dir, output_dir, settings)
-    return output_table(spark, output_dir, PAYER_METRICS_TABLE).read()
+    table = output_table(spark, output_dir, PAYER_METRICS_TABLE)
+    return population_rows(table, settings.population_id)
 
 
 def run_monthly_metrics(

@@ -21,6 +21,7 @@ from covermill.plans.claims.matching import counted_claims
 from covermill.plans.claims.metrics import run_claim_metrics, snapshot_stamp
 from covermill.plans.payer.members import count_members, payer_roster
 from covermill.plans.payer.utilization import with_flag
+from covermill.plans.populations import population_rows, publish_population
 from covermill.settings import DEMO_REPORT, ReportSettings
 from covermill.sources.published import output_table
 from covermill.sources.tables import read_table, read_tables
@@ -155,7 +156,9 @@ def run_payer_pmpm(
     """Publish the claim metrics and, from them, the base payer table."""
     stored_metrics = run_claim_metrics(spark, data_dir, settings, output_dir)
     base = payer_pmpm(read_table(spark, data_dir, "member_months"), stored_metrics, settings)
-    return output_table(spark, output_dir, PAYER_METRICS_TABLE).publish(base).read()
+    table = output_table(spark, output_dir, PAYER_METRICS_TABLE)
+    publish_population(table, base, settings.population_id)
+    return population_rows(table, settings.population_id)
 
 
 def run_payer_attributed_pmpm(

@@ -6,6 +6,9 @@ match overwrites, even with null, and other rows keep their zeros.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,8 +23,9 @@ from covermill.plans.payer.utilization import (
     encounter_rollup,
     with_flag,
 )
+from covermill.plans.populations import population_rows, publish_population
 from covermill.settings import DEMO_REPORT, ReportSettings
-from covermill.sources.published import PublishedTable, output_table
+from covermill.sources.published import output_table
 from covermill.sources.scratch import output_folder
 from covermill.sources.tables import read_table
 
@@ -66,13 +70,21 @@ def with_uncovered_claims(
     return update_from(payer, uncovered.select(*keys, *counts), keys)
 
 
-def _stored_payer_table(
-    spark: SparkSession, data_dir: str, settings: ReportSettings, output_dir: str
-) -> PublishedTable:
-    """The payer table in the output folder; the base table is built if there is none."""
-    if output_table(spark, output_dir, PAYER_METRICS_TABLE).version == 0:
+def _update_stored(
+    spark: SparkSession,
+    data_dir: str,
+    settings: ReportSettings,
+    output_dir: str | None,
+    update: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Update the population's stored payer rows, after building the base table if it has none."""
+    output_dir, population_id = output_folder(spark, output_dir), settings.population_id
+    parts = output_table(spark, output_dir, PAYER_METRICS_TABLE).parts
+    if not parts or population_id not in (None, *parts):
         run_payer_pmpm(spark, data_dir, settings, output_dir)
-    return output_table(spark, output_dir, PAYER_METRICS_TABLE)
+    table = output_table(spark, output_dir, PAYER_METRICS_TABLE)
+    publish_population(table, update(population_rows(table, population_id)), population_id)
+    return population_rows(table, population_id)
 
 
 def run_payer_admissions(
@@ -83,9 +95,9 @@ def run_payer_admissions(
 ) -> DataFrame:
     """Write admissions into the stored payer table and show the updated columns."""
     utilization = read_table(spark, data_dir, "utilization")
-    table = _stored_payer_table(spark, data_dir, settings, output_folder(spark, output_dir))
-    table.publish(with_admissions(table.read(), utilization, settings))
-    return table.read().select(*_SHOWN, *_ADMISSION_COLUMNS)
+    update = partial(with_admissions, utilization=utilization, settings=settings)
+    updated = _update_stored(spark, data_dir, settings, output_dir, update)
+    return updated.select(*_SHOWN, *_ADMISSION_COLUMNS)
 
 
 def run_payer_visits(
@@ -96,9 +108,9 @@ def run_payer_visits(
 ) -> DataFrame:
     """Write visit counts into the stored payer table and show the updated columns."""
     utilization = read_table(spark, data_dir, "utilization")
-    table = _stored_payer_table(spark, data_dir, settings, output_folder(spark, output_dir))
-    table.publish(with_visits(table.read(), utilization, settings))
-    return table.read().select(*_SHOWN, *VISIT_COUNTS)
+    update = partial(with_visits, utilization=utilization, settings=settings)
+    updated = _update_stored(spark, data_dir, settings, output_dir, update)
+    return updated.select(*_SHOWN, *VISIT_COUNTS)
 
 
 def run_payer_uncovered_claims(
@@ -109,7 +121,10 @@ def run_payer_uncovered_claims(
 ) -> DataFrame:
     """Write no-coverage counts into the stored payer table and show the updated columns."""
     output_dir = output_folder(spark, output_dir)
-    table = _stored_payer_table(spark, data_dir, settings, output_dir)
-    stored_metrics = output_table(spark, output_dir, CLAIM_METRICS_TABLE).read()
-    table.publish(with_uncovered_claims(table.read(), stored_metrics, settings))
-    return table.read().select(*_SHOWN, *_NO_COVERAGE_COLUMNS)
+
+    def update(payer: DataFrame) -> DataFrame:
+        stored_metrics = output_table(spark, output_dir, CLAIM_METRICS_TABLE).read()
+        return with_uncovered_claims(payer, stored_metrics, settings)
+
+    updated = _update_stored(spark, data_dir, settings, output_dir, update)
+    return updated.select(*_SHOWN, *_NO_COVERAGE_COLUMNS)

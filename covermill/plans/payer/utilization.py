@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from covermill.functions.claim_codes import FEED_MONTH_KEY
+from covermill.functions.claim_codes import FEED_MONTH_KEY, in_population
 from covermill.functions.numbers import ratio, rounded_ratio
 from covermill.plans.claims.metrics import METRICS_KEY
 from covermill.plans.payer.members import count_members, payer_roster
@@ -33,7 +33,7 @@ MONTHS_IN_1000_YEARS = 12_000.0
 def _rollup(
     utilization: DataFrame, settings: ReportSettings, kind: str, *measures: Column
 ) -> DataFrame:
-    wanted = (F.col("kind") == kind) & (F.col("population_id") == settings.population_id)
+    wanted = (F.col("kind") == kind) & in_population(settings.population_id)
     return utilization.where(wanted).groupBy(*METRICS_KEY).agg(*measures)
 
 

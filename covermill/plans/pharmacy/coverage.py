@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from covermill.functions.claim_codes import FEED_KEY, PERSON_KEY
+from covermill.functions.claim_codes import FEED_KEY, PERSON_KEY, in_population
 from covermill.functions.dates import month_number
 from covermill.functions.numbers import ratio, sum_or_zero
 from covermill.plans.enrollment.eligibility import roster
@@ -24,7 +24,7 @@ def rx_lookback_by_coverage(
     month and the twelve before it, ``part_year`` if for less, and ``not_enrolled`` if not in that
     month. Only the first kind points to missing claims: the others' visits may have gone elsewhere.
     """
-    of_population = roster(member_months).where(F.col("population_id") == settings.population_id)
+    of_population = roster(member_months).where(in_population(settings.population_id))
     runs = month_runs(of_population, PERSON_KEY).alias("run")
     days = pharmacy_days(recent_claims(claims, settings)).alias("day")
     month = month_number(DAY)

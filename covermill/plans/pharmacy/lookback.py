@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from covermill.functions.claim_codes import FEED_KEY, PERSON_KEY, PHARMACY, PROFESSIONAL, has_form
 from covermill.functions.numbers import ratio, rounded_ratio, sum_or_zero
+from covermill.operators.expansion import expanding_join
 from covermill.operators.joins import HotKeys, lookup_join
 from covermill.plans.pharmacy.timeline import (
     DAY,
@@ -44,11 +45,6 @@ def _rx_claim_columns() -> list[Column | str]:
     ]
 
 
-def _pharmacy_claims_with(claims: DataFrame, lookup: DataFrame, keys: list[str]) -> DataFrame:
-    hot = HotKeys(claims.where(has_form(PHARMACY)), keys)
-    return lookup_join(pharmacy_claims(claims), lookup, on=keys, hot=hot)
-
-
 def rx_lookback_quality(claims: DataFrame, settings: ReportSettings) -> DataFrame:
     """Per source, the shares of look-backs that find a visit within a year, earlier or never.
 
@@ -116,7 +112,7 @@ def rx_lookback_gaps(claims: DataFrame, settings: ReportSettings) -> DataFrame:
         .groupBy(*PERSON_KEY, F.col(DAY).alias("visit_date"))
         .agg(F.count_distinct("claim_uid").alias("visit_claims"))
     )
-    paired = _pharmacy_claims_with(recent, visit_days, PERSON_KEY)
+    paired = expanding_join(pharmacy_claims(recent), visit_days, on=PERSON_KEY)
     gap = F.datediff(DAY, "visit_date")
     first_day, last_day = trailing_period(PROFESSIONAL, settings)
     return paired.where(gap.isNull() | (gap >= 0)).select(
@@ -131,7 +127,9 @@ def rx_lookback_gaps(claims: DataFrame, settings: ReportSettings) -> DataFrame:
 def rx_last_professional_visit(claims: DataFrame, settings: ReportSettings) -> DataFrame:
     """Each recent pharmacy claim with its person's last visit and visit days of the past year."""
     recent = recent_claims(claims, settings)
-    return _pharmacy_claims_with(recent, pharmacy_days(recent), PERSON_DAY_KEY).select(
+    hot = HotKeys(recent.where(has_form(PHARMACY)), PERSON_DAY_KEY)
+    days = pharmacy_days(recent)
+    return lookup_join(pharmacy_claims(recent), days, on=PERSON_DAY_KEY, hot=hot).select(
         *_rx_claim_columns(),
         "last_visit_date",
         "last_visit_uid",

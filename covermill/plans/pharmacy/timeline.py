@@ -12,7 +12,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from covermill.functions.claim_codes import PERSON_KEY, PHARMACY, PROFESSIONAL, has_form
+from covermill.functions.claim_codes import (
+    PERSON_KEY,
+    PHARMACY,
+    PROFESSIONAL,
+    has_form,
+    in_population,
+)
 from covermill.functions.dates import years_before
 from covermill.functions.nulls import all_present
 from covermill.settings import DEMO_REPORT, ReportSettings
@@ -40,7 +46,7 @@ def recent_claims(claims: DataFrame, settings: ReportSettings) -> DataFrame:
         for form in (PHARMACY, PROFESSIONAL)
     )
     return claims.where(
-        (F.col("population_id") == settings.population_id) & (pharmacy | professional)
+        in_population(settings.population_id) & (pharmacy | professional)
     ).select("source_description", "population_id", "claim_uid", "form_type", "empi_id", DAY)
 
 

@@ -7,27 +7,26 @@ from pyspark.sql import functions as F
 
 from covermill.functions.claim_codes import CLAIM_KEY, DENIED, FEED_KEY, FEED_MONTH_KEY, not_denied
 from covermill.functions.nulls import all_present
-from covermill.functions.numbers import from_cents, ratio, sum_if, sum_or_zero, to_cents
+from covermill.functions.numbers import joined_money, ratio, split_money, sum_if, sum_or_zero
 from covermill.operators.changes import stack
 from covermill.sources.tables import read_tables
 
 
 def _claim_sides(claims: DataFrame, claim_lines: DataFrame) -> DataFrame:
-    """Per claim key, the rows and the paid cents of its headers and of its lines.
+    """Per claim key, the rows and the paid amount of its headers and of its lines.
 
     Both tables are aggregated as one, so comparing them takes no join.
     """
-    headers = claims.select(
-        *CLAIM_KEY,
-        F.lit(1).alias("header_rows"),
-        to_cents("total_paid_charge").alias("header_paid"),
-    )
-    lines = claim_lines.select(
-        *CLAIM_KEY, F.lit(1).alias("line_rows"), to_cents("paid_amount").alias("line_paid")
-    )
-    measures = ["header_rows", "line_rows", "header_paid", "line_paid"]
-    by_claim = stack(headers, lines).groupBy(*CLAIM_KEY)
-    return by_claim.agg(*[sum_or_zero(name).alias(name) for name in measures])
+
+    def side(rows: DataFrame, name: str, paid: str) -> DataFrame:
+        measures = {f"{name}_rows": F.lit(1), **split_money(paid, f"{name}_paid")}
+        return rows.withColumns(measures).select(*CLAIM_KEY, *measures)
+
+    headers = side(claims, "header", "total_paid_charge")
+    both = stack(headers, side(claim_lines, "line", "paid_amount"))
+    sums = [sum_or_zero(name).alias(name) for name in both.columns if name not in CLAIM_KEY]
+    amounts = {name: joined_money(name) for name in ("header_paid", "line_paid")}
+    return both.groupBy(*CLAIM_KEY).agg(*sums).withColumns(amounts)
 
 
 def header_line_reconciliation(claims: DataFrame, claim_lines: DataFrame) -> DataFrame:
@@ -51,9 +50,9 @@ def header_line_reconciliation(claims: DataFrame, claim_lines: DataFrame) -> Dat
         finding.alias("finding"),
         "header_rows",
         "line_rows",
-        from_cents("header_paid").alias("header_paid"),
-        from_cents("line_paid").alias("line_paid"),
-        from_cents(difference).alias("difference"),
+        F.col("header_paid").cast("double"),
+        F.col("line_paid").cast("double"),
+        difference.cast("double").alias("difference"),
     )
 
 
@@ -93,7 +92,7 @@ def orphan_claim_lines(claims: DataFrame, claim_lines: DataFrame) -> DataFrame:
         .agg(
             F.sum("lines.rows").alias("line_rows"),
             F.count("claim_id").alias("claim_count"),
-            from_cents(F.sum("lines.paid")).alias("paid_amount"),
+            F.sum("lines.paid").cast("double").alias("paid_amount"),
         )
     )
 

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from covermill.functions.claim_codes import FEED_KEY, KNOWN_FORMS, has_form
 from covermill.functions.nulls import all_present
+from covermill.functions.numbers import sum_or_zero
+from covermill.sources.scratch import materialize
 from covermill.sources.tables import read_table
 
 _SERIES_KEY = [*FEED_KEY, "form_type"]
 
 BASELINE_MONTHS = 6
+MIN_BASELINE_MONTHS = 4
 
 # A month is flagged if it is off its baseline both by this share and by this many times the
 # chance variation of a count, which is its square root. Neither alone suits all feed sizes.
@@ -22,33 +25,29 @@ MIN_DEVIATIONS_OFF = 3
 def feed_volume_outliers(claims: DataFrame) -> DataFrame:
     """The months of service whose claim rows are a ``drop`` or a ``spike`` for their feed and form.
 
-    The baseline is the median of the six months before. A month without claims counts as 0 if it
-    lies between two months with claims.
+    The baseline is the median of those of the six months before that have claims, if at least four
+    do; so a stray date starts no series. A month without claims counts as 0, up to the last month
+    in which any series with a baseline has claims. So a feed that stops before the others is found.
     """
-    by_month = Window.partitionBy(*_SERIES_KEY).orderBy("month")
     month, rows, baseline = F.col("month"), F.col("claim_rows"), F.col("baseline_rows")
-    until_next = F.coalesce(F.add_months(F.lead(month).over(by_month), -1), month)
-    series = (
+    earlier = F.when(F.col("months_later") > 0, F.col("count"))
+    has_history = F.count(earlier) >= MIN_BASELINE_MONTHS
+    series = materialize(
         claims.where(has_form(*KNOWN_FORMS) & all_present(*FEED_KEY, "incurred_from_date"))
         .groupBy(*_SERIES_KEY, F.trunc("incurred_from_date", "month").alias("month"))
         .count()
-        .withColumn("empty_months", F.months_between(until_next, month).cast("int"))
-        .withColumn("step", F.explode(F.sequence(F.lit(0), "empty_months")))
-        .select(
-            *_SERIES_KEY,
-            F.add_months(month, "step").alias("month"),
-            F.when(F.col("step") == 0, F.col("count")).otherwise(0).alias("claim_rows"),
+        .withColumn("months_later", F.explode(F.sequence(F.lit(0), F.lit(BASELINE_MONTHS))))
+        .groupBy(*_SERIES_KEY, F.add_months(month, "months_later").alias("month"))
+        .agg(
+            sum_or_zero(F.when(earlier.isNull(), F.col("count"))).alias("claim_rows"),
+            F.when(has_history, F.median(earlier)).alias("baseline_rows"),
         )
+        .where(baseline.isNotNull())
     )
-    before = by_month.rowsBetween(-BASELINE_MONTHS, -1)
-    has_history = F.count("*").over(before) == BASELINE_MONTHS
-    median = F.when(has_history, F.percentile(rows, 0.5).over(before))
+    last_month = series.where(rows > 0).agg(F.max(month)).scalar()
     tolerance = F.greatest(baseline * MIN_SHARE_OFF, F.sqrt(baseline + 1) * MIN_DEVIATIONS_OFF)
-    return (
-        series.withColumn("baseline_rows", median)
-        .where(F.abs(rows - baseline) > tolerance)
-        .withColumn("finding", F.when(rows < baseline, "drop").otherwise("spike"))
-    )
+    outliers = series.where((month <= last_month) & (F.abs(rows - baseline) > tolerance))
+    return outliers.withColumn("finding", F.when(rows < baseline, "drop").otherwise("spike"))
 
 
 def run_feed_volume_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

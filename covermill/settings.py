@@ -20,7 +20,7 @@ class ReportSettings:
     """What one run of the claims reports covers.
 
     Attributes:
-        population_id: The population to report on.
+        population_id: The population to report on, or None for all of them in one pass.
         sources: Claim sources whose claims are matched to enrollment and service lines.
         enrollment_sources: Claim sources whose members are counted for the payers.
         excluded_plans: Plans whose enrollment does not count.
@@ -33,7 +33,7 @@ class ReportSettings:
         platform: Label of the producing system, copied into the payer table.
     """
 
-    population_id: str
+    population_id: str | None
     sources: tuple[str, ...]
     enrollment_sources: tuple[str, ...]
     excluded_plans: tuple[str, ...] = ()
@@ -46,7 +46,9 @@ class ReportSettings:
     platform: str = "spark"
 
     def __post_init__(self) -> None:
-        _require_text(self, "population_id", "client_schema", "platform")
+        if self.population_id is not None:
+            _require_text(self, "population_id")
+        _require_text(self, "client_schema", "platform")
         _require_codes(self, "sources", "enrollment_sources", "excluded_plans", "claim_statuses")
         _require_instant(self.as_of)
         for name in ("begin", "end", "paid_through"):

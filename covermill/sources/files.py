@@ -17,7 +17,7 @@ class SharedPath:
     def __init__(self, spark: SparkSession, location: str) -> None:
         self._spark = spark
         self._location = location.rstrip("/")
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(location)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __str__(self) -> str:

@@ -7,7 +7,8 @@ folders that make up the table::
     claim_metrics/data/<random name>/part-....parquet
     claim_metrics/versions/0000000002.json
 
-A failed write leaves the previous version in force. Nothing is ever deleted here.
+A failed write leaves the previous version in force. Nothing is ever deleted here. For SQL users, a
+table can keep a catalog view pointed at its current folders.
 """
 
 from __future__ import annotations
@@ -16,19 +17,26 @@ import json
 import logging
 import uuid
 from collections.abc import Mapping, Sequence
+from itertools import islice
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from covermill.functions import ColumnOrName, as_column
 from covermill.sources.files import SharedPath
+from covermill.sources.schemas import empty_table
 from covermill.sources.scratch import output_folder
-from covermill.sources.tables import empty_table
 
 logger = logging.getLogger(__name__)
 
+# The part of a split table that holds the rows without a value.
+NULL_PART = "\0null"
+
+# In a folder name, Spark writes empty text like null. So values are written behind a mark.
 _SPLIT_COLUMN = "part"
+_VALUE_MARK = "v"
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -42,14 +50,23 @@ class PublishedTable:
 
     Args:
         initial: What the table holds until its first version is published.
+        view: The name of a catalog view that is to show the table from now on.
     """
 
-    def __init__(self, spark: SparkSession, path: str, initial: DataFrame | None = None) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        initial: DataFrame | None = None,
+        view: str | None = None,
+    ) -> None:
         self.spark = spark
         self.path = path
         self.version = 0
         self._initial = initial
+        self._view = view
         self._folders: dict[str, str] = {}
+        self._notes: dict[str, dict] = {}
         self._schema = StructType()
         self._versions = SharedPath(spark, f"{path}/versions")
         if newest := next(self._versions.names("*.json"), None):
@@ -60,57 +77,116 @@ class PublishedTable:
         """Names of the table's parts, oldest first."""
         return list(self._folders)
 
+    def note(self, part: str) -> dict:
+        """What the last writer of a part noted with it. A note outlives its part."""
+        return dict(self._notes.get(part, {}))
+
     def read(self, parts: Sequence[str] | None = None) -> DataFrame:
-        """The rows of the whole table, or of the named parts only."""
+        """The rows of the whole table, or of those of the named parts that it has."""
         if self.version == 0:
             if self._initial is None:
                 raise FileNotFoundError(f"nothing has been published at {self.path}")
             return self._initial
         names = self.parts if parts is None else parts
-        folders = [f"{self.path}/{self._folders[name]}" for name in names]
+        folders = [f"{self.path}/{self._folders[name]}" for name in names if name in self._folders]
         if not folders:
             return empty_table(self.spark, self._schema)
         return self.spark.read.schema(self._schema).parquet(*folders)
 
-    def publish(self, rows: DataFrame, part: str = "all") -> PublishedTable:
-        """Replace the whole table by ``rows``, which may be derived from it."""
-        return self._commit({part: self._write(rows)}, rows.schema)
-
-    def publish_split(self, rows: DataFrame, column: str) -> PublishedTable:
-        """Replace the whole table by ``rows``, with one part per value of a text column."""
-        # Folder names cannot tell null from empty text, so the column also stays in the files.
-        folder = self._write(rows.withColumn(_SPLIT_COLUMN, F.col(column)), _SPLIT_COLUMN)
-        prefix = f"{_SPLIT_COLUMN}="
-        folders = {
-            unquote(name.removeprefix(prefix)): f"{folder}/{name}"
-            for name in SharedPath(self.spark, f"{self.path}/{folder}").names(f"{prefix}*")
-        }
-        return self._commit(folders, rows.schema)
+    def publish(self, rows: DataFrame, part: str = "all", **note: object) -> PublishedTable:
+        """Replace the whole table by ``rows``, which may be derived from it.
 
-    def publish_part(self, rows: DataFrame, part: str) -> PublishedTable:
+        Here and below, further keywords become the :meth:`note` of the parts that are written.
+        """
+        return self._commit({}, {part: self._write(rows)}, rows.schema, note)
+
+    def publish_part(self, rows: DataFrame, part: str, **note: object) -> PublishedTable:
         """Add a part, or replace the one of that name, without touching the others."""
-        if self.version and rows.schema.simpleString() != self._schema.simpleString():
-            raise ValueError(f"part {part} does not have the columns of {self.path}")
-        return self._commit({**self._folders, part: self._write(rows)}, rows.schema)
+        self._require_own_columns(rows)
+        return self._commit(self._folders, {part: self._write(rows)}, rows.schema, note)
+
+    def publish_split(
+        self,
+        rows: DataFrame,
+        by: ColumnOrName,
+        replacing: Sequence[str] | None = None,
+        **note: object,
+    ) -> PublishedTable:
+        """Publish one part for each text that ``by`` takes, and ``NULL_PART`` for null.
+
+        Args:
+            replacing: The parts that go even if no row takes their place; by default, all.
+        """
+        gone = self.parts if replacing is None else replacing
+        kept = {name: folder for name, folder in self._folders.items() if name not in gone}
+        if kept:
+            self._require_own_columns(rows)
+        marked = rows.withColumn(_SPLIT_COLUMN, F.concat(F.lit(_VALUE_MARK), as_column(by)))
+        folder, prefix = self._write(marked, _SPLIT_COLUMN), f"{_SPLIT_COLUMN}={_VALUE_MARK}"
+        written = {}
+        for name in SharedPath(self.spark, f"{self.path}/{folder}").names(f"{_SPLIT_COLUMN}=*"):
+            part = unquote(name.removeprefix(prefix)) if name.startswith(prefix) else NULL_PART
+            written[part] = f"{folder}/{name}"
+        return self._commit(kept, written, rows.schema, note, also_noted=replacing or ())
 
     def append(self, rows: DataFrame) -> PublishedTable:
         """Add ``rows`` as a part that is named after the version which adds it."""
         return self.publish_part(rows, f"version-{self.version + 1}")
 
-    def merge_parts(self, parts: Sequence[str]) -> PublishedTable:
-        """Rewrite some parts as one. The table's rows stay the same."""
-        folders = {name: folder for name, folder in self._folders.items() if name not in parts}
-        folders[f"version-{self.version + 1}"] = self._write(self.read(parts))
-        return self._commit(folders, self._schema)
+    def append_if_any(self, rows: DataFrame) -> bool:
+        """Like :meth:`append`, but without rows only the very first version is published."""
+        self._require_own_columns(rows)
+        folder = self._write(rows)
+        written = self.spark.read.schema(rows.schema).parquet(f"{self.path}/{folder}")
+        has_rows = not written.isEmpty()
+        if has_rows or self.version == 0:
+            self._commit(self._folders, {f"version-{self.version + 1}": folder}, rows.schema, {})
+        return has_rows
+
+    def merge_parts(self, parts: Sequence[str], merged: DataFrame | None = None) -> PublishedTable:
+        """Rewrite some parts as one, with the rows that they have or with ``merged``."""
+        kept = {name: folder for name, folder in self._folders.items() if name not in parts}
+        folder = self._write(self.read(parts) if merged is None else merged)
+        return self._commit(kept, {f"version-{self.version + 1}": folder}, self._schema, {})
+
+    def unused_folders(self, keep_versions: int = 1) -> list[str]:
+        """The data folders that none of the newest versions needs, for their owner to remove.
+
+        Ask only while no job writes to the table, since a write in progress is not yet listed.
+        """
+        needed = {
+            folder.split("/")[1]
+            for name in islice(self._versions.names("*.json"), max(keep_versions, 1))
+            for folder in json.loads((self._versions / name).read_text())["folders"].values()
+        }
+        data = SharedPath(self.spark, f"{self.path}/data")
+        return [f"{data}/{name}" for name in data.names("*") if name not in needed]
+
+    def _require_own_columns(self, rows: DataFrame) -> None:
+        if self.version and rows.schema.simpleString() != self._schema.simpleString():
+            raise ValueError(f"the rows do not have the columns of {self.path}")
 
     def _write(self, rows: DataFrame, *partition_by: str) -> str:
         folder = f"data/{uuid.uuid4().hex}"
         rows.write.partitionBy(*partition_by).parquet(f"{self.path}/{folder}")
         return folder
 
-    def _commit(self, folders: Mapping[str, str], schema: StructType) -> PublishedTable:
+    def _commit(
+        self,
+        kept: Mapping[str, str],
+        written: Mapping[str, str],
+        schema: StructType,
+        note: Mapping[str, object],
+        also_noted: Sequence[str] = (),
+    ) -> PublishedTable:
         version = self.version + 1
-        record = {"version": version, "folders": folders, "schema": schema.jsonValue()}
+        notes = self._notes | dict.fromkeys([*written, *also_noted], note)
+        record = {
+            "version": version,
+            "folders": {**kept, **written},
+            "notes": {part: noted for part, noted in notes.items() if noted},
+            "schema": schema.jsonValue(),
+        }
         try:
             (self._versions / f"{version:010d}.json").create_text(json.dumps(record))
         except FileExistsError as error:
@@ -122,11 +198,35 @@ class PublishedTable:
     def _adopt(self, record: Mapping) -> None:
         self.version = record["version"]
         self._folders = dict(record["folders"])
+        self._notes = dict(record.get("notes", {}))
         self._schema = StructType.fromJson(record["schema"])
+        if self._view:
+            self._point_view()
+
+    def _point_view(self) -> None:
+        """Also done on opening, which repairs a crash between a version and its view."""
+        types = {_quoted(field.name): field.dataType.simpleString() for field in self._schema}
+        selects = [
+            f"SELECT {', '.join(types)} FROM parquet.{_quoted(f'{self.path}/{folder}')}"
+            for folder in self._folders.values()
+        ]
+        nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in types.items())
+        query = " UNION ALL ".join(selects) or f"SELECT {nulls} WHERE false"
+        # Replacing a view drops it first, while altering it is a single step.
+        command = "ALTER" if self.spark.catalog.tableExists(self._view) else "CREATE"
+        self.spark.sql(f"{command} VIEW {self._view} AS {query}")
 
 
 def output_table(
-    spark: SparkSession, output_dir: str | None, name: str, initial: DataFrame | None = None
+    spark: SparkSession,
+    output_dir: str | None,
+    name: str,
+    initial: DataFrame | None = None,
+    view: str | None = None,
 ) -> PublishedTable:
     """Open the table ``name`` in a job's output folder."""
-    return PublishedTable(spark, f"{output_folder(spark, output_dir)}/{name}", initial)
+    return PublishedTable(spark, f"{output_folder(spark, output_dir)}/{name}", initial, view)
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,6 +23,24 @@ def schema_of(**columns: T.DataType) -> T.StructType:
     return T.StructType([T.StructField(name, kind) for name, kind in columns.items()])
 
 
+def empty_table(spark: SparkSession, schema: T.StructType) -> DataFrame:
+    """A table without rows. The limit lets the optimizer drop it from joins and unions."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
+_ROSTER_COLUMNS = {
+    "empi_id": LONG,
+    "population_id": TEXT,
+    "enrollment_source_description": TEXT,
+    "claim_source_description": TEXT,
+    "payer_name": TEXT,
+    "plan_name": TEXT,
+    "benefit_type": TEXT,
+    "month": DATE,
+    "month_date_id": INT,
+    "cms_exclusion_ind": INT,
+}
+
 SCHEMAS = {
     "claims": schema_of(
         claim_id=LONG,
@@ -55,17 +73,9 @@ SCHEMAS = {
         service_allowed_amount=MONEY,
         loaded_at=TIMESTAMP,
     ),
-    "member_months": schema_of(
-        empi_id=LONG,
-        population_id=TEXT,
-        enrollment_source_description=TEXT,
-        claim_source_description=TEXT,
-        payer_name=TEXT,
-        plan_name=TEXT,
-        benefit_type=TEXT,
-        month=DATE,
-        month_date_id=INT,
-        cms_exclusion_ind=INT,
+    "member_months": schema_of(**_ROSTER_COLUMNS),
+    "enrollment_changes": schema_of(
+        change_id=LONG, action=TEXT, **_ROSTER_COLUMNS, loaded_at=TIMESTAMP
     ),
     "member_info": schema_of(
         empi_id=LONG,
@@ -157,12 +167,16 @@ SCHEMAS = {
 # Delivery details that not every warehouse keeps. The monthly reports run without them.
 OPTIONAL_COLUMNS = frozenset({"replaces_claim_id", "loaded_at", "remark"})
 
+# Ids that are only ever compared, so a warehouse may hold them as text.
+ID_COLUMNS = frozenset({"claim_id", "replaces_claim_id", "empi_id"})
+
 
 def conform(rows: DataFrame, table: str) -> DataFrame:
     """Check ``rows`` against the schema of ``table``, and convert related types to it.
 
-    Warehouses differ in the width of their integers and decimals, and in whether timestamps have
-    a zone; those without one are taken as UTC. Further columns are left alone.
+    Warehouses differ in the width of their integers, and in whether timestamps have a zone; those
+    without one are taken as UTC. Amounts of any numeric type are rounded to cents. Claim and person
+    ids that are text stay text, and further columns are left alone.
 
     Raises:
         SchemaError: Naming every missing or mistyped column at once.
@@ -174,7 +188,7 @@ def conform(rows: DataFrame, table: str) -> DataFrame:
         if name not in found:
             if name not in OPTIONAL_COLUMNS:
                 problems.append(f"{name} is missing")
-        elif found[name] != declared:
+        elif found[name] != declared and not (name in ID_COLUMNS and found[name] == TEXT):
             converted[name] = _converted(F.col(name), found[name], declared)
             if converted[name] is None:
                 problems.append(
@@ -186,11 +200,11 @@ def conform(rows: DataFrame, table: str) -> DataFrame:
 
 
 def _converted(column: Column, found: T.DataType, declared: T.DataType) -> Column | None:
-    """The column in the declared type, or None if that would mean parsing or rounding."""
+    """The column in the declared type, or None if that would mean parsing or truncating."""
     match found, declared:
         case T.IntegralType(), T.IntegralType():
             return column.cast(declared)
-        case T.DecimalType(), T.DecimalType() if found.scale <= declared.scale:
+        case T.NumericType(), T.DecimalType():
             return column.cast(declared)
         case T.TimestampNTZType(), T.TimestampType():
             return F.concat(column.cast(TEXT), F.lit("Z")).cast(declared)

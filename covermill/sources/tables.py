@@ -6,11 +6,25 @@ from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from covermill.sources.files import SharedPath
 from covermill.sources.normalized import ASSEMBLERS
-from covermill.sources.schemas import SCHEMAS, SchemaError, conform
+from covermill.sources.published import PublishedTable
+from covermill.sources.schemas import (
+    DATE,
+    ID_COLUMNS,
+    INT,
+    LONG,
+    MONEY,
+    OPTIONAL_COLUMNS,
+    SCHEMAS,
+    TEXT,
+    SchemaError,
+    conform,
+)
 
 CATALOG_PREFIX = "catalog:"
 
@@ -21,13 +35,21 @@ FILE_STREAM_OPTIONS = {
     "maxFileAge": "36500d",
 }
 
+# For each type of the streamed tables, a value that no feed delivers, as SQL.
+_ABSENT = {
+    TEXT: "'\uFFFFabsent\uFFFF'",
+    INT: "-2147483611",
+    LONG: "-9223372036854775711",
+    DATE: "DATE '9997-11-13'",
+    MONEY: "-9999999999999997.11",
+}
+
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read an input table and check its columns and types.
 
-    ``data_dir`` is a folder that holds ``TABLE.parquet`` (a file or a folder of files), or
-    ``catalog:DATABASE`` for catalog tables. ``catalog:`` alone means the current database.
-    A table that is not there is assembled from its parts, if it is one that can be.
+    ``data_dir`` is a folder or ``catalog:DATABASE``; see :func:`scan_table`. A table that is not
+    there is assembled from its parts, if it is one that can be.
     """
     if table in ASSEMBLERS and not _exists(spark, data_dir, table):
         try:
@@ -38,12 +60,41 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
-    """Read and check several input tables, in the order named."""
-    return [read_table(spark, data_dir, table) for table in tables]
+    """Read and check several input tables, in the order named.
+
+    An id that one of them holds as text becomes text in all, so that joins never parse it.
+    """
+    frames = [read_table(spark, data_dir, table) for table in tables]
+    as_text = {name.lower() for rows in frames for name, kind in rows.dtypes if kind == "string"}
+    for name in as_text & ID_COLUMNS:
+        frames = [
+            rows.withColumn(name, F.col(name).cast(TEXT))
+            if name in map(str.lower, rows.columns)
+            else rows
+            for rows in frames
+        ]
+    return frames
+
+
+def scan_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Any table of an input location, as it is stored.
+
+    In a folder, it is the table that a job has published there, or else ``TABLE.parquet``, a file
+    or a folder of files. ``catalog:DATABASE`` names catalog tables, and ``catalog:`` alone those of
+    the current database.
+    """
+    if name := _catalog_name(data_dir, table):
+        return spark.table(name)
+    if _is_published(spark, data_dir, table):
+        return PublishedTable(spark, f"{data_dir}/{table}").read()
+    return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read the files of an input table as they arrive, with its declared schema."""
+    """Read the files of an input table as they arrive, with its declared schema.
+
+    A file that lacks a required column which the stream uses fails its micro-batch.
+    """
     reader = spark.readStream.options(**FILE_STREAM_OPTIONS)
     if name := _catalog_name(data_dir, table):
         return conform(reader.table(name), table)
@@ -51,25 +102,32 @@ def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     if SharedPath(spark, location).is_file():
         # A file source takes a folder or a pattern, but not the name of a single file.
         location = f"{data_dir}/{{{table}.parquet}}"
-    return reader.schema(SCHEMAS[table]).parquet(location)
+    return _stream_checked_files(reader, location, table)
 
 
-def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
-    """A table without rows. The limit lets the optimizer drop it from joins and unions."""
-    return spark.createDataFrame([], schema).limit(0)
+def _stream_checked_files(reader: DataStreamReader, location: str, table: str) -> DataFrame:
+    """Spark fills a column that a file lacks with its default, which here gives the gap away."""
+    schema, checked = StructType(), {}
+    for column in SCHEMAS[table]:
+        name, absent = column.name, _ABSENT.get(column.dataType)
+        if name in OPTIONAL_COLUMNS or not absent:
+            schema.add(column)
+            continue
+        schema.add(name, column.dataType, metadata={"EXISTS_DEFAULT": absent})
+        complaint = F.raise_error(f"a file of table {table} lacks the column {name}")
+        checked[name] = F.when(F.col(name) == F.expr(absent), complaint).otherwise(F.col(name))
+    return reader.schema(schema).parquet(location).withColumns(checked)
 
 
-def scan_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Any table of an input location, as it is stored."""
-    if name := _catalog_name(data_dir, table):
-        return spark.table(name)
-    return spark.read.parquet(f"{data_dir}/{table}.parquet")
+def _is_published(spark: SparkSession, data_dir: str, table: str) -> bool:
+    return SharedPath(spark, f"{data_dir}/{table}/versions").exists()
 
 
 def _exists(spark: SparkSession, data_dir: str, table: str) -> bool:
     if name := _catalog_name(data_dir, table):
         return spark.catalog.tableExists(name)
-    return SharedPath(spark, f"{data_dir}/{table}.parquet").exists()
+    as_files = SharedPath(spark, f"{data_dir}/{table}.parquet")
+    return as_files.exists() or _is_published(spark, data_dir, table)
 
 
 def _catalog_name(data_dir: str, table: str) -> str | None:

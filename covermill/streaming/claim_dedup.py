@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from covermill.functions.dates import utc_date
 from covermill.operators.joins import matching_keys
 from covermill.sources.published import output_table
-from covermill.sources.tables import empty_table, stream_table
+from covermill.sources.schemas import empty_table
+from covermill.sources.tables import stream_table
 from covermill.streaming.runner import process_stream
 from covermill.streaming.sinks import LOAD_DAY, append_batch, earlier_rows_near
 

@@ -17,8 +17,9 @@ from covermill.plans.claims.metrics import HEADER_AMOUNTS, METRICS_KEY, times_co
 from covermill.plans.enrollment.eligibility import eligible_roster
 from covermill.settings import DEMO_REPORT, ReportSettings
 from covermill.sources.published import output_table
+from covermill.sources.schemas import empty_table
 from covermill.sources.scratch import cached
-from covermill.sources.tables import empty_table, read_table, stream_table
+from covermill.sources.tables import read_table, stream_table
 from covermill.streaming.runner import process_stream
 from covermill.streaming.sinks import add_to_totals
 

@@ -10,10 +10,11 @@ from covermill.functions.dates import MICROS_PER_DAY, utc_date
 from covermill.functions.nulls import all_present
 from covermill.functions.numbers import sum_or_zero
 from covermill.operators.changes import stack
-from covermill.operators.joins import lookup_join
+from covermill.operators.expansion import expanding_join
 from covermill.sources.published import output_table
+from covermill.sources.schemas import empty_table
 from covermill.sources.scratch import output_folder
-from covermill.sources.tables import empty_table, stream_table
+from covermill.sources.tables import stream_table
 from covermill.streaming.runner import process_stream
 from covermill.streaming.sinks import LOAD_DAY, append_batch, earlier_rows_near
 
@@ -48,17 +49,24 @@ def new_pairs(new: DataFrame, earlier: DataFrame) -> DataFrame:
     def period(shift: int = 0) -> Column:
         return F.shiftright(F.col(LOAD_DAY) + shift, 1)
 
+    # An earlier line looks only for new headers, so pairs of two earlier rows are never formed.
     known = stack(new.withColumn("is_new", F.lit(True)), earlier.withColumn("is_new", F.lit(False)))
-    headers = known.where("is_header").select(
-        *CLAIM_KEY,
-        F.explode(F.array(period(-1), period(1))).alias("period"),
-        *[F.col(name).alias(f"header_{name}") for name in ("loaded_at", "copies", "is_new")],
+    meets_new_line = F.when(F.col("is_new"), F.lit([True, False])).otherwise(F.lit([True]))
+    headers = (
+        known.where("is_header")
+        .withColumn("period", F.explode(F.array(period(-1), period(1))))
+        .select(
+            *CLAIM_KEY,
+            "period",
+            F.explode(meets_new_line).alias("is_new"),
+            *[F.col(name).alias(f"header_{name}") for name in ("loaded_at", "copies")],
+        )
     )
     lines = known.where(~F.col("is_header")).withColumn("period", period())
     apart = F.abs(F.unix_micros("loaded_at") - F.unix_micros("header_loaded_at"))
     return (
-        lookup_join(lines, headers, on=[*CLAIM_KEY, "period"], how="inner")
-        .where((apart <= MICROS_PER_DAY) & (F.col("is_new") | F.col("header_is_new")))
+        expanding_join(lines, headers, on=[*CLAIM_KEY, "period", "is_new"], how="inner")
+        .where(apart <= MICROS_PER_DAY)
         .select(
             *CLAIM_KEY,
             "header_loaded_at",

@@ -7,19 +7,22 @@ from pyspark.sql import functions as F
 
 from covermill.functions.claim_codes import PERSON_KEY
 from covermill.operators.changes import stack
-from covermill.operators.joins import lookup_join
+from covermill.operators.joins import file_filter, lookup_join
 from covermill.operators.upserts import UpsertTable, keep_greatest
 from covermill.plans.pharmacy.timeline import DAY, LOOKBACK_DAYS, pharmacy_claims, visit_rows
 from covermill.sources.published import output_table
+from covermill.sources.schemas import empty_table
 from covermill.sources.scratch import cached, output_folder
-from covermill.sources.tables import empty_table, stream_table
+from covermill.sources.tables import stream_table
 from covermill.streaming.runner import process_stream
 
 ALERTS_TABLE = "lookback_alerts"
 ALERT_KEY = ["population_id", "source_description", "claim_uid", "empi_id", DAY]
 
-_PERIOD_KEY = [*PERSON_KEY, "period"]
+# Both tables are stored in the order of period and person, by which a batch picks its rows.
+_PERIOD_KEY = ["period", *PERSON_KEY]
 _ANCHOR_KEY = [*_PERIOD_KEY, "is_carried"]
+_STORED_ALERT_KEY = [*_PERIOD_KEY, "claim_uid", DAY]
 
 
 def _period(day: str) -> Column:
@@ -55,7 +58,7 @@ def check_support(rx_claims: DataFrame, anchors: DataFrame) -> DataFrame:
     earlier, later = (F.datediff(DAY, v).between(0, LOOKBACK_DAYS) for v in ("earlier", "later"))
     placed = rx_claims.select(*ALERT_KEY, _period(DAY).alias("period"))
     return lookup_join(placed, per_period, on=_PERIOD_KEY).select(
-        *ALERT_KEY, (~(earlier | later).eqNullSafe(True)).alias("is_open")
+        *_STORED_ALERT_KEY, (~(earlier | later).eqNullSafe(True)).alias("is_open")
     )
 
 
@@ -78,17 +81,19 @@ def run_stream_rx_lookback_alerts(
     )
     alerts = UpsertTable(
         output_table(spark, output_dir, ALERTS_TABLE, check_support(no_claims, no_anchors)),
-        ALERT_KEY,
+        _STORED_ALERT_KEY,
         rank=[~F.col("is_open")],
     )
 
     def store(rows: DataFrame, _batch: str) -> None:
-        with cached(rows):
-            new_anchors = anchor_visits(rows)
+        with cached(rows), cached(anchor_visits(rows)) as new_anchors:
             anchors.upsert(new_anchors)
-            opened = check_support(pharmacy_claims(rows), anchors.read()).where("is_open")
-            waiting = alerts.read().where("is_open")
-            cleared = check_support(waiting, new_anchors).where(~F.col("is_open"))
+            fills = pharmacy_claims(rows)
+            needed = fills.select(_period(DAY).alias("period"), "empi_id")
+            nearby = anchors.read(file_filter(needed))
+            opened = check_support(fills, nearby).where("is_open")
+            waiting = alerts.read(file_filter(new_anchors.select("period", "empi_id")))
+            cleared = check_support(waiting.where("is_open"), new_anchors).where("NOT is_open")
             alerts.upsert(stack(opened, cleared))
 
     process_stream(claims, store, alerts.table, poll_seconds)

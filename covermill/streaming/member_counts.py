@@ -9,7 +9,8 @@ from covermill.functions.claim_codes import has_benefit
 from covermill.plans.payer.members import MEMBER_COUNT_KEY, MEMBER_COUNTS, payer_roster
 from covermill.settings import DEMO_REPORT, ReportSettings
 from covermill.sources.published import output_table
-from covermill.sources.tables import empty_table, stream_table
+from covermill.sources.schemas import empty_table
+from covermill.sources.tables import stream_table
 from covermill.streaming.runner import process_stream
 from covermill.streaming.sinks import add_to_totals
 

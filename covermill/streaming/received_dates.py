@@ -10,8 +10,8 @@ from covermill.plans.licensing.backfill import class_licenses, earliest_class_da
 from covermill.plans.licensing.numbers import NumberLinks, Registry
 from covermill.settings import DEMO_MIGRATION, MigrationSettings
 from covermill.sources.published import output_table
-from covermill.sources.schemas import DATE, LONG, TEXT, schema_of
-from covermill.sources.tables import empty_table, stream_table
+from covermill.sources.schemas import DATE, LONG, TEXT, empty_table, schema_of
+from covermill.sources.tables import stream_table
 from covermill.streaming.runner import process_stream
 
 RECEIVED_DATES_SCHEMA = schema_of(license_id=LONG, legacy_table=TEXT, received_date=DATE)

@@ -75,6 +75,11 @@ def enrollment(empi_id: int | None = 1, day: date = SERVICE_DAY, **columns) -> d
     }
 
 
+def change(change_id: int, action: str | None, empi_id: int | None = 1, **columns) -> dict:
+    row = enrollment(empi_id, **{"loaded_at": LOAD_TIME, **columns})
+    return {"change_id": change_id, "action": action, **row}
+
+
 def usage(kind: str, **columns) -> dict:
     return {
         "kind": kind,

@@ -8,7 +8,7 @@ misses, and one person, one organization and one agent hold a third of their tab
 from __future__ import annotations
 
 import random
-from datetime import UTC, date, datetime, timedelta
+from datetime import UTC, date, datetime, time, timedelta
 from decimal import Decimal
 
 from covermill.functions.license_codes import CLASS_OF_CODE, LEGACY_TABLES
@@ -45,7 +45,8 @@ _MALFORMED_DATES = ["19970231", "00000101", "1996041", " 19930412", "19930412\n"
 
 def messy_tables(seed: int) -> dict[str, list[dict]]:
     dice = _Dice(seed)
-    return {**_claim_tables(dice), **_licensing_tables(dice)}
+    tables = {**_claim_tables(dice), **_licensing_tables(dice)}
+    return {**tables, "enrollment_changes": _enrollment_changes(dice, tables["member_months"])}
 
 
 class _Dice(random.Random):
@@ -169,6 +170,20 @@ def _claim_tables(dice: _Dice) -> dict[str, list[dict]]:
     }
 
 
+def _enrollment_changes(dice: _Dice, roster: list[dict]) -> list[dict]:
+    def some_change(change_id: int) -> dict:
+        day = dice.mostly(max(dice.day(), date(1997, 1, 1)), date(2001, 4, 1))
+        return {
+            **dice.choice(roster[:900]),
+            **dice.mostly({}, {"plan_name": "PLAN_X"}, {"benefit_type": "Medical and Pharmacy"}),
+            "change_id": change_id,
+            "action": dice.mostly(dice.one("upsert", "delete"), "DELETE", "hold"),
+            "loaded_at": datetime.combine(day, time(), UTC) + dice.choice(_LOAD_DELAYS),
+        }
+
+    return dice.spoil([some_change(n) for n in range(-5, 1500)], "change_id", repeats=False)
+
+
 def _licensing_tables(dice: _Dice) -> dict[str, list[dict]]:
     def state() -> int:
         return dice.mostly(make.STATE_ID, 1, 2, 99)

@@ -5,19 +5,35 @@ from dataclasses import replace
 from datetime import date
 
 import pytest
-from pyspark.errors import PySparkException
 
 from covermill.plans.licensing.backfill import (
     MalformedDateError,
     run_received_date_backfill,
     run_received_date_backfill_all_classes,
+    run_received_date_backfill_dry_run,
+)
+from covermill.plans.licensing.backfill_reports import (
+    run_received_date_conflicts,
+    run_received_date_gap_reasons,
+)
+from covermill.plans.licensing.conversion import run_licensing_conversion
+from covermill.plans.licensing.legacy_lookup import (
+    run_license_legacy_lookup,
+    run_received_date_candidates,
 )
-from covermill.plans.licensing.backfill_reports import run_received_date_conflicts
-from covermill.plans.licensing.legacy_lookup import run_received_date_candidates
 from covermill.plans.licensing.states import StateLookupError
 from covermill.settings import DEMO_MIGRATION
 from covermill.sources.published import output_table
-from tests.builders import STATE, agent, alias, license_class, license_row, record, rows_of
+from tests.builders import (
+    STATE,
+    agent,
+    alias,
+    legacy_code,
+    license_class,
+    license_row,
+    record,
+    rows_of,
+)
 
 PRODUCER, SURPLUS_LINES, ADJUSTER = 1, 2, 3
 
@@ -96,8 +112,8 @@ def test_a_malformed_candidate_fails_before_any_write(spark, registry, output_di
     with pytest.raises(MalformedDateError, match="license 3 .* '20230231'"):
         run_received_date_backfill(spark, tables, output_dir=output_dir)
     assert os.listdir(output_dir) == []
-    with pytest.raises(PySparkException, match="license 3 .* '20230231'"):
-        run_received_date_candidates(spark, tables).collect()
+    with pytest.raises(MalformedDateError, match="license 3 .* '20230231'"):
+        run_received_date_candidates(spark, tables).count()
 
 
 def test_with_all_classes_a_malformed_date_is_set_aside(spark, registry, output_dir):
@@ -122,3 +138,54 @@ def test_an_unknown_state_fills_nothing_and_an_ambiguous_one_fails(spark, regist
     twice = [STATE, {**STATE, "state_id": 8}]
     with pytest.raises(StateLookupError):
         run_received_date_backfill(spark, registry(offer, jurisdictions=twice))
+
+
+def test_the_lookup_lists_every_combination_of_alias_and_records(spark, registry):
+    tables = registry(
+        *[record("pa002", "ORG", "19930101")] * 2,
+        record("ag002", "ORG", None),
+        record("ag002", "ORG", "19900101"),
+        identity_aliases=[alias(3, None), alias(3, "K3")],
+    )
+    lookup = run_license_legacy_lookup(spark, tables)
+    assert rows_of(lookup, "license_id", "scn", "lookup_number", "has_agent_record") == [
+        *[(3, None, "ORG", True)] * 4,
+        (3, "K3", "K3", False),
+    ]
+
+
+def test_a_dry_run_leaves_the_gap_that_the_real_run_closes(spark, registry, output_dir):
+    def gaps():
+        report = run_received_date_gap_reasons(spark, tables, output_dir=output_dir)
+        return rows_of(report, "outcome", "license_count")
+
+    licenses = [license_row(n, n, ADJUSTER) for n in (2, 3, 9)] + [license_row(1, 1, PRODUCER)]
+    tables = registry(record("pa002", "K3", "19930101"), licenses=licenses)
+    remaining = [("no_adjuster_record", 1), ("no_agent", 1), ("other_class", 1)]
+    preview = run_received_date_backfill_dry_run(spark, tables, output_dir=output_dir)
+    assert rows_of(preview, "license_id", "received_date") == [(3, date(1993, 1, 1))]
+    assert os.listdir(output_dir) == [] and gaps() == [("has_candidate", 1), *remaining]
+    run_received_date_backfill(spark, tables, output_dir=output_dir)
+    assert gaps() == remaining
+
+
+def test_the_conversion_reconciles_and_leaves_broken_references_broken(spark, registry, output_dir):
+    tables = registry(
+        record("pa002", "K3", "19930101"),
+        licenses=[license_row(3, 3, ADJUSTER), license_row(4, 3, ADJUSTER + 1)],
+        legacy_codes=[legacy_code("RPAJ", "Public Adjust")],
+    )
+    views = {"class_view": "classes_now", "license_view": "licenses_now", "log_view": "log_now"}
+    assert rows_of(run_licensing_conversion(spark, tables, output_dir=output_dir, **views)) == [
+        ("classes", "ADJ", 1, 1),
+        ("classes", "PAD", 0, 1),
+        ("classes", "PRO", 1, 1),
+        ("classes", "SLB", 1, 1),
+        ("dated_licenses", "TEST_RUN", 0, 1),
+        ("gaps", "has_candidate", 1, 0),
+        ("gaps", "other_class", 1, 1),
+        ("log", "END", 0, 1),
+        ("log", "START", 0, 1),
+    ]
+    with_class = "SELECT license_id FROM licenses_now JOIN classes_now USING (license_class_id)"
+    assert rows_of(spark.sql(with_class)) == [(3,)]

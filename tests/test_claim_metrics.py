@@ -127,6 +127,17 @@ def test_the_largest_amounts_cancel_to_the_cent(spark, warehouse):
     assert rows_of(run_claim_line_rollup(spark, tables), "service_paid_amount") == [(0.01,)]
 
 
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_sums_beyond_64_bits_of_cents(spark, warehouse, configure, ansi):
+    configure("spark.sql.ansi.enabled", ansi)
+    largest = "9999999999999999.99"
+    headers, lines = [claim(paid=f"-{largest}")] * 10, [line(paid=largest)] * 10
+    tables = warehouse(claims=headers, claim_lines=lines)
+    assert rows_of(run_claim_line_rollup(spark, tables), "service_paid_amount") == [(1e17,)]
+    metrics = run_claim_metrics(spark, tables)
+    assert rows_of(metrics, "hdr_ttl_paid", "service_paid_amount") == [(-1e17, 1e18)]
+
+
 def test_only_an_exclusion_from_the_first_of_the_month_removes_claims(spark, warehouse):
     exclusions = [
         {
@@ -186,6 +197,22 @@ def test_a_refresh_restamps_only_the_touched_months_and_can_be_repeated(
     assert [year for _, year in stamps] == [2003, 2002, 2002, 2002]
 
 
+def test_a_refresh_takes_in_every_delivery_whatever_its_load_time(spark, warehouse, output_dir):
+    def refresh(year):
+        metrics = run_claim_metrics_incremental_refresh(
+            spark, tables, output_dir=output_dir, refreshed_at=LATE.replace(year=year)
+        )
+        return rows_of(metrics.select("month_date_id", F.year("snapshot_dt_tm"), "hdr_ttl_paid"))
+
+    january = date(2000, 1, 5)
+    tables = warehouse(claims=[claim(1, january, loaded_at=LATE), claim(2)])
+    assert refresh(2002) == [(20000101, 2002, 100), (20000301, 2001, 100)]
+    late = deliver(tables, "claims", [claim(3, january), claim(4, january, loaded_at=None)])
+    assert refresh(2003) == refresh(2004) == [(20000101, 2003, 300), (20000301, 2001, 100)]
+    late.unlink()
+    assert refresh(2005) == [(20000101, 2005, 100), (20000301, 2005, 100)]
+
+
 def test_stored_snapshots_are_compared_as_they_were_reported(spark, warehouse, output_dir):
     tables = warehouse(claims=[claim(1), claim(2, paid="0.10", paid_date=date(2000, 9, 1))])
     expected = [("POP1", "SRC0", 20000301, "restated", 1, 2, 100, 100.1, 0.1)]

@@ -1,6 +1,7 @@
 """Hand-worked cases of the license class migration, its log and its failures."""
 
 import os
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -10,12 +11,14 @@ from covermill.plans.licensing.class_migration import (
     MigrationRejected,
     run_license_class_migration,
     run_license_class_migration_dry_run,
+    run_license_class_migration_restart,
 )
 from covermill.plans.licensing.class_sync import run_license_class_sync_all_states
 from covermill.plans.licensing.license_types import run_license_class_candidates
 from covermill.plans.licensing.migration_log import END, log_event
 from covermill.plans.licensing.number_keys import load_numbers, number_key_table
 from covermill.plans.licensing.states import StateLookupError
+from covermill.settings import DEMO_MIGRATION
 from covermill.sources.published import output_table
 from covermill.sources.tables import read_table
 from tests.builders import STATE, legacy_code, license_class, record, rows_of
@@ -126,8 +129,12 @@ def test_a_failed_run_leaves_its_start_event_and_no_change(spark, tables, output
     assert output_table(spark, output_dir, "license_classes").version == 0
 
 
+@pytest.mark.parametrize(
+    ("states", "later_events"),
+    [(["ST"], [("END", 5)]), (["XX", "ST"], [("START", 5), ("END", 8), ("END", 8)])],
+)
 def test_a_run_that_failed_after_publishing_is_finished_and_not_repeated(
-    spark, tables, output_dir, monkeypatch
+    spark, tables, output_dir, monkeypatch, states, later_events
 ):
     def fail_at_the_end(log, activity, *others):
         if activity == END:
@@ -137,8 +144,16 @@ def test_a_run_that_failed_after_publishing_is_finished_and_not_repeated(
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(class_migration, "log_event", fail_at_the_end)
         run_license_class_migration(spark, tables, output_dir=output_dir)
-    run_license_class_migration(spark, tables, output_dir=output_dir)
-    assert logged(spark, output_dir) == [("START", 2), ("END", 5)]
+    for state_code in states:
+        settings = replace(DEMO_MIGRATION, state_code=state_code)
+        run_license_class_migration(spark, tables, settings, output_dir)
+    assert logged(spark, output_dir) == [("START", 2), *later_events]
+
+
+def test_the_rehearsal_logs_the_failed_attempt_and_adds_the_classes_once(spark, tables):
+    log = run_license_class_migration_restart(spark, tables)
+    events = rows_of(log, "migration_log_id", "activity", "class_rows")
+    assert events == [(1, "START", 2), (2, "START", 2), (3, "END", 5)]
 
 
 def test_the_sync_sets_unmapped_types_aside_and_publishes_once(spark, tables, output_dir):

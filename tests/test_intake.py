@@ -9,12 +9,16 @@ from pyspark.sql import functions as F
 
 from covermill.operators.changes import stack
 from covermill.plans.intake.file_load import run_claims_file_load
-from covermill.plans.intake.latest_versions import current_claims, merge_claim_batch
+from covermill.plans.intake.latest_versions import (
+    current_claims,
+    merge_claim_batch,
+    run_claims_latest_upsert,
+)
 from covermill.sources.delimited import write_extract
 from covermill.sources.published import output_table
 from covermill.sources.schemas import SCHEMAS
 from covermill.sources.tables import read_table
-from tests.builders import claim, rows_of
+from tests.builders import claim, deliver, rows_of
 from tests.compare import assert_same_rows
 
 HEADER = ",".join(SCHEMAS["claims"].names)
@@ -71,13 +75,25 @@ def test_a_file_with_other_columns_stops_the_load(spark, tmp_path, output_dir):
 
 def test_the_current_claims_do_not_depend_on_batching_order_or_repeats(spark, messy_dir, tmp_path):
     claims = read_table(spark, messy_dir, "claims")
-    merge_claim_batch(claims, "everything", f"{tmp_path}/at_once")
+    merge_claim_batch(claims, f"{tmp_path}/at_once")
     for batch in (2, 0, 1, 2):
         rows = claims.where(F.pmod(F.hash(*claims.columns), 3) == batch)
-        merge_claim_batch(rows, f"third-{batch}", f"{tmp_path}/in_thirds")
+        merge_claim_batch(rows, f"{tmp_path}/in_thirds")
 
     for open_table in (current_claims, partial(output_table, name="unidentified_claims")):
         at_once = open_table(spark, f"{tmp_path}/at_once").read()
         in_thirds = open_table(spark, f"{tmp_path}/in_thirds").read()
         assert_same_rows(in_thirds.toArrow(), at_once.toArrow())
         assert not in_thirds.isEmpty() and in_thirds.exceptAll(claims).isEmpty()
+
+
+def test_the_quarantine_keeps_every_delivery_to_one_location_once(spark, warehouse, output_dir):
+    data_dir = warehouse()
+    first = deliver(data_dir, "claims", [claim(1, claim_uid=None)] * 2)
+    run_claims_latest_upsert(spark, data_dir, output_dir)
+    first.unlink()
+    for claim_id in (2, 3):
+        deliver(data_dir, "claims", [claim(claim_id, claim_uid=None)])
+        run_claims_latest_upsert(spark, data_dir, output_dir)
+    quarantine = output_table(spark, output_dir, "unidentified_claims").read()
+    assert rows_of(quarantine, "claim_id") == [(1,), (1,), (2,), (3,)]

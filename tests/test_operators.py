@@ -9,9 +9,10 @@ from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from covermill.operators import changes
+from covermill.operators import changes, joins
+from covermill.operators.expansion import repeat_rows
 from covermill.operators.graphs import connected_components, follow_parents
-from covermill.operators.joins import HotKeys, lookup_join, repeat_rows
+from covermill.operators.joins import HotKeys, file_filter, lookup_join, probably_matching
 from covermill.operators.quantiles import exact_percentiles
 from covermill.operators.ranking import assign_surrogate_keys, number_rows, top_per_group
 from covermill.operators.upserts import UpsertTable
@@ -85,6 +86,26 @@ def test_each_join_has_its_own_hot_keys_and_an_even_one_has_none(skewed):
     assert [len(hot.slices(keys)) for keys in (["key"], ["key", "value"], ["even"])] == [2, 1, 0]
 
 
+def test_no_hot_key_is_left_out_however_many_there_are(spark, configure, monkeypatch):
+    monkeypatch.setattr(joins, "_SAMPLE_FRACTION", 1.0)
+    configure("spark.sql.shuffle.partitions", "200")
+    rows = spark.range(30_000).select((F.col("id") % 1_500).alias("key"))
+    assert list(HotKeys(rows, ["key"]).slices(["key"]).values()) == [2] * 1_500
+
+
+def test_cheap_filters_keep_every_wanted_row_and_few_others(spark):
+    rows = spark.range(100_000).select(F.nullifzero("id"), F.col("id") % 5).toDF("key", "n")
+    wanted = rows.where("n = 0 AND (key < 10000 OR key IS NULL)")
+    for narrowed, most in (
+        (probably_matching(rows, wanted.withColumn("n", F.col("n").cast("int"))), 2_050),
+        (rows.where(file_filter(wanted)), 20_000),
+        (rows.where(file_filter(wanted.where("key < 50 OR key IS NULL"))).union(wanted), 2_010),
+    ):
+        assert wanted.subtract(narrowed).isEmpty() and narrowed.count() <= most
+    assert rows.where(file_filter(wanted.where("key IS NULL"))).count() == 1
+    assert rows.where(file_filter(wanted.limit(0))).isEmpty()
+
+
 def test_a_lookup_join_refuses_to_keep_unmatched_lookup_rows(spark):
     with pytest.raises(ValueError):
         lookup_join(spark.range(1), spark.range(1), on=["id"], how="full")
@@ -157,24 +178,29 @@ def test_append_with_defaults_fills_the_other_columns_and_rejects_unknown_ones(t
 
 
 @pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
-def test_upserts_wait_beside_a_large_table_until_they_are_many_or_large(
+def test_small_upserts_never_rewrite_a_large_table(
     spark, table, output_dir, configure, monkeypatch, broadcast_limit
 ):
     configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
-    monkeypatch.setattr(UpsertTable, "MAX_WAITING_BATCHES", 3)
+    monkeypatch.setattr(UpsertTable, "MAX_PARTS", 3)
     stored = UpsertTable(PublishedTable(spark, output_dir), ["key"], rank=["n"])
     many = spark.range(50_000).select(F.col("id").cast("int").alias("key"), F.lit(5).alias("n"))
+    stored.upsert(many)
+    bulk = set(stored.table.read().inputFiles())
     steps = [
-        (many, 1, [(0, 5)]),
+        (many.limit(0), 1, [(0, 5)]),
         (table("key, n", "(0, 4), (NULL, 1)"), 2, [(None, 1), (0, 5)]),
         (table("key, n", "(0, 6), (0, 7), (NULL, 3)"), 3, [(None, 3), (0, 7)]),
-        (table("key, n", "(-1, 0), (NULL, 2)"), 1, [(None, 3), (-1, 0), (0, 7)]),
-        (many.withColumn("n", F.lit(9)), 1, [(None, 3), (-1, 0), (0, 9)]),
+        (table("key, n", "(-1, 0), (NULL, 2)"), 2, [(None, 3), (-1, 0), (0, 7)]),
     ]
     for rows, parts, expected in steps:
         stored.upsert(rows)
-        assert len(stored.table.parts) == parts
-        assert rows_of(stored.read().where("key <= 0 OR key IS NULL")) == expected
+        assert len(stored.table.parts) == parts and bulk <= set(stored.table.read().inputFiles())
+        assert rows_of(stored.read("key <= 0 OR key IS NULL")) == expected
+
+    stored.upsert(many.withColumn("n", F.lit(9)))
+    assert len(stored.table.parts) == 1
+    assert rows_of(stored.read("key <= 0 OR key IS NULL")) == [(None, 3), (-1, 0), (0, 9)]
 
 
 def test_components_of_a_long_path_a_large_star_and_random_edges(spark):

@@ -102,6 +102,70 @@ def test_final_action_drops_repeats_old_versions_and_replaced_claims(run):
     assert totals[3:] == (4, 350, 2, 150, 1, 70)
 
 
+@pytest.mark.parametrize(
+    "replaces",
+    [
+        pytest.param({1: 3, 2: 1, 3: 2}, id="loop"),
+        pytest.param({1: None, 2: 1, 3: 1}, id="fork"),
+        pytest.param({7: None, 0: 7, 3: 0}, id="through a denied claim"),
+        pytest.param({2: 99, 3: 99}, id="from a missing claim"),
+    ],
+)
+def test_final_action_counts_a_chain_of_any_shape_once(run, replaces):
+    claims = [
+        claim(n, paid=n, replaces_claim_id=parent, claim_status="A" if n else "D")
+        for n, parent in replaces.items()
+    ]
+    totals = run("claim_final_action_totals", claims=claims)
+    assert rows_of(totals, "final_rows", "final_paid") == [(1, 3)]
+
+
+def test_payer_spellings_match_in_any_alphabet(run):
+    roster = [enrollment(payer_name=name) for name in ("Santé", "Santé", " SANTÉ", "Sante")]
+    variants = run("payer_name_variants", member_months=roster)
+    assert rows_of(variants, "payer", "usual_spelling") == [(" SANTÉ", "Santé")]
+
+
+def test_claims_without_any_id_are_each_scored(run):
+    claims = [claim(None, paid=paid, claim_uid=None) for paid in (900_000, 10, 12)]
+    scores = rows_of(run("claim_anomaly_scores", claims=claims), "review_rank", "paid_amount")
+    assert len(scores) == 3 and scores[0] == (1, 900_000)
+
+
+def test_reconciliation_lists_only_the_claims_that_do_not_balance(run):
+    lines = [line(1), line(1), line(2), line(3, service_status="D"), line(4)]
+    headers = [claim(n) for n in (1, 2, 3)]
+    found = run("header_line_reconciliation", claims=headers, claim_lines=lines)
+    assert rows_of(found, "claim_id", "finding", "difference") == [
+        (2, "mismatch", 50),
+        (3, "no_lines", 100),
+        (4, "no_header", -50),
+    ]
+
+
+def test_repeated_headers_do_not_repeat_lines_in_the_denial_rates(run):
+    claims = [claim(1), claim(1), claim(1, claim_status="D"), claim(2, claim_status="d")]
+    rates = run("denial_rates", claims=claims, claim_lines=[line(1), line(1, service_status="D")])
+    assert rows_of(rates, "claim_denial_rate", "line_rows", "line_denial_rate") == [(0.25, 2, 0.5)]
+
+
+def test_each_further_feed_overstates_a_months_claims_once(run):
+    roster = [enrollment(enrollment_source_description=feed) for feed in "AABC"]
+    overlaps = run("enrollment_overlaps", claims=[claim(1), claim(2)], member_months=roster)
+    assert rows_of(overlaps, "enrollment_rows", "claim_rows", "overstated_paid") == [(3, 2, 400)]
+
+
+def test_a_member_year_adds_up_months_claims_and_lines(run):
+    summary = run(
+        "member_year_summary",
+        claims=[claim(1), claim(1), claim(2, paid=7, form_type="Rx"), claim(3, claim_status="D")],
+        claim_lines=[line(1, 1), line(1, 2), line(1, 2), line(3)],
+        member_months=[enrollment(day=month(n)) for n in (1, 1, 12)],
+    )
+    shown = ("enrolled_months", "claim_rows", "service_lines", "medical_paid", "pharmacy_paid")
+    assert rows_of(summary, *shown) == [(2, 3, 2, 200, 7)]
+
+
 def test_orphan_lines_get_the_first_cause_that_applies(run):
     lines = [line(1), line(1, empi_id=2), line(2), line(3), line(3), line(1, empi_id=None)]
     headers = [claim(1), claim(2, empi_id=None)]
@@ -120,6 +184,15 @@ def test_a_missing_and_a_doubled_month_are_volume_outliers(run):
     assert found == [(month(7), "drop"), (month(8), "spike")]
 
 
+def test_a_stopped_feed_is_an_outlier_and_stray_dates_make_none(run):
+    months = {"SRC0": range(1, 13), "SRC1": range(1, 10)}
+    claims = [claim(1, month(n), source_description=feed) for feed in months for n in months[feed]]
+    strays = [claim(1, date(1990, 1, 1)), claim(1, date(2030, 1, 1))]
+    found = run("feed_volume_outliers", claims=claims * 50 + strays)
+    expected = [("SRC1", month(n), "drop") for n in (10, 11, 12)]
+    assert rows_of(found, "source_description", "month", "finding") == expected
+
+
 def test_a_full_year_of_coverage_takes_thirteen_unbroken_months(run):
     months_listed = {1: range(-11, 2), 2: range(-10, 2), 3: range(-20, 1)}
     report = run(

@@ -1,28 +1,30 @@
 """Checked reads, all-or-nothing publishing and the shared folder."""
 
+from decimal import Decimal
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import PySparkException
+from pyspark.errors import PySparkException, StreamingQueryException
 from pyspark.sql import functions as F
 
 from covermill.functions.license_codes import LEGACY_DATE_COLUMNS
 from covermill.jobs import all_jobs
 from covermill.sources.published import ConcurrentWriteError, PublishedTable
-from covermill.sources.schemas import SCHEMAS, SchemaError, conform
+from covermill.sources.schemas import SCHEMAS, SchemaError, conform, empty_table
 from covermill.sources.scratch import materialize, shared_root
-from covermill.sources.tables import empty_table, read_table
+from covermill.sources.tables import read_table
 from covermill.specs import spec_sql
 from covermill.streaming.claim_dedup import run_stream_claim_dedup
-from tests.builders import claim, line, rows_of
+from covermill.streaming.claim_totals import run_stream_claim_metrics
+from tests.builders import claim, deliver, line, rows_of
 from tests.compare import assert_same_rows, query
 
 
 def test_all_missing_and_mistyped_columns_are_named_at_once(spark):
     lines = empty_table(spark, SCHEMAS["claim_lines"])
-    wrong = lines.drop("empi_id").withColumn("paid_amount", F.lit(1.5))
-    with pytest.raises(SchemaError, match="empi_id is missing; paid_amount is double"):
+    wrong = lines.drop("empi_id").withColumn("paid_amount", F.lit("1.5"))
+    with pytest.raises(SchemaError, match="empi_id is missing; paid_amount is string"):
         conform(wrong, "claim_lines")
 
 
@@ -31,8 +33,24 @@ def test_numbers_of_other_widths_are_converted_and_delivery_columns_are_optional
     types = {"empi_id": "int", "line_number": "bigint", "paid_amount": "decimal(9,1)"}
     other = lines.withColumns({name: F.lit(1).cast(kind) for name, kind in types.items()})
     assert conform(other, "claim_lines").dtypes == lines.dtypes
-    with pytest.raises(SchemaError, match="paid_amount"):
-        conform(lines.withColumn("paid_amount", F.lit(1).cast("decimal(9,3)")), "claim_lines")
+    with pytest.raises(SchemaError, match="line_number is double"):
+        conform(lines.withColumn("line_number", F.lit(1.5)), "claim_lines")
+
+
+def test_floating_point_amounts_are_rounded_to_cents_and_text_ids_stay(spark, warehouse):
+    lines = read_table(spark, warehouse(claim_lines=[line()]), "claim_lines")
+    other = lines.withColumns({"claim_id": F.lit("007-A"), "paid_amount": F.lit(0.1 + 0.2)})
+    conformed = conform(other, "claim_lines")
+    assert rows_of(conformed, "claim_id", "paid_amount") == [("007-A", Decimal("0.30"))]
+
+
+def test_a_streamed_file_without_a_needed_column_is_refused(spark, warehouse, output_dir):
+    data_dir = warehouse(claims=[claim(1, claim_status=None)])
+    assert run_stream_claim_metrics(spark, data_dir, output_dir=output_dir).count() == 1
+    file = deliver(data_dir, "claims", [claim(2, claim_status="D")])
+    pq.write_table(pq.read_table(file).drop_columns("claim_status"), file)
+    with pytest.raises(StreamingQueryException, match="lacks the column claim_status"):
+        run_stream_claim_metrics(spark, data_dir, output_dir=output_dir)
 
 
 def test_timestamps_without_a_zone_are_taken_as_utc(spark, configure, warehouse):
@@ -124,10 +142,38 @@ def test_split_tables_keep_awkward_values_and_replace_one_part(spark, output_dir
 
     table.publish_part(table.read([names[3]]).withColumn("pos", F.lit(9)), names[3])
     assert rows_of(table.read(), "pos") == [(0,), (1,), (2,), (9,)]
+    table.publish_part(table.read([""]).withColumn("pos", F.lit(8)), "")
+    assert rows_of(table.read(), "pos") == [(0,), (2,), (8,), (9,)]
     with pytest.raises(ValueError, match="columns"):
         table.publish_part(spark.range(1), "007")
 
 
+def test_a_view_follows_its_table_and_is_repaired_on_opening(spark, output_dir):
+    table = PublishedTable(spark, f"{output_dir}/a `b`", view="followed")
+    rows = spark.tvf.posexplode(F.lit([None, "x/y"]))
+    for published in (rows.limit(0), rows):
+        table.publish_split(published, "col")
+        assert rows_of(spark.newSession().sql("SELECT * FROM followed")) == rows_of(published)
+    PublishedTable(spark, table.path).publish(rows.limit(1))
+    PublishedTable(spark, table.path, view="followed")
+    assert spark.table("followed").count() == 1
+
+
+def test_a_published_table_is_an_input_like_any_other(spark, output_dir):
+    states = spark.sql("SELECT 7L AS state_id, 'ST' AS state_code")
+    PublishedTable(spark, f"{output_dir}/jurisdictions").publish(states)
+    assert rows_of(read_table(spark, output_dir, "jurisdictions")) == [(7, "ST")]
+
+
+def test_only_folders_that_no_kept_version_needs_are_unused(spark, output_dir):
+    table = PublishedTable(spark, output_dir).publish(spark.range(1))
+    first_file = table.read().inputFiles()[0]
+    table.publish(spark.range(2)).append(spark.range(3))
+    assert table.unused_folders(keep_versions=3) == []
+    [unused] = table.unused_folders(keep_versions=2)
+    assert unused in first_file
+
+
 def test_intermediate_results_lie_in_the_shared_folder(spark):
     folder = shared_root(spark).removeprefix("file:")
     assert all(folder in path for path in materialize(spark.range(3)).inputFiles())
