@@ -26,7 +26,7 @@ from covermill.sources.tables import scan_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages of the labelled documents, and drop the texts that are in none of them."""
+    """Learn the languages of the labelled documents, and drop the texts in none of them."""
     return keep_identified(docs, fit_language_filters(docs))
 
 
@@ -66,7 +66,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the stages to the folder's ``documents``, storing each result under the stage's name."""
+    """Apply the stages to the folder's ``documents``, and store each result under its name."""
     folder = output_folder(spark, output_dir)
     docs = scan_table(spark, sf_dir, "documents")
     for name, stage in STAGES:

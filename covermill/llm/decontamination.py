@@ -139,7 +139,8 @@ def _windows(texts: DataFrame, sizes: Sequence[int] | Column) -> DataFrame:
     """One row per window of each size, with its ``start``, hash, ``words`` and ``template``."""
     last_start = F.least(F.size("words"), F.size("template")) - F.col("size") + 1
     starts = F.when(last_start >= 1, F.sequence(F.lit(1), last_start))
-    placed = texts.withColumn("size", F.explode(F.lit(sizes))).withColumn("start", F.explode(starts))
+    sized = texts.withColumn("size", F.explode(F.lit(sizes)))
+    placed = sized.withColumn("start", F.explode(starts))
     cut = {name: F.slice(name, F.col("start"), F.col("size")) for name in ("words", "template")}
     return placed.withColumns({**cut, "window": F.xxhash64(cut["template"])})
 
@@ -197,7 +198,8 @@ def _alignments(hits: DataFrame) -> DataFrame:
     originals = F.col("fillings.original")
     substitutions = F.array_distinct(F.arrays_zip(originals, F.col("fillings.value")))
     conflicts = F.size(substitutions) - F.size(F.array_distinct(originals))
-    return aligned.withColumn("consistency", 1 - conflicts / F.greatest(F.size(originals), F.lit(1)))
+    slots = F.greatest(F.size(originals), F.lit(1))
+    return aligned.withColumn("consistency", 1 - conflicts / slots)
 
 
 def _contaminated(alignments: DataFrame, rules: MatchRules) -> DataFrame:

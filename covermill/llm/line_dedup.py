@@ -82,7 +82,9 @@ def split_lines(text: str) -> Column:
 
 def _hashed_lines(texts: DataFrame, min_length: int) -> DataFrame:
     lines = texts.select("doc_id", split_lines("text").alias("lines")).select(
-        "doc_id", F.size("lines").alias("n_lines"), F.posexplode_outer("lines").alias("line", "text")
+        "doc_id",
+        F.size("lines").alias("n_lines"),
+        F.posexplode_outer("lines").alias("line", "text"),
     )
     stripped = lines.withColumn("text", F.btrim("text", F.lit(WHITE_SPACE)))
     measured = stripped.withColumn("length", F.length("text"))

@@ -42,6 +42,8 @@ _GREATEST_SLICE_BYTES = 32 << 20
 _SCORES_PER_PRODUCT = 1 << 20
 _CANDIDATE_SCHEMA = "query_id long, vec_ids array<long>, scores array<double>"
 
+_IdsAndVectors = tuple[np.ndarray, np.ndarray]
+
 
 class _Matches(NamedTuple):
     query_id: np.ndarray
@@ -149,7 +151,8 @@ def search(index: PartitionIndex, queries: DataFrame, k: int, probes: int) -> Da
         .repartition(tasks, "partition", "slice")
         .sortWithinPartitions("partition", "slice", "is_query")
     )
-    return _ranked(map_batches(met, partial(_score_slices, index.dimension, k), _CANDIDATE_SCHEMA), k)
+    scored = map_batches(met, partial(_score_slices, index.dimension, k), _CANDIDATE_SCHEMA)
+    return _ranked(scored, k)
 
 
 def nearest_neighbours(
@@ -163,19 +166,21 @@ def nearest_neighbours(
     return search(index, queries, k, probes)
 
 
-def _draw(vectors: DataFrame, size: int, dimension: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+def _draw(vectors: DataFrame, size: int, dimension: int, seed: int) -> _IdsAndVectors:
     """The ids and vectors of at most ``size`` rows. Few more than that leave their tasks."""
     draw = F.pmod(F.xxhash64(F.lit(seed), "vec_id"), F.lit(2**40)) / 2**40
     likely = vectors.where(draw * vectors.count() < 2 * size)
     return _ids_and_vectors(likely.orderBy(draw, "vec_id").limit(size).toArrow(), dimension)
 
 
-def _ids_and_vectors(rows: pa.Table | pa.RecordBatch, dimension: int) -> tuple[np.ndarray, np.ndarray]:
+def _ids_and_vectors(rows: pa.Table | pa.RecordBatch, dimension: int) -> _IdsAndVectors:
     components = np.asarray(pc.list_flatten(rows["embedding"]), np.float64)
     return np.asarray(rows["vec_id"]), components.reshape(-1, dimension)
 
 
-def _routed(vectors: DataFrame, router: Broadcast[Router], dimension: int, probes: int) -> DataFrame:
+def _routed(
+    vectors: DataFrame, router: Broadcast[Router], dimension: int, probes: int
+) -> DataFrame:
     """The vectors with their most probable partitions, as the array ``partition``."""
 
     def route(batches: Batches) -> Iterator[Columns]:
@@ -185,7 +190,8 @@ def _routed(vectors: DataFrame, router: Broadcast[Router], dimension: int, probe
             yield batch["vec_id"], batch["embedding"], lists
 
     vector_type = vectors.schema["embedding"].dataType.simpleString()
-    return map_batches(vectors, route, f"vec_id long, embedding {vector_type}, partition array<int>")
+    schema = f"vec_id long, embedding {vector_type}, partition array<int>"
+    return map_batches(vectors, route, schema)
 
 
 def _best(k: int, *parts: _Matches) -> _Matches:
@@ -232,9 +238,7 @@ def _as_candidates(matches: _Matches) -> Columns:
     return matches.query_id[starts], *lists
 
 
-def _score_all(
-    tried: Broadcast[tuple[np.ndarray, np.ndarray]], k: int, batches: Batches
-) -> Iterator[Columns]:
+def _score_all(tried: Broadcast[_IdsAndVectors], k: int, batches: Batches) -> Iterator[Columns]:
     query_ids, queries = tried.value
     best = _NO_MATCHES
     for batch in batches:
@@ -258,7 +262,8 @@ def _score_slices(dimension: int, k: int, batches: Batches) -> Iterator[Columns]
 
 def _sorted_runs(batches: Batches) -> Iterator[tuple[tuple[int, int], bool, pa.RecordBatch]]:
     for batch in batches:
-        partition, part, is_query = (np.asarray(batch[n]) for n in ("partition", "slice", "is_query"))
+        partition, part = batch["partition"].to_numpy(), batch["slice"].to_numpy()
+        is_query = np.asarray(batch["is_query"])
         starts = run_starts(partition, part, is_query)
         for start, length in zip(starts, np.diff(starts, append=batch.num_rows)):
             yield (partition[start], part[start]), is_query[start], batch.slice(start, length)

@@ -83,7 +83,8 @@ def assemble_sequences(
         F.sum("length").alias("n_tokens"), F.sort_array(F.collect_list(piece)).alias("pieces")
     )
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda joined, more: F.concat(joined, more))
-    padded_length = F.when(F.bit_count("n_tokens") == 1, F.col("n_tokens")).otherwise(sequence_length)
+    is_power_of_two = F.bit_count("n_tokens") == 1
+    padded_length = F.when(is_power_of_two, F.col("n_tokens")).otherwise(sequence_length)
     padding = F.lit(np.array(pad_id, TOKEN_ID).tobytes())
     return sequences.select(
         "sequence_id",

@@ -1,4 +1,4 @@
-"""Rows of unequal length as one flat numpy array, where row ``i`` is ``bounds[i]:bounds[i + 1]``."""
+"""Rows of unequal length as one flat array, where row ``i`` is ``bounds[i]:bounds[i + 1]``."""
 
 from __future__ import annotations
 

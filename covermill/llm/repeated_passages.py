@@ -203,7 +203,8 @@ def _wanted_counts(wanted: pa.ListArray, bounds: np.ndarray) -> np.ndarray:
 
 
 def _match_by_sorting(suffixes: DataFrame, lengths: _Lengths) -> DataFrame:
-    suffix_array = suffixes.drop("suffixes").repartition("seed").sortWithinPartitions("seed", "after")
+    by_seed = suffixes.drop("suffixes").repartition("seed")
+    suffix_array = by_seed.sortWithinPartitions("seed", "after")
     schema = "doc_id long, start_word long, end_word long, source_doc_id long"
     return map_batches(suffix_array, partial(_extend_matches, lengths), schema)
 
@@ -278,15 +279,16 @@ def _match_crowded(suffixes: DataFrame, lengths: _Lengths) -> DataFrame:
     words_before, words_after = (
         (F.length(side) / _WORD.itemsize).cast("int") for side in ("before", "after")
     )
-    left = F.col("left")
+    splits, left = F.sequence(lengths.slack - words_after, words_before), F.col("left")
     window = F.xxhash64(
         "seed",
         F.substring("before", 1, left * _WORD.itemsize),
         F.substring("after", 1, (lengths.slack - left) * _WORD.itemsize),
     )
     windows = materialize(
-        contexts.withColumn("left", F.explode(F.sequence(lengths.slack - words_after, words_before)))
-        .select("context", "left", "first", "last", window.alias("window"))
+        contexts.withColumn("left", F.explode(splits)).select(
+            "context", "left", "first", "last", window.alias("window")
+        )
     )
     sources = (
         windows.groupBy("window")
@@ -295,7 +297,7 @@ def _match_crowded(suffixes: DataFrame, lengths: _Lengths) -> DataFrame:
         .drop("last")
     )
     extents = (
-        lookup_join(windows.select("context", "left", "window"), sources, on=["window"], how="inner")
+        lookup_join(windows.drop("first", "last"), sources, on=["window"], how="inner")
         .groupBy("context", "source_doc_id")
         .agg(F.max("left").alias("most_left"), F.min("left").alias("least_left"))
     )

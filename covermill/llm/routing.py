@@ -1,8 +1,8 @@
 """Learning partitions of a vector space from a bounded sample.
 
 After Dong, Indyk, Razenshteyn and Wagner, "Learning Space Partitions for Nearest Neighbor Search"
-(2020): the sample's neighbour graph is cut into parts of equal size, and a classifier learns to tell
-from a vector in which parts its neighbours lie.
+(2020): the sample's neighbour graph is cut into parts of equal size, and a classifier learns to
+tell from a vector in which parts its neighbours lie.
 """
 
 from __future__ import annotations

@@ -2,8 +2,8 @@
 
 After Ertl, "SetSketch: Filling the Gap between MinHash and HyperLogLog" (2021). Each element gives
 every register an exponentially distributed value. The register keeps the least, truncated to a
-power of ``_BASE``, as its negated exponent. So the sketch of a union is the maximum of the sketches,
-and two sets agree in a register at least as often as their Jaccard similarity says.
+power of ``_BASE``, as its negated exponent. So the sketch of a union is the maximum of the
+sketches, and two sets agree in a register at least as often as their Jaccard similarity says.
 """
 
 from __future__ import annotations

@@ -139,7 +139,8 @@ class _PieceEncoder:
             self._forget_newer_half()
         known = self._known.get
         encoded = [known(piece) or self._learn(piece) for piece in pieces.dictionary.to_pylist()]
-        ids, bounds = from_binary(pa.array(encoded, pa.large_binary()).take(pieces.indices), TOKEN_ID)
+        in_text_order = pa.array(encoded, pa.large_binary()).take(pieces.indices)
+        ids, bounds = from_binary(in_text_order, TOKEN_ID)
         return ids, bounds[np.searchsorted(cuts, text_bounds)]
 
     def _learn(self, piece: bytes) -> bytes:

@@ -65,5 +65,5 @@ def decode_records(compressed: BinaryIO) -> Iterator[tuple[dict[str, str], bytes
                 fields[name.lower()] = value.strip()
             block = stream.read(int(fields.get("content-length", 0)))
             if stream.read(len(_END_OF_HEADER)) != _END_OF_HEADER:
-                raise WarcError(f"record {fields.get('warc-record-id')} is not of its stated length")
+                raise WarcError(f"record {fields.get('warc-record-id')} has the wrong length")
             yield fields, block

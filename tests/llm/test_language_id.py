@@ -49,15 +49,18 @@ def test_held_out_accuracy_on_the_sample_corpus(spark, sample_dir):
 
 def test_more_languages_than_one_plane_holds(filters):
     assert set(filters.languages) == set(ALPHABETS)
-    languages, _ = filters.predict(pa.array([text_in(name, 20, "new").upper() for name in ALPHABETS]))
+    texts = [text_in(name, 20, "new").upper() for name in ALPHABETS]
+    languages, _ = filters.predict(pa.array(texts))
     assert list(languages) == list(ALPHABETS)
 
 
 def test_false_positives_of_a_crowded_filter_do_not_win(filters):
     noise = np.random.default_rng(0).random(filters.planes.shape[1]) < 0.9
-    crowded = LanguageFilters(filters.languages, filters.planes | [noise * np.uint8(1), noise * np.uint8(0)])
+    crowded = LanguageFilters(filters.languages, filters.planes.copy())
+    crowded.planes[0] |= noise
     other = filters.languages[-1]
-    unknown = " ".join("".join(random.Random(i).choices("жзийклмнопрстуф", k=9)) for i in range(900))
+    letters = "жзийклмнопрстуф"
+    unknown = " ".join("".join(random.Random(i).choices(letters, k=9)) for i in range(900))
     languages, scores = crowded.predict(pa.array([f"{text_in(other, 2000, 0)} {unknown}"]))
     assert crowded.false_positive_rates[0] > scores[0]
     assert languages[0] == other
@@ -70,7 +73,8 @@ def test_the_whole_text_decides(documents, filters):
 
 def test_odd_rows(documents, filters):
     known = text_in("l3", 9, 0)
-    rows = [(1, None), (2, ""), (3, "12 + 3 = ² Ⅷ 😀"), (4, "ЖЖЖ"), (None, known), (5, known), (5, known)]
+    rows = [(1, None), (2, ""), (3, "12 + 3 = ² Ⅷ 😀"), (4, "ЖЖЖ")]
+    rows += [(None, known), (5, known), (5, known)]
     result = identify_languages(documents(rows), filters).collect()
     by_id = {row.doc_id: (row.lang_pred, row.score) for row in result}
     assert len(result) == len(rows)
@@ -80,7 +84,8 @@ def test_odd_rows(documents, filters):
 
 
 def test_rejected_documents_go_and_missing_labels_are_filled(documents, filters):
-    table = documents({1: text_in("l2", 30, 0), 2: text_in("l2", 30, 1), 3: "ЖЖЖ", 4: None, 5: "42"})
+    known = {1: text_in("l2", 30, 0), 2: text_in("l2", 30, 1)}
+    table = documents(known | {3: "ЖЖЖ", 4: None, 5: "42"})
     table = table.withColumn("lang", F.when(F.col("doc_id") == 1, "given"))
     kept = keep_identified(table, filters)
     assert kept.columns == table.columns

@@ -37,7 +37,8 @@ def deduplicated(table, *rules):
 
 
 def test_bitmaps_are_runs_of_kept_lines(documents):
-    texts = {1: f"{LINE}\nb\nc\n \t{LINE.upper()}\r\n{LINE}\nf", 2: LINE, 3: f"{LINE}\n{LINE}", 4: "x"}
+    mixed = f"{LINE}\nb\nc\n \t{LINE.upper()}\r\n{LINE}\nf"
+    texts = {1: mixed, 2: LINE, 3: f"{LINE}\n{LINE}", 4: "x"}
     assert sorted(line_keep_bitmaps(documents(texts)).collect()) == [
         (1, 6, 3, [(1, 2), (5, 1)]),
         (2, 1, 1, []),
@@ -49,7 +50,7 @@ def test_what_does_not_count_as_shared(documents):
     texts = {
         1: f"{short}\n{in_two}\n{in_two}\né{LINE}\n{LINE}",
         2: f"{short}\n{in_two}\né{LINE}\n{LINE}",
-        3: f"{short}\nÉ{LINE}\n{LINE} ",
+        3: f"{short}\nÉ{LINE}\n{LINE}\u00a0",
     }
     assert deduplicated(documents(texts)) == texts
 
@@ -61,7 +62,8 @@ def test_hot_lines_match_brute_force(documents, salted_joins, min_documents):
     texts = {i: "\n".join(draw.choices(lines, weights, k=draw.randint(1, 9))) for i in range(500)}
     # A line can be hot and yet be in too few documents.
     texts |= dict.fromkeys([500, 501], "\n".join([LINE] * 400))
-    assert deduplicated(documents(texts), 20, min_documents) == brute_force(texts, 20, min_documents)
+    rules = 20, min_documents
+    assert deduplicated(documents(texts), *rules) == brute_force(texts, *rules)
 
 
 def test_odd_and_very_long_texts(documents):

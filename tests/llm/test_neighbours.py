@@ -27,7 +27,8 @@ def embeddings(spark):
 def clustered(count, clusters=20):
     random = np.random.default_rng(0)
     centres = random.standard_normal((clusters, 16))
-    vectors = centres[random.integers(clusters, size=count)] + 0.3 * random.standard_normal((count, 16))
+    vectors = centres[random.integers(clusters, size=count)]
+    vectors += 0.3 * random.standard_normal((count, 16))
     return (vectors * random.uniform(0.5, 2, (count, 1))).astype(np.float32)
 
 
@@ -41,12 +42,14 @@ def brute_force(vectors, query_ids, k):
 
 
 def recall(found, expected):
-    return len({(q, v, s) for q, _, v, s in found} & {(q, v, s) for q, _, v, s in expected}) / len(expected)
+    found, expected = ({(q, v, score) for q, _, v, score in rows} for rows in (found, expected))
+    return len(found & expected) / len(expected)
 
 
 def test_recall_on_the_sample_embeddings(spark, sample_dir):
     data_dir = sample_dir.replace("sf0.01", "sf0.1")
-    vectors = pq.read_table(f"{data_dir}/embeddings.parquet").sort_by("vec_id")["embedding"].to_pylist()
+    table = pq.read_table(f"{data_dir}/embeddings.parquet")
+    vectors = table.sort_by("vec_id")["embedding"].to_pylist()
     found = nearest_embeddings(spark, data_dir).collect()
     expected = brute_force(vectors, range(0, len(vectors), 20), 20)
     assert len(found) == len(expected) and recall(found, expected) >= 0.9
@@ -58,7 +61,8 @@ def test_clusters_need_few_probes_and_every_row_is_indexed(embeddings):
     index, queries = build_index(table, sample_size=1_000), table.where("vec_id % 20 = 0")
     assert sum(index.partition_sizes) == index.vectors.count() == 6_000
     probes = len(index.partition_sizes) // 4
-    measured = recall(search(index, queries, 10, probes).collect(), brute_force(vectors, range(0, 6_000, 20), 10))
+    expected = brute_force(vectors, range(0, 6_000, 20), 10)
+    measured = recall(search(index, queries, 10, probes).collect(), expected)
     assert measured >= 0.9
     assert recall_by_probes(index, queries, 10)[probes - 1] == pytest.approx(measured)
 

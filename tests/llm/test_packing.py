@@ -48,8 +48,9 @@ def test_the_sample_corpus(spark, sample_dir, ids_of):
 
 @pytest.mark.parametrize("partitions", [1, 20])
 def test_odd_rows_come_back_whole(documents, encoder, ids_of, partitions):
-    rows = [*enumerate(ODD_TEXTS), (None, "no id"), (30, "twice"), (30, "twice"), (31, prose(9_000, 0))]
-    pieces = in_sequence_order(pack_documents(documents(rows, partitions), encoder, 64).collect(), 64)
+    rows = [*enumerate([*ODD_TEXTS, prose(9_000, 0)]), (None, "no id"), *[(30, "twice")] * 2]
+    packed = pack_documents(documents(rows, partitions), encoder, 64)
+    pieces = in_sequence_order(packed.collect(), 64)
     numbers = np.cumsum([piece.start == 0 for piece in pieces])
     rebuilt = []
     for _, numbered in groupby(zip(numbers, pieces), key=lambda pair: pair[0]):
@@ -60,11 +61,12 @@ def test_odd_rows_come_back_whole(documents, encoder, ids_of, partitions):
 
 
 @pytest.mark.parametrize(("words", "last_length"), [(10, 8), (11, 4), (15, 8)])
-def test_sequences_are_padded_except_at_a_power_of_two(documents, encoder, ids_of, words, last_length):
+def test_padding_stops_at_a_power_of_two(documents, encoder, ids_of, words, last_length):
     ids = ids_of("a " * words)
     pieces = pack_documents(documents({7: "a " * words}), encoder, 8)
-    first, last = assemble_sequences(pieces, pad_id=70_000, sequence_length=8).sort("sequence_id").collect()
-    assert np.frombuffer(first.ids + last.ids, "<u4").tolist() == (ids + [70_000] * 8)[: 8 + last_length]
+    first, last = sorted(assemble_sequences(pieces, pad_id=70_000, sequence_length=8).collect())
+    padded = (ids + [70_000] * 8)[: 8 + last_length]
+    assert np.frombuffer(first.ids + last.ids, "<u4").tolist() == padded
     assert last.boundaries == [(0, len(ids) - 8, 7, 8)]
 
 

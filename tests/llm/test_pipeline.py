@@ -14,13 +14,17 @@ def stage_outputs(spark, tmp_path):
     """Runs the pipeline and gives the rows that each stage stored."""
 
     def run(rows, benchmark_text):
-        rows = [(i, text, "xx" if i != 1 else None, None, text and len(text) or None) for i, text in rows]
+        rows = [
+            (doc_id, text, None if doc_id == 1 else "xx", None, len(text) if text else None)
+            for doc_id, text in rows
+        ]
         table = with_clashing_columns(spark.createDataFrame(rows, SCHEMA))
         table.write.parquet(f"{tmp_path}/documents.parquet")
         items = spark.createDataFrame([(1, benchmark_text)], "item_id long, text string")
         items.write.parquet(f"{tmp_path}/benchmark.parquet")
         pieces = corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out")
-        stored = [spark.read.parquet(f"{tmp_path}/out/{name}") for name, _ in corpus_pipeline.STAGES]
+        names = [name for name, _ in corpus_pipeline.STAGES]
+        stored = [spark.read.parquet(f"{tmp_path}/out/{name}") for name in names]
         assert all(output.dtypes == table.dtypes for output in stored[:-1])
         return [output.collect() for output in [*stored[:-1], pieces]]
 

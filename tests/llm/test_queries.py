@@ -22,7 +22,9 @@ def test_the_result_is_that_of_the_sql(spark, sample_dir, name):
     assert_same_rows(getattr(queries, name)(spark, sample_dir).toArrow(), expected)
 
 
-@pytest.mark.parametrize("name", ["contaminated_documents", "document_shards", "deduplicated_lines"])
+@pytest.mark.parametrize(
+    "name", ["contaminated_documents", "document_shards", "deduplicated_lines"]
+)
 def test_only_built_in_operators_run(spark, sample_dir, monkeypatch, name):
     frames, write = [], DataFrameWriter.parquet
 

@@ -23,13 +23,17 @@ def test_the_sketch_of_a_union_is_the_merge_of_the_sketches(size):
     assert union.all() and not empty.any()
 
 
-@pytest.mark.parametrize(("only_first", "common", "only_second"), [(0, 17, 3), (50, 900, 50), (400, 300, 100), (9, 0, 9)])
+@pytest.mark.parametrize(
+    ("only_first", "common", "only_second"), [(0, 17, 3), (50, 900, 50), (400, 300, 100), (9, 0, 9)]
+)
 def test_estimates_centre_on_the_true_similarity(only_first, common, only_second):
     estimates, total = [], only_first + common + only_second
     for seed in range(40):
-        first, second = elements(total, seed)[: only_first + common], elements(total, seed)[only_first:]
+        union = elements(total, seed)
+        first, second = union[: only_first + common], union[only_first:]
         pair = sketches(first, second)
-        estimates += [*set_sketch.estimate_similarity(pair[0], len(first), pair[1:], np.array([len(second)]))]
+        sizes = np.array([len(second)])
+        estimates.extend(set_sketch.estimate_similarity(pair[0], len(first), pair[1:], sizes))
     assert np.mean(estimates) == pytest.approx(common / total, abs=0.02)
     assert np.std(estimates) < 0.04
 
@@ -39,7 +43,8 @@ def test_pairs_at_the_threshold_pass_and_far_ones_do_not(common, expected):
     for seed in range(300):
         union = elements(740 - common, seed)
         pair = sketches(union[:370], union[-370:])
-        assert set_sketch.may_be_similar(pair[0], 370, pair[1:], np.array([370]), 0.85) == [expected]
+        [possible] = set_sketch.may_be_similar(pair[0], 370, pair[1:], np.array([370]), 0.85)
+        assert possible == expected
 
 
 def test_lower_thresholds_get_narrower_bands():

@@ -57,7 +57,8 @@ def test_light_keys_are_not_divided(spark):
 
 
 def test_nulls_repeats_and_giants(spark):
-    rows = [(None, None, None), (None, 1, 0), ("a", None, -5), ("b", 2, 10**12), *[("c", 3, 7)] * 500]
+    rows = [(None, None, None), (None, 1, 0), ("a", None, -5), ("b", 2, 10**12)]
+    rows += [("c", 3, 7)] * 500
     shards = sharded(spark, rows, 3)
     assert [row[:3] for shard in shards.values() for row in shard] == rows
 

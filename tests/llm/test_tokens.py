@@ -15,13 +15,14 @@ from covermill.llm.tokens import DocumentEncoder, tokenizer_path
 from tests.llm.texts import ODD_TEXTS, prose
 
 FRAGMENTS = [
-    *"aZéÉßÿÞ×İΣς日😀 \n\t\r \u0085 　́\x00\x1c.,;:!?()'-7",
+    *"aZéÉßÿÞ×İΣς日😀 \n\t\r\u00a0\u0085\u2003\u3000\u0301\x00\x1c.,;:!?()'-7",
     *["  ", "\n\n", "'s", "'LL", " the", "The", "<|endoftext|>", "<|startoftext|>", "</w>"],
 ]
 
 
 def assert_encodes_like_the_library(spark, path, texts):
-    ids, bounds = DocumentEncoder.load(spark, str(path), end_id=2).encode(pa.array(texts, pa.string()))
+    encoder = DocumentEncoder.load(spark, str(path), end_id=2)
+    ids, bounds = encoder.encode(pa.array(texts, pa.string()))
     whole = Tokenizer.from_file(str(path)).encode_batch(texts, add_special_tokens=False)
     for text, actual, expected in zip(texts, np.split(ids, bounds[1:-1]), whole):
         assert actual.tolist() == [*expected.ids, 2], repr(text)

@@ -42,7 +42,8 @@ def test_every_payload_comes_back_and_is_stored_once(spark, archive, salted_join
     # The last page is made up to look like the start of another record.
     texts = [*ODD_TEXTS, prose(300_000, 0), "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n"]
     html = dict(enumerate([*texts, *texts, *["<p>hot</p>"] * 300]))
-    folder = archive([(i, f"http://a.example/{i}", text) for i, text in html.items()], max_file_bytes=9_000)
+    pages = [(page_id, f"http://a.example/{page_id}", text) for page_id, text in html.items()]
+    folder = archive(pages, max_file_bytes=9_000)
     last_with = {(text or "").encode(): page_id for page_id, text in html.items()}
     rows = read_archives(spark, folder).collect()
     assert sorted(row.page_id for row in rows) == list(html)
@@ -53,7 +54,8 @@ def test_every_payload_comes_back_and_is_stored_once(spark, archive, salted_join
         expected = ("response", None) if row.page_id == response else ("revisit", response)
         assert (row.record_type, row.refers_to) == expected
     assert len(files_of(folder)) > 8
-    assert sum(gzip.decompress(file.read_bytes()).count(b"<p>hot") for file in files_of(folder)) == 1
+    content = b"".join(gzip.decompress(file.read_bytes()) for file in files_of(folder))
+    assert content.count(b"<p>hot") == 1
 
 
 def test_the_headers_of_a_revisit(archive):
@@ -75,11 +77,10 @@ def test_the_headers_of_a_revisit(archive):
 
 
 def test_small_payloads_null_ids_and_repeated_rows(spark, archive):
-    rows = [(1, "u", "ab"), (2, "u", "ab"), (None, "u", "long"), *[(3, "u", "long"), (4, "u", "long")] * 2]
+    rows = [(1, "u", "ab"), (2, "u", "ab"), *[(i, "u", "long") for i in (None, 3, 3, 4, 4)]]
     stored = read_archives(spark, archive(rows, min_payload_bytes=3), with_payloads=False)
-    assert stored.select("page_id", "refers_to").sort("page_id").collect() == [
-        (None, None), (1, None), (2, None), (3, 4), (3, 4), (4, None), (4, None),
-    ]
+    expected = [(None, None), (1, None), (2, None), (3, 4), (3, 4), (4, None), (4, None)]
+    assert stored.select("page_id", "refers_to").sort("page_id").collect() == expected
 
 
 def test_files_of_failed_attempts_are_ignored_and_a_finished_folder_is_refused(spark, archive):

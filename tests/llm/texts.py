@@ -12,8 +12,8 @@ ODD_TEXTS = [
     " \t\r\n\v\f",
     "x",
     "\n\nstarts and ends with line feeds\n\n",
-    "ÀÉÎ ß İ ǅ Σίσυφος ПРИВЕТ 日本語のテキスト 😀 é",
-    "no break and\u0085other   spaces  \n  here\x00\x1f",
+    "ÀÉÎ ß İ ǅ Σίσυφος ПРИВЕТ 日本語のテキスト 😀 e\u0301",
+    "no\u00a0break\u2003and\u0085other \u00a0 spaces  \n  here\x00\x1f",
     "it's 1,234.50 <|endoftext|> isn't it?! (yes).",
     "y" * 20_000,
 ]
