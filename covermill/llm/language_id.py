@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from covermill.functions.arrays import constant_array
 from covermill.llm.corpus import select_replacing, texts_of, unused_name
 from covermill.llm.hashing import GOLDEN_GAMMA, mix
-from covermill.llm.ragged import row_numbers, run_starts
+from covermill.llm.ragged import bounds_of, row_numbers, run_starts
 from covermill.llm.tasks import Batches, Columns, in_steps, map_batches, ship_package
 from covermill.sources.scratch import materialize
 
@@ -44,7 +44,9 @@ _SLOTS = 1 << _SLOT_BITS
 _MIN_FREQUENCY = 2e-6
 _MIN_SHARE_OF_GREATEST = 0.25
 
-_STEP_BYTES = 1 << 18
+# The characters that are hashed at a time.
+_STEP = 1 << 18
+
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little")
 
 
@@ -137,7 +139,7 @@ def identify_languages(documents: DataFrame, filters: LanguageFilters) -> DataFr
 
 
 def keep_identified(
-    documents: DataFrame, filters: LanguageFilters, min_score: float = 0.2
+    documents: DataFrame, filters: LanguageFilters, min_score: float = 0.65
 ) -> DataFrame:
     """The documents in a learned language, with ``lang`` set to it where it was null.
 
@@ -150,7 +152,7 @@ def keep_identified(
     @F.arrow_udf("string")
     def accepted_language(texts: pa.Array) -> pa.Array:
         accepted = []
-        for batch in in_steps([pa.record_batch([texts], ["text"])], "text", _STEP_BYTES):
+        for batch in in_steps([pa.record_batch([texts], ["text"])], "text"):
             languages, scores = shared.value.predict(batch["text"])
             is_accepted = (languages != UNDETERMINED) & (scores >= min_score)
             accepted.extend(np.where(is_accepted, languages, None))
@@ -209,13 +211,21 @@ def _letters() -> np.ndarray:
 
 
 def _ngrams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each length, the row and hash of the n-grams of all words, whose two ends count."""
+    """The rows and hashes of the n-grams of all words, whose two ends count as characters."""
     lowered = pc.utf8_lower(texts)
     joined = " ".join(["", *lowered.to_pylist(), ""])
-    letters = _letters().take(np.frombuffer(joined.encode("utf-32-le"), "<u4"))
-    rows = np.append(row_numbers(pc.utf8_length(lowered).to_numpy() + 1), 0)
-    is_letter = letters > 0
+    first_characters = bounds_of(pc.utf8_length(lowered).to_numpy() + 1)
+    # Even one very long text is taken in steps, which overlap by less than an n-gram.
+    for start in range(0, len(joined), _STEP):
+        step = joined[start : start + _STEP + max(_NGRAM_LENGTHS) - 1]
+        letters = _letters().take(np.frombuffer(step.encode("utf-32-le"), "<u4"))
+        rows = row_numbers(np.diff(first_characters.clip(start, start + _STEP)))
+        for positions, hashes in _hash_ngrams(letters):
+            yield rows.take(positions), hashes
+
 
+def _hash_ngrams(letters: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    is_letter = letters > 0
     hashes, in_one_word = letters.astype(np.uint64), is_letter
     for length in range(1, max(_NGRAM_LENGTHS) + 1):
         if length > 1:
@@ -224,8 +234,8 @@ def _ngrams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             inner = is_letter[length - 2 : -1]
             in_one_word = inner if length == 3 else in_one_word[:-1] & inner
         if length in _NGRAM_LENGTHS:
-            starts = np.flatnonzero(in_one_word)
-            yield rows.take(starts), mix(hashes.take(starts) * GOLDEN_GAMMA + np.uint64(length))
+            positions = np.flatnonzero(in_one_word[:_STEP])
+            yield positions, mix(hashes.take(positions) * GOLDEN_GAMMA + np.uint64(length))
 
 
 def _count_ngrams(batches: Batches) -> Iterator[Columns]:
@@ -239,5 +249,5 @@ def _count_ngrams(batches: Batches) -> Iterator[Columns]:
 
 
 def _predict(filters: Broadcast[LanguageFilters], batches: Batches) -> Iterator[Columns]:
-    for batch in in_steps(batches, "text", _STEP_BYTES):
+    for batch in in_steps(batches, "text"):
         yield batch["doc_id"], *filters.value.predict(batch["text"])

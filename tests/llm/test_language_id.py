@@ -71,6 +71,13 @@ def test_the_whole_text_decides(documents, filters):
     assert identify_languages(documents({1: text}), filters).first().lang_pred == "l7"
 
 
+def test_the_size_of_the_steps_changes_nothing(filters, monkeypatch):
+    texts = pa.array([text_in("l1", 9, 0), "", "é", text_in("l5", 7, 0) + text_in("l9", 3, 0)])
+    _, at_once = filters.predict(texts)
+    monkeypatch.setattr(language_id, "_STEP", 7)
+    assert np.array_equal(filters.predict(texts)[1], at_once)
+
+
 def test_odd_rows(documents, filters):
     known = text_in("l3", 9, 0)
     rows = [(1, None), (2, ""), (3, "12 + 3 = ² Ⅷ 😀"), (4, "ЖЖЖ")]
