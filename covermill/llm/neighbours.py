@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from covermill.functions.arrays import constant_array
-from covermill.llm.ragged import ranges, run_starts
+from covermill.llm.ragged import bounds_of, ranges, run_starts
 from covermill.llm.routing import Router, fit_router
 from covermill.llm.tasks import Batches, Columns, map_batches
 from covermill.operators.joins import shuffle_partitions
@@ -92,7 +92,7 @@ def build_index(
     router = fit_router(sample, max(min(wanted, len(sample) // _SAMPLED_PER_PARTITION), 1))
 
     shared = embeddings.sparkSession.sparkContext.broadcast(router)
-    routed = _routed(vectors, shared, dimension, probes=1)
+    routed = _routed(vectors, shared, dimension, lambda rankings: np.ones(len(rankings), int))
     stored = materialize(routed.withColumn("partition", F.col("partition")[0]))
     sizes = dict(stored.groupBy("partition").count().collect())
     return PartitionIndex(
@@ -127,6 +127,7 @@ def search(index: PartitionIndex, queries: DataFrame, k: int, probes: int) -> Da
 
     Queries have the columns of embeddings, and unusable ones find nothing. A query never finds a
     row with its own id. Ties go to the smaller id, and an id is listed once, with its best score.
+    A query whose partitions hold too few rows goes on to the next ones.
 
     Returns:
         ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the inner product in doubles.
@@ -140,8 +141,9 @@ def search(index: PartitionIndex, queries: DataFrame, k: int, probes: int) -> Da
     candidates = index.vectors.withColumns(
         {"slice": F.pmod(F.hash("vec_id"), slices), "is_query": F.lit(False)}
     )
+    count = partial(_probe_counts, np.array(index.partition_sizes), probes, k)
     probing = (
-        _routed(usable_vectors(queries, index.dimension), index.router, index.dimension, probes)
+        _routed(usable_vectors(queries, index.dimension), index.router, index.dimension, count)
         .withColumn("partition", F.explode("partition"))
         .withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1)))
         .withColumn("is_query", F.lit(True))
@@ -179,14 +181,19 @@ def _ids_and_vectors(rows: pa.Table | pa.RecordBatch, dimension: int) -> _IdsAnd
 
 
 def _routed(
-    vectors: DataFrame, router: Broadcast[Router], dimension: int, probes: int
+    vectors: DataFrame,
+    router: Broadcast[Router],
+    dimension: int,
+    count: Callable[[np.ndarray], np.ndarray],
 ) -> DataFrame:
-    """The vectors with their most probable partitions, as the array ``partition``."""
+    """The vectors with an array ``partition`` of as many as ``count`` gives for their rankings."""
 
     def route(batches: Batches) -> Iterator[Columns]:
         for batch in batches:
-            best = router.value.ranking(_ids_and_vectors(batch, dimension)[1])[:, :probes]
-            lists = pa.FixedSizeListArray.from_arrays(best.astype(np.int32).ravel(), best.shape[1])
+            rankings = router.value.ranking(_ids_and_vectors(batch, dimension)[1])
+            counts = count(rankings)
+            chosen = rankings[np.arange(rankings.shape[1]) < counts[:, None]]
+            lists = pa.ListArray.from_arrays(bounds_of(counts), chosen)
             yield batch["vec_id"], batch["embedding"], lists
 
     vector_type = vectors.schema["embedding"].dataType.simpleString()
@@ -194,6 +201,12 @@ def _routed(
     return map_batches(vectors, route, schema)
 
 
+def _probe_counts(sizes: np.ndarray, probes: int, k: int, rankings: np.ndarray) -> np.ndarray:
+    """The given number of probes, or as many more as it takes to reach ``k`` other rows."""
+    too_few = np.count_nonzero(sizes[rankings].cumsum(axis=1) <= k, axis=1)
+    return np.minimum(np.maximum(too_few + 1, probes), len(sizes))
+
+
 def _best(k: int, *parts: _Matches) -> _Matches:
     """The ``k`` best matches of each query in rank order, with each vector once."""
     query_id, vec_id, score = map(np.concatenate, zip(*parts))

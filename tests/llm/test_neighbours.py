@@ -76,6 +76,11 @@ def test_all_probes_are_exact_with_a_hot_vector_and_ties(embeddings, configure):
     assert sorted(found.collect()) == brute_force(vectors, range(0, 1_800, 20), 5)
 
 
+def test_a_query_probes_on_until_it_has_enough_candidates(embeddings):
+    table = embeddings(enumerate(clustered(400)))
+    assert search(build_index(table), table.where("vec_id < 3"), k=300, probes=1).count() == 900
+
+
 def test_unusable_vectors_take_no_part(embeddings):
     unusable = [None, [], [0, 0], [1, None], [1, math.nan], [-math.inf, 1], [1, 1, 1]]
     usable = [(10, [1, 0]), (11, [-2, 1]), (11, [-2, 1]), (12, [3, 3]), (None, [9, 9])]
