@@ -8,7 +8,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, date, datetime
 from functools import partial
 from typing import get_type_hints
@@ -49,10 +49,10 @@ _OPTION_TYPES = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="covermill", description="Run one job.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(
             name,
@@ -70,19 +70,20 @@ def _add_arguments(command: argparse.ArgumentParser, job: Job) -> None:
     command.add_argument(
         "--result", metavar="FOLDER", help="write the result to this new folder, not the screen"
     )
-    parameters = inspect.signature(job).parameters
-    for name, kind in get_type_hints(job).items():
-        if kind in _OPTION_TYPES and name != "data_dir":
-            flag = f"--{name.replace('_', '-')}"
-            command.add_argument(flag, default=parameters[name].default, **_OPTION_TYPES[kind])
+    _spark, _data_dir, *options = inspect.signature(job).parameters.values()
+    for option in options:
+        if (kind := get_type_hints(job)[option.name]) in _OPTION_TYPES:
+            flag = f"--{option.name.replace('_', '-')}"
+            command.add_argument(flag, default=option.default, **_OPTION_TYPES[kind])
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
-    job, result_folder = options.pop("job"), options.pop("result")
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
+    """Run one of ``jobs``, which by default are those of :func:`covermill.jobs.all_jobs`."""
+    options = vars(build_parser(jobs).parse_args(arguments))
+    job, data_dir, result_folder = (options.pop(name) for name in ("job", "data_dir", "result"))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("covermill").setLevel(logging.INFO)
-    result = job(build_session(f"covermill {job.__name__}"), **options)
+    result = job(build_session(f"covermill {job.__name__}"), data_dir, **options)
     if result_folder:
         result.write.parquet(result_folder)
     else:

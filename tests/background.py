@@ -13,7 +13,7 @@ def run_for_each_name(
 ) -> Iterator[dict[str, Future]]:
     """The body of a class fixture: starts ``run`` for the ``name`` of each test of the class."""
     tests = [item for item in request.session.items if item.cls is request.cls]
-    names = [test.callspec.params["name"] for test in tests]
+    names = dict.fromkeys(test.callspec.params["name"] for test in tests)
     pool = ThreadPoolExecutor(4)
     yield {name: pool.submit(run, name) for name in names}
     pool.shutdown(cancel_futures=True)

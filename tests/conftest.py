@@ -6,8 +6,9 @@ import os
 from collections.abc import Callable, Iterator
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from covermill.jobs import all_jobs
 from covermill.session import build_session
 from tests.builders import write_tables
 from tests.messy import messy_tables
@@ -65,6 +66,12 @@ def warehouse(tmp_path_factory: pytest.TempPathFactory) -> Callable[..., str]:
     return lambda **tables: write_tables(tmp_path_factory.mktemp("tables"), **tables)
 
 
+@pytest.fixture
+def run(spark: SparkSession, warehouse: Callable[..., str]) -> Callable[..., DataFrame]:
+    """Runs a job, given by name, on the given rows."""
+    return lambda name, **tables: all_jobs()[name](spark, warehouse(**tables))
+
+
 @pytest.fixture
 def output_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return str(tmp_path_factory.mktemp("output"))

@@ -7,21 +7,18 @@ from covermill.operators import joins
 from covermill.specs import has_spec, spec_sql
 from tests.background import run_for_each_name
 from tests.compare import assert_same_rows, query
+from tests.recording import assert_sound_plans, recorded_runs
 
 JOBS = all_jobs()
 
 pytestmark = pytest.mark.parametrize("name", [name for name in JOBS if has_spec(name)])
 
 
-def running_jobs(request, spark, data_dir):
-    return run_for_each_name(request, lambda name: JOBS[name](spark, data_dir).toArrow())
-
-
 class TestOnTheSampleTables:
     @pytest.fixture(scope="class")
     @staticmethod
     def results(request, spark, sample_dir):
-        yield from running_jobs(request, spark, sample_dir)
+        yield from run_for_each_name(request, lambda name: JOBS[name](spark, sample_dir).toArrow())
 
     def test_result(self, results, sample_dir, name):
         assert_same_rows(results[name].result(), query(sample_dir, spec_sql(name)))
@@ -31,13 +28,17 @@ class TestOnMessyTablesWithSaltedJoinsInAnotherTimeZone:
     @pytest.fixture(scope="class")
     @staticmethod
     def results(request, spark, messy_dir):
-        session = spark.newSession()
-        session.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
-        session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-        with pytest.MonkeyPatch.context() as patch:
+        options = {
+            "spark.sql.session.timeZone": "America/Los_Angeles",
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+        }
+        with pytest.MonkeyPatch.context() as patch, recorded_runs(spark) as run:
             # A small sample of so few rows would show no hot key.
             patch.setattr(joins, "_SAMPLE_FRACTION", 1.0)
-            yield from running_jobs(request, session, messy_dir)
+            yield from run_for_each_name(request, lambda name: run(name, messy_dir, options))
 
     def test_result(self, results, messy_dir, name):
-        assert_same_rows(results[name].result(), query(messy_dir, spec_sql(name)))
+        assert_same_rows(results[name].result().rows, query(messy_dir, spec_sql(name)))
+
+    def test_the_plans_for_large_tables_are_sound(self, results, name):
+        assert_sound_plans(name, results[name].result().plans)

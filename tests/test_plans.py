@@ -1,49 +1,26 @@
 """The physical plans stay ones that hold on a cluster."""
 
 import re
-import uuid
-from collections import defaultdict
 
 import pytest
-from pyspark.sql import DataFrameWriter
 
 from covermill.jobs import all_jobs
 from tests.background import run_for_each_name
 from tests.builders import STATE, write_tables
+from tests.recording import assert_sound_plans, recorded_runs
 
 JOBS = all_jobs()
 
-# The only jobs that need the free-text remark, which is most of a claim's bytes.
-WHOLE_ROW_JOBS = {"claims_latest_upsert", "claims_file_load", "stream_claim_dedup"}
-
-
-def plan_of(frame) -> str:
-    return frame._jdf.queryExecution().executedPlan().toString()
-
 
 @pytest.fixture(scope="module")
 def plans_of(spark):
     """Runs a job in a session of its own, and gives the plans of its writes and of its result."""
-    written = defaultdict(list)
-    write = DataFrameWriter.parquet
 
-    def record_and_write(writer, path):
-        written[writer._df.sparkSession.conf.get("tests.run")].append(plan_of(writer._df))
-        write(writer, path)
+    def plans(name, data_dir, broadcast_limit="10m"):
+        return run(name, data_dir, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}).plans
 
-    def run(name, data_dir, broadcast_limit="10m"):
-        session, run_id = spark.newSession(), uuid.uuid4().hex
-        session.conf.set("tests.run", run_id)
-        session.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
-        session.conf.set("spark.sql.maxMetadataStringLength", "10000")
-        result = JOBS[name](session, data_dir)
-        plans = [*written[run_id], plan_of(result)]
-        result.collect()
-        return "\n".join(plans)
-
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(DataFrameWriter, "parquet", record_and_write)
-        yield run
+    with recorded_runs(spark) as run:
+        yield plans
 
 
 @pytest.mark.parametrize("name", JOBS)
@@ -56,10 +33,7 @@ class TestEveryJobOnEmptyTables:
         yield from run_for_each_name(request, lambda name: plans_of(name, inputs.get(name, tables)))
 
     def test_it_runs_with_a_sound_plan(self, runs, name):
-        plans = runs[name].result()
-        assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|collect_", plans)
-        assert not re.search(r"Sort .*\n.*Exchange SinglePartition", plans)
-        assert name in WHOLE_ROW_JOBS or not re.search("ReadSchema: .*remark", plans)
+        assert_sound_plans(name, runs[name].result())
 
 
 def test_the_claim_metrics_push_their_filters_into_the_scans(plans_of, sample_dir):
@@ -74,6 +48,12 @@ def test_the_claim_metrics_push_their_filters_into_the_scans(plans_of, sample_di
         assert condition in pushed
 
 
+def test_a_refresh_pushes_its_months_into_the_scans(plans_of, sample_dir):
+    plans = plans_of("claim_metrics_incremental_refresh", sample_dir)
+    pushed = " ".join(re.findall("PushedFilters: .*", plans))
+    assert "In(incurred_from_month_id, [" in pushed and "In(month_date_id, [" in pushed
+
+
 def test_partitioned_inputs_are_pruned(spark, plans_of, sample_dir, tmp_path):
     claims = spark.read.parquet(f"{sample_dir}/claims.parquet")
     claims.write.partitionBy("population_id").format("parquet").save(f"{tmp_path}/claims.parquet")

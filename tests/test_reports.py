@@ -4,7 +4,6 @@ from datetime import date, timedelta
 
 import pytest
 
-from covermill.jobs import all_jobs
 from tests.builders import (
     LOAD_TIME,
     agent,
@@ -18,11 +17,6 @@ from tests.builders import (
 )
 
 
-@pytest.fixture
-def run(spark, warehouse):
-    return lambda name, **tables: all_jobs()[name](spark, warehouse(**tables))
-
-
 def month(number):
     """The first day of a month, counted from January 2000 as month 1."""
     years, index = divmod(number - 1, 12)
