@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from covermill.cli import main
 from covermill.llm.corpus import WHITE_SPACE, select_replacing, unused_name
 from covermill.llm.decontamination import remove_contaminated
 from covermill.llm.language_id import fit_language_filters, keep_identified
@@ -74,3 +75,7 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         result.write.parquet(f"{folder}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    main(jobs={"run": run})

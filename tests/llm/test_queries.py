@@ -2,24 +2,20 @@
 
 import re
 
-import duckdb
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from covermill.llm import queries
+from covermill import cli
+from covermill.llm.__main__ import QUERIES
 from covermill.specs import spec_sql
-from tests.compare import assert_same_rows
+from tests.compare import assert_matches_sql
 
 
 @pytest.mark.parametrize(
     "name", ["repeated_passages", "archived_pages", "deduplicated_lines", "near_duplicate_groups"]
 )
 def test_the_result_is_that_of_the_sql(spark, sample_dir, name):
-    with duckdb.connect() as connection:
-        for table in ("documents", "pages"):
-            connection.read_parquet(f"{sample_dir}/{table}.parquet").create_view(table)
-        expected = connection.sql(spec_sql(name)).to_arrow_table()
-    assert_same_rows(getattr(queries, name)(spark, sample_dir).toArrow(), expected)
+    assert_matches_sql(QUERIES[name](spark, sample_dir), sample_dir, spec_sql(name))
 
 
 @pytest.mark.parametrize(
@@ -33,6 +29,12 @@ def test_only_built_in_operators_run(spark, sample_dir, monkeypatch, name):
         write(writer, path)
 
     monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
-    frames.append(getattr(queries, name)(spark, sample_dir))
+    frames.append(QUERIES[name](spark, sample_dir))
     plans = "\n".join(frame._jdf.queryExecution().executedPlan().toString() for frame in frames)
     assert not re.search("Python|Pandas|Arrow|ExistingRDD|Cartesian|NestedLoop", plans)
+
+
+def test_the_command_line_offers_every_query(spark, sample_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda _name: spark)
+    cli.main(["archived_pages", sample_dir, "--output-dir", str(tmp_path)], QUERIES)
+    assert len(QUERIES) == 10 and any(tmp_path.glob("archives/files/*.warc.gz"))
