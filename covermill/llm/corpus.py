@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from covermill.operators.joins import fits_broadcast
-
 # Space, and tab to carriage return.
 WHITE_SPACE = " \t\n\v\f\r"
 
@@ -43,11 +41,10 @@ def select_replacing(rows: DataFrame, names: list[str], **replacements: Column)
 def join_findings(rows: DataFrame, findings: DataFrame, on: str | list[str], how: str) -> DataFrame:
     """Join wide rows to narrow findings about them, without sorting the wide rows.
 
-    Findings under the session's broadcast limit are left for Spark to broadcast. Beyond it, each
-    task hashes the findings of its partition, which are a small fraction of that partition's texts.
+    Findings grow with the corpus, so they are never broadcast and the plan is the same at any size.
+    Each task hashes the findings of its partition, which are a small fraction of its texts.
     """
-    narrow = findings if fits_broadcast(findings) else findings.hint("shuffle_hash")
-    return rows.join(narrow, on, how)
+    return rows.join(findings.hint("shuffle_hash"), on, how)
 
 
 def with_findings(rows: DataFrame, findings: DataFrame, on: str) -> tuple[DataFrame, Column]:
