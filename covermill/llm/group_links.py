@@ -28,6 +28,7 @@ from covermill.sources.scratch import materialize
 
 # Tells which of the other members of a tile, given by position, are linked to one member.
 Comparison = Callable[[int, np.ndarray], np.ndarray]
+Prepare = Callable[[pa.Array], Comparison]
 
 # A block is a task's even share of the payloads, within these limits.
 _LEAST_BLOCK_BYTES = 1 << 18
@@ -44,9 +45,7 @@ _BOTH_SIDES = 0
 _TILE = ["group", "block", "other_block"]
 
 
-def link_within_groups(
-    members: DataFrame, comparison: Callable[[pa.Array], Comparison]
-) -> DataFrame:
+def link_within_groups(members: DataFrame, comparison: Prepare) -> DataFrame:
     """Edges ``(a, b)`` with the same components as all links between members of the same group.
 
     Args:
@@ -65,7 +64,7 @@ def link_within_groups(
         return _edges(_link_blocks(members, large.limit(0), comparison))
     large = materialize(large)
     roots = materialize(_link_blocks(members, large, comparison))
-    across = _link_across_blocks(members, large, roots, block_bytes, comparison)
+    across = _link_across_blocks(members, large, roots, comparison)
     return _edges(roots.unionByName(across))
 
 
@@ -77,9 +76,7 @@ def _blocks(amount: Column, per_block: int) -> Column:
     return F.ceil(amount / per_block).cast("int")
 
 
-def _link_blocks(
-    members: DataFrame, large: DataFrame, comparison: Callable[[pa.Array], Comparison]
-) -> DataFrame:
+def _link_blocks(members: DataFrame, large: DataFrame, comparison: Prepare) -> DataFrame:
     sized = lookup_join(members, large, on=["group"])
     blocks = F.coalesce("blocks", F.lit(1))
     is_anchor = F.coalesce(F.pmod(F.xxhash64("doc_id"), F.col("size")) < _ANCHORS, F.lit(False))
@@ -93,69 +90,66 @@ def _link_blocks(
 
 
 def _link_across_blocks(
-    members: DataFrame,
-    large: DataFrame,
-    roots: DataFrame,
-    block_bytes: int,
-    comparison: Callable[[pa.Array], Comparison],
+    members: DataFrame, large: DataFrame, roots: DataFrame, comparison: Prepare
 ) -> DataFrame:
-    sorted_out = materialize(_with_core(members, large, roots))
-    in_core = F.col("leads")
-    block_counts = sorted_out.groupBy("group").agg(
-        _blocks(F.sum(F.when(~in_core, F.col("bytes"))), block_bytes).alias("loose_blocks"),
-        _blocks(F.sum(F.when(in_core, F.col("bytes")).otherwise(0)), block_bytes).alias("cores"),
+    cores = materialize(_cores(large, roots))
+    core_members = (
+        lookup_join(roots, cores.select("group", "root"), on=["group", "root"], how="inner")
+        .select("group", "doc_id", F.lit(True).alias("in_core"))
+        .distinct()
+    )
+    sorted_out = lookup_join(members, cores, on=["group"], how="inner").join(
+        core_members, ["group", "doc_id"], "left"
     )
-    with_loose = materialize(block_counts.where(F.col("loose_blocks").isNotNull()))
-    sized = lookup_join(sorted_out, with_loose, on=["group"], how="inner")
 
     # The loose blocks are numbered first. Each meets every block; core blocks meet only them.
-    loose, cores, own, met = (F.col(name) for name in ("loose_blocks", "cores", "own", "met"))
+    loose, core, own, met = (F.col(name) for name in ("loose_blocks", "core_blocks", "own", "met"))
+    in_core = F.isnotnull("in_core") | F.col("doc_id").eqNullSafe(F.col("root"))
     draw = F.xxhash64("doc_id", "group")
-    placed = (
-        sized.withColumn(
-            "own", F.when(in_core, loose + F.pmod(draw, cores)).otherwise(F.pmod(draw, loose))
-        )
-        .withColumn(
-            "met", F.explode(F.sequence(F.lit(0), loose - 1 + F.when(in_core, 0).otherwise(cores)))
-        )
-        .withColumns(
-            {
-                "block": F.least(own, met),
-                "other_block": F.greatest(own, met),
-                "side": F.signum(own - met).cast("int"),
-                "doc_id": F.when(in_core, F.col("core")).otherwise(F.col("doc_id")),
-            }
-        )
+    own_block = F.when(in_core, loose + F.pmod(draw, core)).otherwise(F.pmod(draw, loose))
+    blocks_met = F.when(in_core, loose).otherwise(loose + core)
+    tile = {
+        "block": F.least(own, met),
+        "other_block": F.greatest(own, met),
+        "side": F.signum(own - met).cast("int"),
+        "leads": in_core,
+        "doc_id": F.when(in_core, F.col("root")).otherwise(F.col("doc_id")),
+    }
+    placed = sorted_out.withColumn("own", own_block).withColumn(
+        "met", F.explode(F.sequence(F.lit(0), blocks_met - 1))
     )
-    return _link_tiles(placed, comparison)
+    return _link_tiles(placed.withColumns(tile), comparison)
+
+
+def _cores(large: DataFrame, roots: DataFrame) -> DataFrame:
+    """Each large group's most followed ``root``, and its blocks divided between core and rest."""
+    followers = roots.groupBy("group", "root").agg(F.count_distinct("doc_id").alias("followers"))
+    best = followers.groupBy("group").agg(F.max(F.struct("followers", "root")).alias("best"))
+    in_core = F.zeroifnull("best.followers") / F.col("size")
 
+    def blocks_for(share: Column) -> Column:
+        return F.greatest(F.ceil(share * F.col("blocks")), F.lit(1))
 
-def _with_core(members: DataFrame, large: DataFrame, roots: DataFrame) -> DataFrame:
-    """The members of large groups, with the ``core`` root and whether they reach it: ``leads``."""
-    followers = roots.groupBy("group", "root").count()
-    cores = followers.groupBy("group").agg(F.max(F.struct("count", "root"))["root"].alias("core"))
-    cores = materialize(large.select("group").join(cores, "group", "left"))
-    root_of_member = roots.groupBy("group", "doc_id").agg(F.min("root").alias("root"))
-    return (
-        lookup_join(members, cores, on=["group"], how="inner")
-        .join(root_of_member, ["group", "doc_id"], "left")
-        .withColumn("leads", F.coalesce("root", "doc_id").eqNullSafe(F.col("core")))
+    return large.join(best, "group", "left").select(
+        "group",
+        "best.root",
+        blocks_for(1 - in_core).alias("loose_blocks"),
+        blocks_for(in_core).alias("core_blocks"),
     )
 
 
-def _link_tiles(placed: DataFrame, comparison: Callable[[pa.Array], Comparison]) -> DataFrame:
-    """Each linked member of each tile with the ``root`` of its tree, a leading member if it has one."""
+def _link_tiles(placed: DataFrame, comparison: Prepare) -> DataFrame:
+    """Each linked member of each tile with its tree's ``root``, for which leaders come first."""
     tiles = (
         placed.select(*_TILE, "leads", "side", "doc_id", "payload")
         .repartition(shuffle_partitions(placed), *_TILE)
         .sortWithinPartitions(*_TILE, F.desc("leads"), "doc_id")
     )
-    return map_batches(tiles, partial(_span_tiles, comparison), "group long, doc_id long, root long")
+    span = partial(_span_tiles, comparison)
+    return map_batches(tiles, span, "group long, doc_id long, root long")
 
 
-def _span_tiles(
-    comparison: Callable[[pa.Array], Comparison], batches: Batches
-) -> Iterator[Columns]:
+def _span_tiles(comparison: Prepare, batches: Batches) -> Iterator[Columns]:
     for rows, bounds in in_whole_groups(batches, _TILE):
         doc_ids, sides = rows["doc_id"].to_numpy(), rows["side"].to_numpy()
         roots = doc_ids.copy()

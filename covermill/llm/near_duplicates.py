@@ -24,12 +24,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from covermill.llm import set_sketch
+from covermill.llm.components import document_components
 from covermill.llm.corpus import identified_texts, join_findings, select_replacing, with_findings
 from covermill.llm.group_links import Comparison, link_within_groups
 from covermill.llm.hashing import hash_runs, hash_words
 from covermill.llm.ragged import bounds_of, from_binary, ranges, row_numbers, run_starts, to_binary
 from covermill.llm.tasks import Batches, Columns, in_steps, map_batches
-from covermill.operators.graphs import connected_components
 from covermill.operators.joins import lookup_join
 from covermill.sources.scratch import materialize
 
@@ -67,7 +67,7 @@ def find_near_duplicates(
     sketches = distinct.select("doc_id", F.col("sketch").alias("payload"))
     in_buckets = _bucket_members(distinct, threshold).join(sketches, "doc_id")
     plausible = link_within_groups(in_buckets, partial(_compare_sketches, threshold))
-    families = materialize(connected_components(plausible).toDF("doc_id", "group"))
+    families = document_components(plausible).toDF("doc_id", "group")
     in_families = map_batches(
         join_findings(texts, families, "doc_id", "inner"),
         partial(_list_shingles, shingle_words),
@@ -176,10 +176,11 @@ def _compare_sets(threshold: Fraction, payloads: pa.Array) -> Comparison:
 
 
 def _label_documents(sketched: DataFrame, distinct: DataFrame, links: DataFrame) -> DataFrame:
-    labels = materialize(connected_components(links))
+    labels = document_components(links)
     least = labels.groupBy("component").agg(F.min("node").alias("least"))
     least_of_node = lookup_join(labels, least, on=["component"], how="inner")
-    component_of_set = distinct.join(least_of_node, F.col("doc_id") == F.col("node"), "left").select(
+    labelled = distinct.join(least_of_node, F.col("doc_id") == F.col("node"), "left")
+    component_of_set = labelled.select(
         "set_hash", F.coalesce("least", "doc_id").alias("component_id")
     )
     return (

@@ -1,11 +1,11 @@
 """Near-duplicate groups are those that a comparison of all pairs gives."""
 
 import random
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import pytest
 
-from covermill.llm import group_links
+from covermill.llm import components, group_links
 from covermill.llm.near_duplicates import find_near_duplicates, remove_near_duplicates
 from tests.llm.texts import ODD_TEXTS, prose, random_words, words_of
 
@@ -40,7 +40,8 @@ def test_the_threshold_is_exact_and_links_are_followed(documents):
     # These have 100, 85, 73 and 62 shingles, so only the last step falls below 85 percent.
     texts = {9 - i: " ".join(words[:count]) for i, count in enumerate([104, 89, 77, 66])}
     found = find_near_duplicates(documents(texts), 0.85)
-    assert sorted(found.collect()) == [(6, 62, 6, True), (7, 73, 7, True), (8, 85, 7, False), (9, 100, 7, False)]
+    expected = [(6, 62, 6, True), (7, 73, 7, True), (8, 85, 7, False), (9, 100, 7, False)]
+    assert sorted(found.collect()) == expected
 
 
 @pytest.mark.parametrize(("percent", "block_bytes"), [(85, 30_000), (80, 1 << 21)])
@@ -50,20 +51,34 @@ def test_a_large_family_loses_no_link(documents, salted_joins, monkeypatch, perc
     # Each text edits an earlier one, which gives a core, chains and many that link to nothing.
     draw, family = random.Random(0), [random_words(120, 0)]
     for _ in range(260):
-        family.append(edited(draw.choice([family[0], draw.choice(family)]), draw.randint(0, 3), draw))
+        parent = draw.choice([family[0], draw.choice(family)])
+        family.append(edited(parent, draw.randint(0, 3), draw))
     draw.shuffle(family)
     assert_matches_brute_force(documents, dict(enumerate(map(" ".join, family))), percent)
 
 
+@pytest.mark.parametrize("max_remaining", [40, 10_000])
+def test_long_chains_are_one_component_each(spark, monkeypatch, max_remaining):
+    monkeypatch.setattr(components, "_MAX_REMAINING_EDGES", max_remaining)
+    nodes = random.Random(0).sample(range(300), 300)
+    edges = [(sign * (a + 1), sign * (b + 1)) for a, b in pairwise(nodes) for sign in (1, -1)]
+    links = spark.createDataFrame(edges, "a long, b long")
+    labels = components.document_components(links).collect()
+    assert len(labels) == 600 and len({(node > 0, label) for node, label in labels}) == 2
+    assert all(node * label > 0 for node, label in labels)
+
+
 def test_odd_short_and_very_long_texts(documents):
     long = prose(150_000, 0)
-    others = ["A b", "a\tB ", "a b c", "É", "é", "a " * 5, "a " * 9, long, long[:-9_000], long[:99_000]]
+    others = ["A b", "a\tB ", "a b c", "É", "é", "a " * 5, "a " * 9]
+    others += [long, long[:-9_000], long[:99_000]]
     assert_matches_brute_force(documents, dict(enumerate([*ODD_TEXTS, *ODD_TEXTS, *others], -3)))
 
 
 def test_one_row_of_each_group_stays(documents):
     text = prose(99, 0)
-    table = documents([(None, text), (2, text), (2, text), (3, f"{text} more"), (4, None), (5, None)])
+    copies = [(None, text), (2, text), (2, text), (3, f"{text} more")]
+    table = documents([*copies, (4, None), (5, None)])
     kept = remove_near_duplicates(table)
     assert kept.columns == table.columns
     assert sorted(row.doc_id for row in kept.collect()) == [2, 4, 5]
