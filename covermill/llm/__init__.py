@@ -4,7 +4,8 @@ Nothing else in the library depends on this package. Its operators share these r
 
 - A table of documents has a whole-number ``doc_id`` and a ``text``. Other columns may have any
   name; they are ignored, or passed through unchanged where documents are returned.
-- A null text counts as an empty one, and an empty table gives an empty result.
+- A null text counts as an empty one, and a byte that is not UTF-8 as U+FFFD.
+- An empty table gives an empty result.
 - Texts are processed whole, however long they are.
 - Intermediate results are stored under ``spark.checkpoint.dir``, and every sample or salt is a hash
   of the data, so a task that runs again does what it did before.

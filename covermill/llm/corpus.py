@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 WHITE_SPACE = " \t\n\v\f\r"
 
 
+def readable_text() -> Column:
+    """A row's ``text``; empty for null, and with U+FFFD for bytes that are not UTF-8."""
+    return F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit(""))).alias("text")
+
+
 def texts_of(documents: DataFrame) -> DataFrame:
-    """``doc_id`` and ``text`` of every row, with the empty text in place of null."""
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    return documents.select(F.col("doc_id").cast("long"), text.alias("text"))
+    return documents.select(F.col("doc_id").cast("long"), readable_text())
 
 
 def identified_texts(documents: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from covermill.functions.arrays import constant_array
-from covermill.llm.corpus import select_replacing, texts_of, unused_name
+from covermill.llm.corpus import readable_text, select_replacing, texts_of, unused_name
 from covermill.llm.hashing import GOLDEN_GAMMA, mix
 from covermill.llm.ragged import bounds_of, row_numbers, run_starts
 from covermill.llm.tasks import Batches, Columns, in_steps, map_batches, ship_package
@@ -105,11 +105,11 @@ def fit_language_filters(
     Raises:
         ValueError: If there are more than ``MAX_LANGUAGES`` labels.
     """
-    rows = labelled.select(F.col("lang").cast("string"), "text").dropna()
+    rows = labelled.select(F.col("lang").cast("string"), readable_text())
+    rows = rows.where(F.col("lang").isNotNull() & (F.col("text") != ""))
     volumes = (
         rows.groupBy("lang")
         .agg(F.sum(F.octet_length("text")).alias("bytes"), F.min(_draw()).alias("least_draw"))
-        .where(F.col("bytes") > 0)
         .orderBy(F.desc("bytes"), "lang")
         .take(MAX_LANGUAGES + 1)
     )
@@ -160,9 +160,7 @@ def keep_identified(
 
     name = unused_name(documents, "accepted")
     # Unless it is marked so, Spark runs the function once for the filter and once for the column.
-    judged = documents.withColumn(
-        name, accepted_language.asNondeterministic()(F.coalesce("text", F.lit("")))
-    )
+    judged = documents.withColumn(name, accepted_language.asNondeterministic()(readable_text()))
     kept = judged.where(F.col(name).isNotNull())
     return select_replacing(kept, documents.columns, lang=F.coalesce("lang", name))
 

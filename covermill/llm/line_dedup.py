@@ -1,6 +1,6 @@
 """Removing lines that many documents share, such as menus, footers and notices.
 
-Only hashes and positions of lines are sorted, and the verdict on a document is a run-length
+Only hashes and positions of lines are sorted, and the result for a document is a run-length
 compressed bitmap of the lines that it keeps. Texts move only when a bitmap is applied to them.
 
 Everything here is a built-in Spark expression.

@@ -72,7 +72,7 @@ def find_near_duplicates(
         join_findings(texts, families, "doc_id", "inner"),
         partial(_list_shingles, shingle_words),
         "group long, doc_id long, payload binary",
-    )
+    ).where(F.length("payload") > 0)
     exact_threshold = Fraction(threshold).limit_denominator(10**6)
     links = link_within_groups(in_families, partial(_compare_sets, exact_threshold))
     return _label_documents(sketched, distinct, links)

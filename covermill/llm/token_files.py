@@ -34,6 +34,9 @@ _MANIFEST_SCHEMA = """
 """
 _IDS_PER_READ = 1 << 20
 
+# Writers and readers hold a file's table of documents in memory, at 16 bytes each.
+_MAX_FILE_DOCUMENTS = 1 << 21
+
 
 def write_token_files(
     documents: DataFrame, folder: str, encoder: DocumentEncoder, max_file_ids: int = 1 << 27
@@ -87,10 +90,10 @@ def _write_token_files(
             writer = TokenFileWriter(stream, bits)
             for step in chain([first_step], steps):
                 writer.add(step["doc_id"].to_numpy(), *encoder.encode(step["text"]))
-                if writer.id_count >= max_file_ids:
+                if writer.id_count >= max_file_ids or len(writer.doc_ids) >= _MAX_FILE_DOCUMENTS:
                     break
             writer.finish()
-        yield [name], writer.doc_ids[:1], writer.doc_ids[-1:], [position], [writer.id_count]
+        yield [name], [writer.doc_ids[0]], [writer.doc_ids[-1]], [position], [writer.id_count]
         position += writer.id_count
 
 

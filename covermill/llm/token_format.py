@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import struct
 import zlib
+from array import array
 from typing import BinaryIO
 
 import numpy as np
@@ -62,14 +63,14 @@ class TokenFileWriter:
 
     def __init__(self, stream: BinaryIO, bits: int, block_ids: int = BLOCK_IDS) -> None:
         self.id_count = 0
-        self.doc_ids: list[int] = []
+        self.doc_ids = array("q")
         self._stream, self._bits, self._block_ids = stream, bits, block_ids
-        self._doc_bounds, self._block_offsets, self._checksums = [0], [0], []
+        self._doc_bounds, self._block_offsets, self._checksums = array("q", [0]), [0], []
         self._waiting = np.empty(0, "<u4")
 
     def add(self, doc_ids: np.ndarray, ids: np.ndarray, bounds: np.ndarray) -> None:
-        self.doc_ids += doc_ids.tolist()
-        self._doc_bounds += (self.id_count + bounds[1:]).tolist()
+        self.doc_ids.extend(doc_ids.tolist())
+        self._doc_bounds.extend((self.id_count + bounds[1:]).tolist())
         self.id_count += len(ids)
         self._waiting = np.concatenate((self._waiting, ids))
         while len(self._waiting) >= self._block_ids:

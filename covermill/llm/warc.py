@@ -57,7 +57,7 @@ def write_archives(
     """
     payloads = pages.select(
         F.col("page_id").cast("long"),
-        F.col("url").cast("string"),
+        F.make_valid_utf8(F.col("url").cast("string")).alias("url"),
         F.coalesce(F.col("html").cast("binary"), F.lit(b"")).alias("payload"),
     ).withColumn("digest", F.unhex(F.sha1("payload")))
     may_repeat = F.col("page_id").isNotNull() & (F.length("payload") >= min_payload_bytes)

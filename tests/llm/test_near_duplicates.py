@@ -77,7 +77,7 @@ def test_odd_short_and_very_long_texts(documents):
 
 def test_one_row_of_each_group_stays(documents):
     text = prose(99, 0)
-    copies = [(None, text), (2, text), (2, text), (3, f"{text} more")]
+    copies = [(None, text), (2, text), (2, text), (3, f"{text} more"), (3, "")]
     table = documents([*copies, (4, None), (5, None)])
     kept = remove_near_duplicates(table)
     assert kept.columns == table.columns
