@@ -12,8 +12,10 @@ from __future__ import annotations
 
 import json
 import math
+from bisect import bisect_left, bisect_right
+from collections import Counter
 from collections.abc import Iterator, Sequence
-from itertools import count, groupby
+from itertools import accumulate, count, groupby
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row, Window
@@ -26,6 +28,7 @@ from covermill.sources.scratch import materialize
 
 _SAMPLES_PER_RANGE = 16
 _RANGES_PER_TASK = 4
+_MAX_RANGES = 100_000
 
 # A range is overfull if it holds this many times the intended size beside its largest record.
 _OVERFULL = 2
@@ -46,11 +49,12 @@ def assign_shards(
     size: Column,
     identity: Column,
     tolerance: float = 0.004,
+    key_tolerance: float = 0.02,
 ) -> DataFrame:
     """The records with their ``shard`` and their ``slot`` in it, both numbered from 0.
 
     Shards and slots follow the order of ``key``, then of ``identity``, with nulls first. Records
-    with one key share a shard, unless they outweigh the tolerance; then ``identity`` divides them.
+    with one key share a shard, unless that would cost too much balance; then they are divided.
     Repeated rows each get a slot, next to each other. Columns that are already named ``shard`` or
     ``slot`` are replaced. With few records, some shards stay empty.
 
@@ -59,10 +63,13 @@ def assign_shards(
         size: The weight to balance, a whole number. Null, or less than 1, counts as 1.
         identity: A whole number or text that tells apart the records of one key.
         tolerance: The share of the mean size by which a shard may miss it, apart from what single
-            large records make unavoidable.
+            large records make unavoidable. Thousands of shards need a larger one.
+        key_tolerance: A shard's end moves by up to this share of the mean size, or by the size of
+            the largest record, if that keeps a key's records together.
     """
-    if shards < 1 or not 0 < tolerance <= 1:
-        raise ValueError("expected at least one shard and a tolerance from 0 to 1")
+    least_tolerance = shards * _OVERFULL / _MAX_RANGES
+    if shards < 1 or tolerance < least_tolerance:
+        raise ValueError(f"expected a shard or more, and a tolerance of at least {least_tolerance}")
     place = F.struct(key.alias("key"), identity.alias("identity"))
     weights = materialize(
         records.groupBy(place.alias("place")).agg(
@@ -73,16 +80,18 @@ def assign_shards(
     wanted = max(math.ceil(shards * _OVERFULL / tolerance), tasks * _RANGES_PER_TASK)
     splitters, ranges = _split(weights, wanted)
 
-    shard_of, first_slot_of = _fill_shards(ranges, shards)
+    between_keys = [i + 1 for i, splitter in enumerate(splitters) if splitter["identity"] is None]
+    shard_of = _deal(ranges, shards, between_keys, key_tolerance)
     number, task = unused_name(records, "range"), unused_name(records, "task")
     range_of_record = F.col(number)
     located = records.withColumn(number, _range_number(place, splitters, weights)).withColumn(
         task, constant_array(_deal(ranges, tasks), "int")[range_of_record]
     )
     rank = F.row_number().over(Window.partitionBy(task, number).orderBy(place))
+    first_slot = constant_array(_first_slots(ranges, shard_of), "bigint")[range_of_record]
     positions = {
         "shard": constant_array(shard_of, "int")[range_of_record],
-        "slot": constant_array(first_slot_of, "bigint")[range_of_record] + rank - 1,
+        "slot": first_slot + rank - 1,
     }
     return located.repartitionById(tasks, task).withColumns(positions).drop(number, task)
 
@@ -174,19 +183,31 @@ def _range_number(place: Column, splitters: Sequence[dict], weights: DataFrame)
     )
 
 
-def _deal(ranges: Sequence[_Range], parts: int) -> list[int]:
-    """Cut the total size into equal parts, and give each range to the part with its middle."""
-    total, before, dealt = sum(each.size for each in ranges) or 1, 0, []
-    for each in ranges:
-        dealt.append(min((2 * before + each.size) * parts // (2 * total), parts - 1))
-        before += each.size
-    return dealt
+def _deal(
+    ranges: Sequence[_Range], parts: int, preferred: Sequence[int] = (), leeway: float = 0
+) -> list[int]:
+    """Each range's part, of consecutive parts that are as equal in size as the ranges allow.
+
+    A part begins at one of the ``preferred`` ranges if that is near enough to its ideal beginning.
+    """
+    starts = list(accumulate((each.size for each in ranges), initial=0))
+    preferred_starts, mean = [starts[number] for number in preferred], starts[-1] / parts
+    near_enough = max(leeway * mean, *(each.largest for each in ranges))
+    cuts = []
+    for ideal in (mean * part for part in range(1, parts)):
+        cut = _nearest(preferred_starts or starts, ideal)
+        cuts.append(cut if abs(cut - ideal) <= near_enough else _nearest(starts, ideal))
+    cuts.sort()
+    return [bisect_right(cuts, start) for start in starts[:-1]]
+
+
+def _nearest(ascending: Sequence[int], wanted: float) -> int:
+    above = bisect_left(ascending, wanted)
+    return min(ascending[max(above - 1, 0) : above + 1], key=lambda value: abs(value - wanted))
 
 
-def _fill_shards(ranges: Sequence[_Range], shards: int) -> tuple[list[int], list[int]]:
-    """Each range's shard, and the slot of its first record."""
-    shard_of, first_slots, rows_in_shard = _deal(ranges, shards), [], [0] * shards
+def _first_slots(ranges: Sequence[_Range], shard_of: Sequence[int]) -> Iterator[int]:
+    rows_in_shard = Counter()
     for each, shard in zip(ranges, shard_of):
-        first_slots.append(rows_in_shard[shard])
+        yield rows_in_shard[shard]
         rows_in_shard[shard] += each.rows
-    return shard_of, first_slots

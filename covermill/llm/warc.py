@@ -89,15 +89,16 @@ def read_archives(spark: SparkSession, folder: str, with_payloads: bool = True)
     revisits = records.where(F.col("record_type") == REVISIT).select(
         *header, "payload_digest", F.col("refers_to_record").alias("record_id")
     )
-    revisited = materialize(revisits.select("record_id").distinct())
+    link = ["payload_digest", "record_id"]
+    revisited = materialize(revisits.select(link).distinct())
+    if not revisited.join(responses.select(link), link, "left_anti").isEmpty():
+        raise warc_records.WarcError(f"{folder} has revisits of responses that it does not hold")
     originals = (
-        join_findings(responses, revisited, "record_id", "left_semi")
-        .select("record_id", F.col("page_id").alias("refers_to"), *content)
+        join_findings(responses, revisited, link, "left_semi")
+        .select(*link, F.col("page_id").alias("refers_to"), *content)
         .distinct()
     )
-    if not revisited.join(responses.select("record_id"), "record_id", "left_anti").isEmpty():
-        raise warc_records.WarcError(f"{folder} has revisits of responses that it does not hold")
-    resolved = lookup_join(revisits, originals, on=["record_id"], how="inner")
+    resolved = lookup_join(revisits, originals, on=link, how="inner")
     columns = [*header, "refers_to", "payload_digest", *content]
     stored_whole = responses.withColumn("refers_to", F.lit(None).cast("long"))
     return stored_whole.select(columns).unionByName(resolved.select(columns))

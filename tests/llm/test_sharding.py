@@ -56,6 +56,16 @@ def test_light_keys_are_not_divided(spark):
     assert sum(map(len, keys)) == 2_000
 
 
+def test_a_shards_end_moves_to_keep_a_heavy_key_whole(spark):
+    shards = sharded(spark, [(f"{i // 100:02d}", i, 5) for i in range(8_000)], 3)
+    assert [len(shards[shard]) for shard in range(3)] == [2_700, 2_600, 2_700]
+
+
+def test_a_tolerance_that_needs_too_many_ranges_is_refused(spark):
+    with pytest.raises(ValueError, match="at least 0.2"):
+        sharded(spark, [], 10_000)
+
+
 def test_nulls_repeats_and_giants(spark):
     rows = [(None, None, None), (None, 1, 0), ("a", None, -5), ("b", 2, 10**12)]
     rows += [("c", 3, 7)] * 500
