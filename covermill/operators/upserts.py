@@ -7,12 +7,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from covermill.functions import ColumnOrName
 from covermill.operators.joins import (
     estimated_bytes,
+    file_filter,
     fits_broadcast,
     matching_keys,
     probably_matching,
@@ -63,7 +64,7 @@ class UpsertTable:
     later ones that are at least as large in all. So a row is rewritten a logarithmic number of
     times, and the bulk of the table only after as much again has arrived.
 
-    Parts are sorted by the keys, so a read that filters on the leading ones skips most of them.
+    Parts are sorted by the keys, so reading a few keys skips most of the files' pages.
     """
 
     MAX_PARTS = 16
@@ -75,13 +76,14 @@ class UpsertTable:
         self._keys = keys
         self._rank = rank
 
-    def read(self, where: Column | str = "true") -> DataFrame:
-        """The current rows. ``where`` may refer to the keys only, and is applied before merging."""
-        if len(self.table.parts) <= 1:
-            return self.table.read().where(where)
-        oldest, *later = self.table.parts
-        sides = (self.table.read(parts).where(where) for parts in ([oldest], later))
-        return upsert(*sides, self._keys, self._rank)
+    def read(self, wanted: DataFrame | None = None) -> DataFrame:
+        """The current rows: all, or at least those that match ``wanted`` in its key columns."""
+        oldest, later = self.table.parts[:1], self.table.parts[1:]
+        sides = [self.table.read(parts) for parts in ([oldest, later] if later else [oldest])]
+        if wanted is not None:
+            may_match = file_filter(wanted)
+            sides = [probably_matching(side.where(may_match), wanted) for side in sides]
+        return upsert(*sides, self._keys, self._rank) if later else sides[0]
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert the new keys and update those for which ``rows`` has a greater row."""

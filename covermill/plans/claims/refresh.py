@@ -3,9 +3,9 @@
 A *cell* is one month of one feed. Touched cells are rebuilt from all their claims, because distinct
 counts cannot be added to; all other rows stay as they were, stamps included.
 
-Each version of the metrics notes what it has taken in: a listing of the claim and line files, and a
-number of deliveries of changes. The note is published together with the rows, so a refresh that
-fails is simply done again, and no load time decides whether a row counts.
+Each version of the metrics notes what it has taken in: a listing of the input files, and a number
+of deliveries of changes. The note is published together with the rows, so a refresh that fails is
+simply done again, and no load time decides whether a row counts.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from covermill.functions.claim_codes import CLAIM_KEY, FEED_KEY, FEED_MONTH_KEY
+from covermill.operators.changes import stack
 from covermill.operators.joins import file_filter, lookup_join, matching_keys, probably_matching
 from covermill.plans.claims.metrics import CLAIM_METRICS_INPUTS, CLAIM_METRICS_TABLE, claim_metrics
 from covermill.plans.claims.scope import SCOPE_COLUMNS
@@ -62,11 +63,13 @@ class StoredClaimMetrics:
         return population_note(self.table, self._settings.population_id)
 
     def rebuild(self, inputs: MetricsInputs, at: datetime, **taken_in: object) -> None:
-        """Compute all cells."""
+        """Compute all cells. Those that come out as they are stored keep their stamps."""
         log = change_log(self._spark, self._output_dir)
         if log.version:
             inputs = inputs._replace(member_months=changed_roster(inputs.member_months, log.read()))
         metrics = claim_metrics(*inputs, replace(self._settings, as_of=at))
+        if self.table.version:
+            metrics = _only_changes(self.table.read(), materialize(metrics))
         self._publish(metrics, {"deliveries": len(log.parts), **taken_in})
 
     def refresh(
@@ -93,7 +96,7 @@ class StoredClaimMetrics:
             self.refresh(inputs, cells, at, deliveries=len(log.parts))
 
     def take_in_files(self, inputs: MetricsInputs, at: datetime) -> None:
-        """Refresh the cells that new claim or line files touch.
+        """Refresh the cells that new files of claims, lines or enrollment touch.
 
         All cells are rebuilt if a file has changed or gone, since what it held is no longer known,
         and also if the inputs are not files or the metrics do not say which ones they have read.
@@ -106,16 +109,16 @@ class StoredClaimMetrics:
         if not before.subtract(now).isEmpty():
             return self.rebuild(inputs, at, files=listing)
         if not (new := now.subtract(before)).isEmpty():
-            arrived = (rows_in_files(rows, new) for rows in (inputs.claims, inputs.claim_lines))
-            self.refresh(inputs, touched_cells(inputs.claims, *arrived), at, files=listing)
+            claims, lines, roster = (rows_in_files(rows, new) for rows in inputs)
+            cells = touched_cells(inputs.claims, claims, lines).union(roster.select(_ROSTER_CELL))
+            self.refresh(inputs, cells, at, files=listing)
 
     def store_listing(self, inputs: MetricsInputs) -> str | None:
-        """List the claim and line files beside the table, and return the name of the listing."""
-        if not (has_files(inputs.claims) and has_files(inputs.claim_lines)):
+        """List the input files beside the table, and return the name of the listing."""
+        if not all(map(has_files, inputs)):
             return None
         name = f"inputs/{uuid.uuid4().hex}"
-        files = files_of(inputs.claims).union(files_of(inputs.claim_lines))
-        files.write.parquet(f"{self.table.path}/{name}")
+        stack(*map(files_of, inputs)).write.parquet(f"{self.table.path}/{name}")
         return name
 
     def _publish(self, metrics: DataFrame, taken_in: dict) -> None:
@@ -133,6 +136,13 @@ def touched_cells(claims: DataFrame, new_claims: DataFrame, new_lines: DataFrame
     return new_claims.select(_CLAIM_CELL).union(by_lines.select(_CLAIM_CELL))
 
 
+def _only_changes(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
+    """The rebuilt rows, but the stored ones for cells that differ in nothing except their stamp."""
+    old, new = stored.drop("snapshot_dt_tm"), rebuilt.drop("snapshot_dt_tm")
+    changed = materialize(old.subtract(new).union(new.subtract(old)).select(FEED_MONTH_KEY))
+    return matching_keys(stored, changed, "left_anti").unionByName(matching_keys(rebuilt, changed))
+
+
 def _in_cells(rows: DataFrame, cells: DataFrame, names: list[str]) -> DataFrame:
     cells = cells.toDF(*names)
     # Null keys form cells too, and structs compare nulls as equal.

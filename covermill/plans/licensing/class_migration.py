@@ -82,13 +82,7 @@ def migrated_classes(
     The relabeling covers the old and new rows that ``migrating`` selects, and it leaves their
     audit columns alone.
     """
-    audit = {
-        "user_created": settings.user,
-        "date_created": settings.as_of,
-        "user_last_modified": settings.user,
-        "date_last_modified": settings.as_of,
-        "process_type": settings.process,
-    }
+    audit = {"user_created": settings.user, "date_created": settings.as_of, **settings.signature()}
     return update_where(
         append_with_defaults(classes, new_classes, {**NEW_CLASS_SETTINGS, **audit}),
         migrating & (F.col("license_class") == TEMPORARY_CLASS),

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import logging
 import tomllib
 from dataclasses import dataclass, field
 from datetime import UTC, date, datetime
 
+logger = logging.getLogger(__name__)
+
 
 class SettingsError(ValueError):
     """A parameter is missing, has the wrong type or contradicts another."""
@@ -86,6 +89,16 @@ class MigrationSettings:
         _require_text(self, "state_code", "user", "process", "script")
         _require_instant(self.as_of)
 
+    def signature(self) -> dict[str, object]:
+        """The values for the audit columns of a row that the run changes."""
+        if (self.user, self.process) == (DEMO_MIGRATION.user, DEMO_MIGRATION.process):
+            logger.warning("signing rows as the demonstration client; pass settings for a real run")
+        return {
+            "user_last_modified": self.user,
+            "date_last_modified": self.as_of,
+            "process_type": self.process,
+        }
+
 
 _SECTIONS = {ReportSettings: "report", MigrationSettings: "migration"}
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from covermill.functions.claim_codes import PERSON_KEY
 from covermill.operators.changes import stack
-from covermill.operators.joins import file_filter, lookup_join
+from covermill.operators.joins import lookup_join
 from covermill.operators.upserts import UpsertTable, keep_greatest
 from covermill.plans.pharmacy.timeline import DAY, LOOKBACK_DAYS, pharmacy_claims, visit_rows
 from covermill.sources.published import output_table
@@ -89,10 +89,9 @@ def run_stream_rx_lookback_alerts(
         with cached(rows), cached(anchor_visits(rows)) as new_anchors:
             anchors.upsert(new_anchors)
             fills = pharmacy_claims(rows)
-            needed = fills.select(_period(DAY).alias("period"), "empi_id")
-            nearby = anchors.read(file_filter(needed))
+            nearby = anchors.read(fills.select(_period(DAY).alias("period"), "empi_id"))
             opened = check_support(fills, nearby).where("is_open")
-            waiting = alerts.read(file_filter(new_anchors.select("period", "empi_id")))
+            waiting = alerts.read(new_anchors.select("period", "empi_id"))
             cleared = check_support(waiting.where("is_open"), new_anchors).where("NOT is_open")
             alerts.upsert(stack(opened, cleared))
 

@@ -210,7 +210,9 @@ def test_a_refresh_takes_in_every_delivery_whatever_its_load_time(spark, warehou
     late = deliver(tables, "claims", [claim(3, january), claim(4, january, loaded_at=None)])
     assert refresh(2003) == refresh(2004) == [(20000101, 2003, 300), (20000301, 2001, 100)]
     late.unlink()
-    assert refresh(2005) == [(20000101, 2005, 100), (20000301, 2005, 100)]
+    assert refresh(2005) == [(20000101, 2005, 100), (20000301, 2001, 100)]
+    deliver(tables, "member_months", [enrollment()])
+    assert refresh(2006) == [(20000101, 2005, 100), (20000301, 2006, 100)]
 
 
 def test_stored_snapshots_are_compared_as_they_were_reported(spark, warehouse, output_dir):

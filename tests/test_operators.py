@@ -196,11 +196,11 @@ def test_small_upserts_never_rewrite_a_large_table(
     for rows, parts, expected in steps:
         stored.upsert(rows)
         assert len(stored.table.parts) == parts and bulk <= set(stored.table.read().inputFiles())
-        assert rows_of(stored.read("key <= 0 OR key IS NULL")) == expected
+        assert rows_of(stored.read(table("key", "(NULL), (-1), (0)"))) == expected
 
     stored.upsert(many.withColumn("n", F.lit(9)))
     assert len(stored.table.parts) == 1
-    assert rows_of(stored.read("key <= 0 OR key IS NULL")) == [(None, 3), (-1, 0), (0, 9)]
+    assert rows_of(stored.read().where("key <= 0 OR key IS NULL")) == [(None, 3), (-1, 0), (0, 9)]
 
 
 def test_components_of_a_long_path_a_large_star_and_random_edges(spark):
