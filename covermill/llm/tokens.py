@@ -7,6 +7,7 @@ is encoded once. The ids are those that encoding the whole text gives.
 
 from __future__ import annotations
 
+import codecs
 import json
 import os
 import re
@@ -62,22 +63,30 @@ _DROPS_SPACES = (
 )
 _UNCUT_SPECIAL_TOKEN = re.compile(r"<\|\w+\|>")
 
-# A piece that both configurations hand to the model as a single word: letters of Latin-1.
-_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+# What both configurations hand to the model as a single word: letters of Latin-1.
+_PLAIN_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
 
 # Byte-level vocabularies write the bytes that Latin-1 cannot show as code points from 256 on.
 _INVISIBLE_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
-_BYTE_ALPHABET = {byte: 256 + rank for rank, byte in enumerate(_INVISIBLE_BYTES)}
+_BYTE_ALPHABET = "".join(
+    chr(256 + _INVISIBLE_BYTES.index(byte) if byte in _INVISIBLE_BYTES else byte)
+    for byte in range(256)
+)
 
 
-def _byte_class(pattern: bytes) -> np.ndarray:
-    return np.array([bool(re.fullmatch(pattern, bytes([byte]))) for byte in range(256)])
+def _pair_table(first: bytes, second: bytes) -> np.ndarray:
+    """For two bytes that are read as one little-endian number: whether they match the patterns."""
+    matches = [[bool(re.match(p, bytes([byte]))) for byte in range(256)] for p in (second, first)]
+    return np.outer(*matches).ravel()
 
 
 # Neither a white space character of Unicode nor a special token begins with one of these bytes.
-_BEGINS_VISIBLE = _byte_class(rb"[!-;=-~\xc3-\xe0\xe4-\xf4]")
-_IS_LETTER = _byte_class(rb"[A-Za-z]")
-_IS_PUNCTUATION = _byte_class(rb"[.,;:!?)]")
+_VISIBLE = rb"[!-;=-~\xc3-\xe0\xe4-\xf4]"
+# White space and punctuation, except for what a special token may contain.
+_ENDS_WORD = rb"[\t-\r -/:-@\[-^]"
+
+_CUT_BEFORE = _pair_table(rb"[ \n]", _VISIBLE)
+_CUT_BETWEEN = _pair_table(rb"\n", _VISIBLE) | _pair_table(rb"[A-Za-z]", _ENDS_WORD)
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -137,20 +146,20 @@ class _PieceEncoder:
         pieces = to_binary(data, cuts).dictionary_encode()
         if len(self._known) > _MAX_REMEMBERED_PIECES:
             self._forget_newer_half()
-        known = self._known.get
-        encoded = [known(piece) or self._learn(piece) for piece in pieces.dictionary.to_pylist()]
+        known, distinct = self._known.get, pieces.dictionary.to_numpy(zero_copy_only=False)
+        encoded = [known(piece) or self._learn(piece) for piece in distinct.tolist()]
         in_text_order = pa.array(encoded, pa.large_binary()).take(pieces.indices)
         ids, bounds = from_binary(in_text_order, TOKEN_ID)
         return ids, bounds[np.searchsorted(cuts, text_bounds)]
 
     def _learn(self, piece: bytes) -> bytes:
-        text = piece.decode()
-        if self._can_cut and _PLAIN_WORD.fullmatch(text):
-            word = text.lstrip().lower().encode() if self._drops_spaces else piece
-            tokens = self._model.tokenize(word.decode("latin-1").translate(_BYTE_ALPHABET))
-            ids = [token.id for token in tokens]
+        letters = piece.removeprefix(b" ")
+        if self._can_cut and (letters.isalpha() or _PLAIN_WORD.fullmatch(letters.decode())):
+            word = letters.decode().lower().encode() if self._drops_spaces else piece
+            spelled, _ = codecs.charmap_decode(word, "strict", _BYTE_ALPHABET)
+            ids = [token.id for token in self._model.tokenize(spelled)]
         else:
-            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+            ids = self._tokenizer.encode(piece.decode(), add_special_tokens=False).ids
         packed = array("I", ids).tobytes()
         if len(piece) <= _MAX_REMEMBERED_BYTES:
             self._known[piece] = packed
@@ -171,12 +180,12 @@ def _safe_cuts(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     """The places that no token crosses, and at which the text may end without changing a token.
 
     They lie before the last space of a gap, on both sides of its last line break, and between a
-    word and the punctuation after it.
+    word and the punctuation or white space after it.
     """
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[text_bounds] = True
-    ends_gap = _BEGINS_VISIBLE[data[1:]] & ~is_cut[1:-1]
-    ends_line = ends_gap & (data[:-1] == ord("\n"))
-    is_cut[:-2] |= ends_line | (ends_gap & (data[:-1] == ord(" ")))
-    is_cut[1:-1] |= ends_line | (_IS_LETTER[data[:-1]] & _IS_PUNCTUATION[data[1:]])
+    pairs = np.ndarray(max(len(data) - 1, 0), "<u2", data, strides=1)
+    in_one_text = ~is_cut[1:-1]
+    is_cut[:-2] |= _CUT_BEFORE.take(pairs) & in_one_text
+    is_cut[1:-1] |= _CUT_BETWEEN.take(pairs)
     return np.flatnonzero(is_cut)

@@ -15,6 +15,7 @@ from covermill.llm.tokens import DocumentEncoder, tokenizer_path
 from tests.llm.texts import ODD_TEXTS, prose
 
 FRAGMENTS = [
+    *"*=<>[^_|\u0338",
     *"aZéÉßÿÞ×İΣς日😀 \n\t\r\u00a0\u0085\u2003\u3000\u0301\x00\x1c.,;:!?()'-7",
     *["  ", "\n\n", "'s", "'LL", " the", "The", "<|endoftext|>", "<|startoftext|>", "</w>"],
 ]
