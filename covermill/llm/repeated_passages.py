@@ -41,7 +41,7 @@ from covermill.sources.scratch import materialize
 # A word beside a seed, as it is shuffled.
 _WORD = np.dtype("<u4")
 
-# The suffixes of one seed are sorted in one task up to that task's even share, within these limits.
+# The suffixes of one seed are sorted in one task up to half its even share, within these limits.
 _LEAST_CROWD = 256
 _GREATEST_CROWD = 65_536
 
@@ -94,7 +94,8 @@ def find_repeated_passages(documents: DataFrame, min_words: int = 50) -> DataFra
     )
     shared = _shared_seeds(minimisers)
     total, greatest = shared.agg(F.sum("suffixes"), F.max("suffixes")).first()
-    crowd = min(max((total or 0) // shuffle_partitions(texts), _LEAST_CROWD), _GREATEST_CROWD)
+    share = (total or 0) // shuffle_partitions(texts)
+    crowd = min(max(share // 2, _LEAST_CROWD), _GREATEST_CROWD)
 
     wanted = (
         lookup_join(minimisers, shared, on=["seed"], how="inner")
