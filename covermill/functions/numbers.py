@@ -5,13 +5,13 @@ Money is summed exactly, as decimals or as whole numbers, and becomes a double o
 
 from __future__ import annotations
 
-from decimal import Decimal
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from covermill.functions import ColumnOrName, as_column
 
+_JOINED_HALVES = "{} * 10000000BD + {} * 0.01BD"
+
 
 def sum_or_zero(column: ColumnOrName) -> Column:
     """Aggregate: the sum of the non-null values, 0 if there are none."""
@@ -28,22 +28,27 @@ def money_halves(name: str) -> list[str]:
     return [f"{name}_high", f"{name}_low"]
 
 
-def split_money(money: ColumnOrName, name: str) -> dict[str, Column]:
+def split_money(money: str, name: str) -> dict[str, Column]:
     """A decimal amount as two bigints, its billions of cents and the rest, by their column names.
 
     They are for sums that pass through large shuffles. A sum of decimals outgrows 64 bits and is
     then much slower to add and to move, while a sum of either half has room for nine billion of the
     very largest amounts.
     """
-    cents = (as_column(money) * 100).cast("long")
-    halves = F.call_function("div", cents, F.lit(10**9)), cents % 10**9
-    return dict(zip(money_halves(name), halves))
+    cents = f"bigint({money} * 100)"
+    high, low = money_halves(name)
+    return {high: F.expr(f"{cents} div 1000000000"), low: F.expr(f"{cents} % 1000000000")}
 
 
 def joined_money(name: str) -> Column:
     """The exact decimal amount that two halves, or their sums, stand for."""
-    high, low = (F.col(half).cast("decimal(19,0)") for half in money_halves(name))
-    return (high * 10**9 + low) * F.lit(Decimal("0.01"))
+    return F.expr(_JOINED_HALVES.format(*money_halves(name)))
+
+
+def money_total(name: str, condition: str = "true") -> str:
+    """SQL aggregate: the split amounts of the rows that meet a condition, as the nearest double."""
+    sums = (f"sum(if({condition}, {half}, NULL))" for half in money_halves(name))
+    return f"double({_JOINED_HALVES.format(*sums)})"
 
 
 def as_doubles(*names: str) -> dict[str, Column]:

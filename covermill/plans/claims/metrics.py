@@ -13,7 +13,7 @@ from covermill.functions.claim_codes import (
     RX,
     in_feeds,
 )
-from covermill.functions.numbers import joined_money, money_halves, split_money, sum_if
+from covermill.functions.numbers import money_halves, money_total, split_money
 from covermill.operators.changes import stack
 from covermill.operators.joins import HotKeys, lookup_join
 from covermill.plans.claims.lines import line_totals
@@ -73,22 +73,20 @@ def claim_metrics(
     flagged = with_matching_rows(matchable, coverage, hot)
     matched = lookup_join(flagged, line_totals(claim_lines.where(reported)), on=CLAIM_KEY, hot=hot)
 
-    # Only plain sums run over the claims. They fan out into the table's measures afterwards,
-    # when at most three rows per output row are left.
-    values = {"line_count": F.col("service_line_count")}
+    # Only plain sums are shuffled by claim number, which the distinct counts need. They fan out
+    # into the table's measures in the last aggregation, which each task reduces to a few rows.
+    header_halves, summed = {}, ["service_line_count"]
     for amount, column in HEADER_AMOUNTS.items():
-        values |= split_money(column, f"header_{amount}")
-        values |= {half: F.col(half) for half in money_halves(f"line_{amount}")}
+        header_halves |= split_money(column, f"header_{amount}")
+        summed += money_halves(f"header_{amount}") + money_halves(f"line_{amount}")
     weight = F.lit(1) if single_match else times_counted()
-    by_group = (
+    by_claim = (
         stack(matched, others)
-        .groupBy(*FEED_MONTH_KEY, enrolled_flag(), "benefit_group")
-        .agg(
-            F.count_distinct("claim_id").alias("claim_count"),
-            *[F.sum(value * weight).alias(name) for name, value in values.items()],
-        )
+        .withColumns({**header_halves, "weight": weight})
+        .groupBy("claim_id", *FEED_MONTH_KEY, enrolled_flag(), "benefit_group")
+        .agg(*[F.expr(f"sum({name} * weight) AS {name}") for name in summed])
     )
-    return by_group.groupBy(*METRICS_KEY).agg(*_measures()).select(*snapshot_stamp(settings), "*")
+    return by_claim.groupBy(*METRICS_KEY).agg(*_measures()).select(*snapshot_stamp(settings), "*")
 
 
 def times_counted() -> Column:
@@ -105,38 +103,37 @@ def snapshot_stamp(settings: ReportSettings) -> list[Column]:
 
 
 def _measures() -> list[Column]:
-    """The table's measures, in column order, as aggregates over the sums per benefit group."""
-    in_group = {group: F.col("benefit_group") == group for group in (MED, RX)}
+    """The table's measures, in column order, as aggregates over the sums per claim number."""
+    in_group = {group: f"benefit_group = '{group}'" for group in (MED, RX)}
 
     # Other forms add 0, so a line count is null only if all claims are of the group and none of
     # them has lines.
+    counted = {"claim_count": "int(claim_id IS NOT NULL)", "claim_line_count": "service_line_count"}
     counts = [
-        F.sum(F.when(chosen, F.col(column)).otherwise(0)).alias(f"total_{group}_{name}")
+        f"sum(if({chosen}, {value}, 0)) AS total_{group}_{name}"
         for group, chosen in in_group.items()
-        for name, column in (("claim_count", "claim_count"), ("claim_line_count", "line_count"))
+        for name, value in counted.items()
     ]
 
-    def total(side: str, amount: str, chosen: Column) -> Column:
-        return sum_if(chosen, joined_money(f"{side}_{amount}")).cast("double")
+    def overall(side: str, name: str) -> list[str]:
+        return [f"{money_total(f'{side}_{a}')} AS {name.format(a)}" for a in HEADER_AMOUNTS]
 
-    def overall(side: str, name: str) -> list[Column]:
-        return [total(side, a, F.lit(True)).alias(name.format(a)) for a in HEADER_AMOUNTS]
-
-    def by_group(side: str, prefix: str) -> list[Column]:
+    def by_group(side: str, prefix: str) -> list[str]:
         return [
-            total(side, amount, chosen).alias(f"{prefix}_{amount}_{group}")
+            f"{money_total(f'{side}_{amount}', chosen)} AS {prefix}_{amount}_{group}"
             for amount in HEADER_AMOUNTS
             for group, chosen in in_group.items()
         ]
 
-    return [
+    measures = [
         *counts,
         *overall("header", "hdr_ttl_{}"),
         *by_group("header", "hdr_ttl"),
-        F.sum("line_count").alias("service_line_count"),
+        "sum(service_line_count) AS service_line_count",
         *overall("line", "service_{}_amount"),
         *by_group("line", "svc_ttl"),
     ]
+    return [F.expr(measure) for measure in measures]
 
 
 def _published(metrics: DataFrame, settings: ReportSettings, output_dir: str | None) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
 from pyspark.errors import AnalysisException
@@ -64,7 +65,9 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFr
 
     An id that one of them holds as text becomes text in all, so that joins never parse it.
     """
-    frames = [read_table(spark, data_dir, table) for table in tables]
+    # Opening a table mostly waits for file listings and footers, so all are opened at once.
+    with ThreadPoolExecutor() as pool:
+        frames = list(pool.map(partial(read_table, spark, data_dir), tables))
     as_text = {name.lower() for rows in frames for name, kind in rows.dtypes if kind == "string"}
     for name in as_text & ID_COLUMNS:
         frames = [
