@@ -139,12 +139,13 @@ def identify_languages(documents: DataFrame, filters: LanguageFilters) -> DataFr
 
 
 def keep_identified(
-    documents: DataFrame, filters: LanguageFilters, min_score: float = 0.65
+    documents: DataFrame, filters: LanguageFilters, min_score: float = 0.6
 ) -> DataFrame:
     """The documents in a learned language, with ``lang`` set to it where it was null.
 
     Those go that are ``und`` or score below ``min_score``. Each row is judged by itself, without a
-    shuffle, and all other columns stay as they are.
+    shuffle, and all other columns stay as they are. The default keeps a text of which up to about
+    half is quoted from another language.
     """
     ship_package(documents.sparkSession)
     shared = documents.sparkSession.sparkContext.broadcast(filters)
