@@ -40,6 +40,22 @@ def test_the_lag_triangle_counts_calendar_months_up_to_the_paid_through_date(run
     assert rows_of(triangle, "lag_months", "cumulative_paid") == [(0, 100), (1, 200)]
 
 
+def test_payment_speed_leaves_out_payments_before_the_service(run):
+    claims = [claim(paid_date=SERVICE_DAY + timedelta(days)) for days in (-1, *range(9), 300)]
+    speed = run("claim_payment_speed", claims=claims)
+    assert rows_of(speed, "claim_rows", "median_days", "p90_days", "p99_days") == [(10, 4, 8, 300)]
+
+
+def test_a_rule_is_checked_only_where_its_columns_are_known(run):
+    claims = [claim(paid=201), claim(paid=-200, claim_status="R"), claim(paid=None, form_type="RX")]
+    broken = run("claim_rule_violations", claims=claims).where("broken_rows > 0")
+    assert rows_of(broken, "rule", "checked_rows", "broken_rows") == [
+        ("misspelled_form", 3, 1),
+        ("paid_above_allowed", 2, 2),
+        ("paid_above_billed", 2, 1),
+    ]
+
+
 def test_equally_costly_members_rank_by_id(run):
     claims = [claim(empi_id=person, paid=paid) for person, paid in ((2, 25), (1, 25), (3, 50))]
     ranked = rows_of(run("high_cost_members", claims=claims), "cost_rank", "empi_id", "cost_share")
