@@ -29,10 +29,10 @@ from covermill.sources.files import SharedPath
 TOKEN_ID = np.dtype("<u4")
 
 # Larger steps repeat more of their words.
-ENCODING_STEP_BYTES = 4 << 20
+ENCODING_STEP_BYTES = 2 << 20
 
-# Together, these keep a worker's memory of pieces below about 100 MB.
-_MAX_REMEMBERED_PIECES = 500_000
+# Together, these keep a worker's memory of pieces below about 50 MB.
+_MAX_REMEMBERED_PIECES = 250_000
 _MAX_REMEMBERED_BYTES = 48
 
 # The two byte-level configurations for which the cuts are known to be safe: one keeps case and
