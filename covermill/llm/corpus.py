@@ -50,11 +50,11 @@ def join_findings(rows: DataFrame, findings: DataFrame, on: str | list[str], how
     return rows.join(findings.hint("shuffle_hash"), on, how)
 
 
-def with_findings(rows: DataFrame, findings: DataFrame, on: str) -> tuple[DataFrame, Column]:
+def with_findings(rows: DataFrame, findings: DataFrame, *on: str) -> tuple[DataFrame, Column]:
     """All rows, and a struct column with the findings about each: null where there are none."""
     name = unused_name(rows, "findings")
-    packed = findings.select(on, F.struct(*findings.drop(on).columns).alias(name))
-    return join_findings(rows, packed, on, "left"), F.col(name)
+    packed = findings.select(*on, F.struct(*findings.drop(*on).columns).alias(name))
+    return join_findings(rows, packed, list(on), "left"), F.col(name)
 
 
 def without_documents(documents: DataFrame, unwanted: DataFrame) -> DataFrame:

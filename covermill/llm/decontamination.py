@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from covermill.llm.corpus import identified_texts, without_documents
+from covermill.operators.joins import probably_matching
 from covermill.sources.scratch import materialize
 
 # Kana and Han, which are written without spaces: each character counts as a word.
@@ -91,18 +92,37 @@ def find_contamination(
         their share as ``coverage``, the best ``slot_consistency`` of its matches, and
         ``reparameterised``, true if some match depends on a slot with another value.
     """
+    hits = match_windows(documents, benchmark, rules)
+    return _contaminated(_alignments(hits), rules)
+
+
+def match_windows(
+    documents: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchRules()
+) -> DataFrame:
+    """The evidence for :func:`find_contamination`: every window that matches one of an item.
+
+    Windows that no item has are dropped before the shuffle: by the items' hashes where those are
+    few enough to broadcast, and otherwise by a bit filter of fixed size.
+
+    Returns:
+        The document's ``doc_id``, ``start`` (from 1) and ``words``; the item's ``item_id``, text
+        hash ``item``, ``item_length``, ``item_start`` and ``item_words``; the window's ``size``,
+        the offsets of its ``slots``, and ``is_verbatim``.
+    """
     index = materialize(_item_windows(benchmark, rules))
     count, sizes = index.agg(F.count("*"), F.collect_set("size")).first()
     texts = _with_templates(identified_texts(documents))
     windows = _windows(texts, sorted(sizes) or [rules.window_words])
-    windows = windows.select("doc_id", "start", "window", "words")
     if count <= _MAX_BROADCAST_WINDOWS:
         windows = windows.join(F.broadcast(index.select("window").distinct()), "window")
-
-    is_verbatim = F.col("words") == F.col("item_words")
-    hits = windows.join(index, "window").withColumn("is_verbatim", is_verbatim)
-    alignments = _alignments(hits.where(F.col("is_distinctive") | F.col("is_verbatim")))
-    return _contaminated(alignments, rules)
+    else:
+        windows = probably_matching(windows, index.select("window"))
+    return (
+        windows.select("doc_id", "start", "words", "window", _required_words())
+        .join(index, ["window", "required_words"])
+        .drop("window", "required_words")
+        .withColumn("is_verbatim", F.col("words") == F.col("item_words"))
+    )
 
 
 def remove_contaminated(
@@ -156,23 +176,34 @@ def _item_windows(benchmark: DataFrame, rules: MatchRules) -> DataFrame:
     texts = _with_templates(spellings).withColumn("item_length", F.size("words"))
     long_enough = texts.where(F.col("item_length") >= rules.min_item_words)
     windows = _windows(long_enough, F.array(F.least("item_length", F.lit(rules.window_words))))
-    slots = F.filter(
-        F.sequence(F.lit(0), F.col("size") - 1), lambda i: F.col("template")[i].startswith("<")
-    )
     return windows.select(
         "window",
+        _required_words(),
         "item_id",
         "item",
         "item_length",
         "size",
         F.col("start").alias("item_start"),
         F.col("words").alias("item_words"),
-        slots.alias("slots"),
-        # A window of mostly placeholders fits any list of names or figures.
-        (F.size(slots) * 2 <= F.col("size")).alias("is_distinctive"),
+        _slots().alias("slots"),
     ).distinct()
 
 
+def _slots() -> Column:
+    offsets = F.sequence(F.lit(0), F.col("size") - 1)
+    return F.filter(offsets, lambda i: F.col("template")[i].startswith("<"))
+
+
+def _required_words() -> Column:
+    """The hash of a window's words if it must match word for word, and otherwise 0.
+
+    A window of mostly placeholders fits any list of names or figures. With its words in the join
+    key, the tables of a corpus never meet all the items that list other figures.
+    """
+    is_distinctive = F.size(_slots()) * 2 <= F.col("size")
+    return F.when(is_distinctive, 0).otherwise(F.xxhash64("words")).alias("required_words")
+
+
 def _union(arrays: Column) -> Column:
     return F.array_distinct(F.flatten(F.collect_set(arrays)))
 

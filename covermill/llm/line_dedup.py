@@ -13,7 +13,14 @@ import string
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from covermill.llm.corpus import WHITE_SPACE, identified_texts, select_replacing, with_findings
+from covermill.llm.corpus import (
+    WHITE_SPACE,
+    identified_texts,
+    readable_text,
+    select_replacing,
+    unused_name,
+    with_findings,
+)
 from covermill.operators.joins import HotKeys, slice_count
 from covermill.sources.scratch import materialize
 
@@ -29,15 +36,15 @@ def line_keep_bitmaps(
     Texts are split at line feeds; a null or empty text is one empty line. A line's key is the line
     without ASCII white space at its ends and with A to Z in lower case. If a key has at least
     ``min_length`` code points and occurs in at least ``min_documents`` documents, its lines stay
-    only in the one with the largest id. Rows without an id take no part, and rows that share an id
-    are one document.
+    only in the one with the largest id. Rows without an id take no part. Rows that share an id
+    count as one document, but each of their texts has a bitmap of its own.
 
     Returns:
-        ``doc_id``, ``n_lines``, ``n_dropped`` and ``keep_runs``: the bitmap as its runs of kept
-        lines, each a ``start`` from 0 and a ``length``.
+        ``doc_id``, ``text_hash``, ``n_lines``, ``n_dropped`` and ``keep_runs``: the bitmap as its
+        runs of kept lines, each a ``start`` from 0 and a ``length``.
     """
     lines = materialize(_hashed_lines(identified_texts(documents), min_length))
-    dropped = _dropped_lines(lines, min_documents).groupBy("doc_id").agg(
+    dropped = _dropped_lines(lines, min_documents).groupBy("doc_id", "text_hash").agg(
         F.max("n_lines").alias("n_lines"), F.sort_array(F.collect_set("line")).alias("lines")
     )
     gaps = F.zip_with(
@@ -47,6 +54,7 @@ def line_keep_bitmaps(
     )
     return dropped.select(
         "doc_id",
+        "text_hash",
         "n_lines",
         F.size("lines").alias("n_dropped"),
         F.filter(gaps, lambda run: run["length"] > 0).alias("keep_runs"),
@@ -58,10 +66,19 @@ def apply_keep_bitmaps(
 ) -> DataFrame:
     """The documents with only their kept lines. Those without a bitmap stay exactly as they are.
 
+    A bitmap applies only to the text that it was made for, so a text that has changed since then
+    loses nothing.
+
     Args:
         dropped_column: The name of a further column, for the number of lines that each row lost.
     """
-    joined, bitmap = with_findings(documents, materialize(bitmaps), "doc_id")
+    text_hash = unused_name(documents, "text_hash")
+    joined, bitmap = with_findings(
+        documents.withColumn(text_hash, F.hash(readable_text())),
+        materialize(bitmaps).withColumnRenamed("text_hash", text_hash),
+        "doc_id",
+        text_hash,
+    )
     # The split is bound to a variable, so that it is not repeated for every run.
     kept = F.transform(
         F.array(split_lines("text")),
@@ -81,8 +98,10 @@ def split_lines(text: str) -> Column:
 
 
 def _hashed_lines(texts: DataFrame, min_length: int) -> DataFrame:
-    lines = texts.select("doc_id", split_lines("text").alias("lines")).select(
+    split = texts.withColumns({"text_hash": F.hash("text"), "lines": split_lines("text")})
+    lines = split.select(
         "doc_id",
+        "text_hash",
         F.size("lines").alias("n_lines"),
         F.posexplode_outer("lines").alias("line", "text"),
     )
@@ -97,6 +116,7 @@ def _hashed_lines(texts: DataFrame, min_length: int) -> DataFrame:
         F.xxhash64("key").alias("hash"),
         F.xxhash64(F.lit(1), "key").alias("check"),
         "doc_id",
+        "text_hash",
         "line",
         "n_lines",
     )

@@ -14,7 +14,7 @@ from covermill.operators import joins
 # Names that the operators use for columns of their own, and one that needs quoting.
 CLASHING_NAMES = """
     findings _findings words count range task accepted dropped line start size group payload part
-    ids rank digest partition window kept a.b
+    ids rank digest partition window kept text_hash a.b
 """.split()
 
 

@@ -3,7 +3,12 @@
 import pytest
 
 from covermill.llm import decontamination
-from covermill.llm.decontamination import MatchRules, find_contamination, remove_contaminated
+from covermill.llm.decontamination import (
+    MatchRules,
+    find_contamination,
+    match_windows,
+    remove_contaminated,
+)
 from covermill.llm.queries import contaminated_documents
 from tests.llm.conftest import with_clashing_columns
 from tests.llm.texts import ODD_TEXTS, prose
@@ -68,6 +73,18 @@ def test_windows_of_mostly_placeholders_must_match_word_for_word(documents, benc
     assert set(findings(documents(texts), benchmark((1, texts[1])))) == {1}
 
 
+@pytest.mark.parametrize("max_broadcast", [0, 100_000])
+def test_lists_of_figures_meet_only_the_items_with_the_same_figures(
+    documents, benchmark, no_broadcasts, monkeypatch, max_broadcast
+):
+    monkeypatch.setattr(decontamination, "_MAX_BROADCAST_WINDOWS", max_broadcast)
+    # All 26,000 windows of either side have one template.
+    lists = [(i, " ".join(str(i * 20 + n) for n in range(20))) for i in range(3999)]
+    hits = match_windows(documents(lists[:2000]), benchmark(*lists[1999:]))
+    found = hits.select("doc_id", "item_id", "start", "item_start", "is_verbatim").collect()
+    assert sorted(found) == [(1999, 1999, start, start, True) for start in range(1, 14)]
+
+
 def test_short_items_must_match_as_a_whole(documents, benchmark):
     texts = {1: amid_prose(SHORT_ITEM), 2: amid_prose(SHORT_ITEM[6:]), 3: "yes or no"}
     assert set(findings(documents(texts), benchmark((1, SHORT_ITEM), (2, "yes or no")))) == {1}

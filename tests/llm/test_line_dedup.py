@@ -39,7 +39,7 @@ def deduplicated(table, *rules):
 def test_bitmaps_are_runs_of_kept_lines(documents):
     mixed = f"{LINE}\nb\nc\n \t{LINE.upper()}\r\n{LINE}\nf"
     texts = {1: mixed, 2: LINE, 3: f"{LINE}\n{LINE}", 4: "x"}
-    assert sorted(line_keep_bitmaps(documents(texts)).collect()) == [
+    assert sorted(line_keep_bitmaps(documents(texts)).drop("text_hash").collect()) == [
         (1, 6, 3, [(1, 2), (5, 1)]),
         (2, 1, 1, []),
     ]
@@ -79,5 +79,19 @@ def test_null_and_repeated_ids_do_not_add_documents(documents):
     assert [row.lost for row in result.collect()] == [0, 1, 1, 1, 0]
 
 
+def test_texts_that_share_an_id_lose_only_their_own_shared_lines(documents):
+    rows = [(1, f"{LINE}\na"), (1, f"b\n{LINE}"), (1, "c\nd\ne"), (1, None), (2, LINE), (3, LINE)]
+    table = documents(rows)
+    result = apply_keep_bitmaps(table, line_keep_bitmaps(table), "lost").where("doc_id = 1")
+    kept = {row.text: row.lost for row in result.collect()}
+    assert kept == {"a": 1, "b": 1, "c\nd\ne": 0, None: 0}
+
+
+def test_a_bitmap_leaves_a_changed_text_alone(documents):
+    bitmaps = line_keep_bitmaps(documents(dict.fromkeys([1, 2, 3], LINE)))
+    result = apply_keep_bitmaps(documents({1: "rewritten\nsince", 2: LINE}), bitmaps)
+    assert {row.doc_id: row.text for row in result.collect()} == {1: "rewritten\nsince", 2: ""}
+
+
 def test_no_documents(documents):
     assert deduplicated(documents({})) == {}
