@@ -24,7 +24,7 @@ from covermill.functions.arrays import constant_array
 from covermill.llm.corpus import readable_text, select_replacing, texts_of, unused_name
 from covermill.llm.hashing import GOLDEN_GAMMA, mix
 from covermill.llm.ragged import bounds_of, row_numbers, run_starts
-from covermill.llm.tasks import Batches, Columns, in_steps, map_batches, ship_package
+from covermill.llm.tasks import Batches, Columns, in_steps, map_batches, prepare_session
 from covermill.sources.scratch import materialize
 
 UNDETERMINED = "und"
@@ -147,7 +147,7 @@ def keep_identified(
     shuffle, and all other columns stay as they are. The default keeps a text of which up to about
     half is quoted from another language.
     """
-    ship_package(documents.sparkSession)
+    prepare_session(documents.sparkSession)
     shared = documents.sparkSession.sparkContext.broadcast(filters)
 
     @F.arrow_udf("string")

@@ -29,6 +29,9 @@ STEP_BYTES = 1 << 20
 # Steps keep arrays per row as well as per byte, so even an empty row takes this much of a step.
 _ROW_BYTES = 1 << 10
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 << 20
+
 _contexts_with_package: WeakSet[SparkContext] = WeakSet()
 
 
@@ -36,13 +39,15 @@ def map_batches(
     rows: DataFrame, function: Callable[[Batches], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Call ``function`` on the batches of each partition. It yields the columns of ``schema``."""
-    ship_package(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     spark_schema = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(spark_schema)
 
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
         for columns in function(batches):
             yield pa.record_batch(list(columns), schema=arrow_schema)
+        # The worker lives on, and would keep this task's free buffers through all later stages.
+        pa.default_memory_pool().release_unused()
 
     # The name tells the steps apart in plans and event logs.
     run.__name__ = getattr(function, "func", function).__name__.lstrip("_")
@@ -76,7 +81,18 @@ def in_whole_groups(
         yield rows, np.array([0, rows.num_rows])
 
 
-def ship_package(spark: SparkSession) -> None:
+def prepare_session(spark: SparkSession) -> None:
+    """Make the session ready to run this library's Python tasks.
+
+    Spark's default batch of 10,000 documents takes tens of megabytes, several times over: outside
+    the JVM's heap and again in the worker. So a session without a byte limit of its own gets one.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
+    _ship_package(spark)
+
+
+def _ship_package(spark: SparkSession) -> None:
     """Let the executors import this library even if it is not installed on them."""
     if spark.sparkContext in _contexts_with_package:
         return
