@@ -14,6 +14,11 @@ def readable_text() -> Column:
     return F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit(""))).alias("text")
 
 
+def text_hash() -> Column:
+    """Tells apart the texts of rows that share an id."""
+    return F.hash(readable_text()).alias("text_hash")
+
+
 def texts_of(documents: DataFrame) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), readable_text())
 
@@ -57,6 +62,13 @@ def with_findings(rows: DataFrame, findings: DataFrame, *on: str) -> tuple[DataF
     return join_findings(rows, packed, list(on), "left"), F.col(name)
 
 
+def with_text_findings(documents: DataFrame, findings: DataFrame) -> tuple[DataFrame, Column]:
+    """:func:`with_findings` for positions in a text, which ``doc_id`` and ``text_hash`` name."""
+    name = unused_name(documents, "text_hash")
+    hashed = documents.withColumn(name, text_hash())
+    return with_findings(hashed, findings.withColumnRenamed("text_hash", name), "doc_id", name)
+
+
 def without_documents(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents whose ``doc_id`` is not in ``unwanted``."""
     kept = join_findings(documents, unwanted.select("doc_id"), "doc_id", "left_anti")

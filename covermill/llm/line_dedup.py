@@ -16,10 +16,9 @@ from pyspark.sql import functions as F
 from covermill.llm.corpus import (
     WHITE_SPACE,
     identified_texts,
-    readable_text,
     select_replacing,
-    unused_name,
-    with_findings,
+    text_hash,
+    with_text_findings,
 )
 from covermill.operators.joins import HotKeys, slice_count
 from covermill.sources.scratch import materialize
@@ -72,13 +71,7 @@ def apply_keep_bitmaps(
     Args:
         dropped_column: The name of a further column, for the number of lines that each row lost.
     """
-    text_hash = unused_name(documents, "text_hash")
-    joined, bitmap = with_findings(
-        documents.withColumn(text_hash, F.hash(readable_text())),
-        materialize(bitmaps).withColumnRenamed("text_hash", text_hash),
-        "doc_id",
-        text_hash,
-    )
+    joined, bitmap = with_text_findings(documents, materialize(bitmaps))
     # The split is bound to a variable, so that it is not repeated for every run.
     kept = F.transform(
         F.array(split_lines("text")),
@@ -98,8 +91,7 @@ def split_lines(text: str) -> Column:
 
 
 def _hashed_lines(texts: DataFrame, min_length: int) -> DataFrame:
-    split = texts.withColumns({"text_hash": F.hash("text"), "lines": split_lines("text")})
-    lines = split.select(
+    lines = texts.select("doc_id", text_hash(), split_lines("text").alias("lines")).select(
         "doc_id",
         "text_hash",
         F.size("lines").alias("n_lines"),

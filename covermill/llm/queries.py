@@ -30,7 +30,8 @@ FILE_TOKENIZER = "byte_bpe_50k.json"
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the passages of 50 words or more that occur in several documents."""
-    return find_repeated_passages(scan_table(spark, data_dir, "documents"), min_words=50)
+    documents = scan_table(spark, data_dir, "documents")
+    return find_repeated_passages(documents, min_words=50).drop("text_hash")
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

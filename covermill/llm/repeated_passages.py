@@ -29,8 +29,9 @@ from covermill.llm.corpus import (
     identified_texts,
     join_findings,
     select_replacing,
+    text_hash,
     unused_name,
-    with_findings,
+    with_text_findings,
 )
 from covermill.llm.hashing import hash_runs, hash_words
 from covermill.llm.ragged import bounds_of, from_binary, ranges, run_starts, to_binary, to_matrix
@@ -47,6 +48,10 @@ _GREATEST_CROWD = 65_536
 
 _NO_DOCUMENT = np.iinfo(np.int64).max
 
+_SUFFIX_SCHEMA = """
+    doc_id long, text_hash int, word int, seed long, suffixes long, before binary, after binary
+"""
+
 
 @dataclass(frozen=True)
 class _Lengths:
@@ -78,12 +83,14 @@ def find_repeated_passages(documents: DataFrame, min_words: int = 50) -> DataFra
 
     Words are separated by ASCII white space, and A to Z match in either case. Texts that are null
     or shorter than ``min_words`` have no passages, nor has a text that only repeats itself. Rows
-    without an id take no part. Rows that share an id are one document, and are not compared.
+    without an id take no part. Rows that share an id are one document and are not compared with
+    each other, but each of their texts has stretches of its own.
 
     Returns:
         One row per maximal stretch: ``doc_id``; ``start_word`` and ``end_word``, from 0 and with
         the end left out; ``is_copy``, true if a document with a smaller id has these words and
-        false for their first occurrence; and ``source_doc_id``, the smallest id that has any of it.
+        false for their first occurrence; ``source_doc_id``, the smallest id that has any of it; and
+        ``text_hash``, of the text in which the words are counted.
     """
     if min_words < 2:
         raise ValueError("a passage has at least two words")
@@ -103,9 +110,9 @@ def find_repeated_passages(documents: DataFrame, min_words: int = 50) -> DataFra
         .agg(F.collect_set(F.struct("word", "suffixes")).alias("wanted"))
     )
     suffixes = map_batches(
-        join_findings(texts, wanted, "doc_id", "inner"),
+        join_findings(texts, wanted, "doc_id", "inner").select("*", text_hash()),
         partial(_cut_suffixes, lengths),
-        "doc_id long, word int, seed long, suffixes long, before binary, after binary",
+        _SUFFIX_SCHEMA,
     )
     if (greatest or 0) <= crowd:
         return _merged(_match_by_sorting(suffixes, lengths))
@@ -117,14 +124,15 @@ def find_repeated_passages(documents: DataFrame, min_words: int = 50) -> DataFra
 def remove_copied_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
     """The documents without the passages that :func:`find_repeated_passages` marks as copies.
 
-    A word goes with the white space after it. All other text and columns stay as they are.
+    A word goes with the white space after it. All other text and columns stay as they are, and so
+    does a text that has changed since the passages were found.
     """
     cuts = (
         passages.where("is_copy")
-        .groupBy("doc_id")
+        .groupBy("doc_id", "text_hash")
         .agg(F.sort_array(F.collect_list(F.struct("start_word", "end_word"))).alias("cuts"))
     )
-    joined, found = with_findings(documents, cuts, "doc_id")
+    joined, found = with_text_findings(documents, cuts)
     # Element 1 is the white space before the first word, so word i is element i + 2.
     words = unused_name(joined, "words")
     pattern = f"\\A[{WHITE_SPACE}]+|[^{WHITE_SPACE}]+[{WHITE_SPACE}]*"
@@ -184,6 +192,7 @@ def _cut_suffixes(lengths: _Lengths, batches: Batches) -> Iterator[Columns]:
         after = short[ranges(found.word + lengths.seed, found.words_after)]
         yield (
             batch["doc_id"].take(found.row),
+            batch["text_hash"].take(found.row),
             found.word - bounds[found.row],
             found.seed,
             counts[counts > 0],
@@ -206,7 +215,7 @@ def _wanted_counts(wanted: pa.ListArray, bounds: np.ndarray) -> np.ndarray:
 def _match_by_sorting(suffixes: DataFrame, lengths: _Lengths) -> DataFrame:
     by_seed = suffixes.drop("suffixes").repartition("seed")
     suffix_array = by_seed.sortWithinPartitions("seed", "after")
-    schema = "doc_id long, start_word long, end_word long, source_doc_id long"
+    schema = "doc_id long, text_hash int, start_word long, end_word long, source_doc_id long"
     return map_batches(suffix_array, partial(_extend_matches, lengths), schema)
 
 
@@ -224,7 +233,8 @@ def _extend_matches(lengths: _Lengths, batches: Batches) -> Iterator[Columns]:
             left = lengths.slack - matched[rows, ::-1].argmax(axis=1)
             right = lengths.slack - matched[rows].argmax(axis=1)
             source = np.where(matched[rows], sources[rows], _NO_DOCUMENT).min(axis=1)
-            yield doc_id[rows], word[rows] - left, word[rows] + lengths.seed + right, source
+            start, end = word[rows] - left, word[rows] + lengths.seed + right
+            yield doc_id[rows], suffixes["text_hash"].filter(rows), start, end, source
 
 
 def _window_sources(suffixes: pa.RecordBatch, groups: np.ndarray, slack: int) -> np.ndarray:
@@ -302,9 +312,10 @@ def _match_crowded(suffixes: DataFrame, lengths: _Lengths) -> DataFrame:
         .groupBy("context", "source_doc_id")
         .agg(F.max("left").alias("most_left"), F.min("left").alias("least_left"))
     )
-    places = suffixes.select("context", "doc_id", F.col("word").cast("long"))
+    places = suffixes.select("context", "doc_id", "text_hash", F.col("word").cast("long"))
     return lookup_join(places, extents, on=["context"], how="inner").select(
         "doc_id",
+        "text_hash",
         (F.col("word") - F.col("most_left")).alias("start_word"),
         (F.col("word") - F.col("least_left") + lengths.window).alias("end_word"),
         "source_doc_id",
@@ -312,18 +323,19 @@ def _match_crowded(suffixes: DataFrame, lengths: _Lengths) -> DataFrame:
 
 
 def _merged(matches: DataFrame) -> DataFrame:
-    """Join the matches of a document that overlap or touch and are of the same kind."""
+    """Join the matches of a text that overlap or touch and are of the same kind."""
     matches = matches.withColumn("is_copy", F.col("source_doc_id") < F.col("doc_id"))
-    in_order = Window.partitionBy("doc_id", "is_copy").orderBy("start_word", "end_word")
+    kind = ["doc_id", "text_hash", "is_copy"]
+    in_order = Window.partitionBy(*kind).orderBy("start_word", "end_word")
     reached = F.max("end_word").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opens = matches.withColumn("opens", F.coalesce(F.col("start_word") > reached, F.lit(True)))
     return (
         opens.withColumn("passage", F.count_if("opens").over(in_order))
-        .groupBy("doc_id", "is_copy", "passage")
+        .groupBy(*kind, "passage")
         .agg(
             F.min("start_word").alias("start_word"),
             F.max("end_word").alias("end_word"),
             F.min("source_doc_id").alias("source_doc_id"),
         )
-        .select("doc_id", "start_word", "end_word", "is_copy", "source_doc_id")
+        .select("doc_id", "start_word", "end_word", "is_copy", "source_doc_id", "text_hash")
     )

@@ -33,7 +33,7 @@ def brute_force(texts, min_words):
 
 
 def found(table, min_words=50):
-    return sorted(map(tuple, find_repeated_passages(table, min_words).collect()))
+    return sorted(map(tuple, find_repeated_passages(table, min_words).drop("text_hash").collect()))
 
 
 def test_a_passage_is_found_to_the_word_and_a_shorter_one_is_not(documents):
@@ -84,3 +84,14 @@ def test_only_the_copies_are_cut_out(documents):
     result = remove_copied_passages(table, find_repeated_passages(table, min_words=3))
     assert result.columns == table.columns
     assert {row.doc_id: row.text for row in result.collect()} == texts | {2: " x\ny z ", 3: ""}
+
+
+@pytest.mark.parametrize("crowd", [1, 10_000])
+def test_texts_that_share_an_id_lose_only_their_own_passages(documents, monkeypatch, crowd):
+    monkeypatch.setattr(repeated_passages, "_LEAST_CROWD", crowd)
+    monkeypatch.setattr(repeated_passages, "_GREATEST_CROWD", crowd)
+    kept_of = {"u v w x a b c": "u v w x ", "a b c y z": "y z", "short": "short", None: None}
+    table = documents([(1, "a b c"), *((2, text) for text in kept_of)])
+    result = remove_copied_passages(table, find_repeated_passages(table, min_words=3))
+    kept = [row.text for row in result.where("doc_id = 2").collect()]
+    assert sorted(kept, key=str) == sorted(kept_of.values(), key=str)
