@@ -5,12 +5,17 @@ twelve miles" are both ``<name> ran <number> <unit>``. Windows of the documents'
 joined by hash to those of the items. A match counts if it fills its slots consistently: what the
 item calls by one name, the document must call by one name too.
 
+A window of mostly placeholders fits too many texts, so by itself it must match word for word. With
+other values, such text is matched by stretches: as many successive literal words as half a window
+holds, with all the slots between and beside them, however many. Stretches are joined by their
+template from the first literal word to the last, and match as far outwards as their slots agree.
+
 Everything here is a built-in Spark expression.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -99,7 +104,7 @@ def find_contamination(
 def match_windows(
     documents: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchRules()
 ) -> DataFrame:
-    """The evidence for :func:`find_contamination`: every window that matches one of an item.
+    """The evidence for :func:`find_contamination`: each window or stretch that matches an item's.
 
     Windows that no item has are dropped before the shuffle: by the items' hashes where those are
     few enough to broadcast, and otherwise by a bit filter of fixed size.
@@ -110,18 +115,24 @@ def match_windows(
         the offsets of its ``slots``, and ``is_verbatim``.
     """
     index = materialize(_item_windows(benchmark, rules))
-    count, sizes = index.agg(F.count("*"), F.collect_set("size")).first()
+    count, shapes = index.agg(F.count("*"), F.collect_set(F.struct("anchors", "min_size"))).first()
     texts = _with_templates(identified_texts(documents))
-    windows = _windows(texts, sorted(sizes) or [rules.window_words])
+    windows = _windows(texts, _spans_like(shapes or [(0, rules.window_words)]))
     if count <= _MAX_BROADCAST_WINDOWS:
         windows = windows.join(F.broadcast(index.select("window").distinct()), "window")
     else:
         windows = probably_matching(windows, index.select("window"))
+    pairs = windows.select(
+        "doc_id", "start", "words", "before", "after", "window", _required_words()
+    ).join(index, ["window", "required_words"])
+    # An item with hardly any literal words must show as much as the shortest plain item does.
+    shares_enough = _shared_words() * 2 >= rules.min_item_words
     return (
-        windows.select("doc_id", "start", "words", "window", _required_words())
-        .join(index, ["window", "required_words"])
-        .drop("window", "required_words")
+        _agreeing_parts(pairs)
+        .withColumn("slots", _offsets(_is_slot))
         .withColumn("is_verbatim", F.col("words") == F.col("item_words"))
+        .where((F.col("size") >= F.col("min_size")) & (F.col("is_verbatim") | shares_enough))
+        .drop("template", "min_size")
     )
 
 
@@ -134,12 +145,17 @@ def remove_contaminated(
 
 
 def _with_templates(texts: DataFrame) -> DataFrame:
-    """Replace ``text`` by its ``words`` in lower case and their ``template``."""
+    """Replace ``text`` by its ``words`` in lower case and their ``template``.
+
+    ``bounds`` has the offsets of the literal words, between the two just outside of the text.
+    """
     written = F.regexp_extract_all("text", F.lit(_WORD), 0)
+    literals = _offsets(lambda word: ~_is_slot(word))
     return (
         texts.withColumn("written", written)
         .withColumn("words", F.transform("written", lambda word: F.lower(word)))
         .withColumn("template", F.zip_with("written", "words", _template_word))
+        .withColumn("bounds", F.concat(F.array(F.lit(-1)), literals, F.array(F.size("template"))))
         .drop("text", "written")
     )
 
@@ -155,14 +171,80 @@ def _template_word(written: Column, word: Column) -> Column:
     )
 
 
-def _windows(texts: DataFrame, sizes: Sequence[int] | Column) -> DataFrame:
-    """One row per window of each size, with its ``start``, hash, ``words`` and ``template``."""
-    last_start = F.least(F.size("words"), F.size("template")) - F.col("size") + 1
-    starts = F.when(last_start >= 1, F.sequence(F.lit(1), last_start))
-    sized = texts.withColumn("size", F.explode(F.lit(sizes)))
-    placed = sized.withColumn("start", F.explode(starts))
-    cut = {name: F.slice(name, F.col("start"), F.col("size")) for name in ("words", "template")}
-    return placed.withColumns({**cut, "window": F.xxhash64(cut["template"])})
+def _is_slot(word: Column) -> Column:
+    return word.startswith("<")
+
+
+def _offsets(wanted: Callable[[Column], Column]) -> Column:
+    """The offsets of the wanted words of ``template``."""
+    return F.array_compact(F.transform("template", lambda word, i: F.when(wanted(word), i)))
+
+
+def _one_to(last: Column) -> Column:
+    return F.when(last >= 1, F.sequence(F.lit(1), last)).otherwise(F.array())
+
+
+def _span(
+    start: Column, size: Column, anchors: Column | int, lead: Column | int, trail: Column | int
+) -> Column:
+    """A piece of text that is joined without its first ``lead`` and last ``trail`` words.
+
+    ``anchors`` is the number of literal words of a stretch, and 0 for a window of fixed size.
+    """
+    fields = {"start": start, "size": size, "anchors": anchors, "lead": lead, "trail": trail}
+    return F.struct(*[F.lit(value).alias(name) for name, value in fields.items()])
+
+
+def _fixed_spans(size: Column) -> Column:
+    return F.transform(_one_to(F.size("words") - size + 1), lambda i: _span(i, size, 0, 0, 0))
+
+
+def _stretches(anchors: Column, min_size: Column) -> Column:
+    """The spans of ``anchors`` successive literal words with the slots between and beside them."""
+    bounds = F.col("bounds")
+
+    def between(first: Column, last: Column) -> Column:
+        return bounds[last] - bounds[first] - 1
+
+    def stretch(i: Column) -> Column:
+        end = i + anchors
+        lead, trail = between(i - 1, i), between(end - 1, end)
+        return _span(bounds[i] - lead + 1, between(i - 1, end), anchors, lead, trail)
+
+    firsts = _one_to(F.size(bounds) - anchors - 1)
+    return F.transform(F.filter(firsts, lambda i: between(i - 1, i + anchors) >= min_size), stretch)
+
+
+def _spans_like(shapes: Sequence[tuple[int, int]]) -> Column:
+    """A document's spans that can match those of items, given as ``(anchors, min_size)``."""
+    fixed = [_fixed_spans(F.lit(size)) for anchors, size in sorted(shapes) if not anchors]
+    shortest = {anchors: size for anchors, size in sorted(shapes, reverse=True) if anchors}
+    return F.concat(*fixed, *[_stretches(F.lit(n), F.lit(size)) for n, size in shortest.items()])
+
+
+def _windows(texts: DataFrame, spans: Column) -> DataFrame:
+    """One row per span, with its fields, ``words``, ``template`` and the hash it is joined by.
+
+    ``before`` and ``after`` are the placeholders that the hash leaves out, from the inside out.
+    """
+    # Exploding a column stays in generated code, which does not copy the text for each span. The
+    # outer form keeps the planner from computing the spans once more to filter out empty arrays.
+    placed = (
+        texts.withColumn("spans", spans)
+        .select(*texts.columns, F.explode_outer("spans").alias("span"))
+        .where(F.col("span").isNotNull())
+        .select(*texts.columns, "span.*")
+    )
+    start, size, lead, trail = map(F.col, ("start", "size", "lead", "trail"))
+    joined = F.slice("template", start + lead, size - lead - trail)
+    return placed.withColumns(
+        {
+            "window": F.xxhash64(joined, "anchors"),
+            "before": F.reverse(F.slice("template", start, lead)),
+            "after": F.slice("template", start + size - trail, trail),
+            **{name: F.slice(name, start, size) for name in ("words", "template")},
+        }
+    )
 
 
 def _item_windows(benchmark: DataFrame, rules: MatchRules) -> DataFrame:
@@ -175,7 +257,15 @@ def _item_windows(benchmark: DataFrame, rules: MatchRules) -> DataFrame:
     )
     texts = _with_templates(spellings).withColumn("item_length", F.size("words"))
     long_enough = texts.where(F.col("item_length") >= rules.min_item_words)
-    windows = _windows(long_enough, F.array(F.least("item_length", F.lit(rules.window_words))))
+    window_size = F.least("item_length", F.lit(rules.window_words))
+    # An item with fewer literal words than half a window is one stretch. A stretch is needed only
+    # where it is longer than a window, or is a whole item of mostly placeholders.
+    anchors = F.least(F.size("bounds") - 2, F.lit((rules.window_words + 1) // 2))
+    shortest = F.least(F.greatest("item_length", anchors * 2 + 1), F.lit(rules.window_words + 1))
+    stretches = F.when(anchors > 0, _stretches(anchors, shortest)).otherwise(F.array())
+    windows = _windows(
+        long_enough.withColumn("shortest", shortest), F.concat(_fixed_spans(window_size), stretches)
+    )
     return windows.select(
         "window",
         _required_words(),
@@ -183,27 +273,55 @@ def _item_windows(benchmark: DataFrame, rules: MatchRules) -> DataFrame:
         "item",
         "item_length",
         "size",
-        F.col("start").alias("item_start"),
-        F.col("words").alias("item_words"),
-        _slots().alias("slots"),
+        "anchors",
+        "template",
+        F.when(F.col("anchors") > 0, F.col("shortest")).otherwise(F.col("size")).alias("min_size"),
+        *[F.col(name).alias(f"item_{name}") for name in ("start", "words", "before", "after")],
     ).distinct()
 
 
-def _slots() -> Column:
-    offsets = F.sequence(F.lit(0), F.col("size") - 1)
-    return F.filter(offsets, lambda i: F.col("template")[i].startswith("<"))
-
-
 def _required_words() -> Column:
     """The hash of a window's words if it must match word for word, and otherwise 0.
 
     A window of mostly placeholders fits any list of names or figures. With its words in the join
-    key, the tables of a corpus never meet all the items that list other figures.
+    key, the tables of a corpus never meet all the items that list other figures. A stretch is
+    told apart by its literal words.
     """
-    is_distinctive = F.size(_slots()) * 2 <= F.col("size")
+    is_distinctive = (F.col("anchors") > 0) | (F.size(_offsets(_is_slot)) * 2 <= F.col("size"))
     return F.when(is_distinctive, 0).otherwise(F.xxhash64("words")).alias("required_words")
 
 
+def _agreeing_parts(pairs: DataFrame) -> DataFrame:
+    """Narrow the joined spans to the words over which both have the same template."""
+
+    def agreeing(side: str) -> Column:
+        equal = F.zip_with(side, f"item_{side}", lambda ours, theirs: ours.eqNullSafe(theirs))
+        return F.array_position(F.array_append(equal, False), False).cast("int") - 1
+
+    skipped, item_skipped = (F.size(name) - F.col("lead") for name in ("before", "item_before"))
+    size = F.col("size") - item_skipped - (F.size("item_after") - F.col("trail"))
+    return pairs.withColumns({"lead": agreeing("before"), "trail": agreeing("after")}).select(
+        "doc_id",
+        (F.col("start") + skipped).alias("start"),
+        F.slice("words", skipped + 1, size).alias("words"),
+        "item_id",
+        "item",
+        "item_length",
+        size.alias("size"),
+        (F.col("item_start") + item_skipped).alias("item_start"),
+        *[F.slice(name, item_skipped + 1, size).alias(name) for name in ("item_words", "template")],
+        "min_size",
+    )
+
+
+def _shared_words() -> Column:
+    """How many of the item's words a match keeps. Its numbers count as one, whatever they are."""
+    is_same = F.zip_with("words", "item_words", lambda ours, theirs: ours == theirs)
+    is_kept = F.zip_with(is_same, "template", lambda same, word: same & (word != "<number>"))
+    has_numbers = F.array_contains("template", "<number>")
+    return F.size(F.filter(is_kept, lambda kept: kept)) + has_numbers.cast("int")
+
+
 def _union(arrays: Column) -> Column:
     return F.array_distinct(F.flatten(F.collect_set(arrays)))
 

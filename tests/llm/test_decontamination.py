@@ -1,5 +1,8 @@
 """Benchmark items are found as they are and with other parameters; look-alikes are not."""
 
+import random
+from itertools import groupby, product
+
 import pytest
 
 from covermill.llm import decontamination
@@ -20,6 +23,7 @@ QUESTION = (
 )
 ITEM = QUESTION.format("Tom", "Ann", "3", "miles", "12", "Tom", "5 minutes", "Ann")
 SHORT_ITEM = "which metal melts at room temperature?"
+DENSE_ITEM = "Tom drives 60 km in 2 hours. Ann drives 90 km in 3 hours. Who is faster?"
 
 
 @pytest.fixture
@@ -68,6 +72,93 @@ def test_a_template_that_is_filled_inconsistently_is_another_question(documents,
     assert set(findings(documents(texts), benchmark((1, item)))) == {1}
 
 
+@pytest.mark.parametrize("max_broadcast", [0, 1000])
+def test_questions_dense_in_slots_are_caught_with_new_parameters(
+    documents, benchmark, no_broadcasts, monkeypatch, max_broadcast
+):
+    monkeypatch.setattr(decontamination, "_MAX_BROADCAST_WINDOWS", max_broadcast)
+    restated = "Bob drives 80 km in 4 hours. Eve drives 50 km in 5 hours. Who is faster?"
+    texts = {
+        1: DENSE_ITEM,
+        2: restated,
+        3: amid_prose(f"Exercise 12, Part 3: {restated} 5 Points"),
+        4: restated.replace("Who is faster?", "and both arrive late"),
+        5: " ".join(DENSE_ITEM.split()[:9]),
+        6: restated.replace("drives", "swims"),
+    }
+    found = findings(documents(texts), benchmark((1, DENSE_ITEM)))
+    assert {i: (row.matched_words, row.reparameterised) for i, row in found.items()} == {
+        1: (17, False),
+        2: (17, True),
+        3: (17, True),
+        4: (14, True),
+        5: (9, False),
+    }
+
+
+def test_dense_questions_must_be_filled_consistently(documents, benchmark):
+    template = "{} pays {} $5. {} pays {} $7. {} pays {} $2. {} pays {} $9."
+    texts = {
+        1: template.format(*"Bo Al Al Bo Bo Al Al Bo".split()),
+        2: template.format(*"Bo Al Cy Di Ed Flo Gus Hal".split()),
+    }
+    item = template.format(*"Tom Ann Ann Tom Tom Ann Ann Tom".split())
+    assert set(findings(documents(texts), benchmark((1, item)))) == {1}
+
+
+def test_a_match_extends_over_lists_of_figures(documents, benchmark):
+    def question(first, length):
+        figures = " ".join(map(str, range(first, first + length)))
+        return f"{figures} come before {figures} and after {figures}"
+
+    def tables(length):
+        text = f"7 7 {question(length, length)} 7"
+        return documents({1: text}), benchmark((1, question(0, length)))
+
+    found = findings(*tables(30))
+    assert [(row.coverage, row.reparameterised) for row in found.values()] == [(1.0, True)]
+    hits = match_windows(*tables(20_000)).select("start", "item_start", "size")
+    assert hits.collect() == [(3, 1, 60_004)]
+
+
+def test_items_with_few_literal_words_are_told_from_look_alikes(documents, benchmark):
+    cases = [
+        ("What is 15% of 80?", "What is 20% of 50?", "What is 20% of it?"),
+        ("Convert 5 km to miles.", "Convert 8 kg to pounds.", "From 3 days to weeks."),
+        ("Add 3, 5, 7 and 9.", "Add 1, 2, 4 and 8.", "Figures 3, 5, 7 and 8."),
+        ("Who wrote Salt and Smoke?", "Who wrote Fog and Rain?", "Bo wrote Al and Cy."),
+    ]
+    items = benchmark(*[(i, case[0]) for i, case in enumerate(cases)])
+    texts = {10 * kind + i: case[kind] for i, case in enumerate(cases) for kind in (1, 2)}
+    found = find_contamination(documents(texts), items).select("doc_id", "item_id", "coverage")
+    assert sorted(found.collect()) == [(10 + i, i, 1.0) for i in range(len(cases))]
+
+
+def test_matched_words_against_a_comparison_at_every_shift(documents, benchmark):
+    rng = random.Random(1)
+    kinds = {"1": "<number>", "2": "<number>", "km": "<unit>", "kg": "<unit>"}
+    vocabulary = [*kinds, "1", "2", "to", "by"]
+    items = [rng.choices(vocabulary, k=24) + ["to", "by", "by", "to"] for _ in range(10)]
+    items = [rng.sample(item, len(item)) for item in items]
+    texts = [[rng.choice(vocabulary) if rng.random() < 0.2 else w for w in t] for t in items * 5]
+    expected = set()
+    for (d, text), (i, item), shift in product(enumerate(texts), enumerate(items), range(-20, 21)):
+        pairs = {p: (w, text[p + shift]) for p, w in enumerate(item) if 0 <= p + shift < len(text)}
+        agrees = {p: kinds.get(a, a) == kinds.get(b, b) for p, (a, b) in pairs.items()}
+        for run in [list(run) for equal, run in groupby(agrees, agrees.get) if equal]:
+            literals = sum(item[p] not in kinds for p in run)
+            for window in (run[k : k + 8] for k in range(len(run) - 7)):
+                if literals >= 4 or all(item[p] == text[p + shift] for p in window):
+                    expected |= {(d, i, shift, p + 1) for p in window}
+    table = documents(enumerate(map(" ".join, texts)))
+    hits = match_windows(table, benchmark(*enumerate(map(" ".join, items)))).collect()
+    assert expected and expected == {
+        (hit.doc_id, hit.item_id, hit.start - hit.item_start, hit.item_start + offset)
+        for hit in hits
+        for offset in range(hit.size)
+    }
+
+
 def test_windows_of_mostly_placeholders_must_match_word_for_word(documents, benchmark):
     texts = {1: "sort 4 8 15 16 23 42 7 1 9", 2: "sort 1 2 3 4 5 6 7 8 9"}
     assert set(findings(documents(texts), benchmark((1, texts[1])))) == {1}
