@@ -1,7 +1,7 @@
 """Steps whose output is far larger than their input, spread by the size of that output.
 
 Adaptive execution sizes tasks by the bytes that they read, so it would leave a few rows that expand
-into millions in a single task. The shuffles here therefore have a fixed number of partitions.
+into millions in a single task. The shuffles here therefore state their number of partitions.
 """
 
 from __future__ import annotations
@@ -16,13 +16,16 @@ from pyspark.sql import functions as F
 from covermill.functions.arrays import constant_array
 from covermill.functions.nulls import all_present
 from covermill.operators.changes import stack
-from covermill.operators.joins import shuffle_partitions
+from covermill.operators.joins import HotKeys, shuffle_partitions
 from covermill.sources.scratch import cached
 
 _CELL = "_cell"
 _CELLS_PER_PARTITION = 32
 _MIN_ROWS_PER_CELL = 256
 
+# A task holds the rows that it counts or joins in memory, so more rows get more tasks.
+_ROWS_PER_TASK = 1_000_000
+
 # Copies are made in these steps, so that no array grows long, however large a count is.
 _COPIES_PER_LOT = 1 << 26
 _COPIES_PER_CHUNK = 1 << 10
@@ -38,6 +41,7 @@ def expanding_join(
     own axis and is copied along the rest, so every combination meets in exactly one cell.
 
     The tables are evaluated twice, first to count their keys, and must agree in the keys' types.
+    The join takes the session's shuffle partitions, or one per million input rows if that is more.
 
     Args:
         how: ``left`` or ``inner``.
@@ -45,9 +49,14 @@ def expanding_join(
     if how not in ("left", "inner"):
         raise ValueError(f"an expanding join cannot be a {how} join")
     keys, tables = list(on), [facts, *others]
-    strides = _grid_strides(tables, keys, keeps_unmatched=how == "left")
+    with cached(_key_hashes(tables, keys)) as hashes:
+        tasks = math.ceil(hashes.count() / _ROWS_PER_TASK)
+        partitions = max(tasks, shuffle_partitions(facts))
+        shares = _split_for_counting(hashes, partitions) if tasks > 1 else [hashes]
+        sizes = [_key_sizes(share, len(tables), keeps_unmatched=how == "left") for share in shares]
+        strides = _grid_strides(stack(*sizes), keys, len(tables), partitions)
     joined, *rest = (
-        _in_cells(rows, strides, axis).repartition(shuffle_partitions(facts), *keys, _CELL)
+        _in_cells(rows, strides, axis).repartition(partitions, *keys, _CELL)
         for axis, rows in enumerate(tables)
     )
     for axis, rows in enumerate(rest, 1):
@@ -72,25 +81,46 @@ def repeat_rows(rows: DataFrame, copies: Column) -> DataFrame:
     return in_portions(chunks.repartition(shuffle_partitions(rows)), 1).drop("_copies")
 
 
-def _grid_strides(tables: Sequence[DataFrame], keys: list[str], keeps_unmatched: bool) -> Column:
-    """For a row's key, the running products of its grid's axis lengths, from 1 to all its cells."""
+def _key_hashes(tables: Sequence[DataFrame], keys: list[str]) -> DataFrame:
+    """For each row that can match, the hash of its key and the axis of its table."""
+    key_hash = F.xxhash64(*keys).alias("_key")
     tagged = [
-        rows.where(all_present(*keys)).select(*keys, F.lit(axis).alias("_axis"))
+        rows.where(all_present(*keys)).select(key_hash, F.lit(axis).alias("_axis"))
         for axis, rows in enumerate(tables)
     ]
-    facts, *others = (F.count_if(F.col("_axis") == axis) for axis in range(len(tables)))
+    return stack(*tagged)
+
+
+def _split_for_counting(hashes: DataFrame, partitions: int) -> list[DataFrame]:
+    """The rows of the frequent keys as they lie, and all others shuffled by key.
+
+    Counting before a shuffle takes memory for each key that a task reads, and a compressed file has
+    many millions. So that is left to the few keys whose rows would crowd a shuffle partition.
+    """
+    is_frequent = F.xxhash64("_key").isin(*HotKeys(hashes, ["_key"]).slices(["_key"]))
+    return [hashes.where(is_frequent), hashes.where(~is_frequent).repartition(partitions, "_key")]
+
+
+def _key_sizes(hashes: DataFrame, axes: int, keeps_unmatched: bool) -> DataFrame:
+    """For each key that has any output, its rows on each axis and the size of that output."""
+    facts, *others = (F.count_if(F.col("_axis") == axis) for axis in range(axes))
     counts = [facts, *(F.greatest(count, F.lit(int(keeps_unmatched))) for count in others)]
-    sizes = stack(*tagged).groupBy(*keys).agg(
+    sizes = hashes.groupBy("_key").agg(
         F.array(*counts).alias("_counts"), math.prod(counts, start=F.lit(1.0)).alias("_output")
     )
-    with cached(sizes.select(F.xxhash64(*keys), "_counts", "_output")) as sized:
+    return sizes.where(F.col("_output") > 0)
+
+
+def _grid_strides(sizes: DataFrame, keys: list[str], axes: int, partitions: int) -> Column:
+    """For a row's key, the running products of its grid's axis lengths, from 1 to all its cells."""
+    with cached(sizes) as sized:
         total = sized.agg(F.sum("_output")).first()[0] or 0
-        cells = shuffle_partitions(sized) * _CELLS_PER_PARTITION
+        cells = partitions * _CELLS_PER_PARTITION
         per_cell = max(total / cells, _MIN_ROWS_PER_CELL)
         # Each of these keys fills more than four cells, which bounds their number.
         hot = sized.where(F.col("_output") > 4 * per_cell).collect()
 
-    single_cell = F.lit([1] * (len(tables) + 1))
+    single_cell = F.lit([1] * (axes + 1))
     if not hot:
         return single_cell
     grids = {

@@ -1,16 +1,19 @@
 """Expanding joins give the rows of plain joins, and no task gives much more than its share."""
 
+import re
 from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
+from covermill.operators import expansion
 from covermill.operators.expansion import expanding_join
 from covermill.plans.licensing.legacy_lookup import (
     run_license_legacy_lookup,
     run_received_date_candidates,
 )
 from covermill.plans.pharmacy.lookback import run_rx_lookback_gaps
+from covermill.sources.scratch import cached
 from covermill.sources.tables import read_tables
 from covermill.streaming.header_line_match import count_copies, deliveries, new_pairs
 from tests import builders as make
@@ -44,6 +47,46 @@ def test_the_rows_are_those_of_plain_joins(spark, no_broadcasts, how):
     assert_same_rows(joined.toArrow(), expected.toArrow())
 
 
+def test_more_rows_get_more_tasks_however_few_partitions_the_session_has(spark, configure):
+    configure("spark.sql.shuffle.partitions", "1")
+    side = spark.range(1_400_000)
+    joined = expanding_join(side, side.withColumn("b", F.lit(0)), on=["id"], how="inner")
+    sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 1_400_000 and max(sizes) <= 500_000
+
+
+def test_many_keys_are_shuffled_before_they_are_counted(spark, monkeypatch):
+    plans = []
+
+    def record_and_cache(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return cached(rows)
+
+    monkeypatch.setattr(expansion, "cached", record_and_cache)
+    one_file = spark.range(0, 1_200_000, 1, 1).select(F.greatest("id", F.lit(400_000)).alias("id"))
+    expanding_join(one_file, spark.range(10), on=["id"])
+    counted = re.findall(r"partial_count.*\n(?:.*Project .*\n)*\W*(\w+) (.*)", plans[-1])
+    assert [step for step, _ in counted] == ["Filter", "Exchange"]
+    assert re.fullmatch(r"\(xxhash64\(.*\) = -?\d+\)", dict(counted)["Filter"])
+
+
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_a_large_join_with_frequent_rare_and_null_keys(
+    spark, no_broadcasts, assert_even, monkeypatch, how
+):
+    def side(name, rows_per_key, single_keys):
+        keys = [key for key, rows in rows_per_key.items() for _ in range(rows)] + [*single_keys]
+        return spark.createDataFrame([(key, i // 2) for i, key in enumerate(keys)], ["key", name])
+
+    monkeypatch.setattr(expansion, "_ROWS_PER_TASK", 500)
+    facts = side("a", {1: 10_000, 2: 200, None: 40}, range(10, 3_000))
+    other = side("b", {1: 4, 2: 200, None: 40}, range(2_000, 4_000))
+    expected = facts.join(other, "key", how).toArrow()
+    joined = expanding_join(facts, other, on=["key"], how=how)
+    assert_same_rows(joined.toArrow(), expected)
+    assert_even(joined, expected.num_rows)
+
+
 @pytest.mark.parametrize("job", [run_license_legacy_lookup, run_received_date_candidates])
 def test_one_number_with_many_dates_in_four_tables(spark, warehouse, assert_even, job):
     tables = warehouse(
