stream_header_line_match: skip the needless second copy of headers

Symptom: Every new header was counted, shuffled and sorted a second time to meet lines of earlier batches, even when none were stored near its day, as in a first load or a backfill.
Evidence: On 0.08 GB the join took in 6,322,170 rows for 3,508,587 stored deliveries; it was the slowest stage and read 147 of the 231 MB shuffled.
Fix: new_pairs makes that second copy only if there are earlier lines to meet. The stored tables and the totals stay the same.
Effect: at 1 GB of input CPU 738 -> 574 s, shuffle 2.45 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 3.98 -> 3.54 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 2960 -> 2372 s, shuffle 14.84 -> 10.06 GB, spill 12.31 -> 6.32 GB, read 23.74 -> 21.02 GB, longest task 25 -> 12 s, peak JVM execution memory of a task 1040 -> 1040 MB; with hot keys, at 1 GB of input CPU 702 -> 671 s, shuffle 2.58 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 3.83 -> 3.40 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -51,7 +51,10 @@ def new_pairs(new: DataFrame, earlier: DataFrame) -> DataFrame:
 
     # An earlier line looks only for new headers, so pairs of two earlier rows are never formed.
     known = stack(new.withColumn("is_new", F.lit(True)), earlier.withColumn("is_new", F.lit(False)))
-    meets_new_line = F.when(F.col("is_new"), F.lit([True, False])).otherwise(F.lit([True]))
+    meets_new_line = F.lit([True])
+    # A new header goes through the join a second time only if there are earlier lines to meet.
+    if not earlier.where(~F.col("is_header")).isEmpty():
+        meets_new_line = F.when(F.col("is_new"), F.lit([True, False])).otherwise(meets_new_line)
     headers = (
         known.where("is_header")
         .withColumn("period", F.explode(F.array(period(-1), period(1))))

@@ -9,14 +9,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from covermill.jobs import all_jobs
+from covermill.operators.expansion import expanding_join
 from covermill.sources.published import PublishedTable, output_table
 from covermill.specs import spec_sql
-from covermill.streaming import sinks
+from covermill.streaming import header_line_match, sinks
 from covermill.streaming.claim_dedup import run_stream_claim_dedup
+from covermill.streaming.header_line_match import run_stream_header_line_match
 from covermill.streaming.lookback_alerts import run_stream_rx_lookback_alerts
 from covermill.streaming.runner import process_stream
 from covermill.streaming.sinks import earlier_rows_near
-from tests.builders import SERVICE_DAY, claim, deliver, rows_of
+from tests.builders import SERVICE_DAY, claim, deliver, line, rows_of
 from tests.compare import assert_matches_sql
 from tests.messy import messy_tables
 
@@ -62,6 +64,31 @@ def test_three_shuffled_deliveries_with_a_stop_and_a_crash(
     assert_matches_sql(job(spark, data_dir, output_dir=output_dir), data_dir, spec_sql(name))
 
 
+def test_headers_are_not_repeated_for_earlier_lines_where_there_are_none(run, monkeypatch):
+    joined_headers = []
+
+    def count_and_join(lines, headers, **options):
+        joined_headers.append(headers.count())
+        return expanding_join(lines, headers, **options)
+
+    monkeypatch.setattr(header_line_match, "expanding_join", count_and_join)
+    totals = run("stream_header_line_match", claims=[claim()], claim_lines=[line(1, 1), line(1, 2)])
+    assert rows_of(totals, "pair_count", "line_paid") == [(2, 100)]
+    # One row for each of the two periods that the header can reach.
+    assert sum(joined_headers) == 2
+
+
+def test_repeated_and_incomplete_rows_pair_up_across_batches(spark, warehouse, output_dir):
+    headers = [claim(), claim(), claim(None), claim(loaded_at=None)]
+    lines = [line(), line(), line(1, None, None), line(None), line(loaded_at=None)]
+    data_dir = warehouse(claims=headers)
+    assert run_stream_header_line_match(spark, data_dir, output_dir).isEmpty()
+    for feed, rows, expected in [("claim_lines", lines, (6, 200)), ("claims", headers, (12, 400))]:
+        deliver(data_dir, feed, rows)
+        totals = run_stream_header_line_match(spark, data_dir, output_dir)
+        assert rows_of(totals, "pair_count", "line_paid") == [expected]
+
+
 def test_a_late_visit_clears_only_the_alerts_within_a_year_after_it(spark, warehouse, output_dir):
     gaps = (-1, 0, 200, 365, 366)
     fills = [claim(gap, SERVICE_DAY + timedelta(gap), form_type="Rx") for gap in gaps]
