@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from covermill.functions.claim_codes import CLAIM_KEY, MED, RX, benefit_group, not_denied
 from covermill.functions.dates import months_of_year
 from covermill.functions.nulls import all_present
-from covermill.functions.numbers import ratio, sum_or_zero
+from covermill.functions.numbers import money_total, ratio, split_money, sum_or_zero
 from covermill.operators.changes import stack
+from covermill.operators.joins import shuffle_partitions
 from covermill.operators.ranking import top_per_group
 from covermill.plans.claims.lines import line_totals
 from covermill.sources.published import output_table
@@ -51,27 +52,40 @@ def high_cost_members(claims: DataFrame, size: int) -> DataFrame:
 def member_year_summary(
     claims: DataFrame, claim_lines: DataFrame, member_months: DataFrame
 ) -> DataFrame:
-    """Enrolled months, claims, lines and cost per population, person and calendar year."""
-    paid = F.col("total_paid_charge")
-    claim_years = (
-        _with_member_year(claims.where(not_denied()), "incurred_from_date")
-        .groupBy(*CLAIM_KEY, "service_year")
-        .agg(
-            F.count("*").alias("claim_rows"),
-            *[F.sum(F.when(benefit_group() == group, paid)).alias(group) for group in (MED, RX)],
-        )
-        .join(line_totals(claim_lines), CLAIM_KEY, "left")
+    """Enrolled months, claims, lines and cost per population, person and calendar year.
+
+    Only the line counts need the single claims, so only their keys are shuffled for that join.
+    Rows and amounts are added up by person and year as they are read.
+    """
+    headers = _with_member_year(claims.where(not_denied()), "incurred_from_date")
+    costs = headers.select(
+        *MEMBER_YEAR_KEY,
+        F.lit(1).alias("claim_rows"),
+        benefit_group().alias("benefit_group"),
+        *[half.alias(name) for name, half in split_money("total_paid_charge", "paid").items()],
+    )
+    # Adaptive execution merges partitions by bytes, and would give a task too many of these keys.
+    lines = (
+        headers.select(*CLAIM_KEY, "service_year")
+        .distinct()
+        .repartition(shuffle_partitions(claims), *CLAIM_KEY)
+        .join(line_totals(claim_lines), CLAIM_KEY)
+        .select(*MEMBER_YEAR_KEY, "service_line_count")
     )
     months = _with_member_year(member_months, "month").select(*MEMBER_YEAR_KEY, "month")
+
+    def paid_for(group: str) -> Column:
+        return F.zeroifnull(F.expr(money_total("paid", f"benefit_group = '{group}'")))
+
     return (
-        stack(claim_years, months)
+        stack(costs, lines, months)
         .groupBy(*MEMBER_YEAR_KEY)
         .agg(
             F.bit_count(months_of_year("month")).cast("long").alias("enrolled_months"),
             sum_or_zero("claim_rows").alias("claim_rows"),
             sum_or_zero("service_line_count").alias("service_lines"),
-            sum_or_zero(MED).cast("double").alias("medical_paid"),
-            sum_or_zero(RX).cast("double").alias("pharmacy_paid"),
+            paid_for(MED).alias("medical_paid"),
+            paid_for(RX).alias("pharmacy_paid"),
         )
     )
 

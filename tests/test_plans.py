@@ -66,6 +66,13 @@ def test_the_look_back_report_reads_claims_once_and_joins_nothing(plans_of, samp
     assert plan.count("FileScan") == 1 and "Join" not in plan and "SortAggregate" not in plan
 
 
+def test_the_member_years_shuffle_no_amounts_by_claim(plans_of, sample_dir):
+    plan = plans_of("member_year_summary", sample_dir, broadcast_limit="-1")
+    by_claim = re.findall(r"HashAggregate\(keys=\[claim_id.*", plan)
+    assert by_claim and not any("total_paid_charge" in step for step in by_claim)
+    assert plan.count("Exchange") == 5 and "REPARTITION_BY_NUM" in plan
+
+
 @pytest.mark.parametrize("name", ["high_cost_members", "claim_audit_sample"])
 def test_top_lists_are_cut_before_the_shuffle(plans_of, sample_dir, name):
     assert re.search("WindowGroupLimit .*Partial", plans_of(name, sample_dir))

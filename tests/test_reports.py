@@ -1,6 +1,7 @@
 """Hand-worked cases of the enrollment, cost and quality reports."""
 
 from datetime import date, timedelta
+from decimal import Decimal
 
 import pytest
 
@@ -160,6 +161,40 @@ def test_a_member_year_adds_up_months_claims_and_lines(run):
     assert rows_of(summary, *shown) == [(2, 3, 2, 200, 7)]
 
 
+def test_member_years_with_repeated_ids_and_missing_values(run):
+    summary = run(
+        "member_year_summary",
+        claims=[
+            claim(1),
+            claim(1, paid=-30, form_type="Rx"),
+            claim(1, date(2001, 3, 1), paid=None),
+            claim(None),
+            claim(2, source_description=None, form_type=None),
+            claim(3, empi_id=None),
+            claim(3, incurred_from_date=None),
+        ],
+        claim_lines=[
+            *[line(1, number) for number in (1, 1, 65, None)],
+            line(None),
+            line(2, source_description=None),
+            line(3),
+        ],
+        member_months=[enrollment(2), enrollment(None)],
+    )
+    assert rows_of(summary.drop("population_id")) == [
+        (1, 2000, 0, 4, 2, 200, -30),
+        (1, 2001, 0, 1, 2, 0, 0),
+        (2, 2000, 1, 0, 0, 0, 0),
+    ]
+
+
+def test_a_member_years_largest_amounts_cancel_to_the_cent(run):
+    largest = Decimal("9999999999999999.99")
+    amounts = [*[largest] * 12, *[-largest] * 12, Decimal("0.07")]
+    summary = run("member_year_summary", claims=[claim(paid=amount) for amount in amounts])
+    assert rows_of(summary, "medical_paid", "service_lines") == [(0.07, 0)]
+
+
 def test_orphan_lines_get_the_first_cause_that_applies(run):
     lines = [line(1), line(1, empi_id=2), line(2), line(3), line(3), line(1, empi_id=None)]
     headers = [claim(1), claim(2, empi_id=None)]
